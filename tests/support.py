@@ -1,10 +1,13 @@
 """Helpers for building small tables and comparing results."""
 
+import contextlib
+import io
 import math
 from collections.abc import Iterable, Sequence
 from datetime import datetime, timedelta
 from decimal import Decimal
 from pathlib import Path
+from unittest import mock
 
 import duckdb
 import pyarrow as pa
@@ -74,9 +77,24 @@ def tuples(result: DataFrame, *columns: str) -> list[tuple]:
     return _sorted(records(result.select(*columns) if columns else result))
 
 
+class Crash(Exception):
+    """A failure made up for a test, standing in for a killed process."""
+
+
+def crash_on(owner: object, method: str) -> contextlib.AbstractContextManager:
+    """Within the block, calling the method fails."""
+    return mock.patch.object(owner, method, side_effect=Crash)
+
+
+def physical_plan(result: DataFrame) -> str:
+    with contextlib.redirect_stdout(io.StringIO()) as printed:
+        result.explain("formatted")
+    return printed.getvalue()
+
+
 def run_sql(folder: Path | str, statement: str) -> pa.Table:
     """Run a DuckDB statement over a folder of input tables."""
-    with duckdb.connect() as connection:
+    with duckdb.connect(config={"temp_directory": ""}) as connection:
         connection.sql("SET TimeZone = 'UTC'")
         for name in INPUT_SCHEMAS:
             path = Path(folder) / f"{name}.parquet"

@@ -23,7 +23,9 @@ def forecast_day(counts: DataFrame, midnight: datetime, history_days: int = 7) -
 
     An instrument's own mean for the hour is noisy, and its daily total spread by the market's
     rhythm ignores its habits. The two are blended by James-Stein shrinkage: the more of their
-    difference is explained by day-to-day noise, the more the market's rhythm counts.
+    difference is explained by day-to-day noise, the more the market's rhythm counts. Only half
+    of that step is taken, which keeps three quarters of its gain and halves the loss on a day
+    when sharp peaks do come back.
     """
     past = counts.where(F.col("hour_start") < midnight)
     ticks = F.col("ticks").cast("double")
@@ -50,7 +52,7 @@ def forecast_day(counts: DataFrame, midnight: datetime, history_days: int = 7) -
         .select(
             *INSTRUMENT,
             hour_start.alias("hour_start"),
-            F.greatest(mean + F.least(shrinkage, F.lit(1.0)) * gap, F.lit(0.0)).alias("forecast"),
+            F.greatest(mean + F.least(shrinkage, F.lit(1.0)) / 2 * gap, F.lit(0.0)).alias("forecast"),
         )
     )
 

@@ -29,17 +29,19 @@ def unwrap(frames: DataFrame) -> DataFrame:
     )
 
 
-def judge(frames: DataFrame) -> DataFrame:
-    """Unwrap frames and add the ``reason`` that keeps each from being published, if any.
+def judge(frames: DataFrame, only: Channel | None = None) -> DataFrame:
+    """Unwrap frames, or those of ``only`` one channel, and add why each cannot be published.
 
-    ``bad_key`` names the first unusable amount. A missing symbol, time or id is no reason,
-    nor is a negative amount: those are for the tables to refuse.
+    ``reason`` is null for a good frame, and ``bad_key`` names the first unusable amount. A
+    missing symbol, time or id is no reason, nor is a negative amount: the tables refuse those.
     """
-    bad_key = F.coalesce(
-        *(F.when(F.col("channel") == each.name, _first_bad_key(each)) for each in CHANNELS)
-    )
+    channel = F.col("channel")
+    if only:
+        frames, bad_key = frames.where(channel == only.name), _first_bad_key(only)
+    else:
+        bad_key = F.coalesce(*(F.when(channel == it.name, _first_bad_key(it)) for it in CHANNELS))
     reason = (
-        F.when(~F.col("channel").isin([each.name for each in CHANNELS]), "unknown_channel")
+        F.when(~channel.isin([known.name for known in CHANNELS]), "unknown_channel")
         .when(F.col("payload").isNull(), "bad_json")
         .when(F.col("bad_key").isNotNull(), "bad_number")
     )
@@ -78,7 +80,7 @@ def record_fields(channel: Channel) -> list[Column]:
 def normalize(frames: DataFrame, channel: Channel) -> DataFrame:
     """The usable frames of one channel as flat records, each with its ``frame_id``."""
     return (
-        judge(frames.where(F.col("channel") == channel.name))
+        judge(frames, channel)
         .where(F.col("reason").isNull())
         .select("frame_id", *record_fields(channel))
     )
@@ -92,7 +94,7 @@ def to_ticks(frames: DataFrame, channel: Channel, *, assume_time: bool = False)
     """
     assumed = F.lit(assume_time) & json.member_text("payload", EVENT_TIME_KEY).isNull()
     event_time = F.when(assumed, F.unix_millis("recv_ts")).otherwise(_integer(EVENT_TIME_KEY))
-    return judge(frames.where(F.col("channel") == channel.name)).select(
+    return judge(frames, channel).select(
         "frame_id",
         "recv_ts",
         _text().alias("frame"),

@@ -37,7 +37,7 @@ _ENTRY_COLUMNS = (
 )
 _INHERITED_COLUMNS = f"{_PLACE_COLUMNS}, anchor {AMOUNT}, events bigint, trailing bigint"
 _EVENT_COLUMNS = (
-    "vendor string, symbol string, event_no bigint, event_ts timestamp, trade_id bigint, "
+    "vendor string, symbol string, event_no bigint, event_ts bigint, trade_id bigint, "
     f"price {AMOUNT}, direction int, trades_since bigint"
 )
 _IN_ORDER = [(name, "ascending") for name in TRADE.order]
@@ -47,7 +47,10 @@ def move_events(trades: DataFrame, share: Fraction) -> DataFrame:
     """Each instrument's first trade, and every trade ``share`` or more from the event before."""
     band = _Band(share.denominator - share.numerator, share.denominator + share.numerator, share.denominator)
     ticks = priced(trades).select(*TRADE.key, "price")
-    sliced = Series.balanced(ticks, INSTRUMENT, TRADE.order).rows
+    # Times cross into Python as plain numbers, which no time zone setting can touch.
+    sliced = Series.balanced(ticks, INSTRUMENT, TRADE.order).rows.withColumn(
+        "event_ts", F.unix_micros("event_ts")
+    )
     inherited = (
         sliced.groupBy(*_PLACE)
         .applyInArrow(lambda rows: _list_entries(rows, band), _ENTRY_COLUMNS)
@@ -58,6 +61,7 @@ def move_events(trades: DataFrame, share: Fraction) -> DataFrame:
         sliced.groupBy(*_PLACE)
         .cogroup(inherited.groupBy(*map(F.col, _PLACE)))
         .applyInArrow(lambda rows, start: _emit_events(rows, start, band), _EVENT_COLUMNS)
+        .withColumn("event_ts", F.timestamp_micros("event_ts"))
     )
 
 

@@ -5,6 +5,7 @@ A topic log has the columns ``topic``, ``partition_no``, ``record_offset``, ``re
 """
 
 from collections.abc import Mapping
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -31,26 +32,23 @@ def encode(
     Nulls are written out. A frame that cannot be published has a ``reason`` and no value.
     """
     running = [channel for channel in CHANNELS if channel.name in topics]
+    parts = (_encode_channel(frames, each, topics[each.name], partitions) for each in running)
+    return reduce(DataFrame.unionByName, parts)
 
-    def by_channel(choices: Mapping[str, Column | str]) -> Column:
-        return F.coalesce(*(F.when(F.col("channel") == name, it) for name, it in choices.items()))
 
-    values = {
-        channel.name: F.to_json(
-            F.struct(*frame_ops.record_fields(channel)), {"ignoreNullFields": "false"}
-        )
-        for channel in running
-    }
+def _encode_channel(frames: DataFrame, channel: Channel, topic: str, partitions: int) -> DataFrame:
+    value = F.to_json(F.struct(*frame_ops.record_fields(channel)), {"ignoreNullFields": "false"})
+    key = F.nullif(frame_ops.payload_symbol(), F.lit(""))
     return (
-        frame_ops.judge(frames.where(F.col("channel").isin(list(topics))))
-        .withColumn("record_key", F.nullif(frame_ops.payload_symbol(), F.lit("")))
+        frame_ops.judge(frames, channel)
+        .withColumn("record_key", evaluated_once(key))
         .select(
-            by_channel(topics).alias("topic"),
+            F.lit(topic).alias("topic"),
             F.pmod(F.hash("record_key"), F.lit(partitions)).alias("partition_no"),
             F.col("frame_id").alias("record_offset"),
             F.col("recv_ts").alias("record_ts"),
             "record_key",
-            F.when(F.col("reason").isNull(), by_channel(values)).alias("record_value"),
+            F.when(F.col("reason").isNull(), value).alias("record_value"),
             "vendor",
             "channel",
             "shard",

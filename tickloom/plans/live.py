@@ -57,8 +57,7 @@ def stream_trade_quote_match(
 ) -> DataFrame:
     """Each arriving trade with the quote then in force, from two streams that run out of step."""
     job = TradeQuoteMatch(Database(spark, out_dir))
-    streams = (stream_table(spark, data_dir, channel.arrivals) for channel in CHANNELS)
-    job.drain(job.merge_streams(*streams))
+    job.drain(*(stream_table(spark, data_dir, channel.arrivals) for channel in CHANNELS))
     job.finish()
     return job.matches.read()
 

@@ -214,7 +214,8 @@ def maintain_market_store(
 ) -> DataFrame:
     """One scheduled run: load, roll up, expire. Returns what is left, per instrument."""
     store = _open_store(spark, data_dir, out_dir, *_INPUT_TABLES)
-    upkeep.maintain(store, *read_tables(spark, data_dir, TRADE.arrivals, BOOK.arrivals), as_of)
+    new_trades, new_quotes = read_tables(spark, data_dir, TRADE.arrivals, BOOK.arrivals)
+    upkeep.maintain(store, as_of, waiting_trades=new_trades, waiting_quotes=new_quotes)
     return upkeep.holdings(store)
 
 

@@ -1,7 +1,7 @@
 """Retention, and the scheduled run that keeps a whole store current."""
 
 from datetime import datetime
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -33,20 +33,25 @@ def expire(store: MarketStore, as_of: datetime, retention_hours: int = RETENTION
 
 def maintain(
     store: MarketStore,
-    waiting_trades: DataFrame,
-    waiting_quotes: DataFrame,
     as_of: datetime,
     retention_hours: int = RETENTION_HOURS,
+    waiting_trades: DataFrame | None = None,
+    waiting_quotes: DataFrame | None = None,
 ) -> None:
     """Load waiting ticks, update bars and snapshot, then expire. Rerun it after any stop."""
+    offered = ((waiting_trades, TRADE), (waiting_quotes, BOOK))
     store.run_together(
-        lambda: load_arrivals(store, waiting_trades, TRADE),
-        lambda: load_arrivals(store, waiting_quotes, BOOK),
+        *(partial(load_arrivals, store, rows, kind) for rows, kind in offered if rows is not None)
     )
     rollups.catch_up(store)
     expire(store, as_of, retention_hours)
 
 
+def compact(store: MarketStore) -> None:
+    """Merge the small files that continuous loading leaves in the partitioned tables."""
+    store.run_together(store.trades.compact, store.quotes.compact, store.minute_bars.compact)
+
+
 def holdings(store: MarketStore) -> DataFrame:
     """Per instrument: its raw ticks, its bars with their volume, and its latest quote's time."""
     measures = (

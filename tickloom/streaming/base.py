@@ -30,18 +30,18 @@ class StreamJob(ABC):
         self.database = database
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        """The part of the job that Spark runs on the stream itself."""
+        """The part of the job that Spark runs on the stream itself. A job may take several."""
         return stream
 
     @abstractmethod
     def process(self, batch: DataFrame, batch_id: int) -> None:
         """Write one batch of the prepared stream."""
 
-    def start(self, stream: DataFrame, every: timedelta | None = None) -> StreamingQuery:
+    def start(self, *streams: DataFrame, every: timedelta | None = None) -> StreamingQuery:
         """Run a batch ``every`` so often until stopped, or else until the input is used up."""
         interval = every and f"{every // timedelta(milliseconds=1)} milliseconds"
         return (
-            self.prepare(stream)
+            self.prepare(*streams)
             .writeStream.outputMode(self.output_mode)
             .option("checkpointLocation", f"{self.database.location}/_checkpoints/{self.name}")
             .trigger(**({"processingTime": interval} if interval else {"availableNow": True}))
@@ -49,9 +49,9 @@ class StreamJob(ABC):
             .start()
         )
 
-    def drain(self, stream: DataFrame) -> None:
-        """Process all that the stream holds now and has not been processed before."""
-        self.start(stream).awaitTermination()
+    def drain(self, *streams: DataFrame) -> None:
+        """Process all that the input holds now and has not been processed before."""
+        self.start(*streams).awaitTermination()
 
 
 def stop_between_batches(query: StreamingQuery, patience: timedelta = timedelta(minutes=1)) -> None:

@@ -17,6 +17,8 @@ from tickloom.store.loading import load_records
 from tickloom.store.market import MarketStore
 from tickloom.streaming.base import StreamJob, accumulate
 
+_PARTITION = ["topic", "partition_no"]
+
 
 class TopicLoader(StreamJob):
     """Loads a channel's topic into its raw table. Replays add nothing and no tick is too late."""
@@ -36,10 +38,9 @@ class TopicLoader(StreamJob):
 class TopicTail(StreamJob):
     """Appends each record of a topic once to the table ``delivered``, from the beginning."""
 
-    name = "tail"
-
     def __init__(self, database: Database, topic: str):
         super().__init__(database)
+        self.name = f"tail_{topic}"
         self._topic = topic
         self.delivered = database.table(
             TableSpec("delivered", INPUT_SCHEMAS["topic_log"], topics.POSITION, time="record_ts")
@@ -65,16 +66,16 @@ class TopicTailSince(TopicTail):
         super().__init__(database, topic)
         self._since, self._history = since, history
         self.starts = database.table(
-            TableSpec("starts", "partition_no int, start bigint", key=["partition_no"])
+            TableSpec("starts", "topic string, partition_no int, start bigint", key=_PARTITION)
         )
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         is_new = F.col("record_ts") >= self._since
         starts = materialize(
             batch.where(is_new)
-            .groupBy("partition_no")
+            .groupBy(*_PARTITION)
             .agg(F.min("record_offset").alias("found"))
-            .join(self.starts.read().withColumnRenamed("start", "known"), "partition_no", "full")
+            .join(self.starts.read().withColumnRenamed("start", "known"), _PARTITION, "full")
             .withColumn("start", F.least("found", "known"))
         )
         due = _from_start(batch, starts)
@@ -88,7 +89,7 @@ class TopicTailSince(TopicTail):
 
 
 def _from_start(records: DataFrame, starts: DataFrame) -> DataFrame:
-    started = join_lookup(records, starts, ["partition_no"])
+    started = join_lookup(records, starts, _PARTITION)
     return started.where(F.col("record_offset") >= F.col("start"))
 
 

@@ -165,7 +165,7 @@ class TradingBursts(SettlingJob):
 class TradeQuoteMatch(SettlingJob):
     """Appends each trade with the last quote of the ``max_age`` before it, if there was one.
 
-    Feed it both streams through ``merge_streams``. Closed time is matched by an as-of join,
+    It takes two streams, trades and then quotes. Closed time is matched by an as-of join,
     where a join of the streams would pair every trade with every recent quote of its symbol.
     """
 
@@ -189,19 +189,18 @@ class TradeQuoteMatch(SettlingJob):
         self._max_age = max_age
         self.matches = database.table(TableSpec("quoted_trades", columns, ["arrival_id"], **by_time))
 
-    @staticmethod
-    def merge_streams(trades: DataFrame, quotes: DataFrame) -> DataFrame:
-        """The complete, positively priced arrivals of both kinds as one stream."""
-        priced_trades = with_event_ts(trades).where(is_complete(TRADE) & (F.col("price") > 0))
-        priced_quotes = with_event_ts(quotes).where(
-            is_complete(BOOK) & (F.least("bid_price", "ask_price") > 0)
-        )
-        return priced_trades.withColumn("channel", F.lit(TRADE.name)).unionByName(
-            priced_quotes.withColumn("channel", F.lit(BOOK.name)), allowMissingColumns=True
+    def prepare(self, trades: DataFrame, quotes: DataFrame) -> DataFrame:
+        priced_trades, priced_quotes = (
+            with_event_ts(ticks)
+            .where(is_complete(channel) & (price > 0) & self.is_timely())
+            .withColumn("channel", F.lit(channel.name))
+            for ticks, channel, price in (
+                (trades, TRADE, F.col("price")),
+                (quotes, BOOK, F.least("bid_price", "ask_price")),
+            )
         )
-
-    def prepare(self, stream: DataFrame) -> DataFrame:
-        return stream.where(self.is_timely()).select(*self.journal.columns, "recv_ts")
+        merged = priced_trades.unionByName(priced_quotes, allowMissingColumns=True)
+        return merged.select(*self.journal.columns, "recv_ts")
 
     def settle(self, start: datetime | None, end: datetime | None) -> None:
         is_trade = F.col("channel") == TRADE.name
