@@ -109,7 +109,9 @@ class _Market:
         ticks = [self.tick(channel) for _ in range(2500)]
         unique = {tuple(tick[name] for name in channel.key): tick for tick in ticks}
         delays = [timedelta(seconds=value) for value in (0, 0, 0.0015, 1, 120, -2, 9000)]
-        return [tick | {"ingest_ts": tick["event_ts"] + self.pick(delays)} for tick in unique.values()]
+        return [
+            tick | {"ingest_ts": tick["event_ts"] + self.pick(delays)} for tick in unique.values()
+        ]
 
     def arrivals(self, channel: Channel, stored: list[dict]) -> list[dict]:
         rows: list[dict] = []
@@ -120,7 +122,8 @@ class _Market:
                 tick = resent | self.pick(({}, {name: tick[name] for name in channel.values}))
             delay = self.pick((0, 0, 1, 5, 120, 120.001, 180, -120, -121, 300, 90_000))
             bad_time = self.pick((0, -1, 1, MAX_EPOCH_MS, MAX_EPOCH_MS + 1, 2**62, -(2**62)))
-            fault = self.mostly({}, {self.pick(channel.required): None}, {"event_time_ms": bad_time})
+            missing = {self.pick(channel.required): None}
+            fault = self.mostly({}, missing, {"event_time_ms": bad_time})
             received = tick["event_ts"] + timedelta(seconds=delay)
             rows.append(tick | fault | {"arrival_id": arrival_id, "recv_ts": received})
         return rows

@@ -4,15 +4,18 @@ from decimal import Context, Decimal
 
 from hypothesis import example, given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from tests.support import records, table
 from tickloom.functions.amounts import (
     AMOUNT,
     exact_difference,
     exact_sum,
+    is_multiple,
     is_number,
     parse_amount,
     parse_integer,
+    whole_shares,
 )
 
 WIDE = Context(prec=60)
@@ -34,6 +37,23 @@ def test_sums_and_differences_lose_no_place(spark, pairs):
     ]
 
 
+def test_shares_and_multiples_are_exact_at_any_size(spark):
+    pairs = [
+        (WIDE.add(WIDE.multiply(Decimal(total), Decimal("0.6")), Decimal(nudge)), Decimal(total))
+        for total in ("0.1", "1e-16", "12345.678", "99999999999999999999.5")
+        for nudge in ("-1e-18", "0", "1e-18")
+    ]
+    rows = [{"n": n, "part": part, "total": total} for n, (part, total) in enumerate(pairs)]
+    rows = [row | {"step": WIDE.divide(row["total"], 50)} for row in rows]
+    result = table(spark, f"n int, part {AMOUNT}, total {AMOUNT}, step {AMOUNT}", rows).select(
+        "n",
+        whole_shares("part", "total", 50).alias("shares"),
+        is_multiple(F.col("part"), F.col("step")).alias("on_step"),
+    )
+    found = [(row["shares"], row["on_step"]) for row in records(result, "n")]
+    assert found == [(29, False), (30, True), (30, False)] * 4
+
+
 def _apply(spark, function, cases: dict) -> dict:
     texts = table(spark, "text string", [{"text": text} for text in cases])
     return dict(texts.select("text", function("text")).collect())
@@ -41,7 +61,7 @@ def _apply(spark, function, cases: dict) -> dict:
 
 def test_only_finite_decimal_text_is_a_number(spark):
     good = ["1", "-1.5", "+.5", "5.", " 1e-8 ", "\t2\n", "1E+300", "1e-999"]
-    bad = [None, "", ".", "NaN", "inf", "Infinity", "1e999", "1.5d", "1f", "0x1p3", "1,5", "1_0", "٣"]
+    bad = [None, "", ".", *"NaN inf Infinity 1e999 1.5d 1f 0x1p3 1,5 1_0 ٣".split()]
     cases = dict.fromkeys(good, True) | dict.fromkeys(bad, False)
     assert _apply(spark, is_number, cases) == cases
 

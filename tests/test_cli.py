@@ -20,7 +20,8 @@ def test_jobs_are_listed_with_their_purpose(capsys):
 
 def test_a_job_takes_typed_settings_and_saves_its_result(spark, awkward_dir, tmp_path):
     output = str(tmp_path / "result")
-    assert main(["run", "recent_trades", awkward_dir, "--set", "count=2", "--output", output], spark) == 0
+    command = ["run", "recent_trades", awkward_dir, "--set", "count=2", "--output", output]
+    assert main(command, spark) == 0
     assert set(tuples(spark.read.parquet(output), "recency")) == {(1,), (2,)}
     with pytest.raises(SystemExit, match="no setting 'colour'"):
         main(["run", "recent_trades", awkward_dir, "--set", "colour=red"], spark)

@@ -28,7 +28,9 @@ def _assert_rank(values: list[float], estimate: float, share: float, error: floa
 
 
 def test_trade_size_quantiles(spark, data_dir):
-    exact = run_sql(data_dir, "SELECT list(qty::DOUBLE) FROM trades_raw GROUP BY symbol ORDER BY symbol")
+    exact = run_sql(
+        data_dir, "SELECT list(qty::DOUBLE) FROM trades_raw GROUP BY symbol ORDER BY symbol"
+    )
     found = records(estimates.approx_trade_size_quantiles(spark, data_dir), "symbol")
     for row, sizes in zip(found, exact[0].to_pylist(), strict=True):
         assert row["trades"] == len(sizes)
@@ -74,7 +76,8 @@ def test_distinct_quotes_per_hour_and_over_stored_hours(spark, data_dir, tmp_pat
         GROUP BY vendor, date_trunc('hour', recv_ts) ORDER BY vendor, date_trunc('hour', recv_ts)
         """,
     )
-    found = records(estimates.approx_distinct_quotes(spark, data_dir, tmp_path), "vendor", "hour_start")
+    estimated = estimates.approx_distinct_quotes(spark, data_dir, tmp_path)
+    found = records(estimated, "vendor", "hour_start")
     seen: dict[str, set] = {}
     for row, hour in zip(found, exact.to_pylist(), strict=True):
         seen.setdefault(hour["vendor"], set()).update(hour["quotes"])

@@ -51,7 +51,8 @@ def test_reasons_for_rejection(spark):
     no_price += ["{}", f'{{"data":{{"data":{_trade()}}}}}', _trade(p='"x"', q='"x"')]
     fine = [_trade(p='" 1.5 "'), _trade(p="-1", q="0"), _trade(s=None, E=None, t=None)]
     result = frames.rejected(_landed(spark, [*unparsed, *no_price, _trade(q='"1.5d"'), *fine]))
-    assert [(row["frame"], row["reason"], row["bad_key"]) for row in records(result, "frame_id")] == [
+    found = records(result, "frame_id")
+    assert [(row["frame"], row["reason"], row["bad_key"]) for row in found] == [
         *((text, "bad_json", None) for text in unparsed),
         *((text, "bad_number", "p") for text in no_price),
         (_trade(q='"1.5d"'), "bad_number", "q"),
@@ -125,7 +126,8 @@ def test_payloads_equal_those_of_a_plain_parser(spark, awkward_dir, awkward_tabl
         if isinstance(document, dict) and isinstance(document.get("data", {}), dict):
             expected[row["frame_id"]] = ("data" in document, document.get("data", document))
     found = records(ingest.unwrap_envelope(spark, awkward_dir))
-    assert {row["frame_id"]: (row["wrapped"], json.loads(row["payload"])) for row in found} == expected
+    parsed = {row["frame_id"]: (row["wrapped"], json.loads(row["payload"])) for row in found}
+    assert parsed == expected
 
 
 def test_a_frame_is_parsed_once(spark, sample_dir):

@@ -1,6 +1,7 @@
 """Every job whose result SQL can state gives exactly that result."""
 
 import re
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
@@ -69,6 +70,7 @@ STATEMENTS = {
     quality.fk_check: quality_sql.TICKS_WITHOUT_PARENT,
     quality.orphan_tick_keys: quality_sql.ORPHAN_NAMES,
     quality.referenced_keys: quality_sql.NAMES_IN_USE,
+    quality.stored_rule_audit: quality_sql.STORED_VIOLATION_COUNTS,
     quality.dedup_trades: quality_sql.FIRST_TRADE_ARRIVALS,
     quality.dedup_quotes: quality_sql.FIRST_QUOTE_ARRIVALS,
     quality.trade_id_gaps: quality_sql.TRADE_ID_GAPS,
@@ -127,16 +129,30 @@ STATEMENTS = {
 # Plan nodes that pair all rows, pass all rows through one task, or call Python row by row.
 UNSCALABLE = re.compile("CartesianProduct|NestedLoopJoin|SinglePartition|BatchEvalPython")
 
-every_job = pytest.mark.parametrize("job", STATEMENTS, ids=lambda job: job.__name__)
 
-
-@every_job
-def test_on_sample_data(spark, sample_dir, job):
-    result = job(spark, sample_dir)
+def _check(spark, job, data_dir: str) -> None:
+    result = job(spark, data_dir)
     assert not UNSCALABLE.search(physical_plan(result))
-    assert_matches_sql(result, sample_dir, STATEMENTS[job])
+    assert_matches_sql(result, data_dir, STATEMENTS[job])
+
+
+@pytest.fixture(scope="module")
+def checks(request, spark):
+    """The selected cases, started several at a time because one alone leaves most cores idle."""
+    cases = [it.callspec.params for it in request.session.items if it.module is request.module]
+    # A session's first stream sets up Spark's calls into Python, which must not happen twice.
+    live.stream_latest_quotes(spark, request.getfixturevalue("awkward_dir"))
+    with ThreadPoolExecutor(max_workers=4) as pool:
+        yield {
+            (case["job"], case["data"]): pool.submit(
+                _check, spark, case["job"], request.getfixturevalue(case["data"])
+            )
+            for case in cases
+        }
+        pool.shutdown(cancel_futures=True)
 
 
-@every_job
-def test_on_awkward_data(spark, awkward_dir, job):
-    assert_matches_sql(job(spark, awkward_dir), awkward_dir, STATEMENTS[job])
+@pytest.mark.parametrize("data", ["sample_dir", "awkward_dir"])
+@pytest.mark.parametrize("job", STATEMENTS, ids=lambda job: job.__name__)
+def test_the_result_equals_its_statement(checks, job, data):
+    checks[job, data].result()

@@ -23,7 +23,7 @@ def walks_dir(tmp_path_factory) -> str:
         for number in range(4000):
             cents += chance.randint(-step, step)
             rows.append(trade(number, number // 3 * 200, Decimal(cents) / 100, symbol=symbol))
-    rows += [trade(number, 0, 1000 + Decimal(number) / 50, symbol="CLIMB") for number in range(2000)]
+    rows += [trade(n, 0, 1000 + Decimal(n) / 50, symbol="CLIMB") for n in range(2000)]
     edges = ("200", "200.999999999999999999", "201", "199.995000000000000001", "199.995")
     rows += [trade(number, 60 * number, price, symbol="EDGE") for number, price in enumerate(edges)]
     folder = tmp_path_factory.mktemp("walks")
@@ -71,7 +71,8 @@ def test_trend_averages(spark, data_dir):
         closes = {row["event_ts"].replace(second=0, microsecond=0): row["price"] for row in history}
         last = fast = slow = gain = loss = None
         for minute, close in closes.items():
-            fast, slow = _smoothed(fast, float(close), 2 / 13), _smoothed(slow, float(close), 2 / 27)
+            fast = _smoothed(fast, float(close), 2 / 13)
+            slow = _smoothed(slow, float(close), 2 / 27)
             if last is not None:
                 gain = _smoothed(gain, max(float(close - last), 0), 1 / 14)
                 loss = _smoothed(loss, max(float(last - close), 0), 1 / 14)

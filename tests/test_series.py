@@ -49,7 +49,7 @@ def test_a_scan_equals_windows_over_whole_series(rows):
         top=series.greatest_before("value"),
         index=series.rows_before(),
         so_far=series.amount_before("amount"),
-        overall=series.amount_overall("amount"),
+        overall=series.sum_overall("amount"),
     )
     plain = rows.select(
         "*",
@@ -63,6 +63,14 @@ def test_a_scan_equals_windows_over_whole_series(rows):
     assert records(scanned, "id") == records(plain, "id")
 
 
+def test_adjacent_rows_meet_across_cuts(rows):
+    looking_back = series.with_previous(rows, ["key"], ORDER, ["id"])
+    looking_ahead = series.with_next(rows, ["key"], ORDER, ["id"])
+    for found, name, offset in ((looking_back, "before", 1), (looking_ahead, "next", -1)):
+        plain = rows.withColumn(name, F.lag(F.struct("id"), offset).over(_whole()))
+        assert records(found, "id") == records(plain, "id")
+
+
 @pytest.mark.parametrize("reach", [1, 5, 300])
 def test_neighbours_are_found_across_any_number_of_cuts(rows, reach):
     def around(window):
@@ -87,14 +95,16 @@ def test_an_asof_join_takes_the_last_value_at_or_before_each_row(rows):
     joined = asof_join(rows, ["key"], "instant", F.col("id"), current=timeline)
     history = records(changes, *ORDER)
     for row in records(joined):
-        known = [it for it in history if it["key"] == row["key"] and it["instant"] <= row["instant"]]
+        own = [change for change in history if change["key"] == row["key"]]
+        known = [change for change in own if change["instant"] <= row["instant"]]
         assert row["current"] == (known[-1]["value"] if known else None)
     assert joined.count() == rows.count()
 
 
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
 def test_a_lookup_too_large_to_broadcast_gives_the_same_rows(spark, rows, how):
-    labels = table(spark, "key string, label string", [{"key": k, "label": k} for k in ("hot", "3")])
+    known = [{"key": key, "label": key.upper()} for key in ("hot", "3")]
+    labels = table(spark, "key string, label string", known)
     small, large = Lookup(labels, ["key"]), Lookup(labels, ["key"], limit=10)
     assert "Broadcast" in physical_plan(small.join(rows, how))
     assert "Broadcast" not in physical_plan(large.join(rows, how))

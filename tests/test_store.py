@@ -18,6 +18,7 @@ from tests.support import (
 )
 from tickloom.channels import BOOK, TRADE
 from tickloom.functions.clock import HOUR
+from tickloom.operators import constraints
 from tickloom.plans import quotes as quote_plans
 from tickloom.plans import store as store_plans
 from tickloom.plans import store_sql
@@ -135,11 +136,24 @@ def test_a_repeated_backfill_accounts_for_each_frame_once(
     assert_matches_sql(backfill(spark, awkward_dir, tmp_path), awkward_dir, statement)
     market = MarketStore(spark, tmp_path)
     stored, refused = market.ticks(channel).read(), market.quarantine(channel).read()
-    assert tuples(stored.select("origin.position").union(refused.select("origin.position"))) == sorted(
-        (row["frame_id"],) for row in awkward_tables["feed_frames"] if row["channel"] == channel.name
+    placed = stored.select("origin.position").union(refused.select("origin.position"))
+    landed = awkward_tables["feed_frames"]
+    assert tuples(placed) == sorted(
+        (row["frame_id"],) for row in landed if row["channel"] == channel.name
     )
 
 
+def test_the_audit_finds_what_a_foreign_table_let_through(spark, store):
+    ticks = [trade(1, 0)] * 2 + [trade(2, 0, event_ts=at(1)), trade(3, 0, is_buyer_maker=None)]
+    registries = store.vendors.read(), store.symbols.read()
+    counts = constraints.audit(table(spark, TRADE.table, ticks), TRADE, *registries)
+    assert tuples(counts.where("rows > 0"), "rule_name", "rows") == [
+        ("duplicate_key", 1),
+        ("event_ts_computed", 1),
+        ("not_null_is_buyer_maker", 1),
+    ]
+
+
 def test_reports_run_on_a_store_and_prune_its_days(spark, store, tmp_path):
     _load(store, TRADE, trade(1, 5, "0.000000000000000001"), trade(2, 200_000))
     _load(store, BOOK, quote(9, 5))

@@ -65,7 +65,8 @@ def test_batches_stragglers_and_repeats_leave_the_result_unchanged(
         for name in followed:
             land(inputs, name, _deliveries(awkward_tables[name])[number])
         if number:
-            with _dying_before_commit(job_class), pytest.raises(StreamingQueryException, match="Crash"):
+            fails = pytest.raises(StreamingQueryException, match="Crash")
+            with _dying_before_commit(job_class), fails:
                 job(spark, inputs, out_dir)
         result = job(spark, inputs, out_dir)
     assert_matches_sql(result, inputs, statement)
@@ -105,6 +106,17 @@ def test_a_burst_is_written_once_it_has_ended(spark, tmp_path):
     assert tuples(feed.job.bursts.read(), "start_ts", "end_ts", "trades") == [(at(0), at(210), 8)]
 
 
+def test_sealing_trims_the_journal_but_not_what_an_open_burst_may_need(spark, tmp_path):
+    feed = Feed(spark, tmp_path, TradingBursts, TRADES)
+    feed.deliver([trade(second, second) for second in (0, *range(100, 401, 30))])
+    feed.job.seal(at(200))
+    assert min(tuples(feed.job.journal.read(), "event_ts")) == (at(100),)
+    feed.deliver([trade(1, 1), trade(205, 205)])
+    feed.job.finish()
+    assert tuples(feed.job.bursts.read(), "start_ts", "trades") == [(at(0), 1), (at(100), 12)]
+    assert tuples(feed.job.beyond_repair.read(), "trade_id") == [(1,)]
+
+
 def test_a_trade_waits_for_a_quote_that_is_still_on_its_way(spark, tmp_path):
     feed = Feed(spark, tmp_path, TradeQuoteMatch, TRADES, QUOTES)
     feed.deliver([trade(1, 10), trade(2, 10.001)], [])

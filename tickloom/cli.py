@@ -18,7 +18,7 @@ from tickloom.channels import BOOK, TRADE
 from tickloom.functions.clock import utc
 from tickloom.session import build_session
 from tickloom.sources import kafka
-from tickloom.sources.inputs import read_table, stream_table
+from tickloom.sources.inputs import read_table, stream_frames, stream_table
 from tickloom.store import upkeep
 from tickloom.store.market import MarketStore
 from tickloom.streaming import consumers, ingest, quotes, trades
@@ -83,7 +83,7 @@ def _ingest(spark: SparkSession, options: argparse.Namespace) -> int:
         settings,
         sink=kafka.KafkaSink(options.kafka) if options.kafka else None,
     )
-    frames = stream_table(spark, options.data_dir, "feed_frames", options.files_per_batch)
+    frames = stream_frames(spark, options.data_dir, options.files_per_batch)
     _run_until_stopped(worker, [frames], options.every)
     worker.counts().orderBy("vendor", "shard").show(ingest.MAX_LOG_LINES, truncate=False)
     return 0
@@ -188,7 +188,7 @@ def _parser() -> argparse.ArgumentParser:
     maintain = commands.add_parser("maintain", help="update a store's rollups and expire old ticks")
     maintain.set_defaults(handler=_maintain)
     maintain.add_argument("store_dir")
-    maintain.add_argument("--arrivals", metavar="DATA_DIR", help="first load the ticks waiting there")
+    maintain.add_argument("--arrivals", metavar="DATA_DIR", help="first load its waiting ticks")
     maintain.add_argument("--as-of", type=utc, help="the time of the run; by default now")
     maintain.add_argument("--retention-hours", type=int, default=upkeep.RETENTION_HOURS)
     maintain.add_argument("--compact", action="store_true", help="also merge small files")

@@ -54,14 +54,41 @@ def _exactly(combine: Callable[[Column, Column], Column], left: Column, right: C
     return F.coalesce(usual, huge.cast(AMOUNT))
 
 
+def is_multiple(amount: Column, step: Column) -> Column:
+    """Whether an amount is a whole number of steps, to all 18 places. The step must not be 0."""
+    steps = F.try_divide(amount, step).try_cast("bigint")
+    # A decimal remainder is several times slower, so it serves only where the above overflows.
+    return F.coalesce(F.try_multiply(in_picos(step), steps) == in_picos(amount), amount % step == 0)
+
+
+def whole_shares(part: ColumnOrName, total: ColumnOrName, shares: int) -> Column:
+    """How many of a positive total's equal ``shares`` a part of it fills completely."""
+    estimate = shares * as_double(part) / as_double(total)
+    nearest = F.rint(estimate).cast("int")
+
+    def fraction(amount: ColumnOrName) -> Column:
+        return (as_column(amount) % 1).cast("decimal(18,18)")
+
+    # Close to a boundary, whole units and fractions are weighed apart: exact, with no overflow.
+    lead = F.floor(part) * shares - F.floor(total) * nearest
+    falls_short = lead < F.ceil(fraction(total) * nearest - fraction(part) * shares)
+    is_clear = F.abs(estimate - nearest) > 1e-6
+    return F.when(is_clear, estimate.cast("int")).otherwise(nearest - falls_short.cast("int"))
+
+
 def is_finite(number: ColumnOrName) -> Column:
-    """True for a double that is neither infinite nor NaN; null for null."""
-    return F.abs(as_column(number)) < float("inf")
+    """Whether a double is neither null, infinite nor NaN."""
+    return (F.abs(as_column(number)) < float("inf")).eqNullSafe(True)
+
+
+def parse_double(text: ColumnOrName) -> Column:
+    """Decimal text as a double, else null. An exponent and outer spaces are allowed."""
+    return _decimal_digits(text).try_cast("double")
 
 
 def is_number(text: ColumnOrName) -> Column:
-    """Whether text is a finite decimal number. An exponent and outer spaces are allowed."""
-    return F.coalesce(is_finite(_decimal_digits(text).try_cast("double")), F.lit(False))
+    """Whether text is a decimal number within the range of a double."""
+    return is_finite(parse_double(text))
 
 
 def parse_amount(text: ColumnOrName) -> Column:

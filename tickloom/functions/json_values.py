@@ -4,6 +4,8 @@ Documents are held as variants, whose paths are case-sensitive: exchanges send k
 ``b`` and ``B`` side by side, which a struct schema cannot tell apart.
 """
 
+from dataclasses import dataclass
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -16,28 +18,54 @@ _END_MARK = "end of document"
 _FALSE_VALUES = ("null", "false", "0", "0.0", "-0.0", '""', "[]", "{}")
 
 
-def parse_enclosed(text: ColumnOrName) -> Column:
-    """Parse text followed by an end mark; ``enclosed_object`` takes the document back out.
+def parse(text: ColumnOrName) -> Column:
+    """Parse text into a document for ``JsonObject`` to read.
 
-    Spark stops reading at the first complete value. The mark exposes whatever trails it.
+    Spark stops at the first complete value, so an end mark is added to expose what trails it.
     """
     return F.try_parse_json(F.concat(F.lit("["), as_column(text), F.lit(f',"{_END_MARK}"]')))
 
 
-def enclosed_object(enclosed: ColumnOrName) -> Column:
-    """The document from ``parse_enclosed`` if the text was one JSON object and nothing more."""
-    alone = F.try_variant_get(enclosed, "$[1]", "string") == _END_MARK
-    return F.when(alone, as_object(F.try_variant_get(enclosed, "$[0]", "variant")))
+@dataclass(frozen=True)
+class JsonObject:
+    """The place of an object in a column of parsed documents; by default their top level.
+
+    Members are fetched by their full path, because taking an object out means encoding it anew.
+    """
+
+    column: str
+    path: str = "$[0]"
+
+    def is_whole(self) -> Column:
+        """Whether the text was one JSON value and nothing more."""
+        return F.try_variant_get(self.column, "$[1]", "string").eqNullSafe(_END_MARK)
 
+    def exists(self) -> Column:
+        """Whether there is an object here. Only objects cast to a struct, whatever its fields."""
+        return self._get("struct<any:variant>").isNotNull()
 
-def member(document: ColumnOrName, name: str) -> Column:
-    """A direct member as a variant. An absent member is null; a JSON null is a value."""
-    return F.try_variant_get(document, f"$.{name}", "variant")
+    def child(self, name: str) -> "JsonObject":
+        """The place of a direct member."""
+        return JsonObject(self.column, f"{self.path}.{name}")
 
+    def member(self, name: str) -> Column:
+        """A direct member as a variant. An absent member is null; a JSON null is a value."""
+        return self.child(name)._get("variant")
 
-def member_text(document: ColumnOrName, name: str) -> Column:
-    """A direct member as text, strings without their quotes; null if absent or JSON null."""
-    return F.try_variant_get(document, f"$.{name}", "string")
+    def member_text(self, name: str) -> Column:
+        """A direct member as text, strings without their quotes; null if absent or JSON null."""
+        return self.child(name)._get("string")
+
+    def members(self) -> Column:
+        """All direct members, as a map from name to variant."""
+        return self._get("map<string,variant>")
+
+    def text(self) -> Column:
+        """The object as JSON text."""
+        return self._get("string")
+
+    def _get(self, target_type: str) -> Column:
+        return F.try_variant_get(self.column, self.path, target_type)
 
 
 def json_type(value: Column) -> Column:
@@ -53,11 +81,6 @@ def json_type(value: Column) -> Column:
     )
 
 
-def as_object(value: Column) -> Column:
-    """The value if it is an object. Only objects cast to a struct, whatever its fields."""
-    return F.when(value.try_cast("struct<any:variant>").isNotNull(), value)
-
-
 def as_string(value: Column) -> Column:
     """The value if it is a string."""
     return F.when(F.schema_of_variant(value) == "STRING", value.cast("string"))

@@ -1,4 +1,4 @@
-"""K-means over standardised columns, with clusters numbered in a meaningful order."""
+"""K-means clusters, numbered in a meaningful order."""
 
 from collections.abc import Sequence
 
@@ -7,50 +7,60 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-Centre = tuple[float, ...]
-
-MAX_RESTARTS = 5
+MAX_ATTEMPTS = 5
 
 
 def standardized(rows: DataFrame, names: Sequence[str]) -> list[Column]:
-    """The named columns scaled over ``rows`` to mean 0 and variance 1; a constant one gives 0."""
+    """Those of the named columns that vary, scaled over ``rows`` to mean 0 and variance 1."""
     moments = rows.agg(
         *(F.struct(F.avg(name), F.stddev_pop(name), F.min(name) < F.max(name)) for name in names)
     ).collect()[0]
     return [
-        (F.col(name) - mean) / deviation if varies else F.lit(0.0)
+        (F.col(name) - mean) / deviation
         for name, (mean, deviation, varies) in zip(names, moments)
+        if varies
     ]
 
 
-def find_centres(
-    rows: DataFrame, features: Sequence[Column], count: int, good_enough: float = float("inf")
-) -> list[Centre]:
-    """The centres of ``count`` clusters, or all distinct points if there are no more than that.
+def cluster_number(
+    rows: DataFrame,
+    features: Sequence[Column],
+    count: int,
+    ranked_by: Column,
+    good_enough: float = float("inf"),
+) -> Column:
+    """Learn ``count`` clusters of ``rows``; returns each row's, from 1 by mean ``ranked_by``.
 
-    The search restarts while a cluster is empty or the mean squared distance to the centres
-    exceeds ``good_enough``, and the best attempt is kept.
+    There are fewer only if there are fewer distinct points. The search starts anew while a
+    cluster is empty or the mean squared distance to the centres exceeds ``good_enough``.
     """
+    centres = _find_centres(rows, features, count, good_enough) if features else []
+    if not centres:
+        return F.lit(1)
+    distances = F.array(
+        *(sum((value - at) ** 2 for value, at in zip(features, centre)) for centre in centres)
+    )
+    nearest = F.array_position(distances, F.array_min(distances)).cast("int")
+    means = dict(rows.groupBy(nearest).agg(F.avg(ranked_by)).collect())
+    ranking = sorted(means, key=lambda cluster: (means[cluster], cluster))
+    return F.array_position(F.lit(ranking), nearest).cast("int")
+
+
+def _find_centres(
+    rows: DataFrame, features: Sequence[Column], count: int, good_enough: float
+) -> list[list[float]]:
     points = rows.select(F.array(*features).alias("point"))
     distinct = points.distinct().take(count + 1)
     if len(distinct) <= count:
-        return [tuple(row.point) for row in distinct]
+        return sorted(row.point for row in distinct)
     vectors = points.select(array_to_vector("point").alias("features"))
     attempts = []
-    for seed in range(MAX_RESTARTS):
+    for seed in range(MAX_ATTEMPTS):
         model = KMeans(k=count, seed=seed, maxIter=200, tol=1e-3).fit(vectors)
         sizes = model.summary.clusterSizes
-        centres = [tuple(map(float, c)) for c, size in zip(model.clusterCenters(), sizes) if size]
+        centres = [centre.tolist() for centre, size in zip(model.clusterCenters(), sizes) if size]
         cost = model.summary.trainingCost / sum(sizes)
-        attempts.append((count - len(centres), cost, centres))
+        attempts.append((count - len(centres), cost, sorted(centres)))
         if len(centres) == count and cost <= good_enough:
             break
     return min(attempts)[2]
-
-
-def nearest(features: Sequence[Column], centres: Sequence[Centre]) -> Column:
-    """The position, from 1, of the centre closest to each row."""
-    distances = F.array(
-        *(sum((value - at) ** 2 for value, at in zip(features, centre)) for centre in centres)
-    ).cast("array<double>")
-    return F.array_position(distances, F.array_min(distances)).cast("int")

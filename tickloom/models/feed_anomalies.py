@@ -8,7 +8,7 @@ scale, which the anomalies themselves hardly move. A score is the distance from
 from dataclasses import dataclass
 from datetime import timedelta
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickloom.channels import CONNECTION
@@ -30,18 +30,22 @@ SCRAPED_SIGNALS = {
 NORMAL_IQR = 1.349
 # No signal is taken to be steadier than this, so one failure on a clean feed raises no alarm.
 MIN_SPREAD = 0.3
+# A connection that is silent for longer was out of service rather than misbehaving.
+RETIRED_AFTER = timedelta(days=30)
 
 _PERIOD = [*CONNECTION, "period_start"]
 _SIGNAL = [*CONNECTION, "signal"]
 
 
-def signals(frames: DataFrame, drops: DataFrame, samples: DataFrame, period: timedelta) -> DataFrame:
+def signals(
+    frames: DataFrame, drops: DataFrame, samples: DataFrame, period: timedelta
+) -> DataFrame:
     """One row per connection, period and ``signal``, with its ``value``."""
     return _landed_signals(frames, drops, period).unionByName(_scraped_signals(samples, period))
 
 
 def _landed_signals(frames: DataFrame, drops: DataFrame, period: timedelta) -> DataFrame:
-    """Counts and mean wait. Silent periods within a connection's lifetime count as zeros."""
+    """Counts and mean wait. Silent periods between two active ones count as zeros."""
     traffic = (
         judge(frames)
         .groupBy(*CONNECTION, floor_time("recv_ts", period).alias("period_start"))
@@ -50,14 +54,17 @@ def _landed_signals(frames: DataFrame, drops: DataFrame, period: timedelta) -> D
     failures = drops.groupBy(*CONNECTION, floor_time("drop_ts", period).alias("period_start")).agg(
         F.count_distinct("drop_ts").alias("connection_failures")
     )
-    active = materialize(traffic.join(failures, _PERIOD, "full"))
-    start = F.unix_micros("period_start")
+    start, step = F.unix_micros("period_start"), micros(period)
+    next_start = F.lead(start).over(Window.partitionBy(*CONNECTION).orderBy("period_start"))
+    last_silent = F.when(next_start - start <= micros(RETIRED_AFTER), next_start - step)
+    is_active = F.col("filled_start") == start
     counts = ["received", "failed", "connection_failures"]
     return (
-        active.groupBy(*CONNECTION)
-        .agg(F.explode(F.sequence(F.min(start), F.max(start), F.lit(micros(period)))).alias("start"))
-        .select(*CONNECTION, F.timestamp_micros("start").alias("period_start"))
-        .join(active, _PERIOD, "left")
+        traffic.join(failures, _PERIOD, "full")
+        .withColumn("until", F.coalesce(last_silent, start))
+        .withColumn("filled_start", F.explode(F.sequence(start, "until", F.lit(step))))
+        .withColumns({name: F.when(is_active, F.col(name)) for name in (*counts, "wait_ms")})
+        .withColumn("period_start", F.timestamp_micros("filled_start"))
         .fillna(0, counts)
         .unpivot(_PERIOD, [*counts, "wait_ms"], "signal", "value")
         .where(F.col("value").isNotNull())

@@ -2,6 +2,7 @@
 
 from datetime import datetime
 
+import numpy as np
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -41,6 +42,7 @@ def forecast_day(counts: DataFrame, midnight: datetime, history_days: int = 7) -
     mean, gap = F.col("mean"), F.col("by_rhythm") - F.col("mean")
     noise = (F.col("mean_square") - mean * mean) / max(history_days - 1, 1)
     shrinkage = F.try_divide(F.sum(noise).over(instrument), F.sum(gap * gap).over(instrument))
+    blend = mean + F.least(shrinkage, F.lit(1.0)) / 2 * gap
     hour_start = F.timestamp_micros(F.unix_micros(F.lit(midnight)) + F.col("hour") * micros(HOUR))
     return (
         past.select(*INSTRUMENT)
@@ -52,16 +54,14 @@ def forecast_day(counts: DataFrame, midnight: datetime, history_days: int = 7) -
         .select(
             *INSTRUMENT,
             hour_start.alias("hour_start"),
-            F.greatest(mean + F.least(shrinkage, F.lit(1.0)) / 2 * gap, F.lit(0.0)).alias("forecast"),
+            F.greatest(blend, F.lit(0.0)).alias("forecast"),
         )
     )
 
 
 def _market_rhythm(own: DataFrame) -> list[float]:
     """Each hour's share of a day's ticks, smoothed with its neighbours to damp single rushes."""
-    totals = dict(own.groupBy("hour").agg(F.sum("mean")).collect())
-    smoothed = [
-        sum(weight * totals.get((hour + step) % HOURS, 0.0) for step, weight in ((-1, 1), (0, 2), (1, 1)))
-        for hour in range(HOURS)
-    ]
-    return [value / (sum(smoothed) or 1.0) for value in smoothed]
+    found = dict(own.groupBy("hour").agg(F.sum("mean")).collect())
+    totals = np.array([found.get(hour, 0.0) for hour in range(HOURS)])
+    smoothed = np.roll(totals, 1) + 2 * totals + np.roll(totals, -1)
+    return (smoothed / (smoothed.sum() or 1.0)).tolist()

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tickloom.channels import INSTRUMENT
 from tickloom.functions.clock import DAY, HOUR, MINUTE, floor_time, seconds_between, utc_date
-from tickloom.models.clustering import find_centres, nearest, standardized
+from tickloom.models.clustering import cluster_number, standardized
 from tickloom.operators import bars
 from tickloom.operators.quotes import is_two_sided, spread_bps
 from tickloom.operators.series import Series, previous
@@ -25,9 +25,9 @@ def liquidity_tiers(quotes: DataFrame, tiers: int = 4) -> DataFrame:
         )
     )
     features = standardized(days, ["log_spread", "log_quotes"])
-    # Standardised points lie at a mean squared distance of one per feature from their mean.
-    centres = find_centres(days, features, tiers, good_enough=len(features) / 2)
-    return days.withColumn("tier", nearest(features, sorted(centres)))
+    # The tiers must explain at least half of the variance, which is one per feature.
+    tier = cluster_number(days, features, tiers, F.col("log_spread"), len(features) / 2)
+    return days.withColumn("tier", tier)
 
 
 def volatility_regimes(trades: DataFrame, quotes: DataFrame) -> DataFrame:
@@ -47,8 +47,8 @@ def volatility_regimes(trades: DataFrame, quotes: DataFrame) -> DataFrame:
     hours = materialize(_hourly_conditions(trades, quotes).withColumns(scores))
     # The spread only supports the verdict, so it has half the weight.
     features = [F.col("volatility_score"), F.col("spread_score") / 2]
-    centres = sorted(find_centres(hours, features, len(REGIMES)), key=sum)
-    return hours.withColumn("regime", F.get(F.lit(list(REGIMES)), nearest(features, centres) - 1))
+    regime = cluster_number(hours, features, len(REGIMES), ranked_by=sum(features))
+    return hours.withColumn("regime", F.element_at(F.lit(list(REGIMES)), regime))
 
 
 def _hourly_conditions(trades: DataFrame, quotes: DataFrame) -> DataFrame:

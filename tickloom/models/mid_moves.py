@@ -12,7 +12,7 @@ from tickloom.channels import BOOK, INSTRUMENT
 from tickloom.functions.amounts import as_double
 from tickloom.functions.clock import MINUTE, micros, micros_between
 from tickloom.operators.quotes import mid_direction
-from tickloom.operators.series import Series, following
+from tickloom.operators.series import with_next
 from tickloom.session import materialize
 
 # Imbalance lies between -1 and 1, so training sees at most 2 * (2 * GRID + 1) weighted rows.
@@ -24,8 +24,7 @@ def examples(quotes: DataFrame, within: timedelta = MINUTE) -> DataFrame:
     bid, ask = as_double("bid_qty"), as_double("ask_qty")
     direction = mid_direction(F.struct("bid_price", "ask_price"), F.col("next"))
     return (
-        Series.balanced(quotes, INSTRUMENT, BOOK.order)
-        .scan(next=following("event_ts", "bid_price", "ask_price"))
+        with_next(quotes, INSTRUMENT, BOOK.order, ["event_ts", "bid_price", "ask_price"])
         .where((F.col("bid_qty") > 0) & (F.col("ask_qty") > 0))
         .where((micros_between("event_ts", "next.event_ts") <= micros(within)) & (direction != 0))
         .select(

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tickloom.channels import BOOK, INSTRUMENT
 from tickloom.functions.amounts import as_double
-from tickloom.functions.clock import MINUTE, floor_time, utc_date
+from tickloom.functions.clock import MINUTE, utc_date
 from tickloom.functions.columns import first_by
 from tickloom.operators.lookup import join_lookup
 from tickloom.operators.quotes import closing
@@ -37,6 +37,7 @@ def turnover_ranking(pairs: DataFrame, places: int) -> DataFrame:
     )
     rate = F.when(F.col("quote_asset") == USDT, 1.0).otherwise(F.col("rate"))
     day = Window.partitionBy("event_date")
+    largest_first = day.orderBy(F.desc("usdt_turnover"), "symbol")
     return (
         pairs.join(rates, ["event_date", "quote_asset"], "left")
         .withColumn("usdt_turnover", F.col("turnover") * rate)
@@ -44,7 +45,7 @@ def turnover_ranking(pairs: DataFrame, places: int) -> DataFrame:
         .select(
             "event_date",
             "symbol",
-            F.row_number().over(day.orderBy(F.desc("usdt_turnover"), "symbol")).alias("turnover_rank"),
+            F.row_number().over(largest_first).alias("turnover_rank"),
             "usdt_turnover",
             (F.col("usdt_turnover") / F.sum("usdt_turnover").over(day)).alias("day_share"),
         )
@@ -68,9 +69,8 @@ def conversion_routes(pairs: DataFrame) -> DataFrame:
         )
     )
     links = pairs.dropna().select("event_date", "symbol", F.inline(both_ways))
-    layers = [
-        pairs.select("event_date", F.lit(USDT).alias("asset"), F.lit(1.0).alias("usdt_value")).distinct()
-    ]
+    days = pairs.select("event_date").distinct()
+    layers = [days.withColumns({"asset": F.lit(USDT), "usdt_value": F.lit(1.0)})]
     while len(layers) == 1 or not layers[-1].isEmpty():
         layers.append(materialize(_next_layer(links, layers)))
     return reduce(DataFrame.unionByName, layers[1:])

@@ -7,9 +7,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickloom.channels import INSTRUMENT, TRADE
-from tickloom.functions.amounts import as_double, exact_difference, in_picos, zero_amount
-from tickloom.functions.clock import DAY, HOUR, MINUTE, floor_time, micros, micros_between, shifted
-from tickloom.operators.series import Series, amount_before, amount_overall, following
+from tickloom.functions.amounts import as_double, exact_difference, whole_shares, zero_amount
+from tickloom.functions.clock import DAY, HOUR, MINUTE, floor_time, micros, period_number, shifted
+from tickloom.operators.series import Series, amount_before, following, sum_overall
 
 PRICES = ("open_price", "high_price", "low_price", "close_price")
 
@@ -74,7 +74,7 @@ def rollups(trades: DataFrame, widths: Sequence[int]) -> DataFrame:
 
 def fill_gaps(bars: DataFrame, longest_gap: int) -> DataFrame:
     """Carry each close through a following run of at most ``longest_gap`` empty minutes."""
-    empty = (micros_between("bucket_minute", "next.bucket_minute") / micros(MINUTE)).cast("bigint") - 1
+    empty = period_number("next.bucket_minute", MINUTE) - period_number("bucket_minute", MINUTE) - 1
     steps = F.sequence(F.lit(0), F.when(empty <= longest_gap, empty).otherwise(0))
     filled = F.col("step") > 0
     start = F.timestamp_micros(F.unix_micros("bucket_minute") + F.col("step") * micros(MINUTE))
@@ -118,12 +118,12 @@ def rolling_ticker(trades: DataFrame, span: timedelta = DAY) -> DataFrame:
 
 def equal_volume_bars(trades: DataFrame, count: int) -> DataFrame:
     """Cut each instrument's trades into ``count`` bars of about equal volume, splitting none."""
-    bar_no = F.call_function("div", in_picos("earlier") * count, in_picos("total")) + 1
+    bar_no = whole_shares("earlier", "total", count) + 1
     bought = F.sum(F.when(~F.col("is_buyer_maker"), F.col("qty")).otherwise(zero_amount()))
     return (
         Series.balanced(trades.where(F.col("qty") > 0), INSTRUMENT, TRADE.order)
-        .scan(earlier=amount_before("qty"), total=amount_overall("qty"))
-        .groupBy(*INSTRUMENT, bar_no.cast("int").alias("bar_no"))
+        .scan(earlier=amount_before("qty"), total=sum_overall("qty"))
+        .groupBy(*INSTRUMENT, bar_no.alias("bar_no"))
         .agg(
             F.min("event_ts").alias("start_ts"),
             F.max("event_ts").alias("end_ts"),

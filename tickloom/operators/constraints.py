@@ -17,12 +17,11 @@ def with_event_ts(ticks: DataFrame) -> DataFrame:
     return ticks.withColumn("event_ts", from_epoch_millis("event_time_ms"))
 
 
-def broken_rules(channel: Channel) -> Column:
-    """An array of the names of all rules that a row breaks. As in SQL, a null fails no check."""
+def row_rules(channel: Channel) -> dict[str, Column]:
+    """For each rule's name, whether a row breaks it. As in SQL, a null fails no check."""
     rules = {f"not_null_{name}": F.col(name).isNull() for name in channel.required}
     rules |= {name: ~F.expr(condition) for name, condition in channel.checks.items()}
-    rules["event_ts_range"] = F.col("event_time_ms") > MAX_EPOCH_MS
-    return F.array_compact(F.array(*(F.when(broken, name) for name, broken in rules.items())))
+    return rules | {"event_ts_range": F.col("event_time_ms") > MAX_EPOCH_MS}
 
 
 def is_complete(channel: Channel) -> Column:
@@ -37,10 +36,11 @@ def passes_checks(channel: Channel) -> Column:
 
 def rule_violations(arrivals: DataFrame, channel: Channel) -> DataFrame:
     """One row per offered tick and rule that it breaks."""
+    names = F.array(*(F.when(broken, name) for name, broken in row_rules(channel).items()))
     return (
         with_event_ts(arrivals)
         .where(~(is_complete(channel) & passes_checks(channel)))
-        .select("arrival_id", F.explode(broken_rules(channel)).alias("rule_name"))
+        .select("arrival_id", F.explode(F.array_compact(names)).alias("rule_name"))
     )
 
 
@@ -106,3 +106,26 @@ def first_copies(
         )
         .select(*channel.key, "first.*", "copies", "conflicting")
     )
+
+
+def audit(stored: DataFrame, channel: Channel, vendors: DataFrame, symbols: DataFrame) -> DataFrame:
+    """For every rule of a tick table, the number of stored rows that break it."""
+    rules = row_rules(channel) | {
+        "event_ts_computed": ~F.col("event_ts").eqNullSafe(from_epoch_millis("event_time_ms")),
+        "fk_vendor": F.col("missing_parent") == "fk_vendor",
+        "fk_symbol": F.col("missing_parent") == "fk_symbol",
+    }
+    table_name = F.lit(channel.table).alias("table_name")
+    by_row = (
+        with_missing_parent(stored, vendors, symbols)
+        .groupBy(table_name)
+        .agg(*(F.count_if(broken).alias(name) for name, broken in rules.items()))
+    )
+    by_key = (
+        stored.groupBy(*channel.key)
+        .count()
+        .groupBy(table_name)
+        .agg(F.sum(F.col("count") - 1).alias("duplicate_key"))
+    )
+    counts = (part.unpivot("table_name", None, "rule_name", "rows") for part in (by_row, by_key))
+    return reduce(DataFrame.union, counts)

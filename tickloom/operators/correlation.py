@@ -25,7 +25,9 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 SYMBOLS_PER_TILE = 64
 
-_PAIR_COLUMNS = "vendor string, symbol_a string, symbol_b string, common_hours bigint, correlation double"
+_PAIR_COLUMNS = (
+    "vendor string, symbol_a string, symbol_b string, common_hours bigint, correlation double"
+)
 _PAIR_SCHEMA = pa.schema(
     {
         "vendor": pa.string(),
@@ -71,7 +73,8 @@ def correlations(returns: DataFrame, min_hours: int = 24, at_least: float = -1.0
     return (
         returns.join(tiles, list(INSTRUMENT))
         .withColumn("other", F.explode(F.sequence(F.lit(0), "last_tile")))
-        .withColumns({"low_tile": F.least("tile", "other"), "high_tile": F.greatest("tile", "other")})
+        .withColumn("low_tile", F.least("tile", "other"))
+        .withColumn("high_tile", F.greatest("tile", "other"))
         .groupBy("vendor", "low_tile", "high_tile")
         .applyInArrow(correlate, _PAIR_COLUMNS)
     )

@@ -4,29 +4,36 @@ A frame never stops a job. One that cannot be used is kept with a ``reason``: ``
 it has no object as payload, ``bad_number`` if an amount is not a finite decimal number.
 """
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickloom.channels import CHANNELS, ENVELOPE_KEY, EVENT_TIME_KEY, SYMBOL_KEY, Channel
 from tickloom.functions import json_values as json
-from tickloom.functions.amounts import is_number
+from tickloom.functions.amounts import is_finite, parse_double
 from tickloom.functions.columns import evaluated_once
 
+_FRAME = json.JsonObject("document")
+_ENVELOPED = _FRAME.child(ENVELOPE_KEY)
+
 
 def unwrap(frames: DataFrame) -> DataFrame:
-    """Add each frame's ``payload`` object, and whether it came ``wrapped`` in an envelope.
+    """Parse the ``frame`` column, text or UTF-8 bytes, and find each frame's payload.
 
-    The ``frame`` column may be text or UTF-8 bytes. Only one envelope is opened.
+    ``wrapped`` is true if the payload lies in an envelope, false if it is the frame itself, and
+    null if there is no object to serve as payload. Only one envelope is opened.
     """
-    enveloped = json.member("_document", ENVELOPE_KEY)
-    return (
-        frames.withColumn("_document", evaluated_once(json.parse_enclosed(_text())))
-        .withColumn("_document", evaluated_once(json.enclosed_object("_document")))
-        .withColumn("_inner", evaluated_once(enveloped))
-        .withColumn("wrapped", F.col("_inner").isNotNull())
-        .withColumn("payload", evaluated_once(json.as_object(F.coalesce("_inner", "_document"))))
-        .drop("_document", "_inner")
-    )
+    is_bare = _FRAME.member(ENVELOPE_KEY).isNull() & _FRAME.exists()
+    wrapped = F.when(_FRAME.is_whole(), F.when(_ENVELOPED.exists(), True).when(is_bare, False))
+    parsed = frames.withColumn(_FRAME.column, evaluated_once(json.parse(_text())))
+    return parsed.withColumn("wrapped", evaluated_once(wrapped))
+
+
+def from_payload(read: Callable[[json.JsonObject], Column]) -> Column:
+    """Read something from the payload of an unwrapped frame; null if it has none."""
+    wrapped = F.col("wrapped")
+    return F.when(wrapped, read(_ENVELOPED)).when(~wrapped, read(_FRAME))
 
 
 def judge(frames: DataFrame, only: Channel | None = None) -> DataFrame:
@@ -35,19 +42,21 @@ def judge(frames: DataFrame, only: Channel | None = None) -> DataFrame:
     ``reason`` is null for a good frame, and ``bad_key`` names the first unusable amount. A
     missing symbol, time or id is no reason, nor is a negative amount: the tables refuse those.
     """
-    channel = F.col("channel")
-    if only:
-        frames, bad_key = frames.where(channel == only.name), _first_bad_key(only)
-    else:
-        bad_key = F.coalesce(*(F.when(channel == it.name, _first_bad_key(it)) for it in CHANNELS))
+    channels = [only] if only else CHANNELS
+
+    def per_channel(value: Callable[[Channel], Column]) -> Column:
+        return F.coalesce(*(F.when(F.col("channel") == it.name, value(it)) for it in channels))
+
+    has_payload = F.col("wrapped").isNotNull()
     reason = (
-        F.when(~channel.isin([known.name for known in CHANNELS]), "unknown_channel")
-        .when(F.col("payload").isNull(), "bad_json")
+        F.when(F.col("numbers").isNull(), "unknown_channel")
+        .when(~has_payload, "bad_json")
         .when(F.col("bad_key").isNotNull(), "bad_number")
     )
     return (
-        unwrap(frames)
-        .withColumn("bad_key", evaluated_once(F.when(F.col("payload").isNotNull(), bad_key)))
+        unwrap(frames.where(F.col("channel") == only.name) if only else frames)
+        .withColumn("numbers", evaluated_once(per_channel(_numbers)))
+        .withColumn("bad_key", F.when(has_payload, per_channel(_first_bad_key)))
         .withColumn("reason", reason)
     )
 
@@ -61,29 +70,24 @@ def rejected(frames: DataFrame) -> DataFrame:
     )
 
 
-def record_fields(channel: Channel) -> list[Column]:
-    """The fields of a judged frame's topic record, in order, with amounts as doubles."""
-    amounts = [
-        json.member_text("payload", key).try_cast("double").alias(column)
-        for column, key in channel.amounts.items()
-    ]
-    return [
-        F.col("vendor"),
-        payload_symbol().alias("symbol"),
+def with_record(frames: DataFrame, channel: Channel) -> DataFrame:
+    """Judge the frames of one channel, and add their ``symbol`` and normalised ``record``."""
+    record = F.struct(
+        "vendor",
+        "symbol",
         _integer(EVENT_TIME_KEY).alias("event_time"),
         _integer(channel.id_key).alias(channel.id_column),
-        *amounts,
+        *(F.col("numbers")[index].alias(name) for index, name in enumerate(channel.amounts)),
         *_flags(channel),
-    ]
+    )
+    named = judge(frames, channel).withColumn("symbol", evaluated_once(_symbol()))
+    return named.withColumn("record", record)
 
 
 def normalize(frames: DataFrame, channel: Channel) -> DataFrame:
-    """The usable frames of one channel as flat records, each with its ``frame_id``."""
-    return (
-        judge(frames, channel)
-        .where(F.col("reason").isNull())
-        .select("frame_id", *record_fields(channel))
-    )
+    """The usable frames of one channel as flat records, with amounts as doubles."""
+    usable = with_record(frames, channel).where(F.col("reason").isNull())
+    return usable.select("frame_id", "record.*")
 
 
 def to_ticks(frames: DataFrame, channel: Channel, *, assume_time: bool = False) -> DataFrame:
@@ -92,7 +96,7 @@ def to_ticks(frames: DataFrame, channel: Channel, *, assume_time: bool = False)
     Some feeds send no event time. With ``assume_time`` those ticks take the time at which
     they were received, and ``time_assumed`` says so.
     """
-    assumed = F.lit(assume_time) & json.member_text("payload", EVENT_TIME_KEY).isNull()
+    assumed = F.lit(assume_time) & _member_text(EVENT_TIME_KEY).isNull()
     event_time = F.when(assumed, F.unix_millis("recv_ts")).otherwise(_integer(EVENT_TIME_KEY))
     return judge(frames, channel).select(
         "frame_id",
@@ -100,7 +104,7 @@ def to_ticks(frames: DataFrame, channel: Channel, *, assume_time: bool = False)
         _text().alias("frame"),
         "reason",
         "vendor",
-        payload_symbol().alias("symbol"),
+        _symbol().alias("symbol"),
         _integer(channel.id_key).alias(channel.id_column),
         event_time.alias("event_time_ms"),
         assumed.alias("time_assumed"),
@@ -119,7 +123,7 @@ def member_profile(frames: DataFrame) -> DataFrame:
         "channel",
         "wrapped",
         "recv_ts",
-        F.explode(F.col("payload").cast("map<string,variant>")).alias("member_name", "value"),
+        F.explode(from_payload(json.JsonObject.members)).alias("member_name", "value"),
     )
     json_type = json.json_type(F.col("value")).alias("json_type")
     return members.groupBy("vendor", "channel", "wrapped", "member_name", json_type).agg(
@@ -129,32 +133,43 @@ def member_profile(frames: DataFrame) -> DataFrame:
     )
 
 
-def payload_symbol() -> Column:
-    """The symbol of an unwrapped frame, unchanged; null unless it is a string."""
-    return json.as_string(json.member("payload", SYMBOL_KEY))
+def _symbol() -> Column:
+    return json.as_string(_member(SYMBOL_KEY))
 
 
 def _text() -> Column:
     return F.col("frame").cast("string")
 
 
+def _member(key: str) -> Column:
+    return from_payload(lambda payload: payload.member(key))
+
+
+def _member_text(key: str) -> Column:
+    return from_payload(lambda payload: payload.member_text(key))
+
+
+def _numbers(channel: Channel) -> Column:
+    return F.array(*(parse_double(_member_text(key)) for key in channel.amounts.values()))
+
+
 def _first_bad_key(channel: Channel) -> Column:
-    keys = channel.amounts.values()
-    return F.coalesce(*(F.when(~is_number(json.member_text("payload", key)), key) for key in keys))
+    keys = enumerate(channel.amounts.values())
+    return F.coalesce(*(F.when(~is_finite(F.col("numbers")[index]), key) for index, key in keys))
 
 
 def _integer(key: str) -> Column:
-    return json.as_integer(json.member("payload", key), quoted=True)
+    return json.as_integer(_member(key), quoted=True)
 
 
 def _amount(key: str) -> Column:
     inside = json.reread_amount(_text(), ENVELOPE_KEY, key)
     reread = F.when(F.col("wrapped"), inside).otherwise(json.reread_amount(_text(), key))
-    return json.as_amount(json.member("payload", key), reread, quoted=True)
+    return json.as_amount(_member(key), reread, quoted=True)
 
 
 def _flags(channel: Channel) -> list[Column]:
     return [
-        json.is_truthy(json.member("payload", key)).alias(column)
+        json.is_truthy(_member(key)).alias(column)
         for column, key in channel.flags.items()
     ]

@@ -30,7 +30,8 @@ def component_roots(links: DataFrame, scope: Sequence[str], ends: Sequence[str])
         )
         edges = materialize(
             larger_relinked.withColumn("smallest", smallest)
-            .select(*scope, F.explode(F.array(node, root)).alias("node"), F.col("smallest").alias("root"))
+            .select(*scope, F.explode(F.array(node, root)), "smallest")
+            .toDF(*edges.columns)
             .where(node != root)
             .distinct()
         )

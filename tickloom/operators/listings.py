@@ -8,7 +8,7 @@ from tickloom.functions.amounts import parse_amount
 from tickloom.functions.clock import utc_date
 from tickloom.operators.asof import Timeline, asof_join
 from tickloom.operators.lookup import Lookup
-from tickloom.operators.series import Series, previous
+from tickloom.operators.series import Series, previous, rows_before, sum_overall, with_next
 from tickloom.session import materialize
 
 TRADING = "TRADING"
@@ -19,7 +19,7 @@ LEVERAGED_ENDINGS = ("UP", "DOWN")
 def entries(listings: DataFrame) -> DataFrame:
     """One row per entry that has a symbol, with its listing and its place in it."""
     return (
-        listings.select("vendor", "listing_id", "fetched_ts", F.posexplode("entries").alias("place", "entry"))
+        listings.select("*", F.posexplode("entries").alias("place", "entry"))
         .select("vendor", "listing_id", "fetched_ts", "place", "entry.*")
         .where(F.col("symbol").isNotNull())
     )
@@ -58,11 +58,12 @@ def universe(
 
     current = F.max_by(F.struct("listing_id", "entries"), F.struct("fetched_ts", "listing_id"))
     names = F.sort_array(F.array_distinct(F.filter("current.entries", qualifies)["symbol"]))
+    chosen = F.slice(names, 1, size)
     return (
         listings.where(F.size("entries") > 0)
         .groupBy("vendor")
         .agg(current.alias("current"))
-        .select("vendor", "current.listing_id", F.posexplode(F.slice(names, 1, size)).alias("place", "symbol"))
+        .select("vendor", "current.listing_id", F.posexplode(chosen).alias("place", "symbol"))
         .select(*INSTRUMENT, (F.col("place") + 1).alias("sort_no"), "listing_id")
     )
 
@@ -79,27 +80,26 @@ def observations(listings: DataFrame) -> DataFrame:
 
 def status_periods(listings: DataFrame) -> DataFrame:
     """Runs of equal status per instrument, each valid until the next one begins."""
-    neighboured = Series.balanced(materialize(observations(listings)), INSTRUMENT, ["fetched_ts"]).within_reach(
-        1,
-        lambda window: {
-            "begins": ~F.lag("status").over(window).eqNullSafe(F.col("status")),
-            "next_ts": F.lead("fetched_ts").over(window),
-        },
+    seen = Series.balanced(observations(listings), INSTRUMENT, ["fetched_ts"], entries(listings))
+    starts = materialize(
+        seen.scan(was=previous("status"), index=rows_before(), total=sum_overall(F.lit(1))).where(
+            ~F.col("status").eqNullSafe(F.col("was"))
+        )
     )
-    start = F.when(F.col("begins"), F.col("fetched_ts"))
-    return (
-        Series.balanced(materialize(neighboured), INSTRUMENT, ["fetched_ts"])
-        .scan(began=previous(start))
-        .groupBy(*INSTRUMENT, F.coalesce(start, "began").alias("valid_from"), "status")
-        .agg(F.max_by("next_ts", "fetched_ts").alias("valid_to"), F.count("*").alias("observations"))
-        .select(*INSTRUMENT, "valid_from", "valid_to", "status", "observations")
+    return with_next(starts, INSTRUMENT, ["fetched_ts"], ["fetched_ts", "index"]).select(
+        *INSTRUMENT,
+        F.col("fetched_ts").alias("valid_from"),
+        F.col("next.fetched_ts").alias("valid_to"),
+        "status",
+        (F.coalesce("next.index", "total") - F.col("index")).alias("observations"),
     )
 
 
 def halted_trading(trades: DataFrame, listings: DataFrame) -> DataFrame:
     """Per instrument, day and status: trades made while the last listing said not trading."""
     seen = materialize(observations(listings))
-    ever_halted = Lookup(seen.where(F.col("status") != TRADING).select(*INSTRUMENT).distinct(), INSTRUMENT)
+    halted = seen.where(F.col("status") != TRADING).select(*INSTRUMENT).distinct()
+    ever_halted = Lookup(materialize(halted), INSTRUMENT)
     suspects = ever_halted.join(trades.select(*TRADE.key, "qty"), "left_semi")
     statuses = Timeline(ever_halted.join(seen, "left_semi"), since="fetched_ts", value="status")
     return (

@@ -9,7 +9,7 @@ from tickloom.functions.columns import evaluated_once
 from tickloom.operators import topics
 from tickloom.operators.constraints import with_event_ts
 from tickloom.operators.lookup import join_lookup
-from tickloom.operators.series import Series, following, previous, rows_before, total_before
+from tickloom.operators.series import Series, following, rows_before, total_before, with_previous
 from tickloom.session import materialize
 
 _PARTITION = ["topic", "partition_no"]
@@ -89,15 +89,14 @@ def partition_audit(log: DataFrame) -> DataFrame:
     """Per partition: repeated rows, holes in the offsets, clock reversals and the busiest key."""
     distinct = log.groupBy(*topics.POSITION, "record_ts", "record_key").count()
     per_key = (
-        Series.balanced(distinct, _PARTITION, ["record_offset"], like=log)
-        .scan(previous_ts=previous("record_ts"))
+        with_previous(distinct, _PARTITION, ["record_offset"], ["record_ts"], like=log)
         .groupBy(*_PARTITION, "record_key")
         .agg(
             F.count("*").alias("records"),
             F.sum(F.col("count") - 1).alias("repeated_rows"),
             F.min("record_offset").alias("first_offset"),
             F.max("record_offset").alias("last_offset"),
-            F.count_if(F.col("record_ts") < F.col("previous_ts")).alias("clock_reversals"),
+            F.count_if(F.col("record_ts") < F.col("before.record_ts")).alias("clock_reversals"),
         )
     )
     keyed = F.col("record_key").isNotNull()

@@ -9,6 +9,8 @@ from pyspark.sql.types import MapType, VariantType
 BROADCAST_LIMIT_BYTES = 64 * 1024 * 1024
 SALTS = 32
 
+_UNHASHABLE = (MapType, VariantType)
+
 
 class Lookup:
     """A table to be joined onto larger ones.
@@ -29,7 +31,7 @@ class Lookup:
         if self._fits:
             return rows.join(F.broadcast(self._table), self._on, how)
         # The salt comes from the row's content, so a retried task sends it to the same place.
-        hashable = [f.name for f in rows.schema if not isinstance(f.dataType, MapType | VariantType)]
+        hashable = [it.name for it in rows.schema if not isinstance(it.dataType, _UNHASHABLE)]
         salted = rows.withColumn("_salt", F.pmod(F.hash(*hashable), F.lit(SALTS)))
         copies = self._table.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))))
         return salted.join(copies.hint("merge"), [*self._on, "_salt"], how).drop("_salt")

@@ -45,7 +45,8 @@ _IN_ORDER = [(name, "ascending") for name in TRADE.order]
 
 def move_events(trades: DataFrame, share: Fraction) -> DataFrame:
     """Each instrument's first trade, and every trade ``share`` or more from the event before."""
-    band = _Band(share.denominator - share.numerator, share.denominator + share.numerator, share.denominator)
+    step, scale = share.as_integer_ratio()
+    band = _Band(below=scale - step, above=scale + step, scale=scale)
     ticks = priced(trades).select(*TRADE.key, "price")
     # Times cross into Python as plain numbers, which no time zone setting can touch.
     sliced = Series.balanced(ticks, INSTRUMENT, TRADE.order).rows.withColumn(

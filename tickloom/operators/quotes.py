@@ -8,16 +8,16 @@ from pyspark.sql import functions as F
 
 from tickloom.channels import BOOK, INSTRUMENT
 from tickloom.functions.amounts import as_double, exact_difference, zero_amount
-from tickloom.functions.clock import (
-    HOUR,
-    MINUTE,
-    SECOND,
-    floor_time,
-    micros,
-    seconds_between,
-)
+from tickloom.functions.clock import HOUR, MINUTE, SECOND, floor_time, micros, seconds_between
 from tickloom.functions.columns import last_by
-from tickloom.operators.series import Series, following, greatest_before, previous, total_before
+from tickloom.operators.series import (
+    Series,
+    greatest_before,
+    previous,
+    total_before,
+    with_next,
+    with_previous,
+)
 
 
 def is_two_sided() -> Column:
@@ -63,10 +63,14 @@ def closing(quotes: DataFrame, width: timedelta, label: str) -> DataFrame:
 
 def second_closes(quotes: DataFrame) -> DataFrame:
     """The closing quote of every second, with the start and prices of the one ``before``."""
-    earlier = F.struct("second_start", "bid_price", "ask_price")
-    return Series.balanced(
-        closing(quotes, SECOND, "second_start"), INSTRUMENT, ["event_ts"], like=quotes
-    ).within_reach(1, lambda window: {"before": F.lag(earlier).over(window)})
+    seconds = quotes.withColumn("second_start", floor_time("event_ts", SECOND))
+    return with_previous(
+        closing(quotes, SECOND, "second_start"),
+        INSTRUMENT,
+        ["second_start"],
+        columns=["second_start", "bid_price", "ask_price"],
+        like=seconds,
+    )
 
 
 def conflate(quotes: DataFrame) -> DataFrame:
@@ -90,8 +94,7 @@ def hourly_spread(quotes: DataFrame, lifetime: timedelta = MINUTE) -> DataFrame:
         return F.sum(value * F.col("stood")) / F.sum("stood")
 
     return (
-        Series.balanced(quotes, INSTRUMENT, BOOK.order)
-        .scan(next=following("event_ts"))
+        with_next(quotes, INSTRUMENT, BOOK.order, ["event_ts"])
         .where(is_two_sided() & (end > start))
         .withColumn("hour", F.explode(hours))
         .withColumn("stood", stood)
@@ -139,8 +142,7 @@ def flow_imbalance(quotes: DataFrame) -> DataFrame:
     bid_flow = flow("bid_qty", bid >= old_bid, bid <= old_bid)
     ask_flow = flow("ask_qty", ask <= old_ask, ask >= old_ask)
     return (
-        Series.balanced(quotes, INSTRUMENT, BOOK.order)
-        .scan(before=previous(F.struct(*BOOK.values)))
+        with_previous(quotes, INSTRUMENT, BOOK.order, BOOK.values)
         .where(F.col("before").isNotNull())
         .groupBy(*INSTRUMENT, floor_time("event_ts", MINUTE).alias("bucket_minute"))
         .agg(F.count("*").alias("updates"), exact_difference(bid_flow, ask_flow).alias("imbalance"))

@@ -7,7 +7,7 @@ from tickloom.channels import CONNECTION
 from tickloom.functions.amounts import is_finite, is_number
 from tickloom.functions.clock import HOUR, MINUTE, floor_time, seconds_between
 from tickloom.operators.feed_metrics import UNBOUNDED
-from tickloom.operators.series import Series, previous
+from tickloom.operators.series import with_previous
 
 # The names under which workers expose their metrics.
 FRAMES_RECEIVED = "vendor_fetch_success_total"
@@ -28,8 +28,7 @@ def rises(samples: DataFrame) -> DataFrame:
     usable = samples.where(is_finite(reading) & (reading >= 0)).fillna("", ["le"])
     restarted = reading < F.col("before.reading")
     return (
-        Series.balanced(usable.distinct(), _SERIES, ["scrape_ts"], like=usable)
-        .scan(before=previous(F.struct("scrape_ts", "reading")))
+        with_previous(usable.distinct(), _SERIES, ["scrape_ts"], ["scrape_ts", "reading"], usable)
         .where(F.col("before").isNotNull())
         .select(
             *_SERIES,

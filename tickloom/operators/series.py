@@ -90,8 +90,8 @@ def amount_before(amount: ColumnOrName) -> Step:
     return _sum_before(as_column(amount), zero_amount(), exact_sum)
 
 
-def amount_overall(amount: ColumnOrName) -> Step:
-    """The exact sum of an amount over the whole series."""
+def sum_overall(amount: ColumnOrName) -> Step:
+    """The exact sum of an integer or an amount over the whole series."""
     whole = (Window.unboundedPreceding, Window.unboundedFollowing)
     return Step(
         as_column(amount),
@@ -135,14 +135,7 @@ class Series:
         happens, never the result. If ``rows`` is costly, ``like`` names a cheaper table with
         the same key and order columns to draw them from.
         """
-        cuts, most_cuts = _cut_points(rows if like is None else like, keys, order)
-        position = f"struct({', '.join(order)})"
-        sliced = rows.join(F.broadcast(cuts), list(keys), "left").withColumn(SLICE, F.lit(0))
-        # A binary search, unrolled so that it stays within generated code.
-        for stride in (2**power for power in reversed(range(most_cuts.bit_length()))):
-            passed = f"get(_cuts, {SLICE} + {stride - 1}) <= {position}"
-            sliced = sliced.withColumn(SLICE, F.expr(f"{SLICE} + if({passed}, {stride}, 0)"))
-        return cls(sliced.drop("_cuts"), keys, order)
+        return cls(_cut(rows, keys, order, like).drop("_cuts"), keys, order)
 
     @classmethod
     def by_period(
@@ -159,10 +152,11 @@ class Series:
     def scan(self, **steps: Step) -> DataFrame:
         """The rows with one more column per step. The rows are shuffled once."""
         position = F.struct(*self.order)
+        summaries = [it.summarize(it.value, position).alias(name) for name, it in steps.items()]
         across = Window.partitionBy(*self.keys).orderBy(SLICE)
         carried = (
             self.rows.groupBy(*self.keys, SLICE)
-            .agg(*(step.summarize(step.value, position).alias(name) for name, step in steps.items()))
+            .agg(*summaries)
             .select(
                 *self.keys,
                 SLICE,
@@ -207,6 +201,58 @@ class Series:
         return inner.unionByName(seams).drop(SLICE, "_at_cut")
 
 
+def with_previous(
+    rows: DataFrame,
+    keys: Sequence[str],
+    order: Sequence[str],
+    columns: Sequence[str],
+    like: DataFrame | None = None,
+) -> DataFrame:
+    """Add ``before``, a struct of ``columns`` of the row before. This is cheaper than a scan.
+
+    No two rows of a series may tie in ``order``, and ``like`` must hold no position that
+    ``rows`` lacks.
+    """
+    return _with_adjacent(_cut(rows, keys, order, like), keys, order, F.struct(*columns), "before")
+
+
+def with_next(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str], columns: Sequence[str]
+) -> DataFrame:
+    """Add ``next``, a struct of ``columns`` of the row after. No two rows may tie in ``order``."""
+    return _with_adjacent(_cut(rows, keys, order), keys, order, F.struct(*columns), "next")
+
+
+def _with_adjacent(
+    sliced: DataFrame, keys: Sequence[str], order: Sequence[str], value: Column, side: str
+) -> DataFrame:
+    """A cut point is itself a row. Sent to both slices, it joins all neighbours in one of them."""
+    on_cut = F.get("_cuts", F.col(SLICE) - 1).eqNullSafe(F.struct(*order))
+    homes = F.when(F.col("_on_cut"), F.array(SLICE, F.col(SLICE) - 1)).otherwise(F.array(SLICE))
+    window = Window.partitionBy(*keys, "_home").orderBy(*order)
+    return (
+        sliced.withColumn("_on_cut", on_cut)
+        .withColumn("_home", F.explode(homes))
+        .withColumn(side, F.lag(value, 1 if side == "before" else -1).over(window))
+        .where(~F.col("_on_cut") | ((F.col("_home") < F.col(SLICE)) == (side == "before")))
+        .drop("_cuts", "_on_cut", "_home", SLICE)
+    )
+
+
+def _cut(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str], like: DataFrame | None = None
+) -> DataFrame:
+    """Add the ``_cuts`` of each row's series and, as ``SLICE``, how many it has reached."""
+    cuts, most_cuts = _cut_points(rows if like is None else like, keys, order)
+    position = f"struct({', '.join(order)})"
+    sliced = rows.join(F.broadcast(cuts), list(keys), "left").withColumn(SLICE, F.lit(0))
+    # A binary search, unrolled so that it stays within generated code.
+    for stride in (2**power for power in reversed(range(most_cuts.bit_length()))):
+        reached = f"get(_cuts, {SLICE} + {stride - 1}) <= {position}"
+        sliced = sliced.withColumn(SLICE, F.expr(f"{SLICE} + if({reached}, {stride}, 0)"))
+    return sliced
+
+
 def _cut_points(
     rows: DataFrame, keys: Sequence[str], order: Sequence[str]
 ) -> tuple[DataFrame, int]:
@@ -216,11 +262,12 @@ def _cut_points(
     wanted = max(partitions * SLICES_PER_SHUFFLE_PARTITION, total // ROWS_PER_SLICE)
     slices = max(1, min(wanted, MAX_SLICES, total // SAMPLES_PER_SLICE))
     drawn = F.sort_array(F.collect_set(F.struct(*order)))
+    spaced = F.filter(drawn, lambda _, index: (index + 1) % SAMPLES_PER_SLICE == 0)
     cuts = (
         rows.select(*keys, *order)
         .sample(min(1.0, slices * SAMPLES_PER_SLICE / max(total, 1)), seed=0)
         .groupBy(*keys)
-        .agg(F.filter(drawn, lambda _, index: (index + 1) % SAMPLES_PER_SLICE == 0).alias("_cuts"))
+        .agg(F.slice(spaced, 1, slices).alias("_cuts"))
         .where(F.size("_cuts") > 0)
     )
     # Stored, so that a task rerun after the loss of an executor sees the same cuts.

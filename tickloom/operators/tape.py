@@ -72,6 +72,7 @@ def with_quote(trades: DataFrame, quotes: DataFrame, row_id: str = "trade_id") -
 
 def quoted_trades(trades: DataFrame, quotes: DataFrame) -> DataFrame:
     """Every trade with the quote then in force, and whether it printed outside that quote."""
+    inside = F.col("price").between(F.col("quote.bid_price"), F.col("quote.ask_price"))
     return with_quote(trades.select(*TRADE.key, "price"), quotes).select(
         *TRADE.key,
         "price",
@@ -79,7 +80,7 @@ def quoted_trades(trades: DataFrame, quotes: DataFrame) -> DataFrame:
         "quote.update_id",
         "quote.bid_price",
         "quote.ask_price",
-        (~F.col("price").between(F.col("quote.bid_price"), F.col("quote.ask_price"))).alias("outside_quote"),
+        (~inside).alias("outside_quote"),
     )
 
 

@@ -20,6 +20,8 @@ RECORD_COLUMNS = (*POSITION, "record_ts", "record_key", "record_value")
 DEFAULT_TOPICS = {channel.name: channel.topic for channel in CHANNELS}
 DEFAULT_PARTITIONS = 16
 
+_VALUE = json.JsonObject("document")
+
 
 def encode(
     frames: DataFrame,
@@ -37,11 +39,10 @@ def encode(
 
 
 def _encode_channel(frames: DataFrame, channel: Channel, topic: str, partitions: int) -> DataFrame:
-    value = F.to_json(F.struct(*frame_ops.record_fields(channel)), {"ignoreNullFields": "false"})
-    key = F.nullif(frame_ops.payload_symbol(), F.lit(""))
+    value = F.to_json("record", {"ignoreNullFields": "false"})
     return (
-        frame_ops.judge(frames, channel)
-        .withColumn("record_key", evaluated_once(key))
+        frame_ops.with_record(frames, channel)
+        .withColumn("record_key", F.nullif("symbol", F.lit("")))
         .select(
             F.lit(topic).alias("topic"),
             F.pmod(F.hash("record_key"), F.lit(partitions)).alias("partition_no"),
@@ -75,7 +76,7 @@ def decode(topic_records: DataFrame, channel: Channel) -> DataFrame:
         "record_key",
         F.col("document").isNotNull().alias("decoded"),
         *_identity(channel, time_column="event_time"),
-        *(json.as_finite_double(_member(name)).alias(name) for name in channel.amounts),
+        *(json.as_finite_double(_VALUE.member(name)).alias(name) for name in channel.amounts),
         *_flags(channel),
     )
 
@@ -86,33 +87,31 @@ def to_ticks(topic_records: DataFrame, channel: Channel) -> DataFrame:
         *topic_records.columns,
         F.when(F.col("document").isNull(), "bad_json").alias("reason"),
         *_identity(channel, time_column="event_time_ms"),
-        *(
-            json.as_amount(_member(name), json.reread_amount("record_value", name)).alias(name)
-            for name in channel.amounts
-        ),
+        *(_amount(name) for name in channel.amounts),
         *_flags(channel),
     )
 
 
 def _with_document(topic_records: DataFrame) -> DataFrame:
-    enclosed = evaluated_once(json.parse_enclosed("record_value"))
-    return topic_records.withColumn("document", enclosed).withColumn(
-        "document", evaluated_once(json.enclosed_object("document"))
-    )
-
-
-def _member(name: str) -> Column:
-    return json.member("document", name)
+    """Add the parsed value as ``document``, which is null unless the value is a JSON object."""
+    checked = F.when(_VALUE.is_whole() & _VALUE.exists(), F.col("document"))
+    parsed = topic_records.withColumn("document", evaluated_once(json.parse("record_value")))
+    return parsed.withColumn("document", evaluated_once(checked))
 
 
 def _identity(channel: Channel, time_column: str) -> list[Column]:
     return [
-        json.as_string(_member("vendor")).alias("vendor"),
-        json.as_string(_member("symbol")).alias("symbol"),
-        json.as_integer(_member("event_time")).alias(time_column),
-        json.as_integer(_member(channel.id_column)).alias(channel.id_column),
+        json.as_string(_VALUE.member("vendor")).alias("vendor"),
+        json.as_string(_VALUE.member("symbol")).alias("symbol"),
+        json.as_integer(_VALUE.member("event_time")).alias(time_column),
+        json.as_integer(_VALUE.member(channel.id_column)).alias(channel.id_column),
     ]
 
 
+def _amount(name: str) -> Column:
+    reread = json.reread_amount("record_value", name)
+    return json.as_amount(_VALUE.member(name), reread).alias(name)
+
+
 def _flags(channel: Channel) -> list[Column]:
-    return [json.as_boolean(_member(name)).alias(name) for name in channel.flags]
+    return [json.as_boolean(_VALUE.member(name)).alias(name) for name in channel.flags]

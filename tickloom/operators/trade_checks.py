@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame, WindowSpec
 from pyspark.sql import functions as F
 
 from tickloom.channels import INSTRUMENT, TRADE
-from tickloom.functions.amounts import in_picos
+from tickloom.functions.amounts import in_picos, is_multiple
 from tickloom.functions.clock import micros, micros_between
 from tickloom.functions.columns import evaluated_once
 from tickloom.operators.lookup import join_lookup
@@ -53,7 +53,7 @@ def off_increment(trades: DataFrame, symbols: DataFrame) -> DataFrame:
     """Trades whose price is no whole number of ticks, or whose quantity none of lots."""
 
     def is_off(amount: str, step: str) -> Column:
-        return F.when(F.col(step) > 0, F.col(amount) % F.col(step) != 0).otherwise(False)
+        return F.when(F.col(step) > 0, ~is_multiple(F.col(amount), F.col(step))).otherwise(False)
 
     return (
         join_lookup(trades, symbols.select("symbol", "tick_size", "lot_size"), ["symbol"])

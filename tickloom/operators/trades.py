@@ -79,7 +79,11 @@ def sweeps(trades: DataFrame) -> DataFrame:
         .scan(index=rows_before(), before=previous(this), after=following(*fill))
         .where(continues(F.col("before"), this) | continues(this, F.col("after")))
         .groupBy(*order, run, "price")
-        .agg(F.min("trade_id").alias("first"), F.max("trade_id").alias("last"), F.sum("qty").alias("qty"))
+        .agg(
+            F.min("trade_id").alias("first"),
+            F.max("trade_id").alias("last"),
+            F.sum("qty").alias("qty"),
+        )
         .groupBy(*order, "run")
         .agg(
             F.min("first").alias("first_trade_id"),
@@ -124,6 +128,8 @@ def daily_volatility(trades: DataFrame, sampling: timedelta) -> DataFrame:
 def deepest_drawdown(trades: DataFrame) -> DataFrame:
     """Each instrument's deepest fall from an earlier peak, and when the peak was regained."""
     ticks = priced(trades)
+    # Peaks only rise, so of two equal falls the one from the lower peak came first.
+    deepest_first = [-F.col("drawdown"), "peak_price"]
     worst = materialize(
         Series.balanced(ticks, INSTRUMENT, TRADE.order)
         .scan(highest=greatest_before("price"))
@@ -132,8 +138,7 @@ def deepest_drawdown(trades: DataFrame) -> DataFrame:
         .where(F.col("trough.price") < F.col("peak_price"))
         .withColumn("drawdown", _fall(F.col("peak_price"), F.col("trough.price")))
         .groupBy(*INSTRUMENT)
-        # Peaks only rise, so of two equal falls the one from the lower peak came first.
-        .agg(first_by([-F.col("drawdown"), "peak_price"], "drawdown", "peak_ts", "trough").alias("it"))
+        .agg(first_by(deepest_first, "drawdown", "peak_ts", "trough").alias("it"))
         .select(*INSTRUMENT, "it.drawdown", "it.peak_ts", "it.peak_price", "it.trough")
     )
     after_trough = F.struct(*TRADE.order) > F.struct(*(f"trough.{name}" for name in TRADE.order))

@@ -28,7 +28,7 @@ def best_across_vendors(quotes: DataFrame) -> DataFrame:
         closing(quotes, SECOND, "second_start")
         .withColumn("second", period_number("second_start", SECOND))
         .withColumn("block", F.explode(F.array(own_block, own_block + LIVE_SECONDS)))
-        .select(*block, "vendor", *BOOK.values, (F.col("second") - F.col("block")).cast("int").alias("offset"))
+        .withColumn("offset", (F.col("second") - F.col("block")).cast("int"))
         .withColumn("quoted", F.bit_or(own_bit).over(Window.partitionBy(*block)))
         .withColumns(
             {
@@ -71,7 +71,8 @@ def lead_lag(quotes: DataFrame, max_lag: int = 5, max_gap: int = 10) -> DataFram
     moves = materialize(
         second_closes(quotes.select(*BOOK.key, "bid_price", "ask_price"))
         .where(seconds_between("before.second_start", "second_start") <= max_gap)
-        .select(*INSTRUMENT, period_number("second_start", SECOND).alias("second"), direction.alias("way"))
+        .withColumns({"second": period_number("second_start", SECOND), "way": direction})
+        .select(*INSTRUMENT, "second", "way")
         .where(F.col("way") != 0)
     )
     leads = (

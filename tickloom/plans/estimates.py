@@ -10,7 +10,7 @@ from tickloom.functions.clock import MINUTE, utc
 from tickloom.models import feed_anomalies, load_forecast, market_states, mid_moves, taker_side
 from tickloom.operators import sketches
 from tickloom.session import materialize
-from tickloom.sources.inputs import read_table, read_tables
+from tickloom.sources.inputs import read_frames, read_table, read_tables
 from tickloom.sources.tables import Database, TableSpec
 
 DEFAULT_TRAINING_END = utc("2025-03-08 00:00")
@@ -103,6 +103,7 @@ def volatility_regimes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def feed_anomaly_model(spark: SparkSession, data_dir: str, period_minutes: int = 15) -> DataFrame:
     """Learn each shard's usual rates, waits and failures, and score every period against them."""
-    tables = read_tables(spark, data_dir, "feed_frames", "feed_drops", "metric_samples")
-    observed = materialize(feed_anomalies.signals(*tables, period=period_minutes * MINUTE))
+    drops, samples = read_tables(spark, data_dir, "feed_drops", "metric_samples")
+    frames = read_frames(spark, data_dir)
+    observed = materialize(feed_anomalies.signals(frames, drops, samples, period_minutes * MINUTE))
     return feed_anomalies.FeedModel.fit(observed).score(observed)

@@ -6,10 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickloom.channels import BOOK, TRADE, Channel
+from tickloom.functions.json_values import JsonObject
 from tickloom.operators import frames, topics
 from tickloom.operators.subscriptions import validate_settings
 from tickloom.session import materialize
-from tickloom.sources.inputs import read_table, stream_table
+from tickloom.sources.inputs import read_frames, read_table, stream_frames
 from tickloom.sources.schemas import INPUT_SCHEMAS
 from tickloom.sources.tables import Database, TableSpec
 from tickloom.streaming.ingest import IngestWorker
@@ -31,39 +32,39 @@ def frames_scan(spark: SparkSession, data_dir: str) -> DataFrame:
 def unwrap_envelope(spark: SparkSession, data_dir: str) -> DataFrame:
     """The payload of every frame that has one, as JSON text without its envelope."""
     return (
-        frames.unwrap(read_table(spark, data_dir, "feed_frames"))
-        .where(F.col("payload").isNotNull())
-        .select("frame_id", "wrapped", F.to_json("payload").alias("payload"))
+        frames.unwrap(read_frames(spark, data_dir))
+        .where(F.col("wrapped").isNotNull())
+        .select("frame_id", "wrapped", frames.from_payload(JsonObject.text).alias("payload"))
     )
 
 
 def normalize_trades(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every usable trade frame as a flat, typed record."""
-    return frames.normalize(read_table(spark, data_dir, "feed_frames"), TRADE)
+    return frames.normalize(read_frames(spark, data_dir), TRADE)
 
 
 def normalize_book(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every usable best bid and ask frame as a flat, typed record."""
-    return frames.normalize(read_table(spark, data_dir, "feed_frames"), BOOK)
+    return frames.normalize(read_frames(spark, data_dir), BOOK)
 
 
 def rejected_frames(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Quarantine the frames that fail to parse or convert, for inspection and later replay."""
     quarantine = Database(spark, out_dir).table(REJECTED_FRAMES)
-    quarantine.insert_absent(materialize(frames.rejected(frames_scan(spark, data_dir))))
+    quarantine.insert_absent(materialize(frames.rejected(read_frames(spark, data_dir))))
     return quarantine.read().select("frame_id", "vendor", "shard", "reason", "bad_key", "frame")
 
 
 def frame_schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """The envelopes, members and value types that each vendor really sends."""
-    return frames.member_profile(read_table(spark, data_dir, "feed_frames"))
+    return frames.member_profile(read_frames(spark, data_dir))
 
 
 def merge_feeds(
     spark: SparkSession, data_dir: str, topic_names: Mapping[str, str] = topics.DEFAULT_TOPICS
 ) -> DataFrame:
     """The frames of all connections as one log of keyed JSON records, each with its topic."""
-    records = topics.encode(read_table(spark, data_dir, "feed_frames"), topic_names)
+    records = topics.encode(read_frames(spark, data_dir), topic_names)
     return records.where(F.col("reason").isNull()).select(*topics.RECORD_COLUMNS)
 
 
@@ -105,7 +106,7 @@ def run_ingest_worker(
         return validate_settings(settings)
     topic_names = {TRADE.name: trade_topic, BOOK.name: book_topic}
     worker = IngestWorker(Database(spark, out_dir), topic_names, settings)
-    worker.drain(stream_table(spark, data_dir, "feed_frames"))
+    worker.drain(stream_frames(spark, data_dir))
     return worker.topic_log.read().select(
         F.col("record_offset").alias("frame_id"), "vendor", "shard", "topic", "record_key"
     )
@@ -115,7 +116,7 @@ def _ingest_channel(
     spark: SparkSession, data_dir: str, out_dir: str | None, channel: Channel
 ) -> DataFrame:
     worker = IngestWorker(Database(spark, out_dir), {channel.name: channel.topic})
-    worker.drain(stream_table(spark, data_dir, "feed_frames"))
+    worker.drain(stream_frames(spark, data_dir))
     published = topics.decode(worker.topic_log.read(), channel)
     return published.withColumnRenamed("record_offset", "frame_id").drop(
         "partition_no", "record_ts", "decoded"

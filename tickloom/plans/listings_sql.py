@@ -20,7 +20,8 @@ WITH current_listings AS (
     SELECT listing_id FROM exchange_listings WHERE len(entries) > 0
     QUALIFY row_number() OVER (PARTITION BY vendor ORDER BY fetched_ts DESC, listing_id DESC) = 1
 )
-SELECT vendor, symbol, (row_number() OVER (PARTITION BY vendor ORDER BY symbol))::INTEGER AS sort_no,
+SELECT vendor, symbol,
+    (row_number() OVER (PARTITION BY vendor ORDER BY symbol))::INTEGER AS sort_no,
     listing_id
 FROM {ENTRIES} SEMI JOIN current_listings USING (listing_id)
 WHERE status = 'TRADING' AND quote_asset = 'USDT'

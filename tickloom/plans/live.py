@@ -7,7 +7,7 @@ To keep one running, use its class from ``tickloom.streaming`` or the ``stream``
 from pyspark.sql import DataFrame, SparkSession
 
 from tickloom.channels import BOOK, CHANNELS, TRADE
-from tickloom.sources.inputs import stream_table
+from tickloom.sources.inputs import stream_frames, stream_table
 from tickloom.sources.tables import Database
 from tickloom.streaming.ingest import IngestMetrics
 from tickloom.streaming.quotes import LatestQuotes, StaleQuoteAlerts
@@ -48,7 +48,7 @@ def stream_ingest_metrics(
 ) -> DataFrame:
     """Received, published and failed frames over sliding five-minute spans."""
     job = IngestMetrics(Database(spark, out_dir))
-    job.drain(stream_table(spark, data_dir, "feed_frames"))
+    job.drain(stream_frames(spark, data_dir))
     return job.spans.read().drop("last_batch")
 
 

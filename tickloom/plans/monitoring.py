@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tickloom.channels import BOOK, TRADE
 from tickloom.functions.clock import SECOND, utc
 from tickloom.operators import feed_metrics, scrapes, subscriptions
-from tickloom.sources.inputs import read_table, read_tables
+from tickloom.sources.inputs import read_frames, read_table, read_tables
 
 DEFAULT_HEALTH_SINCE = utc("2025-03-14 12:00")
 DEFAULT_SILENT_SINCE = utc("2025-03-09 00:00")
@@ -15,7 +15,8 @@ DEFAULT_SILENT_SINCE = utc("2025-03-09 00:00")
 
 def ingest_counters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per vendor and shard: frames received, published and failed, and connection failures."""
-    return feed_metrics.counters(*read_tables(spark, data_dir, "feed_frames", "feed_drops"))
+    drops = read_table(spark, data_dir, "feed_drops")
+    return feed_metrics.counters(read_frames(spark, data_dir), drops)
 
 
 def wait_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -25,15 +26,16 @@ def wait_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def shard_rates(spark: SparkSession, data_dir: str, step_seconds: int = 15) -> DataFrame:
     """Dashboard series per shard: receive rate, publish rate and connection failures so far."""
-    tables = read_tables(spark, data_dir, "feed_frames", "feed_drops")
-    return feed_metrics.rates(*tables, step=step_seconds * SECOND)
+    drops = read_table(spark, data_dir, "feed_drops")
+    return feed_metrics.rates(read_frames(spark, data_dir), drops, step_seconds * SECOND)
 
 
 def feed_health(
     spark: SparkSession, data_dir: str, since: datetime = DEFAULT_HEALTH_SINCE
 ) -> DataFrame:
     """For every expected shard: are frames arriving, and are they being published?"""
-    return feed_metrics.health(*read_tables(spark, data_dir, "feed_frames", "worker_settings"), since)
+    settings = read_table(spark, data_dir, "worker_settings")
+    return feed_metrics.health(read_frames(spark, data_dir), settings, since)
 
 
 def feed_outages(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -115,7 +115,8 @@ DAILY_SHARD_LOAD = f"""
 SELECT vendor, shard, event_ts::DATE AS event_date, count(*) AS ticks,
     count(DISTINCT lower(symbol)) AS active_symbols, max(in_second) AS peak_per_second
 FROM (
-    SELECT *, count(*) OVER (PARTITION BY vendor, shard, date_trunc('second', event_ts)) AS in_second
+    SELECT *,
+        count(*) OVER (PARTITION BY vendor, shard, date_trunc('second', event_ts)) AS in_second
     FROM ({TAGGED_TICKS}) WHERE shard IS NOT NULL
 )
 GROUP BY 1, 2, 3

@@ -41,7 +41,8 @@ def fk_check(spark: SparkSession, data_dir: str) -> DataFrame:
         for channel in CHANNELS
     )
     named = trade_names.unionByName(quote_names).dropna()
-    return constraints.with_missing_parent(named, *read_tables(spark, data_dir, *_REGISTRIES)).dropna()
+    marked = constraints.with_missing_parent(named, *read_tables(spark, data_dir, *_REGISTRIES))
+    return marked.where(F.col("missing_parent").isNotNull())
 
 
 def orphan_tick_keys(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -57,6 +58,16 @@ def referenced_keys(
     return names.still_referenced(*tables, retention=retention_hours * HOUR)
 
 
+def stored_rule_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many stored ticks break each rule of their table, to check one before taking it over."""
+    registries = read_tables(spark, data_dir, *_REGISTRIES)
+    trade_counts, quote_counts = (
+        constraints.audit(read_table(spark, data_dir, channel.table), channel, *registries)
+        for channel in CHANNELS
+    )
+    return trade_counts.union(quote_counts)
+
+
 def dedup_trades(spark: SparkSession, data_dir: str) -> DataFrame:
     """One valid waiting trade per primary key, the first to arrive, and whether copies differ."""
     return _first_arrivals(spark, data_dir, TRADE)

@@ -23,6 +23,25 @@ def _first_arrivals(channel: Channel) -> str:
     """
 
 
+def _audit(channel: Channel) -> str:
+    known_vendor = "vendor IN (FROM feed_vendors)"
+    rules = {f"not_null_{name}": f"{name} IS NULL" for name in channel.required}
+    rules |= {name: f"NOT ({condition})" for name, condition in channel.checks.items()}
+    rules |= {
+        "event_ts_range": "event_time_ms > 253402300799999",
+        "event_ts_computed": f"event_ts IS DISTINCT FROM {sql.timestamp('event_time_ms')}",
+        "fk_vendor": f"({known_vendor}) IS NOT true",
+        "fk_symbol": f"{known_vendor} AND ({sql.REGISTERED}) IS NOT true",
+    }
+    counts = {name: f"count(*) FILTER ({broken})" for name, broken in rules.items()}
+    counts["duplicate_key"] = f"count(*) - count(DISTINCT ({', '.join(channel.key)}))"
+    return " UNION ALL ".join(
+        f"SELECT '{channel.table}' AS table_name, '{name}' AS rule_name, {count} AS rows "
+        f"FROM {channel.table} HAVING count(*) > 0"
+        for name, count in counts.items()
+    )
+
+
 _WAITING = """(
     SELECT 'trade' AS channel, arrival_id, vendor, symbol, recv_ts FROM trade_arrivals
     UNION ALL
@@ -55,6 +74,7 @@ QUOTE_VIOLATIONS = _violations(
     chk_book_ask_positive="ask_price <= 0 OR ask_qty < 0",
     chk_book_event_ms="event_time_ms <= 0",
 )
+STORED_VIOLATION_COUNTS = f"{_audit(TRADE)} UNION ALL {_audit(BOOK)}"
 FIRST_TRADE_ARRIVALS = _first_arrivals(TRADE)
 FIRST_QUOTE_ARRIVALS = _first_arrivals(BOOK)
 

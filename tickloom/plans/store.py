@@ -13,7 +13,7 @@ from tickloom.channels import BOOK, INSTRUMENT, TRADE, Channel
 from tickloom.functions.clock import utc, utc_date
 from tickloom.operators import bars, constraints, listings, quotes
 from tickloom.session import materialize
-from tickloom.sources.inputs import read_table, read_tables, stream_table
+from tickloom.sources.inputs import read_frames, read_table, read_tables, stream_table
 from tickloom.store import loading, rollups, upkeep
 from tickloom.store.market import DEFAULT_VENDOR, MarketStore
 from tickloom.streaming.consumers import TopicLoader
@@ -110,7 +110,7 @@ def frames_to_minute_bars(
 ) -> DataFrame:
     """Backfill: parse, check and store landed trade frames, then build their one-minute bars."""
     store = _open_store(spark, data_dir, out_dir, "vendors", "symbols")
-    loading.load_frames(store, read_table(spark, data_dir, "feed_frames"), TRADE)
+    loading.load_frames(store, read_frames(spark, data_dir), TRADE)
     rollups.rebuild_bars(store)
     return store.minute_bars.read()
 
@@ -120,7 +120,7 @@ def frames_to_latest_quotes(
 ) -> DataFrame:
     """Backfill: store landed book frames, at receive time if they name none, and the snapshot."""
     store = _open_store(spark, data_dir, out_dir, "vendors", "symbols")
-    landed = read_table(spark, data_dir, "feed_frames")
+    landed = read_frames(spark, data_dir)
     loaded = loading.accepted(loading.load_frames(store, landed, BOOK, assume_time=True))
     newest = materialize(quotes.latest(loaded, keep=["time_assumed"]))
     rollups.merge_latest(store.latest_quotes, newest)
@@ -219,7 +219,9 @@ def maintain_market_store(
     return upkeep.holdings(store)
 
 
-def _open_store(spark: SparkSession, data_dir: str, out_dir: str | None, *tables: str) -> MarketStore:
+def _open_store(
+    spark: SparkSession, data_dir: str, out_dir: str | None, *tables: str
+) -> MarketStore:
     store = MarketStore(spark, out_dir)
     _take_over(store, data_dir, *tables)
     return store

@@ -104,7 +104,9 @@ LATEST_QUOTES_OF_FRAMES = f"""
 SELECT {_QUOTE}, time_assumed FROM {_valid(BOOK, _FRAME_QUOTES)} {_newest("frame_id")}
 """
 
-LATEST_QUOTES = f"SELECT * EXCLUDE (update_id) FROM (SELECT {_QUOTE} FROM book_ticker_raw {_newest()})"
+LATEST_QUOTES = f"""
+SELECT * EXCLUDE (update_id) FROM (SELECT {_QUOTE} FROM book_ticker_raw {_newest()})
+"""
 
 MERGED_LATEST_QUOTES = f"""
 SELECT {_QUOTE},

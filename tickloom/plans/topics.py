@@ -1,6 +1,7 @@
 """Reading the topic log: replay, tail, activity counts and audits."""
 
 from datetime import datetime
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -36,7 +37,8 @@ def tail_book_topic(
     if since is None:
         tail = TopicTail(database, topic)
     else:
-        tail = TopicTailSince(database, topic, since, lambda: read_table(spark, data_dir, "topic_log"))
+        history = partial(read_table, spark, data_dir, "topic_log")
+        tail = TopicTailSince(database, topic, since, history)
     tail.drain(stream_table(spark, data_dir, "topic_log"))
     return tail.delivered.read().drop("topic")
 

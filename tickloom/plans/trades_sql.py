@@ -40,7 +40,8 @@ WITH in_units AS (
         // sum(units) OVER (PARTITION BY vendor, symbol) AS bar_no
     FROM in_units
 )
-SELECT vendor, symbol, bar_no::INTEGER AS bar_no, min(event_ts) AS start_ts, max(event_ts) AS end_ts,
+SELECT vendor, symbol, bar_no::INTEGER AS bar_no,
+    min(event_ts) AS start_ts, max(event_ts) AS end_ts,
     {OHLCV},
     coalesce(sum(qty) FILTER (NOT is_buyer_maker), 0)::DOUBLE / sum(qty)::DOUBLE AS buy_share
 FROM placed GROUP BY 1, 2, 3

@@ -65,9 +65,13 @@ class Note:
         self._spark = spark
         self._file_system, self._path = _resolve(spark, path)
 
+    def exists(self) -> bool:
+        """Whether anything was ever written."""
+        return self._file_system.exists(self._path)
+
     def read(self) -> Any:
         """The stored value, or ``None``."""
-        if not self._file_system.exists(self._path):
+        if not self.exists():
             return None
         stream = self._file_system.open(self._path)
         try:

@@ -46,3 +46,23 @@ def stream_table(
         # The file source takes folders and patterns, so a lone file is named by a pattern.
         path = re.sub(r"parquet$", "{parquet}", path)
     return reader.parquet(path)
+
+
+def read_frames(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The landed frames, ready to be parsed."""
+    frames = read_table(spark, data_dir, "feed_frames")
+    return _on_all_cores(frames, like=frames)
+
+
+def stream_frames(
+    spark: SparkSession, data_dir: str, files_per_batch: int | None = None
+) -> DataFrame:
+    """The landed frames as a stream, ready to be parsed."""
+    frames = stream_table(spark, data_dir, "feed_frames", files_per_batch)
+    return _on_all_cores(frames, like=read_table(spark, data_dir, "feed_frames"))
+
+
+def _on_all_cores(frames: DataFrame, like: DataFrame) -> DataFrame:
+    """Parsing costs far more than shuffling, so too few files to occupy all cores are dealt out."""
+    cores = frames.sparkSession.sparkContext.defaultParallelism
+    return frames.repartition(cores, "frame_id") if like.rdd.getNumPartitions() < cores else frames

@@ -7,16 +7,19 @@ hold them. The new content is staged first and noted as pending. If the overwrit
 
 import hashlib
 import math
+import threading
 from collections.abc import Callable, Iterable, Sequence
 from contextlib import AbstractContextManager
 from dataclasses import dataclass
-from datetime import date, datetime, timezone
+from datetime import date, datetime, timedelta, timezone
+from functools import reduce
+from operator import ne, or_
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tickloom.functions.clock import moment_at, utc_date
+from tickloom.functions.clock import MICROSECOND, collect_moments, micros, utc_date
 from tickloom.session import Result, materialize, new_work_folder, run_together, session_setting
 from tickloom.sources import files
 from tickloom.sources.inputs import table_path
@@ -26,6 +29,8 @@ TARGET_FILE_BYTES = 256 * 1024 * 1024
 MAX_ROWS_PER_FILE = 20_000_000
 # Up to this many keys are broadcast, as 8-byte hashes, to sift stored rows before a join.
 MAX_BROADCAST_KEYS = 2_000_000
+# Up to this many time spans are pushed into a scan. Beyond it, whole days are read.
+MAX_PUSHED_SPANS = 64
 
 
 @dataclass(frozen=True)
@@ -54,8 +59,9 @@ class Database:
         self.spark = spark
         self.location = files.qualified(spark, str(location or new_work_folder(spark)))
         self.name = name or f"tickloom_{hashlib.sha256(self.location.encode()).hexdigest()[:16]}"
+        self._opening = threading.Lock()
         marker = self.note("tickloom")
-        if marker.read() is None:
+        if not marker.exists():
             if files.has_entries(spark, self.location):
                 raise ValueError(f"{self.location} is neither empty nor a tickloom database")
             marker.write({"layout": 1})
@@ -65,7 +71,8 @@ class Database:
 
     def table(self, spec: TableSpec) -> "Table":
         """Open a table, creating it if absent."""
-        return Table(self, spec)
+        with self._opening:
+            return Table(self, spec)
 
     def note(self, name: str) -> files.Note:
         """A small value kept beside the tables."""
@@ -120,26 +127,23 @@ class Table:
         pending = self._pending.read()
         return sorted(map(date.fromisoformat, names.union(pending["days"] if pending else ())))
 
+    def during(self, rows: DataFrame, time: str, length: timedelta) -> DataFrame:
+        """Stored rows among which are all within ``length`` from each ``time``, on its day."""
+        stored, _ = self._in_spans_of(rows, time, length)
+        return stored or self.read([])
+
     def near(self, rows: DataFrame) -> DataFrame | None:
         """Stored rows among which are all that share a key with ``rows``; ``None`` if none can.
 
-        Only the days and the time span of ``rows`` are read, and if ``rows`` are few the rest
-        is sifted out before any shuffle. That keeps a small load cheap on a large table.
+        Of each day only the time span of ``rows`` is read, and if ``rows`` are few the rest is
+        sifted out before any shuffle. That keeps a small load cheap on a large table.
         """
         if self._is_new():
             return None
         if not self.spec.time:
             return self.read()
-        instant = F.unix_micros(self.spec.time)
-        days, first, last, count = rows.agg(
-            F.collect_set(utc_date(self.spec.time)), F.min(instant), F.max(instant), F.count("*")
-        ).collect()[0]
-        shared_days = set(days).intersection(self.days())
-        if not shared_days:
-            return None
-        in_span = F.col(self.spec.time).between(moment_at(first), moment_at(last))
-        stored = self.read(shared_days).where(in_span)
-        if count > MAX_BROADCAST_KEYS:
+        stored, count = self._in_spans_of(rows, self.spec.time, MICROSECOND)
+        if stored is None or count > MAX_BROADCAST_KEYS:
             return stored
         key_hash = F.xxhash64(*self.spec.key)
         wanted = F.broadcast(rows.select(key_hash.alias("_wanted")))
@@ -178,7 +182,7 @@ class Table:
         if stored is None:
             self._insert(rows)
             return rows.withColumn("outcome", F.lit("inserted"))
-        changes = materialize(self._changes(rows, stored, replaces or (lambda a, b: a != b)))
+        changes = materialize(self._changes(rows, stored, replaces or ne))
         if not changes.where(F.col("outcome") == "updated").isEmpty():
             days = self._days_in(changes) if self.spec.time else None
             kept = self.read(days).join(changes, list(self.spec.key), "left_anti")
@@ -243,23 +247,47 @@ class Table:
     def _is_new(self) -> bool:
         return not files.has_entries(self._spark, self.location) and not self._pending.read()
 
+    def _in_spans_of(
+        self, rows: DataFrame, time: str, length: timedelta
+    ) -> tuple[DataFrame | None, int]:
+        """The stored rows in the span that ``rows`` cover on each day, and the size of ``rows``."""
+        instant = F.unix_micros(time)
+        spans = (
+            rows.groupBy(utc_date(time).alias("day"))
+            .agg(F.min(instant), F.max(instant) + micros(length) - 1, F.count("*").alias("rows"))
+            .collect()
+        )
+        count, stored_days = sum(span.rows for span in spans), set(self.days())
+        wanted = {
+            day: F.col(self.spec.time).between(*(F.timestamp_micros(F.lit(end)) for end in ends))
+            for day, *ends, _ in spans
+            if day in stored_days
+        }
+        if not wanted:
+            return None, count
+        in_spans = reduce(or_, wanted.values()) if len(wanted) <= MAX_PUSHED_SPANS else F.lit(True)
+        return self.read(wanted).where(in_spans), count
+
     def _changes(
         self, rows: DataFrame, stored: DataFrame, replaces: Callable[[Column, Column], Column]
     ) -> DataFrame:
-        whole_row, before = F.struct(*self.columns), F.col("_before")
+        key, whole_row, before = list(self.spec.key), F.struct(*self.columns), F.col("_before")
         outcome = F.when(before.isNull(), "inserted").when(replaces(whole_row, before), "updated")
         return (
-            rows.join(stored.select(*self.spec.key, whole_row.alias("_before")), [*self.spec.key], "left")
+            rows.join(stored.select(*key, whole_row.alias("_before")), key, "left")
             .select(*self.columns, outcome.alias("outcome"))
             .where(F.col("outcome").isNotNull())
         )
 
-    def _insert(self, rows: DataFrame, *, overwrite: bool = False, tasks: int | None = None) -> None:
-        layout = [*([DAY_COLUMN] if self.spec.time else []), *(self.spec.sort or self.spec.key)]
-        ranges = [tasks, *layout] if tasks else layout
-        ordered = self._with_day(rows).repartitionByRange(*ranges).sortWithinPartitions(*layout)
+    def _insert(self, rows: DataFrame, overwrite: bool = False, tasks: int | None = None) -> None:
+        layout = list(self.spec.sort or self.spec.key)
+        if self.spec.time:
+            layout.insert(0, DAY_COLUMN)
+            spread = self._with_day(rows).repartitionByRange(*([tasks] if tasks else []), *layout)
+        else:
+            spread = self._with_day(rows).hint("rebalance", *layout)
         with _indexable_timestamps(rows.sparkSession):
-            ordered.write.insertInto(self.name, overwrite)
+            spread.sortWithinPartitions(*layout).write.insertInto(self.name, overwrite)
 
     def _rewrite(self, days: Iterable[date], rows: DataFrame, tasks: int | None = None) -> None:
         """Replace these days, or the whole of an unpartitioned table, by ``rows``."""
@@ -301,6 +329,26 @@ class Table:
         return set(rows.agg(F.collect_set(utc_date(self.spec.time))).collect()[0][0])
 
 
+class Milestones:
+    """Moments that must never be forgotten, such as the cutoffs of deletions."""
+
+    def __init__(self, database: Database, name: str):
+        self._database = database
+        self._spec = TableSpec(name, "moment timestamp", key=["moment"])
+
+    def record(self, moment: datetime) -> None:
+        """Add a moment."""
+        row = self._database.spark.sql("SELECT ? AS moment", [moment])
+        self._database.table(self._spec).insert_absent(row)
+
+    def latest(self) -> datetime | None:
+        """The greatest moment recorded, if any."""
+        location = table_path(self._database.location, self._spec.name)
+        if not files.has_entries(self._database.spark, location):
+            return None
+        return collect_moments(self._database.table(self._spec).read(), F.max("moment"))[0]
+
+
 def _on_days(days: Iterable[date]) -> Column:
     return F.col(DAY_COLUMN).isin([F.lit(str(day)).cast("date") for day in days])
 

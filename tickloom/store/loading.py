@@ -25,12 +25,9 @@ def load_arrivals(
 
     Returns the offered rows with their ``origin`` and ``reason``, which is null if accepted.
     """
+    origin = _origin(source or channel.arrivals, "arrival_id", "recv_ts")
     offered = arrivals.withColumns(
-        {
-            "origin": _origin(F.lit(source or channel.arrivals), F.col("arrival_id")),
-            "reason": F.lit(None).cast("string"),
-            "text": _as_text(channel),
-        }
+        {"origin": origin, "reason": F.lit(None).cast("string"), "text": _as_text(channel)}
     )
     return _load(store, offered, channel)
 
@@ -40,7 +37,7 @@ def load_frames(
 ) -> DataFrame:
     """Parse and load the landed frames of one channel. Returns what ``load_arrivals`` does."""
     offered = frame_ops.to_ticks(frames, channel, assume_time=assume_time).withColumns(
-        {"origin": _origin(F.lit("feed_frames"), F.col("frame_id")), "text": F.col("frame")}
+        {"origin": _origin("feed_frames", "frame_id", "recv_ts"), "text": F.col("frame")}
     )
     return _load(store, offered, channel, passed_on=("time_assumed",))
 
@@ -50,9 +47,9 @@ def load_records(store: MarketStore, log: DataFrame, channel: Channel, topic: st
 
     The copy with the smallest offset owns a key even if it is delivered in a later batch.
     """
-    origin = _origin(F.col("topic"), F.col("record_offset"), F.col("partition_no"))
+    origin = _origin(topic, "record_offset", "record_ts", partition="partition_no")
     offered = topics.to_ticks(topics.records(log, topic), channel).withColumns(
-        {"origin": origin, "recv_ts": F.col("record_ts"), "text": F.col("record_value")}
+        {"origin": origin, "text": F.col("record_value")}
     )
     return _load(store, offered, channel, may_displace=True)
 
@@ -70,38 +67,35 @@ def _load(
     passed_on: tuple[str, ...] = (),
     may_displace: bool = False,
 ) -> DataFrame:
-    table, quarantine = store.ticks(channel), store.quarantine(channel)
-    reason = F.col("reason")
+    """Store or quarantine rows that have an ``origin``, a ``text`` and perhaps a ``reason``."""
+    table, reason = store.ticks(channel), F.col("reason")
     checked = materialize(
-        with_refusal(offered, channel, store.vendors.read(), store.symbols.read()).select(
-            *channel.required,
-            *passed_on,
-            "event_ts",
-            "origin",
-            "recv_ts",
-            "reason",
-            F.when(reason.isNotNull(), F.col("text")).alias("text"),
-        )
+        with_refusal(offered, channel, store.vendors.read(), store.symbols.read())
+        .withColumn("text", F.when(reason.isNotNull(), F.col("text")))
+        .select(*channel.required, *passed_on, "event_ts", "origin", "reason", "text")
     )
     valid = accepted(checked)
-    stored = table.near(valid) or table.read([])
+    owners = _key_owners(valid, table.near(valid) or table.read([]), channel, may_displace)
+    is_copy = reason.isNull() & F.col("is_new").isNull()
     # Owners are joined back by origin, which is unique, so a flood of resends causes no skew.
     outcomes = materialize(
-        checked.join(_key_owners(valid, stored, channel, may_displace), "origin", "left")
-        .withColumn("reason", F.coalesce(reason, F.when(F.col("is_new").isNull(), DUPLICATE_KEY)))
-        .withColumn("text", F.when(reason == DUPLICATE_KEY, _as_text(channel)).otherwise(F.col("text")))
-        .withColumn("ingest_ts", F.current_timestamp())
+        checked.join(owners, "origin", "left").withColumns(
+            {
+                "reason": F.when(is_copy, DUPLICATE_KEY).otherwise(reason),
+                "text": F.when(is_copy, _as_text(channel)).otherwise(F.col("text")),
+                "ingest_ts": F.current_timestamp(),
+            }
+        )
     )
-    displacing = outcomes.where(F.col("displaced").isNotNull())
-    refused = outcomes.where(reason.isNotNull()).select(*quarantine.columns)
-    displaces = may_displace and not displacing.isEmpty()
-    if displaces:
-        losers = displacing.select("displaced.*", "recv_ts", F.lit(DUPLICATE_KEY).alias("reason"))
-        refused = refused.unionByName(losers).dropDuplicates(["origin"])
+    refused = outcomes.where(reason.isNotNull())
     store.run_together(
-        lambda: table.append(outcomes.where("is_new")), lambda: quarantine.insert_absent(refused)
+        lambda: table.append(outcomes.where("is_new")),
+        lambda: _quarantine(store, channel, refused),
     )
-    if displaces:
+    displacing = outcomes.where(F.col("displaced").isNotNull())
+    if may_displace and not displacing.isEmpty():
+        losers = displacing.select("displaced.*", F.lit(DUPLICATE_KEY).alias("reason"))
+        _quarantine(store, channel, losers)
         table.upsert(displacing)
     return outcomes.drop("text", "displaced")
 
@@ -109,24 +103,32 @@ def _load(
 def _key_owners(
     valid: DataFrame, stored: DataFrame, channel: Channel, may_displace: bool
 ) -> DataFrame:
-    """The origins of the offered rows that hold their key, or already held it."""
-    held = F.struct("origin", _as_text(channel).alias("text")) if may_displace else F.struct("origin")
+    """The origins of the offered rows that get to hold their key, or already held it."""
+    held = F.struct("origin", *([_as_text(channel).alias("text")] if may_displace else []))
     origin, holder = F.col("origin"), F.col("held.origin")
     is_new = F.col("held").isNull()
     overtakes = F.lit(may_displace) & (origin["source"] == holder["source"]) & (origin < holder)
+    displaced = F.when(overtakes, F.col("held"))
     return (
         valid.groupBy(*channel.key)
         .agg(F.min("origin").alias("origin"))
         .join(stored.select(*channel.key, held.alias("held")), list(channel.key), "left")
         .where(is_new | (origin == holder) | overtakes)
-        .select("origin", is_new.alias("is_new"), F.when(overtakes, F.col("held")).alias("displaced"))
+        .select("origin", is_new.alias("is_new"), displaced.alias("displaced"))
     )
 
 
-def _origin(source: Column, position: Column, partition_no: Column | None = None) -> Column:
-    partition_no = F.lit(0) if partition_no is None else partition_no
+def _quarantine(store: MarketStore, channel: Channel, refused: DataFrame) -> None:
+    rows = refused.select("origin", "origin.recv_ts", "reason", "text")
+    store.quarantine(channel).insert_absent(rows)
+
+
+def _origin(source: str, position: str, time: str, partition: str | None = None) -> Column:
     return F.struct(
-        source.alias("source"), position.alias("position"), partition_no.alias("partition_no")
+        F.lit(source).alias("source"),
+        F.col(position).alias("position"),
+        (F.col(partition) if partition else F.lit(0)).alias("partition_no"),
+        F.col(time).alias("recv_ts"),
     )
 
 

@@ -1,6 +1,5 @@
 """The tables of the market store."""
 
-from datetime import datetime
 from functools import cached_property, partial
 
 from pyspark.sql import DataFrame
@@ -8,15 +7,14 @@ from pyspark.sql import functions as F
 
 from tickloom.channels import BOOK, INSTRUMENT, TRADE, Channel
 from tickloom.functions.amounts import AMOUNT
-from tickloom.functions.clock import collect_moments
 from tickloom.sources.files import Note
 from tickloom.sources.schemas import INPUT_SCHEMAS, QUOTE_AMOUNTS
-from tickloom.sources.tables import Database, Table, TableSpec
+from tickloom.sources.tables import Database, Milestones, Table, TableSpec
 
 DEFAULT_VENDOR = "vexmoor"
 
-# Where a loaded row came from: a topic or landing table, and its place there.
-ORIGIN = "struct<source:string, position:bigint, partition_no:int>"
+# Where a loaded row came from: a topic or landing table, its place there and its time there.
+ORIGIN = "struct<source:string, position:bigint, partition_no:int, recv_ts:timestamp>"
 
 
 def _tick_spec(channel: Channel) -> TableSpec:
@@ -48,7 +46,6 @@ MINUTE_BARS = TableSpec(
     time="bucket_minute",
     sort=("symbol", "bucket_minute"),
 )
-SWEEPS = TableSpec("sweeps", "cutoff_ts timestamp", key=["cutoff_ts"])
 
 
 def _quarantine_spec(channel: Channel) -> TableSpec:
@@ -97,9 +94,9 @@ class MarketStore(Database):
         return self.table(MINUTE_BARS)
 
     @cached_property
-    def sweeps(self) -> Table:
+    def sweeps(self) -> Milestones:
         """The cutoff of every retention sweep that has begun."""
-        return self.table(SWEEPS)
+        return Milestones(self, "sweeps")
 
     @cached_property
     def rolled_up(self) -> Note:
@@ -145,7 +142,3 @@ class MarketStore(Database):
                 if rows is not None
             )
         )
-
-    def swept_before(self) -> datetime | None:
-        """The moment before which raw ticks may have been deleted, if any sweep has begun."""
-        return collect_moments(self.sweeps.read(), F.max("cutoff_ts"))[0]

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickloom.channels import BOOK, INSTRUMENT
-from tickloom.functions.clock import MINUTE, floor_time, moment_at, utc, utc_date
+from tickloom.functions.clock import MINUTE, floor_time, utc
 from tickloom.operators import bars, quotes
 from tickloom.operators.lookup import join_lookup
 from tickloom.session import materialize
@@ -19,7 +19,7 @@ CLOCK_TOLERANCE = timedelta(minutes=5)
 
 def rebuild_bars(store: MarketStore) -> DataFrame:
     """Recompute every bar whose raw trades are all still stored; returns those that changed."""
-    intact = _intact(store.trades.read(), store.swept_before())
+    intact = _intact(store.trades.read(), store.sweeps.latest())
     return store.minute_bars.upsert(bars.minute_bars(intact))
 
 
@@ -31,13 +31,10 @@ def refresh_bars(
     Minutes that start before ``not_before`` or before the last sweep are left alone: some of
     their raw trades may be gone, so a recomputed bar would be wrong.
     """
-    floor = max(filter(None, (not_before, store.swept_before())), default=None)
+    floor = max(filter(None, (not_before, store.sweeps.latest())), default=None)
     minute = floor_time("event_ts", MINUTE).alias("bucket_minute")
     touched = materialize(_intact(new_trades, floor).select(*INSTRUMENT, minute).distinct())
-    days, first = touched.agg(
-        F.collect_set(utc_date("bucket_minute")), F.min(F.unix_micros("bucket_minute"))
-    ).collect()[0]
-    stored = store.trades.read(days).where(F.col("event_ts") >= moment_at(first or 0))
+    stored = store.trades.during(touched, "bucket_minute", MINUTE)
     affected = join_lookup(stored.select("*", minute), touched, touched.columns, "left_semi")
     return store.minute_bars.upsert(bars.minute_bars(affected))
 
@@ -74,7 +71,8 @@ def catch_up(store: MarketStore) -> None:
 def with_outcomes(table: Table, changes: DataFrame) -> DataFrame:
     """The whole table, each row marked as ``inserted``, ``updated`` or ``unchanged``."""
     outcomes = changes.select(*table.spec.key, "outcome")
-    return table.read().join(outcomes, list(table.spec.key), "left").fillna({"outcome": "unchanged"})
+    marked = table.read().join(outcomes, list(table.spec.key), "left")
+    return marked.fillna({"outcome": "unchanged"})
 
 
 def _intact(trades: DataFrame, floor: datetime | None) -> DataFrame:

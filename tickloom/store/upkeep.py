@@ -25,7 +25,7 @@ def expire(store: MarketStore, as_of: datetime, retention_hours: int = RETENTION
     """Delete raw ticks older than the retention, by event time. Bars and snapshot stay."""
     cutoff = retention_cutoff(as_of, retention_hours)
     # Recorded first, so that no bar is ever rebuilt from a half-deleted minute.
-    store.sweeps.insert_absent(store.spark.sql("SELECT ? AS cutoff_ts", [cutoff]))
+    store.sweeps.record(cutoff)
     store.run_together(
         lambda: store.trades.delete_before(cutoff), lambda: store.quotes.delete_before(cutoff)
     )

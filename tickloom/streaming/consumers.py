@@ -96,15 +96,16 @@ def _from_start(records: DataFrame, starts: DataFrame) -> DataFrame:
 class KeyCounts(StreamJob):
     """Keeps the number of messages per topic and key in the table ``key_counts``.
 
-    A record may be delivered again at any time, so counted positions are remembered for good.
-    They go to a table rather than to the state store, and a batch consults only its own days.
+    A record may be delivered again at any time, so its position is remembered in the table
+    ``counted``, of which a batch consults only its own time span. Days that the log itself no
+    longer holds can be deleted from it.
     """
 
     name = "key_counts"
 
     def __init__(self, database: Database):
         super().__init__(database)
-        self._counted = database.table(
+        self.counted = database.table(
             TableSpec(
                 "counted_records",
                 "topic string, partition_no int, record_offset bigint, record_ts timestamp, "
@@ -127,7 +128,7 @@ class KeyCounts(StreamJob):
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         fresh = batch.distinct()
-        known = self._counted.near(batch)
+        known = self.counted.near(batch)
         if known is not None:
             earlier = known.where(F.col("counted_in") < batch_id)
             fresh = fresh.join(earlier, list(topics.POSITION), "left_anti")
@@ -136,6 +137,6 @@ class KeyCounts(StreamJob):
             F.count("*").alias("messages"), F.max("record_ts").alias("last_record_ts")
         )
         self.database.run_together(
-            lambda: self._counted.insert_absent(fresh),
+            lambda: self.counted.insert_absent(fresh),
             lambda: accumulate(self.counts, gains, batch_id, ["messages"], ["last_record_ts"]),
         )

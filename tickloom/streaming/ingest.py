@@ -33,9 +33,8 @@ def settings_pass(settings: DataFrame) -> bool:
         if not fault.symbols_ok:
             logger.warning("%s subscribes to no symbol", fault.vendor)
         if not fault.shard_size_ok:
-            logger.warning(
-                "%s has shard size %d, outside 1 to %d", fault.vendor, fault.shard_size, MAX_SHARD_SIZE
-            )
+            message = "%s has shard size %d, outside 1 to %d"
+            logger.warning(message, fault.vendor, fault.shard_size, MAX_SHARD_SIZE)
     logger.info("settings validation %s", "failed" if faults else "passed")
     return not faults
 
@@ -59,7 +58,8 @@ class IngestWorker(StreamJob):
     ):
         super().__init__(database)
         connection = "vendor string, shard string"
-        self.topic_log = BatchLog(database, "topic_log", f"{INPUT_SCHEMAS['topic_log']}, {connection}")
+        record = INPUT_SCHEMAS["topic_log"]
+        self.topic_log = BatchLog(database, "topic_log", f"{record}, {connection}")
         self.batch_counts = BatchLog(
             database, "ingest_counts", f"{connection}, {_OUTCOME_COLUMNS}, {UNSUBSCRIBED} bigint"
         )
@@ -84,10 +84,8 @@ class IngestWorker(StreamJob):
             batch.unpersist()
         self.batch_counts.write(counts, batch_id)
         for row in counts.where(F.col("failed") > 0).orderBy(F.desc("failed")).take(MAX_LOG_LINES):
-            logger.warning(
-                "batch %d: %d of %d frames failed on %s %s",
-                *(batch_id, row.failed, row.received, row.vendor, row.shard),
-            )
+            message = "batch %d: %d of %d frames failed on %s %s"
+            logger.warning(message, batch_id, row.failed, row.received, row.vendor, row.shard)
 
     def counts(self) -> DataFrame:
         """Per connection, the frames received so far and what became of them."""
@@ -96,7 +94,8 @@ class IngestWorker(StreamJob):
 
     def _apply_subscriptions(self, records: DataFrame) -> DataFrame:
         """Frames that name no subscribed symbol are counted on the connection they came from."""
-        named = records.withColumnRenamed("shard", "label").withColumn("symbol", F.col("record_key"))
+        relabelled = records.withColumnRenamed("shard", "label")
+        named = relabelled.withColumn("symbol", F.col("record_key"))
         return self._shards.tag(named).select(
             *topics.RECORD_COLUMNS,
             "vendor",

@@ -77,10 +77,11 @@ class StaleQuoteAlerts(StreamJob):
             return
         reopened = self._spells.between(since).drop("until_ts")
         resumed = F.lead("start_ts").over(Window.partitionBy(*INSTRUMENT).orderBy("start_ts"))
+        end_of_time = F.timestamp_millis(F.lit(MAX_EPOCH_MS))
         current = materialize(
             spells.merge(heard.unionByName(reopened), self._patience)
             .withColumn("resumed_ts", resumed)
-            .withColumn("until_ts", F.coalesce("resumed_ts", F.timestamp_millis(F.lit(MAX_EPOCH_MS))))
+            .withColumn("until_ts", F.coalesce("resumed_ts", end_of_time))
         )
         # Every instrument's last spell is among these. Nameless rows move the clock too.
         (now,) = collect_moments(current, F.max("end_ts"))

@@ -7,7 +7,9 @@ results from that point on are computed again.
 """
 
 from abc import abstractmethod
+from dataclasses import replace
 from datetime import datetime, timedelta
+from functools import cached_property
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -22,7 +24,7 @@ from tickloom.functions.clock import (
     utc,
 )
 from tickloom.session import materialize
-from tickloom.sources.tables import Database, TableSpec
+from tickloom.sources.tables import Database, Milestones, Table, TableSpec
 from tickloom.streaming.base import StreamJob
 
 DEFAULT_LATENESS = 2 * MINUTE
@@ -41,6 +43,7 @@ class SettlingJob(StreamJob):
         self.journal = database.table(journal)
         self.lateness = lateness
         self._progress = database.note(f"{self.name}.settled")
+        self._seals = Milestones(database, f"{journal.name}_seals")
 
     @abstractmethod
     def settle(self, start: datetime | None, end: datetime | None) -> None:
@@ -50,8 +53,15 @@ class SettlingJob(StreamJob):
         """The ticks of a batch that belong in the journal."""
         return ticks
 
+    def journal_needed_from(self, start: datetime) -> datetime:
+        """The oldest event time that settling from ``start`` may read."""
+        return start
+
     def process(self, batch: DataFrame, batch_id: int) -> None:
         ticks = self.admit(materialize(batch))
+        if sealed := self._seals.latest():
+            self.beyond_repair.insert_absent(ticks.where(F.col("event_ts") < sealed))
+            ticks = ticks.where(F.col("event_ts") >= sealed)
         oldest, now = collect_moments(ticks, F.min("event_ts"), F.max("recv_ts"))
         if oldest is None:
             return
@@ -68,10 +78,26 @@ class SettlingJob(StreamJob):
         """At the end of the input, settle the time that is still open. The job can yet resume."""
         self.settle(self.settled_until(), None)
 
+    def seal(self, moment: datetime) -> None:
+        """Make the settled results before ``moment`` final, and trim the journal to match.
+
+        Call it between runs. Older ticks that still turn up go to ``beyond_repair``.
+        """
+        if settled := self.settled_until():
+            final = floor_moment(min(moment, settled), self.grain)
+            self._seals.record(final)
+            self.journal.delete_before(self.journal_needed_from(final))
+
+    @cached_property
+    def beyond_repair(self) -> Table:
+        """The ticks that were delivered after their time had been sealed."""
+        spec = self.journal.spec
+        return self.database.table(replace(spec, name=f"{spec.name}_beyond_repair"))
+
     def settled_until(self) -> datetime | None:
         """The event time before which results have been written."""
         moment = self._progress.read()
-        return moment and utc(moment)
+        return utc(moment) if moment else self._seals.latest()
 
     def is_timely(self) -> Column:
         """Whether a tick's event time is within ``lateness`` of its receive time, either way."""

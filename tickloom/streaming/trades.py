@@ -151,12 +151,19 @@ class TradingBursts(SettlingJob):
             lambda: self.bursts.replace_from(since, ended),
         )
 
+    def journal_needed_from(self, start: datetime) -> datetime:
+        return self._earliest_burst_reaching(start - self._pause)
+
+    def _earliest_burst_reaching(self, moment: datetime) -> datetime:
+        (began,) = collect_moments(self._so_far.between(moment), F.min("start_ts"))
+        return min(began or moment, moment)
+
     def _unsettled(self, start: datetime | None, end: datetime | None) -> DataFrame:
         """The trades from ``start`` on, and the earlier ones of bursts that reach past it."""
-        outdated = self._so_far.between(start)
-        earliest = start and collect_moments(outdated, F.min("start_ts"))[0]
-        if not earliest or earliest >= start:
+        earliest = start and self._earliest_burst_reaching(start)
+        if earliest == start:
             return self.journal.between(start, end)
+        outdated = self._so_far.between(start)
         rebuilt = outdated.groupBy(*INSTRUMENT).agg(F.min("start_ts").alias("rebuilt_from"))
         trades = join_lookup(self.journal.between(earliest, end), rebuilt, INSTRUMENT, "left")
         return trades.where(F.col("event_ts") >= F.least("rebuilt_from", F.lit(start)))
@@ -187,7 +194,9 @@ class TradeQuoteMatch(SettlingJob):
         )
         super().__init__(database, journal, lateness)
         self._max_age = max_age
-        self.matches = database.table(TableSpec("quoted_trades", columns, ["arrival_id"], **by_time))
+        self.matches = database.table(
+            TableSpec("quoted_trades", columns, ["arrival_id"], **by_time)
+        )
 
     def prepare(self, trades: DataFrame, quotes: DataFrame) -> DataFrame:
         priced_trades, priced_quotes = (
@@ -202,13 +211,16 @@ class TradeQuoteMatch(SettlingJob):
         merged = priced_trades.unionByName(priced_quotes, allowMissingColumns=True)
         return merged.select(*self.journal.columns, "recv_ts")
 
+    def journal_needed_from(self, start: datetime) -> datetime:
+        return start - self._max_age
+
     def settle(self, start: datetime | None, end: datetime | None) -> None:
         is_trade = F.col("channel") == TRADE.name
         trades = self.journal.between(start, end).where(is_trade)
         trade_columns = ["arrival_id", *INSTRUMENT, "event_ts", "price"]
         best = last_by(["update_id", F.bitwise_not("arrival_id")], "bid_price", "ask_price")
         quotes = (
-            self.journal.between(start and start - self._max_age, end)
+            self.journal.between(start and self.journal_needed_from(start), end)
             .where(~is_trade)
             .groupBy(*INSTRUMENT, "event_ts")
             .agg(best.alias("best"))
