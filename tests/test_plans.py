@@ -42,6 +42,8 @@ STATEMENTS = {
     ingest.run_ingest_worker: ingest_sql.SUBSCRIBED_RECORDS,
     topics.replay_trade_topic: topics_sql.DECODED_TRADE_RECORDS,
     topics.replay_book_topic: topics_sql.DECODED_QUOTE_RECORDS,
+    topics.trades_raw_rows: topics_sql.TRADE_RECORDS_AS_ROWS,
+    topics.book_raw_rows: topics_sql.QUOTE_RECORDS_AS_ROWS,
     topics.tail_book_topic: topics_sql.TAILED_QUOTE_RECORDS,
     topics.symbol_counts: topics_sql.KEY_COUNTS,
     topics.stream_symbol_counts: topics_sql.KEY_COUNTS,
@@ -63,8 +65,6 @@ STATEMENTS = {
     store.refresh_minute_bars: store_sql.REFRESHED_BARS,
     store.expire_raw_ticks: store_sql.SWEEP_COUNTS,
     store.maintain_market_store: store_sql.MAINTAINED_HOLDINGS,
-    quality.trades_raw_rows: topics_sql.TRADE_RECORDS_AS_ROWS,
-    quality.book_raw_rows: topics_sql.QUOTE_RECORDS_AS_ROWS,
     quality.trade_rule_violations: quality_sql.TRADE_VIOLATIONS,
     quality.quote_rule_violations: quality_sql.QUOTE_VIOLATIONS,
     quality.fk_check: quality_sql.TICKS_WITHOUT_PARENT,

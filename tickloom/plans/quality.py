@@ -5,23 +5,13 @@ from pyspark.sql import functions as F
 
 from tickloom.channels import BOOK, CHANNELS, INSTRUMENT, TRADE, Channel
 from tickloom.functions.clock import HOUR
-from tickloom.operators import constraints, names, quotes, topics, trade_checks
+from tickloom.operators import constraints, names, quotes, trade_checks
 from tickloom.sources.inputs import read_table, read_tables
 from tickloom.store.upkeep import RETENTION_HOURS
 
 _REGISTRIES = ("feed_vendors", "symbols")
 
 
-def trades_raw_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A preview of the trade topic as table rows: exact amounts and a computed timestamp."""
-    return _as_table_rows(spark, data_dir, TRADE)
-
-
-def book_raw_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A preview of the quote topic as table rows: exact amounts and a computed timestamp."""
-    return _as_table_rows(spark, data_dir, BOOK)
-
-
 def trade_rule_violations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every required-column and check rule that each waiting trade breaks."""
     return constraints.rule_violations(read_table(spark, data_dir, TRADE.arrivals), TRADE)
@@ -98,15 +88,6 @@ def arrival_disorder(spark: SparkSession, data_dir: str) -> DataFrame:
     return quotes.disorder(read_table(spark, data_dir, BOOK.table))
 
 
-def _as_table_rows(spark: SparkSession, data_dir: str, channel: Channel) -> DataFrame:
-    records = topics.records(read_table(spark, data_dir, "topic_log"), channel.topic)
-    return (
-        constraints.with_event_ts(topics.to_ticks(records, channel))
-        .where(F.col("reason").isNull())
-        .select("partition_no", "record_offset", *channel.required, "event_ts")
-    )
-
-
 def _first_arrivals(spark: SparkSession, data_dir: str, channel: Channel) -> DataFrame:
     waiting = read_table(spark, data_dir, channel.arrivals)
     return constraints.first_copies(constraints.well_formed(waiting, channel), channel)
