@@ -91,8 +91,8 @@ def test_an_empty_series_scans_to_nothing(rows):
 
 def test_an_asof_join_takes_the_last_value_at_or_before_each_row(rows):
     changes = rows.where(F.col("value").isNotNull())
-    timeline = Timeline(changes, since="instant", value="value", rank="id")
-    joined = asof_join(rows, ["key"], "instant", F.col("id"), current=timeline)
+    timeline = Timeline(changes, since="instant", value="value", ranks=["id"])
+    joined = asof_join(rows, ["key"], "instant", ["id"], current=timeline)
     history = records(changes, *ORDER)
     for row in records(joined):
         own = [change for change in history if change["key"] == row["key"]]

@@ -6,6 +6,7 @@ ever paired with more than one candidate, and no symbol has to fit into one task
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from itertools import zip_longest
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -16,36 +17,42 @@ from tickloom.operators.series import Series, previous
 
 @dataclass(frozen=True)
 class Timeline:
-    """Values that each hold from ``since`` on. At equal times the greatest ``rank`` wins."""
+    """Values that each hold from ``since`` on.
+
+    At equal times the value that is greatest by the integer columns ``ranks`` wins.
+    """
 
     rows: DataFrame
     since: ColumnOrName
     value: ColumnOrName
-    rank: ColumnOrName | None = None
+    ranks: Sequence[ColumnOrName] = ()
 
 
 def asof_join(
-    rows: DataFrame, keys: Sequence[str], at: ColumnOrName, row_id: Column, **timelines: Timeline
+    rows: DataFrame,
+    keys: Sequence[str],
+    at: ColumnOrName,
+    row_ids: Sequence[ColumnOrName],
+    **timelines: Timeline,
 ) -> DataFrame:
     """``rows`` with one column per timeline: its value at or last before ``at``, else null.
 
-    ``row_id`` is an integer that tells rows of one instant apart, so they can be spread out.
+    ``row_ids`` are integers that tell rows of one instant apart, so they can be spread out.
     """
-    merged = rows.withColumns(
-        {"_at": as_column(at), "_asking": F.lit(True), "_rank": row_id.cast("bigint")}
-    )
+    depth = max(len(row_ids), *(len(timeline.ranks) for timeline in timelines.values()))
+    order = ["_at", "_asking", *(f"_rank{level}" for level in range(depth))]
+
+    def position(time: ColumnOrName, asking: bool, ranks: Sequence[ColumnOrName]) -> list[Column]:
+        parts = [as_column(time), F.lit(asking), *map(as_column, ranks)]
+        return [part.alias(name) for name, part in zip_longest(order, parts, fillvalue=F.lit(0))]
+
+    merged = rows.select("*", *position(at, True, row_ids))
     for name, timeline in timelines.items():
-        rank = F.lit(0) if timeline.rank is None else as_column(timeline.rank)
-        changes = timeline.rows.select(
-            *keys,
-            as_column(timeline.since).alias("_at"),
-            F.lit(False).alias("_asking"),
-            rank.cast("bigint").alias("_rank"),
-            as_column(timeline.value).alias(name),
-        )
+        placed = position(timeline.since, False, timeline.ranks)
+        changes = timeline.rows.select(*keys, *placed, as_column(timeline.value).alias(name))
         merged = merged.unionByName(changes, allowMissingColumns=True)
     return (
-        Series.balanced(merged, keys, ["_at", "_asking", "_rank"])
+        Series.balanced(merged, keys, order)
         .scan(**{name: previous(name) for name in timelines})
         .where("_asking")
         .select(*rows.columns, *timelines)

@@ -125,7 +125,7 @@ def outages(drops: DataFrame, frames: DataFrame) -> DataFrame:
     next_frame = Timeline(arrivals, since=-F.unix_micros("recv_ts"), value="recv_ts")
     just_after = -(F.unix_micros("drop_ts") + 1)
     return (
-        asof_join(failures, CONNECTION, just_after, F.lit(0), recovered_ts=next_frame)
+        asof_join(failures, CONNECTION, just_after, row_ids=(), recovered_ts=next_frame)
         .groupBy(*CONNECTION, "recovered_ts")
         .agg(
             F.min("drop_ts").alias("start_ts"),

@@ -97,13 +97,14 @@ def status_periods(listings: DataFrame) -> DataFrame:
 
 def halted_trading(trades: DataFrame, listings: DataFrame) -> DataFrame:
     """Per instrument, day and status: trades made while the last listing said not trading."""
-    seen = materialize(observations(listings))
+    seen = entries(listings).select(*INSTRUMENT, "fetched_ts", "listing_id", "place", "status")
     halted = seen.where(F.col("status") != TRADING).select(*INSTRUMENT).distinct()
     ever_halted = Lookup(materialize(halted), INSTRUMENT)
     suspects = ever_halted.join(trades.select(*TRADE.key, "qty"), "left_semi")
-    statuses = Timeline(ever_halted.join(seen, "left_semi"), since="fetched_ts", value="status")
+    listed = materialize(ever_halted.join(seen.dropna(), "left_semi"))
+    statuses = Timeline(listed, "fetched_ts", "status", ranks=["listing_id", -F.col("place")])
     return (
-        asof_join(suspects, INSTRUMENT, "event_ts", F.col("trade_id"), status=statuses)
+        asof_join(suspects, INSTRUMENT, "event_ts", ["trade_id"], status=statuses)
         .where(F.col("status") != TRADING)
         .groupBy(*INSTRUMENT, utc_date("event_ts").alias("event_date"), "status")
         .agg(

@@ -8,8 +8,14 @@ from tickloom.functions.clock import utc_date
 from tickloom.functions.columns import evaluated_once
 from tickloom.operators import topics
 from tickloom.operators.constraints import with_event_ts
-from tickloom.operators.lookup import join_lookup
-from tickloom.operators.series import Series, following, rows_before, total_before, with_previous
+from tickloom.operators.series import (
+    Series,
+    following,
+    rows_before,
+    sum_overall,
+    total_before,
+    with_previous,
+)
 from tickloom.session import materialize
 
 _PARTITION = ["topic", "partition_no"]
@@ -39,24 +45,25 @@ def running_key_counts(log: DataFrame, topic: str, every: int) -> DataFrame:
     in_order = Series.balanced(logged.distinct(), ["partition_no"], ["record_offset"], like=logged)
     closes_report = F.pmod(F.col("before") + 1, F.lit(every)) == 0
     gains = materialize(
-        in_order.scan(before=rows_before())
+        in_order.scan(before=rows_before(), records=sum_overall(F.lit(1)))
         .groupBy("partition_no", "record_key", F.expr(f"before div {every} + 1").alias("report"))
         .agg(
             F.count("*").alias("gain"),
             F.max(F.when(closes_report, F.col("record_ts"))).alias("reported_ts"),
+            F.expr(f"max(records) div {every}").alias("last_report"),
         )
     )
     reports = gains.select("partition_no", "report", "reported_ts").dropna()
-    last_reports = reports.groupBy("partition_no").agg(F.max("report").alias("last_report"))
-    steps = Series.balanced(gains, ["partition_no", "record_key"], ["report"]).scan(
-        earlier=total_before("gain"), change=following("report")
-    )
-    standing = join_lookup(steps, last_reports, ["partition_no"]).select(
-        "partition_no",
-        "record_key",
-        (F.col("earlier") + F.col("gain")).alias("messages"),
-        "report",
-        F.coalesce(F.col("change.report") - 1, "last_report").alias("until"),
+    standing = (
+        Series.by_count(gains, ["partition_no", "record_key"], "report")
+        .scan(earlier=total_before("gain"), change=following("report"))
+        .select(
+            "partition_no",
+            "record_key",
+            (F.col("earlier") + F.col("gain")).alias("messages"),
+            "report",
+            F.coalesce(F.col("change.report") - 1, "last_report").alias("until"),
+        )
     )
     return (
         _repeat_until(standing)

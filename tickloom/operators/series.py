@@ -144,6 +144,11 @@ class Series:
         """Cut at fixed times. This suits bars, whose number per period is known."""
         return cls(rows.withColumn(SLICE, period_number(time, period)), keys, [time])
 
+    @classmethod
+    def by_count(cls, rows: DataFrame, keys: Sequence[str], number: str) -> "Series":
+        """Cut at fixed values of a positive ``number`` that no two rows of a series share."""
+        return cls(rows.withColumn(SLICE, F.expr(f"{number} div {ROWS_PER_SLICE}")), keys, [number])
+
     @property
     def window(self) -> WindowSpec:
         """The ordered window over a single slice."""

@@ -59,15 +59,21 @@ def interleave(trades: DataFrame, quotes: DataFrame) -> DataFrame:
     )
 
 
-def quote_timeline(quotes: DataFrame, ahead: timedelta = timedelta(0)) -> Timeline:
-    """Quotes for an as-of join that asks what stood ``ahead`` of each row's time."""
+def quote_timeline(
+    quotes: DataFrame, ahead: timedelta = timedelta(0), tie_break: str | None = None
+) -> Timeline:
+    """Quotes for an as-of join that asks what stood ``ahead`` of each row's time.
+
+    Among copies of a quote, the one with the smallest integer ``tie_break`` counts.
+    """
     quote = F.struct(*BOOK.order, "bid_price", "ask_price")
-    return Timeline(quotes, since=shifted("event_ts", -ahead), value=quote, rank="update_id")
+    ranks = ["update_id", *([F.bitwise_not(tie_break)] if tie_break else [])]
+    return Timeline(quotes, shifted("event_ts", -ahead), quote, ranks)
 
 
 def with_quote(trades: DataFrame, quotes: DataFrame, row_id: str = "trade_id") -> DataFrame:
     """Add ``quote``: the time, id and prices of the last quote at or before each trade."""
-    return asof_join(trades, INSTRUMENT, "event_ts", F.col(row_id), quote=quote_timeline(quotes))
+    return asof_join(trades, INSTRUMENT, "event_ts", [row_id], quote=quote_timeline(quotes))
 
 
 def quoted_trades(trades: DataFrame, quotes: DataFrame) -> DataFrame:
@@ -105,7 +111,7 @@ def taker_costs(
             executed(trades).select(*TRADE.key, *TRADE.values),
             INSTRUMENT,
             "event_ts",
-            F.col("trade_id"),
+            ["trade_id"],
             then=quote_timeline(usable),
             later=quote_timeline(usable, ahead=horizon),
         )

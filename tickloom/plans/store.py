@@ -110,8 +110,8 @@ def frames_to_minute_bars(
 ) -> DataFrame:
     """Backfill: parse, check and store landed trade frames, then build their one-minute bars."""
     store = _open_store(spark, data_dir, out_dir, "vendors", "symbols")
-    loading.load_frames(store, read_frames(spark, data_dir), TRADE)
-    rollups.rebuild_bars(store)
+    outcomes = loading.load_frames(store, read_frames(spark, data_dir), TRADE)
+    rollups.refresh_bars(store, loading.accepted(outcomes))
     return store.minute_bars.read()
 
 

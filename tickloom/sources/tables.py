@@ -37,8 +37,9 @@ MAX_PUSHED_SPANS = 64
 class TableSpec:
     """A table's name, columns and key.
 
-    With ``time`` it is partitioned by that column's UTC day. Files are sorted by ``sort``, or
-    else by the key, so Parquet statistics can skip most of a day on a lookup.
+    With ``time`` it is partitioned by that column's UTC day, and a key must always come with the
+    same time. Files are sorted by ``sort``, or else by the key, so Parquet statistics can skip
+    most of a day on a lookup.
     """
 
     name: str
@@ -128,12 +129,15 @@ class Table:
         return sorted(map(date.fromisoformat, names.union(pending["days"] if pending else ())))
 
     def during(self, rows: DataFrame, time: str, length: timedelta) -> DataFrame:
-        """Stored rows among which are all within ``length`` from each ``time``, on its day."""
+        """At least the stored rows in each period of ``length`` that ``rows`` start at ``time``.
+
+        No period may cross midnight.
+        """
         stored, _ = self._in_spans_of(rows, time, length)
         return stored or self.read([])
 
     def near(self, rows: DataFrame) -> DataFrame | None:
-        """Stored rows among which are all that share a key with ``rows``; ``None`` if none can.
+        """At least the stored rows that share a key with ``rows``; ``None`` if there can be none.
 
         Of each day only the time span of ``rows`` is read, and if ``rows`` are few the rest is
         sifted out before any shuffle. That keeps a small load cheap on a large table.
@@ -350,7 +354,8 @@ class Milestones:
 
 
 def _on_days(days: Iterable[date]) -> Column:
-    return F.col(DAY_COLUMN).isin([F.lit(str(day)).cast("date") for day in days])
+    listed = ", ".join(f"DATE '{day}'" for day in days)
+    return F.expr(f"{DAY_COLUMN} IN ({listed})" if listed else "false")
 
 
 def _day_of(moment: datetime) -> date:

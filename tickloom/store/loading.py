@@ -3,6 +3,7 @@
 Every offered row is either stored or quarantined with a reason. A stored row remembers its
 origin, so offering it again is recognised as a replay: it is reported as accepted, as it was
 the first time, and nothing is written. That makes every load safe to repeat after a stop.
+The quarantine is a history: a row stays in it even if a later attempt is accepted.
 """
 
 from pyspark.sql import Column, DataFrame

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tickloom.session import materialize
+from tickloom.session import materialize, session_setting
 from tickloom.sources import files
 from tickloom.sources.inputs import table_path
 from tickloom.sources.schemas import BATCH_COLUMN
@@ -25,6 +25,7 @@ class StreamJob(ABC):
 
     name: str
     output_mode = "append"
+    keeps_state = False
 
     def __init__(self, database: Database):
         self.database = database
@@ -40,14 +41,20 @@ class StreamJob(ABC):
     def start(self, *streams: DataFrame, every: timedelta | None = None) -> StreamingQuery:
         """Run a batch ``every`` so often until stopped, or else until the input is used up."""
         interval = every and f"{every // timedelta(milliseconds=1)} milliseconds"
-        return (
+        writer = (
             self.prepare(*streams)
             .writeStream.outputMode(self.output_mode)
             .option("checkpointLocation", f"{self.database.location}/_checkpoints/{self.name}")
             .trigger(**({"processingTime": interval} if interval else {"availableNow": True}))
             .foreachBatch(self.process)
-            .start()
         )
+        if not self.keeps_state:
+            return writer.start()
+        # Every state partition is committed in every batch, so there is just one per core.
+        spark = self.database.spark
+        cores = str(spark.sparkContext.defaultParallelism)
+        with session_setting(spark, "spark.sql.shuffle.partitions", cores):
+            return writer.start()
 
     def drain(self, *streams: DataFrame) -> None:
         """Process all that the input holds now and has not been processed before."""

@@ -21,6 +21,7 @@ class LatestQuotes(StreamJob):
 
     name = "latest_quotes"
     output_mode = "update"
+    keeps_state = True
 
     def __init__(self, database: Database):
         super().__init__(database)

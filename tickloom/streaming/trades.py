@@ -17,11 +17,11 @@ from tickloom.functions.clock import (
     micros_between,
     shifted,
 )
-from tickloom.functions.columns import last_by
 from tickloom.operators import bars, spells
+from tickloom.operators.asof import asof_join
 from tickloom.operators.constraints import first_copies, is_complete, well_formed, with_event_ts
 from tickloom.operators.lookup import join_lookup
-from tickloom.operators.tape import with_quote
+from tickloom.operators.tape import quote_timeline
 from tickloom.session import materialize
 from tickloom.sources.schemas import INPUT_SCHEMAS
 from tickloom.sources.tables import Database, TableSpec
@@ -79,6 +79,7 @@ class WatermarkedMinuteBars(StreamJob):
     """
 
     name = "watermarked_minute_bars"
+    keeps_state = True
 
     def __init__(self, database: Database, lateness: timedelta = DEFAULT_LATENESS):
         super().__init__(database)
@@ -218,17 +219,11 @@ class TradeQuoteMatch(SettlingJob):
         is_trade = F.col("channel") == TRADE.name
         trades = self.journal.between(start, end).where(is_trade)
         trade_columns = ["arrival_id", *INSTRUMENT, "event_ts", "price"]
-        best = last_by(["update_id", F.bitwise_not("arrival_id")], "bid_price", "ask_price")
-        quotes = (
-            self.journal.between(start and self.journal_needed_from(start), end)
-            .where(~is_trade)
-            .groupBy(*INSTRUMENT, "event_ts")
-            .agg(best.alias("best"))
-            .select(*INSTRUMENT, "event_ts", "best.*")
-        )
+        quotes = self.journal.between(start and self.journal_needed_from(start), end)
+        in_force = quote_timeline(quotes.where(~is_trade), tie_break="arrival_id")
         is_fresh = micros_between("quote.event_ts", "event_ts") <= micros(self._max_age)
         matched = (
-            with_quote(trades.select(*trade_columns), materialize(quotes), row_id="arrival_id")
+            asof_join(trades, INSTRUMENT, "event_ts", ["arrival_id"], quote=in_force)
             .withColumn("quote", F.when(is_fresh, F.col("quote")))
             .select(*trade_columns, "quote.update_id", "quote.bid_price", "quote.ask_price")
         )
