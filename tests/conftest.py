@@ -1,11 +1,13 @@
 """The Spark session and the data sets that the tests share."""
 
 import os
+from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 
 import pytest
 
 from tests import awkward_data
+from tickloom.plans import live
 from tickloom.session import build_session
 
 
@@ -48,3 +50,29 @@ def awkward_dir(tmp_path_factory, awkward_tables) -> str:
     folder = tmp_path_factory.mktemp("awkward")
     awkward_data.write(folder, awkward_tables)
     return str(folder)
+
+
+@pytest.fixture(scope="session")
+def _pool(spark, awkward_dir):
+    # A session's first stream sets up Spark's calls into Python, which must not happen twice.
+    live.stream_latest_quotes(spark, awkward_dir)
+    with ThreadPoolExecutor(max_workers=4) as pool:
+        yield pool, {}
+        pool.shutdown(cancel_futures=True)
+
+
+@pytest.fixture
+def with_siblings(request, _pool):
+    """Run a test's check on its parameters, and start its other selected cases alongside.
+
+    A single small query leaves most cores idle, so this cuts the waiting several times over.
+    """
+    pool, started = _pool
+
+    def run(check) -> None:
+        for case in request.session.items:
+            if case.function is request.function and case not in started:
+                started[case] = pool.submit(check, **case.callspec.params)
+        started[request.node].result()
+
+    return run

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tests.support import START, assert_same_rows, millis, physical_plan, records, table
 from tickloom.channels import BOOK, TRADE
+from tickloom.functions.json_values import MAX_DEPTH
 from tickloom.operators import frames, topics
 from tickloom.plans import ingest
 from tickloom.sources import kafka
@@ -87,6 +88,33 @@ def test_table_amounts_never_pass_through_a_double(spark):
     assert _column(frames.to_ticks(landed, TRADE), "price") == list(cases.values()) * 2
 
 
+def test_no_value_however_hostile_stops_a_job(spark):
+    depths = (MAX_DEPTH - 1, 900, 5000)
+    values = ["[" * depth + "]" * depth for depth in depths]
+    values += ['{"a":' * depth + "1" + "}" * depth for depth in depths]
+    values += ['[1,"a",{"b":[2.5,null]},1e400]', '"\\ud800\\u0000"']
+    values += ["1" + "0" * digits for digits in (19, 37, 38, 400, 2000)]
+    values += ["1e2147483648", "-1e-2147483649", '"1e2147483648"', f'"0.{"3" * 50_000}"']
+    everywhere = [_trade(s=text, E=text, t=text, p=text, m=text, any=text) for text in values]
+    landed = _landed(spark, everywhere)
+    assert len(records(topics.encode(landed))) == len(values)
+    assert len(records(frames.to_ticks(landed, TRADE, assume_time=True))) == len(values)
+    assert records(frames.member_profile(landed))
+
+    names = ("vendor", "symbol", "event_time", "trade_id", *TRADE.values)
+    texts = ["{" + ",".join(f'"{name}":{text}' for name in names) + "}" for text in values]
+    log = table(spark, "topic_log", [{"record_value": text} for text in texts])
+    for convert in (topics.decode, topics.to_ticks):
+        assert len(records(convert(log, TRADE))) == len(values)
+
+
+def test_only_depth_makes_a_document_too_deep(spark):
+    nested = ["[" * depth + "]" * depth for depth in (MAX_DEPTH - 1, MAX_DEPTH)]
+    wide, quoted = json.dumps([{"a": [1]}] * 20_000), json.dumps('[{"\\' * 20_000)
+    landed = _landed(spark, [_trade(extra=text) for text in (wide, quoted, *nested)])
+    assert _column(frames.judge(landed), "reason") == [None, None, None, "bad_json"]
+
+
 def test_only_a_missing_time_is_assumed(spark):
     landed = _landed(spark, [_trade(E=text) for text in (None, "null", "5", '"soon"')])
     result = frames.to_ticks(landed, TRADE, assume_time=True)

@@ -1,7 +1,6 @@
 """Every job whose result SQL can state gives exactly that result."""
 
 import re
-from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
@@ -130,29 +129,13 @@ STATEMENTS = {
 UNSCALABLE = re.compile("CartesianProduct|NestedLoopJoin|SinglePartition|BatchEvalPython")
 
 
-def _check(spark, job, data_dir: str) -> None:
-    result = job(spark, data_dir)
-    assert not UNSCALABLE.search(physical_plan(result))
-    assert_matches_sql(result, data_dir, STATEMENTS[job])
-
-
-@pytest.fixture(scope="module")
-def checks(request, spark):
-    """The selected cases, started several at a time because one alone leaves most cores idle."""
-    cases = [it.callspec.params for it in request.session.items if it.module is request.module]
-    # A session's first stream sets up Spark's calls into Python, which must not happen twice.
-    live.stream_latest_quotes(spark, request.getfixturevalue("awkward_dir"))
-    with ThreadPoolExecutor(max_workers=4) as pool:
-        yield {
-            (case["job"], case["data"]): pool.submit(
-                _check, spark, case["job"], request.getfixturevalue(case["data"])
-            )
-            for case in cases
-        }
-        pool.shutdown(cancel_futures=True)
-
-
-@pytest.mark.parametrize("data", ["sample_dir", "awkward_dir"])
+@pytest.mark.parametrize("data", ["sample", "awkward"])
 @pytest.mark.parametrize("job", STATEMENTS, ids=lambda job: job.__name__)
-def test_the_result_equals_its_statement(checks, job, data):
-    checks[job, data].result()
+def test_the_result_equals_its_statement(spark, sample_dir, awkward_dir, with_siblings, job, data):
+    def check(job, data):
+        data_dir = {"sample": sample_dir, "awkward": awkward_dir}[data]
+        result = job(spark, data_dir)
+        assert not UNSCALABLE.search(physical_plan(result))
+        assert_matches_sql(result, data_dir, STATEMENTS[job])
+
+    with_siblings(check)

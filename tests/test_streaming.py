@@ -2,6 +2,7 @@
 
 import logging
 import random
+from functools import partial
 from unittest import mock
 
 import pytest
@@ -53,17 +54,14 @@ def _dying_before_commit(job_class):
     return mock.patch.object(job_class, "process", write_then_die)
 
 
-@pytest.mark.parametrize("job", JOBS, ids=lambda job: job.__name__)
-def test_batches_stragglers_and_repeats_leave_the_result_unchanged(
-    spark, awkward_tables, tmp_path, job
-):
+def _run_with_interruptions(spark, tables: dict[str, list[dict]], folder, job) -> None:
     job_class, followed, statement = JOBS[job]
-    inputs, out_dir = tmp_path / "in", tmp_path / "out"
-    for name in awkward_tables.keys() - followed:
-        land(inputs, name, awkward_tables[name])
+    inputs, out_dir = folder / job.__name__ / "in", folder / job.__name__ / "out"
+    for name in tables.keys() - followed:
+        land(inputs, name, tables[name])
     for number in range(3):
         for name in followed:
-            land(inputs, name, _deliveries(awkward_tables[name])[number])
+            land(inputs, name, _deliveries(tables[name])[number])
         if number:
             fails = pytest.raises(StreamingQueryException, match="Crash")
             with _dying_before_commit(job_class), fails:
@@ -72,6 +70,13 @@ def test_batches_stragglers_and_repeats_leave_the_result_unchanged(
     assert_matches_sql(result, inputs, statement)
 
 
+@pytest.mark.parametrize("job", JOBS, ids=lambda job: job.__name__)
+def test_batches_stragglers_and_repeats_leave_the_result_unchanged(
+    spark, awkward_tables, tmp_path, with_siblings, job
+):
+    with_siblings(partial(_run_with_interruptions, spark, awkward_tables, tmp_path))
+
+
 class Feed:
     """Lands rows and runs one job over them."""
 

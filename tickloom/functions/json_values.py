@@ -12,18 +12,33 @@ from pyspark.sql import functions as F
 from tickloom.functions.amounts import AMOUNT, is_finite, parse_amount, parse_integer, zero_amount
 from tickloom.functions.columns import ColumnOrName, as_column
 
+# Spark walks variants recursively, and a document of some hundred levels kills the executor.
+MAX_DEPTH = 128
+
 _END_MARK = "end of document"
+_ALL_BUT_BRACKETS = r'"(?:[^"\\]++|\\.)*+"?|[^\[\]{}"]++'
 
 # The JSON values that count as false, as Spark prints them.
 _FALSE_VALUES = ("null", "false", "0", "0.0", "-0.0", '""', "[]", "{}")
 
 
 def parse(text: ColumnOrName) -> Column:
-    """Parse text into a document for ``JsonObject`` to read.
+    """Parse text into a document for ``JsonObject`` to read; null beyond ``MAX_DEPTH`` levels.
 
     Spark stops at the first complete value, so an end mark is added to expose what trails it.
     """
-    return F.try_parse_json(F.concat(F.lit("["), as_column(text), F.lit(f',"{_END_MARK}"]')))
+    marked = F.concat(F.lit("["), as_column(text), F.lit(f',"{_END_MARK}"]'))
+    return F.when(_is_shallow(text), F.try_parse_json(marked))
+
+
+def _is_shallow(text: ColumnOrName) -> Column:
+    """Each test is reached only by the few texts that the cheaper one before cannot clear."""
+    brackets = F.translate(F.regexp_replace(text, _ALL_BUT_BRACKETS, ""), "[{]}", "<<>>")
+    return (
+        (F.octet_length(text) <= 2 * MAX_DEPTH)
+        | (F.regexp_count(text, F.lit(r"[\[{]")) <= MAX_DEPTH)
+        | brackets.rlike("^" + "(?:<" * MAX_DEPTH + ">)*+" * MAX_DEPTH + "$")
+    )
 
 
 @dataclass(frozen=True)

@@ -58,6 +58,13 @@ def _encode_channel(frames: DataFrame, channel: Channel, topic: str, partitions:
     )
 
 
+def value_schema(channel: Channel) -> str:
+    """The schema of the JSON that ``encode`` writes. Use ``decode`` for anyone else's records."""
+    fields = ["vendor string", "symbol string", "event_time bigint", f"{channel.id_column} bigint"]
+    fields += [f"{name} double" for name in channel.amounts]
+    return ", ".join([*fields, *(f"{name} boolean" for name in channel.flags)])
+
+
 def records(log: DataFrame, topic: str) -> DataFrame:
     """The records of one topic, each once, however often the log repeats its row."""
     return log.where(F.col("topic") == topic).select(*RECORD_COLUMNS).distinct()

@@ -117,7 +117,8 @@ def _ingest_channel(
 ) -> DataFrame:
     worker = IngestWorker(Database(spark, out_dir), {channel.name: channel.topic})
     worker.drain(stream_frames(spark, data_dir))
-    published = topics.decode(worker.topic_log.read(), channel)
-    return published.withColumnRenamed("record_offset", "frame_id").drop(
-        "partition_no", "record_ts", "decoded"
+    return (
+        worker.topic_log.read()
+        .withColumn("value", F.from_json("record_value", topics.value_schema(channel)))
+        .select(F.col("record_offset").alias("frame_id"), "record_key", "value.*")
     )

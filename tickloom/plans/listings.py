@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tickloom.channels import TRADE
 from tickloom.operators import listings
-from tickloom.sources.inputs import read_table, read_tables
+from tickloom.sources.inputs import read_listings, read_table
 
 
 def symbol_universe(
@@ -16,9 +16,10 @@ def symbol_universe(
 
 def listing_status_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Repeated listing fetches condensed into periods of trading status."""
-    return listings.status_periods(read_table(spark, data_dir, "exchange_listings"))
+    return listings.status_periods(read_listings(spark, data_dir))
 
 
 def trades_while_halted(spark: SparkSession, data_dir: str) -> DataFrame:
     """Trades made while the vendor's listing of the time showed the pair as not trading."""
-    return listings.halted_trading(*read_tables(spark, data_dir, TRADE.table, "exchange_listings"))
+    trades = read_table(spark, data_dir, TRADE.table)
+    return listings.halted_trading(trades, read_listings(spark, data_dir))

@@ -13,7 +13,13 @@ from tickloom.channels import BOOK, INSTRUMENT, TRADE, Channel
 from tickloom.functions.clock import utc, utc_date
 from tickloom.operators import bars, constraints, listings, quotes
 from tickloom.session import materialize
-from tickloom.sources.inputs import read_frames, read_table, read_tables, stream_table
+from tickloom.sources.inputs import (
+    read_frames,
+    read_listings,
+    read_table,
+    read_tables,
+    stream_table,
+)
 from tickloom.store import loading, rollups, upkeep
 from tickloom.store.market import DEFAULT_VENDOR, MarketStore
 from tickloom.streaming.consumers import TopicLoader
@@ -75,9 +81,8 @@ def load_symbol_dimension(
 ) -> DataFrame:
     """Add the pairs of fetched exchange listings to the symbol table, leaving known ones alone."""
     store = _open_store(spark, data_dir, out_dir, "symbols")
-    known, fetched = read_tables(spark, data_dir, "symbols", "exchange_listings")
-    store.symbols.insert_absent(listings.described_symbols(fetched))
-    marks = known.select("symbol", F.lit(False).alias("added"))
+    store.symbols.insert_absent(listings.described_symbols(read_listings(spark, data_dir)))
+    marks = read_table(spark, data_dir, "symbols").select("symbol", F.lit(False).alias("added"))
     return store.symbols.read().join(marks, "symbol", "left").fillna({"added": True})
 
 

@@ -51,7 +51,7 @@ def stream_table(
 def read_frames(spark: SparkSession, data_dir: str) -> DataFrame:
     """The landed frames, ready to be parsed."""
     frames = read_table(spark, data_dir, "feed_frames")
-    return _on_all_cores(frames, like=frames)
+    return _on_all_cores(frames, "frame_id", like=frames)
 
 
 def stream_frames(
@@ -59,10 +59,16 @@ def stream_frames(
 ) -> DataFrame:
     """The landed frames as a stream, ready to be parsed."""
     frames = stream_table(spark, data_dir, "feed_frames", files_per_batch)
-    return _on_all_cores(frames, like=read_table(spark, data_dir, "feed_frames"))
+    return _on_all_cores(frames, "frame_id", like=read_table(spark, data_dir, "feed_frames"))
 
 
-def _on_all_cores(frames: DataFrame, like: DataFrame) -> DataFrame:
-    """Parsing costs far more than shuffling, so too few files to occupy all cores are dealt out."""
-    cores = frames.sparkSession.sparkContext.defaultParallelism
-    return frames.repartition(cores, "frame_id") if like.rdd.getNumPartitions() < cores else frames
+def read_listings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The fetched listings, ready to be exploded into their entries."""
+    listings = read_table(spark, data_dir, "exchange_listings")
+    return _on_all_cores(listings, "listing_id", like=listings)
+
+
+def _on_all_cores(rows: DataFrame, unique: str, like: DataFrame) -> DataFrame:
+    """Deal out rows that cost more to process than to shuffle, if their files leave cores idle."""
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    return rows.repartition(cores, unique) if like.rdd.getNumPartitions() < cores else rows
