@@ -1,6 +1,6 @@
 """Unsupervised labels for instruments: liquidity tiers by day, volatility regimes by hour."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickloom.channels import INSTRUMENT
@@ -13,6 +13,8 @@ from tickloom.operators.trades import log_return, priced
 from tickloom.session import materialize
 
 REGIMES = ("calm", "turbulent")
+# The state of the whole market counts as much as this many of an instrument's own measurements.
+MARKET_WEIGHT = 10
 
 
 def liquidity_tiers(quotes: DataFrame, tiers: int = 4) -> DataFrame:
@@ -33,45 +35,50 @@ def liquidity_tiers(quotes: DataFrame, tiers: int = 4) -> DataFrame:
 def volatility_regimes(trades: DataFrame, quotes: DataFrame) -> DataFrame:
     """Label every traded hour of every instrument ``calm`` or ``turbulent``.
 
-    Volatility and spread are first measured against the instrument's own history, so a pair
-    that is always lively is not always turbulent. Two clusters are then learned over all
-    instruments together. A measure that an hour lacks counts as usual.
+    The scores say, as natural logarithms, how far the hour's typical one-minute move and spread
+    lie above what is usual for the instrument, so a lively pair is not always turbulent. Two
+    clusters of these scores are learned over all instruments together.
     """
-    own_history = Window.partitionBy(*INSTRUMENT)
-    scores = {}
-    for name in ("volatility", "spread"):
-        level = F.log1p(f"{name}_bps")
-        spread = F.stddev_pop(level).over(own_history)
-        score = F.when(spread > 1e-9, (level - F.avg(level).over(own_history)) / spread)
-        scores[f"{name}_score"] = F.coalesce(score, F.lit(0.0))
-    hours = materialize(_hourly_conditions(trades, quotes).withColumns(scores))
-    # The spread only supports the verdict, so it has half the weight.
-    features = [F.col("volatility_score"), F.col("spread_score") / 2]
+    spreads = quotes.where(is_two_sided()).withColumn("bps", spread_bps())
+    hours = materialize(
+        _hourly_scores(_minute_moves(trades), "minute", "volatility")
+        .join(_hourly_scores(spreads, "event_ts", "spread"), [*INSTRUMENT, "hour_start"], "left")
+        .fillna({"spread_score": 0.0})
+    )
+    features = [F.col("volatility_score"), F.col("spread_score")]
     regime = cluster_number(hours, features, len(REGIMES), ranked_by=sum(features))
     return hours.withColumn("regime", F.element_at(F.lit(list(REGIMES)), regime))
 
 
-def _hourly_conditions(trades: DataFrame, quotes: DataFrame) -> DataFrame:
-    """Per traded hour, the typical one-minute move and the mean spread, in basis points.
-
-    A move over several minutes is scaled to one by the square root of time. The median keeps
-    a single wild print from marking its hour.
-    """
+def _minute_moves(trades: DataFrame) -> DataFrame:
+    """Each close's distance from the one before, scaled to one minute by the root of time."""
     minutes_apart = seconds_between("before.minute", "minute") / MINUTE.total_seconds()
     move = log_return(F.col("before.close_price"), F.col("close_price")) / F.sqrt(minutes_apart)
     closes = materialize(bars.closes(priced(trades), MINUTE, "minute"))
-    moves = (
+    return (
         Series.by_period(closes, INSTRUMENT, "minute", DAY)
         .scan(before=previous(F.struct("minute", "close_price")))
-        .groupBy(*INSTRUMENT, floor_time("minute", HOUR).alias("hour_start"))
-        .agg(
-            F.count("*").alias("traded_minutes"),
-            F.median(10_000 * F.abs(move)).alias("volatility_bps"),
-        )
+        .withColumn("bps", 10_000 * F.abs(move))
     )
-    spreads = (
-        quotes.where(is_two_sided())
-        .groupBy(*INSTRUMENT, floor_time("event_ts", HOUR).alias("hour_start"))
-        .agg(F.avg(spread_bps()).alias("spread_bps"))
+
+
+def _hourly_scores(measures: DataFrame, time: str, name: str) -> DataFrame:
+    """Per instrument and hour, the typical ``bps`` and its score.
+
+    An hour with few measurements says little, so it leans on the whole market's in that hour.
+    """
+
+    def mean_over(value: str, *scope: str) -> Column:
+        window = Window.partitionBy(*scope)
+        return F.try_divide(F.sum(weight * F.col(value)).over(window), F.sum(weight).over(window))
+
+    weight, level = F.col("weight"), F.col("level")
+    own, market = F.zeroifnull("excess"), F.zeroifnull(mean_over("excess", "hour_start"))
+    score = (weight * own + MARKET_WEIGHT * market) / (weight + MARKET_WEIGHT)
+    return (
+        measures.groupBy(*INSTRUMENT, floor_time(time, HOUR).alias("hour_start"))
+        .agg(F.count("bps").alias("weight"), F.avg(F.log1p("bps")).alias("level"))
+        .withColumn("excess", level - mean_over("level", *INSTRUMENT))
+        .withColumns({f"{name}_bps": F.expm1(level), f"{name}_score": score})
+        .drop("weight", "level", "excess")
     )
-    return moves.join(spreads, [*INSTRUMENT, "hour_start"], "left")

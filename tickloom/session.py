@@ -18,6 +18,10 @@ RECOMMENDED_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # Ticks compress so well that a megabyte of shuffle data is seconds of work.
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k",
+    # One load generates more classes than the default cache holds, and would recompile them all.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording the Python call site of every column expression dominates plan construction.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
