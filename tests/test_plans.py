@@ -54,6 +54,7 @@ STATEMENTS = {
     store.load_symbol_dimension: store_sql.SYMBOLS_WITH_LISTED,
     store.load_trade_batch: store_sql.TRADE_LOAD_OUTCOMES,
     store.load_quote_batch: store_sql.QUOTE_LOAD_OUTCOMES,
+    store.retry_orphan_trades: store_sql.RETRIED_ORPHAN_OUTCOMES,
     store.load_trade_topic: store_sql.TRADES_WITH_TOPIC,
     store.load_book_topic: store_sql.QUOTES_WITH_TOPIC,
     store.frames_to_minute_bars: store_sql.BARS_OF_FRAMES,

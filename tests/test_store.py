@@ -1,5 +1,6 @@
 """Loads account for every row, and every store job can be repeated or resumed."""
 
+import json
 from decimal import Decimal
 
 import pytest
@@ -73,7 +74,32 @@ def test_every_offered_row_is_stored_or_quarantined_once_however_often_it_is_loa
         assert tuples(store.trades.read(), "price") == [(5,)]
         refused = records(store.quarantine(TRADE).read(), "origin")
         assert [row["reason"] for row in refused] == list(filter(None, offered))
-        assert '"symbol":"ausdt"' in refused[-1]["text"]
+        assert refused[-1]["symbol"] == "ausdt"
+
+
+def test_a_frame_refused_for_its_symbol_keeps_its_text_and_is_stored_once_registered(spark, store):
+    # A frame made up for the test.
+    text = '{"s":"NEW","E":1741046400000,"t":1,"p":"2","q":"3"}'
+    landed = {"frame_id": 1, "vendor": "v", "channel": "trade", "recv_ts": at(0), "frame": text}
+    loading.load_frames(store, table(spark, "feed_frames", [landed]), TRADE)
+    assert tuples(store.quarantine(TRADE).read(), "reason", "text") == [("fk_symbol", text)]
+    store.symbols.insert_absent(table(spark, "symbols", [{"symbol": "NEW"}]))
+    for _ in range(2):
+        assert tuples(loading.retry_orphans(store, TRADE), "reason") == [(None,)]
+        assert tuples(store.trades.read(), "symbol", "event_ts", "price") == [("NEW", at(0), 2)]
+
+
+def test_a_smaller_offset_in_a_later_batch_takes_over_its_key(spark, store):
+    def record(offset: int) -> dict:
+        value = {"vendor": "v", "symbol": "AUSDT", "event_time": 5, "trade_id": 1, "price": offset}
+        text = json.dumps(value | {"qty": 1, "is_buyer_maker": True})
+        place = {"topic": "t", "partition_no": 0, "record_offset": offset}
+        return place | {"record_ts": at(offset * 90_000), "record_value": text}
+
+    for offsets in ([3], [1], [1, 2, 3]):
+        loading.load_records(store, table(spark, "topic_log", map(record, offsets)), TRADE, "t")
+    assert tuples(store.trades.read(), "price") == [(1,)]
+    assert tuples(store.quarantine(TRADE).read(), "price") == [(2,), (3,)]
 
 
 def test_a_late_trade_corrects_its_bar_and_no_other(store):

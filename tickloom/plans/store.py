@@ -98,6 +98,20 @@ def load_quote_batch(spark: SparkSession, data_dir: str, out_dir: str | None = N
     return _load_batch(store, data_dir, BOOK)
 
 
+def retry_orphan_trades(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
+) -> DataFrame:
+    """Recover trades in newly listed pairs; returns the second outcome of each orphan.
+
+    It loads the waiting trades, registers the pairs of the fetched listings, and then offers
+    again what was quarantined for an unknown name.
+    """
+    store = _open_store(spark, data_dir, out_dir, "vendors", "symbols", "trades")
+    _load_batch(store, data_dir, TRADE)
+    store.symbols.insert_absent(listings.described_symbols(read_listings(spark, data_dir)))
+    return _outcome_report(loading.retry_orphans(store, TRADE))
+
+
 def load_trade_topic(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Stream the trade topic into the raw trade table; returns the table, new rows marked."""
     store = _open_store(spark, data_dir, out_dir, "vendors", "symbols", "trades")
@@ -240,7 +254,11 @@ def _take_over(store: MarketStore, data_dir: str, *tables: str) -> None:
 
 def _load_batch(store: MarketStore, data_dir: str, channel: Channel) -> DataFrame:
     waiting = read_table(store.spark, data_dir, channel.arrivals)
-    return loading.load_arrivals(store, waiting, channel).select(
+    return _outcome_report(loading.load_arrivals(store, waiting, channel))
+
+
+def _outcome_report(outcomes: DataFrame) -> DataFrame:
+    return outcomes.select(
         F.col("origin.position").alias("arrival_id"),
         "event_ts",
         F.coalesce("reason", F.lit("accepted")).alias("outcome"),

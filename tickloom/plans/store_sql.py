@@ -96,6 +96,14 @@ FROM {ENTRIES} WHERE symbol IS NOT NULL AND symbol NOT IN (SELECT symbol FROM sy
 QUALIFY row_number() OVER (PARTITION BY symbol ORDER BY fetched_ts DESC, listing_id DESC, place) = 1
 """
 
+RETRIED_ORPHAN_OUTCOMES = f"""
+WITH orphans AS MATERIALIZED (
+    SELECT arrival_id FROM ({TRADE_LOAD_OUTCOMES}) WHERE outcome IN ('fk_vendor', 'fk_symbol')
+), all_symbols AS MATERIALIZED ({SYMBOLS_WITH_LISTED})
+SELECT * FROM (WITH symbols AS (FROM all_symbols) {TRADE_LOAD_OUTCOMES})
+WHERE arrival_id IN (FROM orphans)
+"""
+
 BARS_OF_FRAMES = sql.minute_bars(
     f"(SELECT * FROM {_valid(TRADE, _FRAME_TRADES)} {sql.first_per_key(TRADE, 'frame_id')})"
 )

@@ -27,9 +27,7 @@ def load_arrivals(
     Returns the offered rows with their ``origin`` and ``reason``, which is null if accepted.
     """
     origin = _origin(source or channel.arrivals, "arrival_id", "recv_ts")
-    offered = arrivals.withColumns(
-        {"origin": origin, "reason": F.lit(None).cast("string"), "text": _as_text(channel)}
-    )
+    offered = arrivals.withColumns({"origin": origin, "reason": _no_text(), "text": _no_text()})
     return _load(store, offered, channel)
 
 
@@ -55,6 +53,16 @@ def load_records(store: MarketStore, log: DataFrame, channel: Channel, topic: st
     return _load(store, offered, channel, may_displace=True)
 
 
+def retry_orphans(store: MarketStore, channel: Channel) -> DataFrame:
+    """Offer the ticks that were refused for an unknown name again, now that it may be known.
+
+    Returns what ``load_arrivals`` does.
+    """
+    refused = store.quarantine(channel).read()
+    orphans = refused.where(F.col("reason").isin("fk_vendor", "fk_symbol"))
+    return _load(store, orphans.withColumn("reason", _no_text()), channel)
+
+
 def accepted(outcomes: DataFrame) -> DataFrame:
     """The rows of a load's outcomes that the table holds."""
     return outcomes.where(F.col("reason").isNull())
@@ -68,7 +76,10 @@ def _load(
     passed_on: tuple[str, ...] = (),
     may_displace: bool = False,
 ) -> DataFrame:
-    """Store or quarantine rows that have an ``origin``, a ``text`` and perhaps a ``reason``."""
+    """Store or quarantine rows that have an ``origin``, a ``text`` and perhaps a ``reason``.
+
+    The original text is kept only for rows that are faulty in themselves, not for mere copies.
+    """
     table, reason = store.ticks(channel), F.col("reason")
     checked = materialize(
         with_refusal(offered, channel, store.vendors.read(), store.symbols.read())
@@ -77,16 +88,11 @@ def _load(
     )
     valid = accepted(checked)
     owners = _key_owners(valid, table.near(valid) or table.read([]), channel, may_displace)
-    is_copy = reason.isNull() & F.col("is_new").isNull()
     # Owners are joined back by origin, which is unique, so a flood of resends causes no skew.
     outcomes = materialize(
-        checked.join(owners, "origin", "left").withColumns(
-            {
-                "reason": F.when(is_copy, DUPLICATE_KEY).otherwise(reason),
-                "text": F.when(is_copy, _as_text(channel)).otherwise(F.col("text")),
-                "ingest_ts": F.current_timestamp(),
-            }
-        )
+        checked.join(owners, "origin", "left")
+        .withColumn("reason", F.coalesce(reason, F.when(F.col("is_new").isNull(), DUPLICATE_KEY)))
+        .withColumn("ingest_ts", F.current_timestamp())
     )
     refused = outcomes.where(reason.isNotNull())
     store.run_together(
@@ -95,7 +101,7 @@ def _load(
     )
     displacing = outcomes.where(F.col("displaced").isNotNull())
     if may_displace and not displacing.isEmpty():
-        losers = displacing.select("displaced.*", F.lit(DUPLICATE_KEY).alias("reason"))
+        losers = displacing.select("displaced.*", F.lit(DUPLICATE_KEY).alias("reason"), "text")
         _quarantine(store, channel, losers)
         table.upsert(displacing)
     return outcomes.drop("text", "displaced")
@@ -105,7 +111,7 @@ def _key_owners(
     valid: DataFrame, stored: DataFrame, channel: Channel, may_displace: bool
 ) -> DataFrame:
     """The origins of the offered rows that get to hold their key, or already held it."""
-    held = F.struct("origin", *([_as_text(channel).alias("text")] if may_displace else []))
+    held = F.struct("*" if may_displace else "origin")
     origin, holder = F.col("origin"), F.col("held.origin")
     is_new = F.col("held").isNull()
     overtakes = F.lit(may_displace) & (origin["source"] == holder["source"]) & (origin < holder)
@@ -120,8 +126,7 @@ def _key_owners(
 
 
 def _quarantine(store: MarketStore, channel: Channel, refused: DataFrame) -> None:
-    rows = refused.select("origin", "origin.recv_ts", "reason", "text")
-    store.quarantine(channel).insert_absent(rows)
+    store.quarantine(channel).insert_absent(refused.select("*", "origin.recv_ts"))
 
 
 def _origin(source: str, position: str, time: str, partition: str | None = None) -> Column:
@@ -133,5 +138,5 @@ def _origin(source: str, position: str, time: str, partition: str | None = None)
     )
 
 
-def _as_text(channel: Channel) -> Column:
-    return F.to_json(F.struct(*channel.required), {"ignoreNullFields": "false"})
+def _no_text() -> Column:
+    return F.lit(None).cast("string")

@@ -51,7 +51,7 @@ MINUTE_BARS = TableSpec(
 def _quarantine_spec(channel: Channel) -> TableSpec:
     return TableSpec(
         f"{channel.table}_quarantine",
-        f"origin {ORIGIN}, recv_ts timestamp, reason string, text string",
+        f"{_tick_spec(channel).columns}, recv_ts timestamp, reason string, text string",
         key=["origin"],
         time="recv_ts",
     )
@@ -108,7 +108,7 @@ class MarketStore(Database):
         return self.trades if channel is TRADE else self.quotes
 
     def quarantine(self, channel: Channel) -> Table:
-        """The rows that a channel's table refused, each with its reason and text."""
+        """The rows that a channel's table refused, as far as they could be read, and why."""
         return self.table(_quarantine_spec(channel))
 
     def create(self, default_vendor: str = DEFAULT_VENDOR) -> None:
