@@ -6,10 +6,13 @@ from unittest import mock
 
 import pytest
 
-from tests.support import tuples
+from tests.support import assert_matches_sql, tuples
 from tickloom.cli import main
+from tickloom.functions.clock import utc
+from tickloom.plans.live_sql import LIVE_BARS
 from tickloom.store.market import MarketStore
 from tickloom.streaming.ingest import IngestWorker
+from tickloom.streaming.trades import LiveMinuteBars
 
 
 def test_jobs_are_listed_with_their_purpose(capsys):
@@ -53,6 +56,16 @@ def test_a_store_is_fed_from_the_topic_and_maintained(spark, awkward_dir, tmp_pa
     store = MarketStore(spark, folder)
     (volume,) = store.trades.read().groupBy().sum("qty").collect()
     loaded = store.trades.read().count()
-    main(["maintain", folder, "--as-of", "2025-03-12", "--compact"], spark)
+    main(["maintain", folder, "--as-of", "2025-03-12", "--compact", "--retry-orphans"], spark)
     assert 0 < store.trades.read().count() < loaded
     assert store.minute_bars.read().groupBy().sum("volume").collect() == [volume]
+
+
+def test_a_live_job_is_finished_and_sealed(spark, awkward_dir, tmp_path):
+    closing = [awkward_dir, str(tmp_path), "--finish", "--seal-before", "2025-03-08"]
+    main(["stream", "minute-bars", *closing], spark)
+    job = LiveMinuteBars(MarketStore(spark, tmp_path))
+    assert_matches_sql(job.bars.read(), awkward_dir, LIVE_BARS)
+    assert min(tuples(job.journal.read(), "event_ts")) == (utc("2025-03-08"),)
+    with pytest.raises(SystemExit, match="keeps no journal"):
+        main(["stream", "latest-quotes", *closing], spark)

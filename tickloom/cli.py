@@ -14,15 +14,17 @@ from datetime import datetime, timedelta, timezone
 from pyspark.sql import DataFrame, SparkSession
 
 from tickloom import plans
-from tickloom.channels import BOOK, TRADE
+from tickloom.channels import BOOK, CHANNELS, TRADE
 from tickloom.functions.clock import utc
 from tickloom.session import build_session
 from tickloom.sources import kafka
 from tickloom.sources.inputs import read_table, stream_frames, stream_table
-from tickloom.store import upkeep
+from tickloom.sources.tables import Database
+from tickloom.store import loading, upkeep
 from tickloom.store.market import MarketStore
 from tickloom.streaming import consumers, ingest, quotes, trades
 from tickloom.streaming.base import StreamJob, stop_between_batches
+from tickloom.streaming.settling import SettlingJob
 
 # Every live job, with how to build it on a database and the input tables that it follows.
 LIVE_JOBS: dict[str, tuple[Callable[[MarketStore], StreamJob], Sequence[str]]] = {
@@ -78,7 +80,7 @@ def _ingest(spark: SparkSession, options: argparse.Namespace) -> int:
     if options.validate_only:
         return 0 if ingest.settings_pass(settings) else 1
     worker = ingest.IngestWorker(
-        MarketStore(spark, options.out_dir),
+        Database(spark, options.out_dir),
         {TRADE.name: options.trade_topic, BOOK.name: options.book_topic},
         settings,
         sink=kafka.KafkaSink(options.kafka) if options.kafka else None,
@@ -97,11 +99,21 @@ def _stream(spark: SparkSession, options: argparse.Namespace) -> None:
         else stream_table(spark, options.data_dir, name, options.files_per_batch)
         for name in inputs
     ]
-    _run_until_stopped(build(MarketStore(spark, options.out_dir)), streams, options.every)
+    job = build(MarketStore(spark, options.out_dir))
+    if (options.seal_before or options.finish) and not isinstance(job, SettlingJob):
+        raise SystemExit(f"{options.job} keeps no journal, so it has nothing to seal or finish")
+    _run_until_stopped(job, streams, options.every)
+    if options.finish:
+        job.finish()
+    if options.seal_before:
+        job.seal(options.seal_before)
 
 
 def _maintain(spark: SparkSession, options: argparse.Namespace) -> None:
     store = MarketStore(spark, options.store_dir)
+    if options.retry_orphans:
+        for channel in CHANNELS:
+            loading.retry_orphans(store, channel)
     waiting = {}
     if options.arrivals:
         waiting["waiting_trades"] = read_table(spark, options.arrivals, TRADE.arrivals)
@@ -172,6 +184,13 @@ def _parser() -> argparse.ArgumentParser:
     stream = commands.add_parser("stream", help="run a live job")
     stream.set_defaults(handler=_stream)
     stream.add_argument("job", choices=LIVE_JOBS)
+    stream.add_argument("--finish", action="store_true", help="then write what is still open")
+    stream.add_argument(
+        "--seal-before",
+        type=utc,
+        metavar="MOMENT",
+        help="then make earlier results final and trim the journal",
+    )
 
     for live in (worker, stream):
         live.add_argument("data_dir", help="the folder in which input files land")
@@ -192,4 +211,7 @@ def _parser() -> argparse.ArgumentParser:
     maintain.add_argument("--as-of", type=utc, help="the time of the run; by default now")
     maintain.add_argument("--retention-hours", type=int, default=upkeep.RETENTION_HOURS)
     maintain.add_argument("--compact", action="store_true", help="also merge small files")
+    maintain.add_argument(
+        "--retry-orphans", action="store_true", help="first reload ticks refused for their names"
+    )
     return parser

@@ -62,10 +62,8 @@ def correlations(returns: DataFrame, min_hours: int = 24, at_least: float = -1.0
     """Pearson correlations of at least ``at_least``, over at least ``min_hours`` common hours."""
     vendor = Window.partitionBy("vendor")
     tile = F.floor((F.row_number().over(vendor.orderBy("symbol")) - 1) / SYMBOLS_PER_TILE)
-    tiles = (
-        returns.select(*INSTRUMENT, tile.alias("tile"))
-        .withColumn("last_tile", F.max("tile").over(vendor))
-    )
+    numbered = returns.select(*INSTRUMENT, tile.alias("tile"))
+    tiles = numbered.withColumn("last_tile", F.max("tile").over(vendor))
 
     def correlate(group: pa.Table) -> pa.Table:
         return pa.Table.from_batches(_correlate_tiles(group, min_hours, at_least), _PAIR_SCHEMA)

@@ -81,11 +81,8 @@ def observations(listings: DataFrame) -> DataFrame:
 def status_periods(listings: DataFrame) -> DataFrame:
     """Runs of equal status per instrument, each valid until the next one begins."""
     seen = Series.balanced(observations(listings), INSTRUMENT, ["fetched_ts"], entries(listings))
-    starts = materialize(
-        seen.scan(was=previous("status"), index=rows_before(), total=sum_overall(F.lit(1))).where(
-            ~F.col("status").eqNullSafe(F.col("was"))
-        )
-    )
+    placed = seen.scan(was=previous("status"), index=rows_before(), total=sum_overall(F.lit(1)))
+    starts = materialize(placed.where(~F.col("status").eqNullSafe(F.col("was"))))
     return with_next(starts, INSTRUMENT, ["fetched_ts"], ["fetched_ts", "index"]).select(
         *INSTRUMENT,
         F.col("fetched_ts").alias("valid_from"),
