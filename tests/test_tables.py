@@ -99,6 +99,20 @@ def test_a_rewrite_that_dies_with_the_old_rows_gone_loses_nothing(spark, tmp_pat
     assert _content(reopened) == [(0, "old"), (1, "new"), (5, "later")]
 
 
+@both_layouts
+def test_files_that_a_killed_append_left_uncommitted_never_appear(spark, tmp_path, spec):
+    stored = Database(spark, tmp_path).table(spec)
+    stored.append(_rows(spark, "a", 0))
+    (file,) = _data_files(stored)
+    folder = Path(urlparse(stored.location).path)
+    # Where Hadoop keeps a finished task's output until the whole job commits.
+    leftover = folder / "_temporary/0/task_1_0001_m_000000" / file.parent.relative_to(folder)
+    leftover.mkdir(parents=True)
+    (leftover / "part-killed.parquet").write_bytes(file.read_bytes())
+    stored.insert_absent(_rows(spark, "a", 0, 1))
+    assert _content(stored) == [(0, "a"), (1, "a")]
+
+
 def test_a_database_is_found_again_when_the_catalog_has_forgotten_it(spark, tmp_path):
     Database(spark, tmp_path).table(BY_DAY).append(_rows(spark, "a", 0, 2))
     Database(spark, tmp_path, name="reopened").table(BY_DAY)

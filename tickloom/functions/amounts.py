@@ -32,7 +32,7 @@ def as_double(amount: ColumnOrName) -> Column:
 def in_picos(amount: ColumnOrName) -> Column:
     """The amount times 10^12 as ``decimal(38,6)``.
 
-    Spark never rounds below six places, so sums and whole multiples of these stay exact.
+    Spark always keeps at least six places, so sums and whole multiples of these stay exact.
     """
     return as_column(amount) * F.lit(10**12)
 

@@ -14,11 +14,15 @@ from tickloom.operators.series import Series, rows_before
 from tickloom.operators.trades import executed
 
 
-def most_recent(ticks: DataFrame, channel: Channel, count: int) -> DataFrame:
-    """The ``count`` newest ticks of every symbol, across vendors.
+def most_recent(
+    ticks: DataFrame, channel: Channel, count: int, symbol: str | None = None
+) -> DataFrame:
+    """The ``count`` newest ticks of one ``symbol`` or of each, across vendors.
 
     Spark applies the limit in each scanning task too, so a busy symbol shuffles few rows.
     """
+    if symbol is not None:
+        ticks = ticks.where(F.col("symbol") == symbol)
     newest_first = Window.partitionBy("symbol").orderBy(*map(F.desc, channel.order), "vendor")
     return ticks.select(
         "symbol",

@@ -8,10 +8,15 @@ from tickloom.sources.inputs import read_listings, read_table
 
 
 def symbol_universe(
-    spark: SparkSession, data_dir: str, quote_asset: str = "USDT", size: int = 100
+    spark: SparkSession,
+    data_dir: str,
+    quote_asset: str = "USDT",
+    size: int = 100,
+    leveraged_by: str = "symbol",
 ) -> DataFrame:
     """The pairs to subscribe to: the first 100 trading USDT pairs of each current listing."""
-    return listings.universe(read_table(spark, data_dir, "exchange_listings"), quote_asset, size)
+    fetched = read_table(spark, data_dir, "exchange_listings")
+    return listings.universe(fetched, quote_asset, size, leveraged_by)
 
 
 def listing_status_history(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -26,9 +26,11 @@ QUOTE_ARCHIVE = TableSpec(
 )
 
 
-def recent_quotes(spark: SparkSession, data_dir: str, count: int = 20) -> DataFrame:
-    """The newest stored quotes of every symbol, across vendors."""
-    return tape.most_recent(read_table(spark, data_dir, BOOK.table), BOOK, count)
+def recent_quotes(
+    spark: SparkSession, data_dir: str, count: int = 20, symbol: str | None = None
+) -> DataFrame:
+    """The newest stored quotes of every symbol, or of one, across vendors."""
+    return tape.most_recent(read_table(spark, data_dir, BOOK.table), BOOK, count, symbol)
 
 
 def tick_range_replay(

@@ -11,9 +11,11 @@ from tickloom.operators import bars, price_moves, tape, trades, trends
 from tickloom.sources.inputs import read_table
 
 
-def recent_trades(spark: SparkSession, data_dir: str, count: int = 20) -> DataFrame:
-    """The newest stored trades of every symbol, across vendors."""
-    return tape.most_recent(_stored(spark, data_dir), TRADE, count)
+def recent_trades(
+    spark: SparkSession, data_dir: str, count: int = 20, symbol: str | None = None
+) -> DataFrame:
+    """The newest stored trades of every symbol, or of one, across vendors."""
+    return tape.most_recent(_stored(spark, data_dir), TRADE, count, symbol)
 
 
 def minute_bars(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,6 +7,7 @@ hold them. The new content is staged first and noted as pending. If the overwrit
 
 import hashlib
 import math
+import secrets
 import threading
 from collections.abc import Callable, Iterable, Sequence
 from contextlib import AbstractContextManager
@@ -26,12 +27,18 @@ from tickloom.sources.inputs import table_path
 from tickloom.sources.schemas import DAY_COLUMN
 
 TARGET_FILE_BYTES = 256 * 1024 * 1024
-MAX_ROWS_PER_FILE = 20_000_000
 # Up to this many keys are broadcast, as 8-byte hashes, to sift stored rows before a join.
 MAX_BROADCAST_KEYS = 2_000_000
 # Up to this many time spans are pushed into a scan. Beyond it, whole days are read.
 MAX_PUSHED_SPANS = 64
 
+_WRITE_OPTIONS = {
+    "partitionOverwriteMode": "dynamic",
+    "maxRecordsPerFile": 20_000_000,
+    # Every process is attempt 0 by default, and would commit what a killed one left behind.
+    "mapreduce.job.application.attempt.id": 1 + secrets.randbelow(2**31 - 1),
+}
+
 
 @dataclass(frozen=True)
 class TableSpec:
@@ -239,14 +246,16 @@ class Table:
     def _create_if_absent(self) -> None:
         day_column = f", {DAY_COLUMN} date" if self.spec.time else ""
         partitioning = f"PARTITIONED BY ({DAY_COLUMN})" if self.spec.time else ""
+        options = ", ".join(f"'{name}' = '{value}'" for name, value in _WRITE_OPTIONS.items())
         files.make_folder(self._spark, self.location)
         self._spark.sql(
             f"CREATE TABLE IF NOT EXISTS {self.name} ({self.spec.columns}{day_column}) "
-            f"USING parquet {partitioning} LOCATION {_quoted(self.location)} "
-            f"OPTIONS (partitionOverwriteMode 'dynamic', maxRecordsPerFile '{MAX_ROWS_PER_FILE}')"
+            f"USING parquet {partitioning} LOCATION {_quoted(self.location)} OPTIONS ({options})"
         )
-        if self.spec.time and not self._is_new():
-            self._spark.sql(f"REPAIR TABLE {self.name} SYNC PARTITIONS")
+        if not self._is_new():
+            self._spark.sql(f"ALTER TABLE {self.name} SET SERDEPROPERTIES ({options})")
+            if self.spec.time:
+                self._spark.sql(f"REPAIR TABLE {self.name} SYNC PARTITIONS")
 
     def _is_new(self) -> bool:
         return not files.has_entries(self._spark, self.location) and not self._pending.read()
