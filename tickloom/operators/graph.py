@@ -6,7 +6,7 @@ number of passes grows with the logarithm of a component's size, not with its lo
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickloom.session import materialize
@@ -19,17 +19,16 @@ def component_roots(links: DataFrame, scope: Sequence[str], ends: Sequence[str])
     """
     node, root = F.col("node"), F.col("root")
     edges = links.select(*scope, F.greatest(*ends).alias("node"), F.least(*ends).alias("root"))
-    edges = materialize(edges.where(node != root))
-    smallest = F.least(node, F.min(root).over(Window.partitionBy(*scope, "node")))
+    edges = materialize(edges.where(node != root).distinct())
     while not _are_stars(edges, scope):
-        larger_relinked = (
-            edges.union(edges.select(*scope, root, node))
-            .withColumn("smallest", smallest)
+        both_ways = edges.union(edges.select(*scope, root, node))
+        larger_relinked = materialize(
+            _with_smallest_neighbour(both_ways, scope)
             .where(root > node)
             .select(*scope, root.alias("node"), F.col("smallest").alias("root"))
         )
         edges = materialize(
-            larger_relinked.withColumn("smallest", smallest)
+            _with_smallest_neighbour(larger_relinked, scope)
             .select(*scope, F.explode(F.array(node, root)), "smallest")
             .toDF(*edges.columns)
             .where(node != root)
@@ -38,6 +37,16 @@ def component_roots(links: DataFrame, scope: Sequence[str], ends: Sequence[str])
     return edges
 
 
+def _with_smallest_neighbour(edges: DataFrame, scope: Sequence[str]) -> DataFrame:
+    """Each edge with the ``smallest`` of its node and all that the node points to.
+
+    The minima are stored before the join, so that Spark may split the edges of a hub.
+    """
+    keys = [*scope, "node"]
+    minima = edges.groupBy(*keys).agg(F.least("node", F.min("root")).alias("smallest"))
+    return edges.join(materialize(minima), keys)
+
+
 def _are_stars(edges: DataFrame, scope: Sequence[str]) -> bool:
     """Whether every node that points to a root has no other edge."""
     return (

@@ -1,15 +1,20 @@
 """Sessions, and the shared folder in which jobs keep intermediate results."""
 
+import io
 import tempfile
 import uuid
+import zipfile
 from collections.abc import Callable, Iterable, Iterator
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from pathlib import Path
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
+from tickloom.sources.files import write_bytes
+
 Result = TypeVar("Result")
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
@@ -26,6 +31,8 @@ RECOMMENDED_SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+_applications_with_package: set[str] = set()
+
 
 def build_session(settings: dict[str, str] | None = None) -> SparkSession:
     """A session with the recommended settings. No result depends on them."""
@@ -57,6 +64,21 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def ship_package(spark: SparkSession) -> None:
+    """Let the executors import this package, whether or not it is installed on them."""
+    context = spark.sparkContext
+    if context.applicationId in _applications_with_package:
+        return
+    package, content = Path(__file__).parent, io.BytesIO()
+    with zipfile.ZipFile(content, "w", zipfile.ZIP_DEFLATED, strict_timestamps=False) as archive:
+        for source in package.rglob("*.py"):
+            archive.write(source, source.relative_to(package.parent))
+    path = f"{new_work_folder(spark)}.zip"
+    write_bytes(spark, path, content.getvalue())
+    context.addPyFile(path)
+    _applications_with_package.add(context.applicationId)
+
+
 @contextmanager
 def session_setting(spark: SparkSession, name: str, value: str) -> Iterator[None]:
     """Apply a setting for the length of a ``with`` block."""

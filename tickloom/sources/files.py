@@ -45,6 +45,16 @@ def qualified(spark: SparkSession, path: str) -> str:
     return file_system.makeQualified(target).toString()
 
 
+def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
+    """Create a file that does not exist yet."""
+    file_system, target = _resolve(spark, path)
+    stream = file_system.create(target, False)
+    try:
+        stream.write(content)
+    finally:
+        stream.close()
+
+
 @contextmanager
 def staging_folder(spark: SparkSession, parent: str) -> Iterator[str]:
     """A new folder under ``parent``. It is removed if the block succeeds, else kept for repair."""
