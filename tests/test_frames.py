@@ -3,11 +3,14 @@
 import json
 from decimal import Decimal
 
+from hypothesis import given, settings
+from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from tests.support import START, assert_same_rows, millis, physical_plan, records, table
 from tickloom.channels import BOOK, TRADE
-from tickloom.functions.json_values import MAX_DEPTH
+from tickloom.functions.json_simplify import simplify
+from tickloom.functions.json_values import VARIANT_DEPTH
 from tickloom.operators import frames, topics
 from tickloom.plans import ingest
 from tickloom.sources import kafka
@@ -89,7 +92,7 @@ def test_table_amounts_never_pass_through_a_double(spark):
 
 
 def test_no_value_however_hostile_stops_a_job(spark):
-    depths = (MAX_DEPTH - 1, 900, 5000)
+    depths = (VARIANT_DEPTH - 1, 900, 5000)
     values = ["[" * depth + "]" * depth for depth in depths]
     values += ['{"a":' * depth + "1" + "}" * depth for depth in depths]
     values += ['[1,"a",{"b":[2.5,null]},1e400]', '"\\ud800\\u0000"']
@@ -108,11 +111,58 @@ def test_no_value_however_hostile_stops_a_job(spark):
         assert len(records(convert(log, TRADE))) == len(values)
 
 
-def test_only_depth_makes_a_document_too_deep(spark):
-    nested = ["[" * depth + "]" * depth for depth in (MAX_DEPTH - 1, MAX_DEPTH)]
-    wide, quoted = json.dumps([{"a": [1]}] * 20_000), json.dumps('[{"\\' * 20_000)
-    landed = _landed(spark, [_trade(extra=text) for text in (wide, quoted, *nested)])
-    assert _column(frames.judge(landed), "reason") == [None, None, None, "bad_json"]
+UNUSUAL_VALUES = [
+    *("[" * depth + "]" * depth for depth in (VARIANT_DEPTH - 1, VARIANT_DEPTH, 5000)),
+    '{"a":' * 5000 + "1" + "}" * 5000,
+    json.dumps([{"a": [1]}] * 20_000),
+    json.dumps('[{"\\' * 20_000),
+    "9" * 2000,
+    '{"k":1,"k":2}',
+    f'{{"{"n" * 60_000}":1}}',
+]
+
+
+def test_a_valid_tick_is_published_whatever_its_other_members_hold(spark):
+    bare = [_trade(extra=value, p="1.2345678901234567891e3") for value in UNUSUAL_VALUES]
+    landed = _landed(spark, bare + [f'{{"data":{frame}}}' for frame in bare])
+    assert set(_column(frames.judge(landed), "reason")) == {None}
+    prices = _column(frames.to_ticks(landed, TRADE), "price")
+    assert prices == [Decimal("1234.5678901234567891")] * 2 * len(bare)
+    payloads = _column(frames.unwrap(landed).withColumn("text", frames.payload_text()), "text")
+    assert payloads[2] == payloads[len(bare) + 2] == bare[2]
+
+
+def test_a_valid_record_is_decoded_whatever_its_other_members_hold(spark):
+    rows = [{"record_value": f'{{"extra":{value},"trade_id":7}}'} for value in UNUSUAL_VALUES]
+    decoded = records(topics.decode(table(spark, "topic_log", rows), TRADE))
+    assert [(row["decoded"], row["trade_id"]) for row in decoded] == [(True, 7)] * len(rows)
+
+
+def test_the_last_of_a_repeated_name_counts_and_long_numbers_keep_their_value(spark):
+    prices = ['1,"p":2', '1,"\\u0070":3', "0." + "0" * 1500 + "45e1501"]
+    prices += ["1." + "0" * 18 + "9" * 2000]
+    found = frames.to_ticks(_landed(spark, [_trade(p=text) for text in prices]), TRADE)
+    assert _column(found, "price") == [2, 3, Decimal("4.5"), Decimal("1.000000000000000001")]
+
+
+def test_invalid_text_is_refused_however_it_is_dressed_up(spark):
+    deep = "[" * 5000 + "{}" + "]" * 5000
+    texts = [f'{_trade()},"end of document"] <html>', _trade(x=deep) + "{}", _trade(x=deep[1:])]
+    texts += [_trade(x=deep.format(inner)) for inner in ("1,", "01", "NaN", '{"a"}', '"\t"')]
+    assert _column(frames.judge(_landed(spark, texts)), "reason") == ["bad_json"] * len(texts)
+
+
+@settings(max_examples=2000, deadline=None)
+@given(st.lists(st.sampled_from([*"{}[],: ", '{"a":', ',"a":', '"b"', "-1.5e3", "0", "null"])))
+def test_simplifying_agrees_with_a_plain_parser(tokens):
+    text = "".join(tokens)
+    try:
+        expected = [json.loads(text)]
+    except json.JSONDecodeError:
+        expected = None
+    whole, flat = simplify(text, depth=99), simplify(text, depth=1)
+    assert (whole and [json.loads(whole)]) == expected
+    assert (flat is None) == (expected is None)
 
 
 def test_only_a_missing_time_is_assumed(spark):
@@ -158,8 +208,10 @@ def test_payloads_equal_those_of_a_plain_parser(spark, awkward_dir, awkward_tabl
     assert parsed == expected
 
 
-def test_a_frame_is_parsed_once(spark, sample_dir):
-    assert physical_plan(ingest.normalize_book(spark, sample_dir)).count("parseJson") == 1
+def test_both_channels_share_one_scan_and_only_simplified_text_is_parsed_again(spark, sample_dir):
+    plan = physical_plan(ingest.merge_feeds(spark, sample_dir))
+    assert plan.count("Location:") == 1
+    assert plan.count("parseJson") - plan.count("parseJson(concat([, simplified") == 1
 
 
 def test_records_map_to_kafka_columns_and_back(spark):

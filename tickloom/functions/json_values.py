@@ -4,40 +4,79 @@ Documents are held as variants, whose paths are case-sensitive: exchanges send k
 ``b`` and ``B`` side by side, which a struct schema cannot tell apart.
 """
 
+import secrets
 from dataclasses import dataclass
 
-from pyspark.sql import Column
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickloom.functions.amounts import AMOUNT, is_finite, parse_amount, parse_integer, zero_amount
-from tickloom.functions.columns import ColumnOrName, as_column
+from tickloom.functions.columns import ColumnOrName, as_column, evaluated_once
+from tickloom.functions.json_simplify import simplify
+from tickloom.session import ship_package
 
 # Spark walks variants recursively, and a document of some hundred levels kills the executor.
-MAX_DEPTH = 128
+# Deeper documents are simplified to this depth before they become variants.
+VARIANT_DEPTH = 128
 
-_END_MARK = "end of document"
+# Drawn anew in each process, so that no text can supply it.
+_END_MARK = secrets.token_hex(12)
+_LIKE_AN_OBJECT = r"(?s)\A\s*+\{.*\}\s*+\z"
 _ALL_BUT_BRACKETS = r'"(?:[^"\\]++|\\.)*+"?|[^\[\]{}"]++'
 
 # The JSON values that count as false, as Spark prints them.
 _FALSE_VALUES = ("null", "false", "0", "0.0", "-0.0", '""', "[]", "{}")
 
 
-def parse(text: ColumnOrName) -> Column:
-    """Parse text into a document for ``JsonObject`` to read; null beyond ``MAX_DEPTH`` levels.
+def with_document(rows: DataFrame, text: ColumnOrName) -> DataFrame:
+    """Parse text into the column ``document``, for ``JsonObject`` to read.
 
-    Spark stops at the first complete value, so an end mark is added to expose what trails it.
+    Any valid object is parsed, whatever its depth, its numbers and its repeated names. Spark's own
+    parser takes nearly all. Only the texts that it cannot take and that may yet be objects go to
+    Python, and what comes back is kept as ``simplified``.
     """
-    marked = F.concat(F.lit("["), as_column(text), F.lit(f',"{_END_MARK}"]'))
-    return F.when(_is_shallow(text), F.try_parse_json(marked))
+    ship_package(rows.sparkSession)
+    text = as_column(text)
+    doubtful = F.when(F.col("document").isNull() & text.rlike(_LIKE_AN_OBJECT), text)
+    return (
+        rows.withColumn("document", evaluated_once(F.when(_is_shallow(text), _parse(text))))
+        .withColumn("simplified", _simplified(doubtful, VARIANT_DEPTH))
+        .withColumn("document", evaluated_once(F.coalesce("document", _parse(F.col("simplified")))))
+    )
+
+
+def parsed_text(text: ColumnOrName) -> Column:
+    """The text that ``with_document`` really parsed."""
+    return F.coalesce("simplified", text)
+
+
+def member_as_written(text: Column, name: str) -> Column:
+    """The original text of an object or array that is a direct member, however deep it goes."""
+    return F.get_json_object(_simplified(text, 1), f"$.{name}")
+
+
+def _parse(text: Column) -> Column:
+    """Spark stops at the first complete value, so an end mark is added to expose what trails it."""
+    return F.try_parse_json(F.concat(F.lit("["), text, F.lit(f',"{_END_MARK}"]')))
+
+
+def _simplified(text: Column, depth: int) -> Column:
+    def rewrite(texts: pa.Array) -> pa.Array:
+        if texts.null_count == len(texts):
+            return texts
+        return pa.array([it and simplify(it, depth) for it in texts.to_pylist()], texts.type)
+
+    return F.arrow_udf(rewrite, "string")(F.make_valid_utf8(text))
 
 
 def _is_shallow(text: ColumnOrName) -> Column:
     """Each test is reached only by the few texts that the cheaper one before cannot clear."""
     brackets = F.translate(F.regexp_replace(text, _ALL_BUT_BRACKETS, ""), "[{]}", "<<>>")
     return (
-        (F.octet_length(text) <= 2 * MAX_DEPTH)
-        | (F.regexp_count(text, F.lit(r"[\[{]")) <= MAX_DEPTH)
-        | brackets.rlike("^" + "(?:<" * MAX_DEPTH + ">)*+" * MAX_DEPTH + "$")
+        (F.octet_length(text) <= 2 * VARIANT_DEPTH)
+        | (F.regexp_count(text, F.lit(r"[\[{]")) <= VARIANT_DEPTH)
+        | brackets.rlike("^" + "(?:<" * VARIANT_DEPTH + ">)*+" * VARIANT_DEPTH + "$")
     )
 
 

@@ -4,7 +4,7 @@ A frame never stops a job. One that cannot be used is kept with a ``reason``: ``
 it has no object as payload, ``bad_number`` if an amount is not a finite decimal number.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -26,8 +26,17 @@ def unwrap(frames: DataFrame) -> DataFrame:
     """
     is_bare = _FRAME.member(ENVELOPE_KEY).isNull() & _FRAME.exists()
     wrapped = F.when(_FRAME.is_whole(), F.when(_ENVELOPED.exists(), True).when(is_bare, False))
-    parsed = frames.withColumn(_FRAME.column, evaluated_once(json.parse(_text())))
-    return parsed.withColumn("wrapped", evaluated_once(wrapped))
+    return json.with_document(frames, _text()).withColumn("wrapped", evaluated_once(wrapped))
+
+
+def payload_text() -> Column:
+    """The whole payload of an unwrapped frame as JSON text; null if it has none."""
+    wrapped, is_unusual = F.col("wrapped"), F.col("simplified").isNotNull()
+    return F.coalesce(
+        json.member_as_written(F.when(is_unusual & wrapped, _text()), ENVELOPE_KEY),
+        F.when(is_unusual & ~wrapped, _text()),
+        from_payload(json.JsonObject.text),
+    )
 
 
 def from_payload(read: Callable[[json.JsonObject], Column]) -> Column:
@@ -36,17 +45,19 @@ def from_payload(read: Callable[[json.JsonObject], Column]) -> Column:
     return F.when(wrapped, read(_ENVELOPED)).when(~wrapped, read(_FRAME))
 
 
-def judge(frames: DataFrame, only: Channel | None = None) -> DataFrame:
-    """Unwrap frames, or those of ``only`` one channel, and add why each cannot be published.
+def per_channel(value: Callable[[Channel], Column], channels: Sequence[Channel]) -> Column:
+    """The value for each row's own ``channel``; null if that is none of ``channels``."""
+    return F.coalesce(*(F.when(F.col("channel") == it.name, value(it)) for it in channels))
+
+
+def judge(frames: DataFrame, only: Sequence[Channel] = ()) -> DataFrame:
+    """Unwrap frames, or those of ``only`` some channels, and add why each cannot be published.
 
     ``reason`` is null for a good frame, and ``bad_key`` names the first unusable amount. A
     missing symbol, time or id is no reason, nor is a negative amount: the tables refuse those.
     """
-    channels = [only] if only else CHANNELS
-
-    def per_channel(value: Callable[[Channel], Column]) -> Column:
-        return F.coalesce(*(F.when(F.col("channel") == it.name, value(it)) for it in channels))
-
+    if only:
+        frames = frames.where(F.col("channel").isin(*(channel.name for channel in only)))
     has_payload = F.col("wrapped").isNotNull()
     reason = (
         F.when(F.col("numbers").isNull(), "unknown_channel")
@@ -54,9 +65,9 @@ def judge(frames: DataFrame, only: Channel | None = None) -> DataFrame:
         .when(F.col("bad_key").isNotNull(), "bad_number")
     )
     return (
-        unwrap(frames.where(F.col("channel") == only.name) if only else frames)
-        .withColumn("numbers", evaluated_once(per_channel(_numbers)))
-        .withColumn("bad_key", F.when(has_payload, per_channel(_first_bad_key)))
+        unwrap(frames)
+        .withColumn("numbers", evaluated_once(per_channel(_numbers, only or CHANNELS)))
+        .withColumn("bad_key", F.when(has_payload, per_channel(_first_bad_key, only or CHANNELS)))
         .withColumn("reason", reason)
     )
 
@@ -70,9 +81,14 @@ def rejected(frames: DataFrame) -> DataFrame:
     )
 
 
-def with_record(frames: DataFrame, channel: Channel) -> DataFrame:
-    """Judge the frames of one channel, and add their ``symbol`` and normalised ``record``."""
-    record = F.struct(
+def with_symbol(frames: DataFrame, channels: Sequence[Channel]) -> DataFrame:
+    """Judge the frames of some channels, and add their ``symbol``."""
+    return judge(frames, channels).withColumn("symbol", evaluated_once(_symbol()))
+
+
+def record(channel: Channel) -> Column:
+    """The normalised record of a frame that ``with_symbol`` has prepared."""
+    return F.struct(
         "vendor",
         "symbol",
         _integer(EVENT_TIME_KEY).alias("event_time"),
@@ -80,14 +96,12 @@ def with_record(frames: DataFrame, channel: Channel) -> DataFrame:
         *(F.col("numbers")[index].alias(name) for index, name in enumerate(channel.amounts)),
         *_flags(channel),
     )
-    named = judge(frames, channel).withColumn("symbol", evaluated_once(_symbol()))
-    return named.withColumn("record", record)
 
 
 def normalize(frames: DataFrame, channel: Channel) -> DataFrame:
     """The usable frames of one channel as flat records, with amounts as doubles."""
-    usable = with_record(frames, channel).where(F.col("reason").isNull())
-    return usable.select("frame_id", "record.*")
+    usable = with_symbol(frames, [channel]).where(F.col("reason").isNull())
+    return usable.withColumn("record", record(channel)).select("frame_id", "record.*")
 
 
 def to_ticks(frames: DataFrame, channel: Channel, *, assume_time: bool = False) -> DataFrame:
@@ -98,7 +112,7 @@ def to_ticks(frames: DataFrame, channel: Channel, *, assume_time: bool = False)
     """
     assumed = F.lit(assume_time) & _member_text(EVENT_TIME_KEY).isNull()
     event_time = F.when(assumed, F.unix_millis("recv_ts")).otherwise(_integer(EVENT_TIME_KEY))
-    return judge(frames, channel).select(
+    return judge(frames, [channel]).select(
         "frame_id",
         "recv_ts",
         _text().alias("frame"),
@@ -163,13 +177,11 @@ def _integer(key: str) -> Column:
 
 
 def _amount(key: str) -> Column:
-    inside = json.reread_amount(_text(), ENVELOPE_KEY, key)
-    reread = F.when(F.col("wrapped"), inside).otherwise(json.reread_amount(_text(), key))
+    text = json.parsed_text(_text())
+    inside = json.reread_amount(text, ENVELOPE_KEY, key)
+    reread = F.when(F.col("wrapped"), inside).otherwise(json.reread_amount(text, key))
     return json.as_amount(_member(key), reread, quoted=True)
 
 
 def _flags(channel: Channel) -> list[Column]:
-    return [
-        json.is_truthy(_member(key)).alias(column)
-        for column, key in channel.flags.items()
-    ]
+    return [json.is_truthy(_member(key)).alias(column) for column, key in channel.flags.items()]

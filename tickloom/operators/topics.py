@@ -4,8 +4,7 @@ A topic log has the columns ``topic``, ``partition_no``, ``record_offset``, ``re
 ``record_key`` and ``record_value``. The first three identify a record.
 """
 
-from collections.abc import Mapping
-from functools import reduce
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -27,24 +26,24 @@ def encode(
     frames: DataFrame,
     topics: Mapping[str, str] = DEFAULT_TOPICS,
     partitions: int = DEFAULT_PARTITIONS,
+    carried: Sequence[str] = (),
 ) -> DataFrame:
     """Turn the frames of the channels in ``topics`` into records on those topics.
 
     The key is the symbol, which also picks the partition; the frame's id serves as offset.
-    Nulls are written out. A frame that cannot be published has a ``reason`` and no value.
+    Nulls are written out. A frame that cannot be published has a ``reason`` and its
+    ``frame`` text instead of a value. The ``carried`` columns of the frames are passed on.
     """
     running = [channel for channel in CHANNELS if channel.name in topics]
-    parts = (_encode_channel(frames, each, topics[each.name], partitions) for each in running)
-    return reduce(DataFrame.unionByName, parts)
-
-
-def _encode_channel(frames: DataFrame, channel: Channel, topic: str, partitions: int) -> DataFrame:
-    value = F.to_json("record", {"ignoreNullFields": "false"})
+    topic = frame_ops.per_channel(lambda channel: F.lit(topics[channel.name]), running)
+    value = frame_ops.per_channel(
+        lambda channel: F.to_json(frame_ops.record(channel), {"ignoreNullFields": "false"}), running
+    )
     return (
-        frame_ops.with_record(frames, channel)
+        frame_ops.with_symbol(frames, running)
         .withColumn("record_key", F.nullif("symbol", F.lit("")))
         .select(
-            F.lit(topic).alias("topic"),
+            topic.alias("topic"),
             F.pmod(F.hash("record_key"), F.lit(partitions)).alias("partition_no"),
             F.col("frame_id").alias("record_offset"),
             F.col("recv_ts").alias("record_ts"),
@@ -54,6 +53,8 @@ def _encode_channel(frames: DataFrame, channel: Channel, topic: str, partitions:
             "channel",
             "shard",
             "reason",
+            F.when(F.col("reason").isNotNull(), F.col("frame").cast("string")).alias("frame"),
+            *carried,
         )
     )
 
@@ -102,7 +103,7 @@ def to_ticks(topic_records: DataFrame, channel: Channel) -> DataFrame:
 def _with_document(topic_records: DataFrame) -> DataFrame:
     """Add the parsed value as ``document``, which is null unless the value is a JSON object."""
     checked = F.when(_VALUE.is_whole() & _VALUE.exists(), F.col("document"))
-    parsed = topic_records.withColumn("document", evaluated_once(json.parse("record_value")))
+    parsed = json.with_document(topic_records, "record_value")
     return parsed.withColumn("document", evaluated_once(checked))
 
 
@@ -116,7 +117,7 @@ def _identity(channel: Channel, time_column: str) -> list[Column]:
 
 
 def _amount(name: str) -> Column:
-    reread = json.reread_amount("record_value", name)
+    reread = json.reread_amount(json.parsed_text("record_value"), name)
     return json.as_amount(_VALUE.member(name), reread).alias(name)
 
 
