@@ -1,6 +1,7 @@
 """Small helpers for naming, packing and picking columns."""
 
 from collections.abc import Iterable
+from decimal import Decimal
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -22,6 +23,14 @@ def evaluated_once(value: Column) -> Column:
     return F.explode(F.array(value))
 
 
+def time_and_id(time: ColumnOrName, number: ColumnOrName) -> Column:
+    """One number that orders rows by a timestamp and then by a 64-bit integer of either sign.
+
+    ``min_by`` and ``max_by`` can keep it in a hash table, where a struct would force a sort.
+    """
+    return F.unix_micros(time).cast("decimal(18,0)") * F.lit(Decimal(2**64)) + as_column(number)
+
+
 def first_by(order: Iterable[ColumnOrName], *others: ColumnOrName) -> Column:
     """Aggregate: a struct of the ``order`` and ``others`` columns of a group's first row."""
     return F.min(F.struct(*order, *others))

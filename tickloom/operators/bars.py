@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from tickloom.channels import INSTRUMENT, TRADE
 from tickloom.functions.amounts import as_double, exact_difference, whole_shares, zero_amount
 from tickloom.functions.clock import DAY, HOUR, MINUTE, floor_time, micros, period_number, shifted
+from tickloom.functions.columns import time_and_id
 from tickloom.operators.series import Series, amount_before, following, sum_overall
 
 PRICES = ("open_price", "high_price", "low_price", "close_price")
@@ -16,12 +17,12 @@ PRICES = ("open_price", "high_price", "low_price", "close_price")
 
 def first_price() -> Column:
     """Aggregate: the price of the first trade."""
-    return F.min_by("price", F.struct(*TRADE.order))
+    return F.min_by("price", time_and_id(*TRADE.order))
 
 
 def last_price() -> Column:
     """Aggregate: the price of the last trade."""
-    return F.max_by("price", F.struct(*TRADE.order))
+    return F.max_by("price", time_and_id(*TRADE.order))
 
 
 def ohlcv() -> list[Column]:

@@ -4,12 +4,10 @@ Trades shrink to one row per symbol, holding its returns. Symbols are dealt into
 each task correlates two tiles as matrices, so no row per pair and hour ever exists.
 """
 
-import sys
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark import cloudpickle
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -18,10 +16,7 @@ from tickloom.functions.clock import HOUR
 from tickloom.operators import bars
 from tickloom.operators.graph import component_roots
 from tickloom.operators.trades import log_return, priced
-from tickloom.session import materialize
-
-# The task functions travel with the job, so executors need no copy of this package.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
+from tickloom.session import materialize, ship_package
 
 SYMBOLS_PER_TILE = 64
 
@@ -60,6 +55,7 @@ def hourly_returns(trades: DataFrame) -> DataFrame:
 
 def correlations(returns: DataFrame, min_hours: int = 24, at_least: float = -1.0) -> DataFrame:
     """Pearson correlations of at least ``at_least``, over at least ``min_hours`` common hours."""
+    ship_package(returns.sparkSession)
     vendor = Window.partitionBy("vendor")
     tile = F.floor((F.row_number().over(vendor.orderBy("symbol")) - 1) / SYMBOLS_PER_TILE)
     numbered = returns.select(*INSTRUMENT, tile.alias("tile"))

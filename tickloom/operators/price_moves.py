@@ -4,20 +4,18 @@ Each event depends on the one before, which looks strictly sequential. But whate
 slice of trades inherits, its first event is a new high or low of that slice, and from there on
 the past no longer matters. So the work splits into three steps:
 
-1. every slice, in parallel, lists those few possible first events and where each one leads;
-2. one pass per instrument over these short lists finds what each slice really inherits;
+1. every slice, in parallel, sums itself up in one row: how it ends for each possible first event;
+2. one binary search per slice, in order, finds what each slice really inherits;
 3. every slice, in parallel, emits its events.
 """
 
-import sys
-from bisect import insort
+from bisect import bisect_left
 from collections.abc import Iterator
 from dataclasses import dataclass
 from fractions import Fraction
-from itertools import groupby
 
+import numpy as np
 import pyarrow as pa
-from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -25,15 +23,13 @@ from tickloom.channels import INSTRUMENT, TRADE
 from tickloom.functions.amounts import AMOUNT
 from tickloom.operators.series import SLICE, Series
 from tickloom.operators.trades import priced
-
-# The task functions travel with the job, so executors need no copy of this package.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
+from tickloom.session import ship_package
 
 _PLACE = [*INSTRUMENT, SLICE]
 _PLACE_COLUMNS = f"vendor string, symbol string, {SLICE} int"
-_ENTRY_COLUMNS = (
-    f"{_PLACE_COLUMNS}, low {AMOUNT}, high {AMOUNT}, last_event {AMOUNT}, "
-    "entry_no bigint, events bigint, trailing bigint, trades bigint"
+_SUMMARY_COLUMNS = (
+    f"{_PLACE_COLUMNS}, trades bigint, endings array<struct<low: {AMOUNT}, high: {AMOUNT}, "
+    f"anchor: {AMOUNT}, events: bigint, trailing: bigint>>"
 )
 _INHERITED_COLUMNS = f"{_PLACE_COLUMNS}, anchor {AMOUNT}, events bigint, trailing bigint"
 _EVENT_COLUMNS = (
@@ -45,8 +41,7 @@ _IN_ORDER = [(name, "ascending") for name in TRADE.order]
 
 def move_events(trades: DataFrame, share: Fraction) -> DataFrame:
     """Each instrument's first trade, and every trade ``share`` or more from the event before."""
-    step, scale = share.as_integer_ratio()
-    band = _Band(below=scale - step, above=scale + step, scale=scale)
+    ship_package(trades.sparkSession)
     ticks = priced(trades).select(*TRADE.key, "price")
     # Times cross into Python as plain numbers, which no time zone setting can touch.
     sliced = Series.balanced(ticks, INSTRUMENT, TRADE.order).rows.withColumn(
@@ -54,147 +49,147 @@ def move_events(trades: DataFrame, share: Fraction) -> DataFrame:
     )
     inherited = (
         sliced.groupBy(*_PLACE)
-        .applyInArrow(lambda rows: _list_entries(rows, band), _ENTRY_COLUMNS)
-        .groupBy(*INSTRUMENT)
-        .applyInArrow(lambda entries: _chain_slices(entries, band), _INHERITED_COLUMNS)
+        .applyInArrow(lambda rows: _summarize(rows, share), _SUMMARY_COLUMNS)
+        .repartition(*INSTRUMENT)
+        .sortWithinPartitions(*_PLACE)
+        .mapInArrow(lambda summaries: _chain_slices(summaries, share), _INHERITED_COLUMNS)
     )
     return (
         sliced.groupBy(*_PLACE)
         .cogroup(inherited.groupBy(*map(F.col, _PLACE)))
-        .applyInArrow(lambda rows, start: _emit_events(rows, start, band), _EVENT_COLUMNS)
+        .applyInArrow(lambda rows, start: _emit_events(rows, start, share), _EVENT_COLUMNS)
         .withColumn("event_ts", F.timestamp_micros("event_ts"))
     )
 
 
 @dataclass(frozen=True)
-class _Band:
-    """The prices around an event's price that make no new event, in whole units."""
-
-    below: int
-    above: int
-    scale: int
-
-    def floor(self, anchor: int) -> int:
-        """The highest price that counts as a fall."""
-        return anchor * self.below // self.scale
-
-    def ceiling(self, anchor: int) -> int:
-        """The lowest price that counts as a rise."""
-        return -(-anchor * self.above // self.scale)
-
-    def cannot_hold(self, low: int, high: int) -> bool:
-        """Whether prices this far apart make an event whatever came before."""
-        return high * self.below >= low * self.above
-
-
-def _units(prices: pa.ChunkedArray) -> list[int]:
-    """Prices as whole numbers of 10**-18. Each distinct price is converted once."""
-    encoded = prices.combine_chunks().dictionary_encode()
-    levels = [int(Fraction(level) * 10**18) for level in encoded.dictionary.to_pylist()]
-    return [levels[index] for index in encoded.indices.to_numpy().tolist()]
-
-
-def _possible_first_events(prices: list[int], band: _Band) -> Iterator[tuple[int, int, int]]:
-    """Each new extreme that could be a slice's first event, with where the low and high lie."""
-    low = high = 0
-    for index, price in enumerate(prices):
-        if index == 0 or not prices[low] <= price <= prices[high]:
-            low, high = (index, high) if price < prices[low] else (low, index)
-            yield index, low, high
-            if band.cannot_hold(prices[low], prices[high]):
-                return
-
-
-def _successors(prices: list[int], starts: set[int], band: _Band) -> dict[int, int]:
-    """Follow the events after all ``starts`` in one pass; maps each event to the next."""
-    successor: dict[int, int] = {}
-    waiting: list[tuple[int, int]] = []
-    floor = ceiling = 0
-    for index, price in enumerate(prices):
-        if floor < price < ceiling and index not in starts:
-            continue
-        while waiting and price <= band.floor(waiting[-1][0]):
-            successor[waiting.pop()[1]] = index
-        while waiting and price >= band.ceiling(waiting[0][0]):
-            successor[waiting.pop(0)[1]] = index
-        insort(waiting, (price, index))
-        floor, ceiling = band.floor(waiting[-1][0]), band.ceiling(waiting[0][0])
-    return successor
-
-
-def _list_entries(rows: pa.Table, band: _Band) -> pa.Table:
-    """Step 1: per possible first event, the range seen up to it and how the slice then ends."""
-    rows = rows.sort_by(_IN_ORDER)
-    prices = _units(rows["price"])
-    starts, lows, highs = map(list, zip(*_possible_first_events(prices, band)))
-    successor = _successors(prices, set(starts), band)
-    ending: dict[int, tuple[int, int]] = {}
-    for index in sorted(successor, reverse=True):
-        last, events = ending.get(successor[index], (successor[index], 1))
-        ending[index] = (last, events + 1)
-    lasts, counts = map(list, zip(*(ending.get(start, (start, 1)) for start in starts)))
-    return pa.table(
-        {name: rows[name].take(starts) for name in _PLACE}
-        | {
-            "low": rows["price"].take(lows),
-            "high": rows["price"].take(highs),
-            "last_event": rows["price"].take(lasts),
-            "entry_no": starts,
-            "events": counts,
-            "trailing": [len(prices) - 1 - last for last in lasts],
-            "trades": [len(prices)] * len(starts),
-        }
+class _Path:
+    """A slice's prices as ``ranks`` among its distinct ``levels``, in whole units of 10**-18."""
+
+    ranks: np.ndarray
+    levels: np.ndarray
+    share: Fraction
+
+    @classmethod
+    def of(cls, prices: pa.ChunkedArray, share: Fraction) -> "_Path":
+        encoded = prices.combine_chunks().dictionary_encode()
+        levels, ranks = np.unique(_units(encoded.dictionary), return_inverse=True)
+        return cls(ranks[encoded.indices], levels, share)
+
+    def bands(self, anchors: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """For each anchor, the lowest rank that makes no event and the lowest that is a rise."""
+        step, scale = self.share.as_integer_ratio()
+        scaled = self.levels * scale
+        return (
+            np.searchsorted(scaled, anchors * (scale - step), "right"),
+            np.searchsorted(scaled, anchors * (scale + step)),
+        )
+
+    def successors(self) -> np.ndarray:
+        """For each trade, taken as an event, the next event; itself if there is none.
+
+        All trades search at once, stepping over ever larger and then ever smaller blocks whose
+        lows and highs stay within their bands.
+        """
+        count = len(self.ranks)
+        padded = np.full(1 << count.bit_length(), -1)
+        padded[:count] = self.ranks
+        blocks = [(padded, padded)]
+        while len(blocks[-1][0]) > 2:
+            lows, highs = blocks[-1]
+            blocks.append((np.minimum(lows[::2], lows[1::2]), np.maximum(highs[::2], highs[1::2])))
+        floor, ceiling = (edge[self.ranks] for edge in self.bands(self.levels))
+        at = np.arange(1, count + 1)
+        for size, (lows, highs) in [*enumerate(blocks), *reversed([*enumerate(blocks)])]:
+            # Two tries leave a search either stopped or on the border of a larger block.
+            for wanted in (0, 1 << size):
+                free = np.flatnonzero(at & ((2 << size) - 1) == wanted)
+                block = at[free] >> size
+                at[free] += ((lows[block] >= floor[free]) & (highs[block] < ceiling[free])) << size
+        return np.where(at < count, at, np.arange(count))
+
+
+def _units(amounts: pa.Decimal128Array) -> np.ndarray:
+    """Positive amounts as Python integers, from the two words in which Arrow holds each."""
+    words = np.frombuffer(amounts.buffers()[1], "<u8", 2 * len(amounts), 16 * amounts.offset)
+    return words[::2].astype(object) + (words[1::2].astype(object) << 64)
+
+
+def _summarize(rows: pa.Table, share: Fraction) -> pa.Table:
+    """Step 1: each way the slice can end, and the widest range of a first event leading there."""
+    prices = rows.sort_by(_IN_ORDER)["price"]
+    path, index = _Path.of(prices, share), np.arange(len(prices))
+    last = path.successors()
+    steps = (last != index).astype(np.int64)
+    while steps[last].any():
+        last, steps = last[last], steps + steps[last]
+    lows, highs = (
+        np.maximum.accumulate(np.where(path.ranks == extreme.accumulate(path.ranks), index, 0))
+        for extreme in (np.minimum, np.maximum)
+    )
+    low, high = path.ranks[lows], path.ranks[highs]
+    starts = np.flatnonzero(np.diff(high - low, prepend=-1))
+    # Once the range is wider than any band, an event has happened whatever came before.
+    widest = bisect_left(
+        starts,
+        True,
+        key=lambda at: path.levels[high[at]] * (1 - share) >= path.levels[low[at]] * (1 + share),
     )
+    starts = starts[: widest + 1]
+    differs = (np.diff(last[starts], append=-1) != 0) | (np.diff(steps[starts], append=-1) != 0)
+    starts = starts[differs]
+    amounts = (prices.take(it[starts]).combine_chunks() for it in (lows, highs, last))
+    endings = pa.StructArray.from_arrays(
+        [*amounts, steps[starts] + 1, index[-1] - last[starts]],
+        ["low", "high", "anchor", "events", "trailing"],
+    )
+    summary = rows.select(_PLACE)[:1].append_column("trades", [[len(rows)]])
+    return summary.append_column("endings", pa.ListArray.from_arrays([0, len(starts)], endings))
 
 
-def _chain_slices(entries: pa.Table, band: _Band) -> pa.Table:
+def _chain_slices(summaries: Iterator[pa.RecordBatch], share: Fraction) -> Iterator[pa.RecordBatch]:
     """Step 2: per slice, the last event's price, the events so far and the trades since."""
-    entries = entries.sort_by([(SLICE, "ascending"), ("entry_no", "ascending")])
-    lows, highs, last_events = (_units(entries[name]) for name in ("low", "high", "last_event"))
-    slices = entries[SLICE].to_pylist()
-    states = []
-    taken, events, trailing = None, 0, 0
-    for _, members in groupby(range(len(slices)), slices.__getitem__):
-        candidates = list(members)
-        states.append((candidates[0], taken, events, trailing))
-        trailing += entries["trades"][candidates[0]].as_py()
-        if taken is not None:
-            floor, ceiling = band.floor(last_events[taken]), band.ceiling(last_events[taken])
-            candidates = [row for row in candidates if lows[row] <= floor or highs[row] >= ceiling]
-        if candidates:
-            taken = candidates[0]
-            events += entries["events"][taken].as_py()
-            trailing = entries["trailing"][taken].as_py()
-    firsts, anchors, event_counts, trailing_counts = (pa.array(c, pa.int64()) for c in zip(*states))
-    return pa.table(
-        {name: entries[name].take(firsts) for name in _PLACE}
-        | {
-            "anchor": entries["last_event"].take(anchors),
-            "events": event_counts,
-            "trailing": trailing_counts,
-        }
-    )
-
 
-def _emit_events(rows: pa.Table, inherited: pa.Table, band: _Band) -> pa.Table:
-    """Step 3: walk through one slice from the state that it inherits."""
+    def leaves_band(ending: pa.StructScalar) -> bool:
+        prices = (Fraction(ending[name].as_py()) for name in ("low", "high"))
+        return anchor is None or any(abs(it / Fraction(anchor) - 1) >= share for it in prices)
+
+    current = None
+    for batch in summaries:
+        states = []
+        instruments = zip(*(batch[name].to_pylist() for name in INSTRUMENT))
+        for instrument, trades, endings in zip(instruments, batch["trades"], batch["endings"]):
+            if instrument != current:
+                current, anchor, events, trailing = instrument, None, 0, 0
+            states.append({"anchor": anchor, "events": events, "trailing": trailing})
+            trailing += trades.as_py()
+            if (found := bisect_left(endings, True, key=leaves_band)) < len(endings):
+                _, _, anchor, gained, trailing = endings[found].as_py().values()
+                events += gained
+        inherited = pa.array(states, batch["endings"].type.value_type)
+        names = ["anchor", "events", "trailing"]
+        columns = [*batch.select(_PLACE).columns, *map(inherited.field, names)]
+        yield pa.record_batch(columns, [*_PLACE, *names])
+
+
+def _emit_events(rows: pa.Table, inherited: pa.Table, share: Fraction) -> pa.Table:
+    """Step 3: follow one slice's events from the state that it inherits."""
     rows = rows.sort_by(_IN_ORDER)
-    floor = ceiling = 0
-    if inherited["anchor"][0].is_valid:
-        anchor = _units(inherited["anchor"])[0]
-        floor, ceiling = band.floor(anchor), band.ceiling(anchor)
-    positions, directions = [-1 - inherited["trailing"][0].as_py()], []
-    for index, price in enumerate(_units(rows["price"])):
-        if not floor < price < ceiling:
-            positions.append(index)
-            directions.append(0 if ceiling == 0 else 1 if price >= ceiling else -1)
-            floor, ceiling = band.floor(price), band.ceiling(price)
-    first_no = inherited["events"][0].as_py() + 1
-    gaps = [later - earlier for earlier, later in zip(positions, positions[1:])]
+    path, anchor = _Path.of(rows["price"], share), inherited["anchor"].combine_chunks()
+    events, directions = np.zeros(1, np.int64), np.zeros(1)
+    if not anchor.null_count:
+        floor, ceiling = path.bands(_units(anchor))
+        events = np.flatnonzero((path.ranks < floor) | (path.ranks >= ceiling))[:1]
+        directions = np.where(path.ranks[events] < floor, -1, 1)
+    ahead = path.successors()
+    while len(further := np.union1d(events, ahead[events])) > len(events):
+        events, ahead = further, ahead[ahead]
+    directions = np.append(directions, np.sign(np.diff(path.ranks[events]))).astype(np.int32)
+    before, trailing = (inherited[name][0].as_py() for name in ("events", "trailing"))
     return (
-        rows.take(pa.array(positions[1:], pa.int64()))
+        rows.take(events)
         .drop_columns(SLICE)
-        .append_column("event_no", pa.array(range(first_no, first_no + len(gaps)), pa.int64()))
-        .append_column("direction", pa.array(directions, pa.int32()))
-        .append_column("trades_since", pa.array(gaps, pa.int64()))
+        .append_column("event_no", [before + 1 + np.arange(len(events))])
+        .append_column("direction", [directions])
+        .append_column("trades_since", [np.diff(events, prepend=-1 - trailing)])
     )

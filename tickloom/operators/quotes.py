@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from tickloom.channels import BOOK, INSTRUMENT
 from tickloom.functions.amounts import as_double, exact_difference, zero_amount
 from tickloom.functions.clock import HOUR, MINUTE, SECOND, floor_time, micros, seconds_between
-from tickloom.functions.columns import last_by
+from tickloom.functions.columns import last_by, time_and_id
 from tickloom.operators.series import (
     Series,
     greatest_before,
@@ -43,22 +43,25 @@ def latest(quotes: DataFrame, tie_break: str | None = None, keep: Sequence[str]
 
     Among copies of that quote, the one with the smallest integer ``tie_break`` wins.
     """
-    order = [*BOOK.order, *([F.bitwise_not(tie_break)] if tie_break else [])]
     kept = [*BOOK.values, *keep]
+    if not tie_break:
+        return quotes.groupBy(*INSTRUMENT).agg(*_of_last_quote(kept))
     return (
         quotes.groupBy(*INSTRUMENT)
-        .agg(last_by(order, *kept).alias("newest"))
+        .agg(last_by([*BOOK.order, F.bitwise_not(tie_break)], *kept).alias("newest"))
         .select(*INSTRUMENT, *(f"newest.{name}" for name in (*BOOK.order, *kept)))
     )
 
 
 def closing(quotes: DataFrame, width: timedelta, label: str) -> DataFrame:
     """The last quote of each instrument in every period; the column ``label`` is its start."""
-    return (
-        quotes.groupBy(*INSTRUMENT, floor_time("event_ts", width).alias(label))
-        .agg(last_by(BOOK.order, *(c for c in BOOK.values if c in quotes.columns)).alias("last"))
-        .select(*INSTRUMENT, label, "last.*")
-    )
+    periods = quotes.groupBy(*INSTRUMENT, floor_time("event_ts", width).alias(label))
+    return periods.agg(*_of_last_quote([name for name in BOOK.values if name in quotes.columns]))
+
+
+def _of_last_quote(columns: Sequence[str]) -> list[Column]:
+    """Aggregates: the time, the id and these columns of a group's last quote."""
+    return [F.max_by(it, time_and_id(*BOOK.order)).alias(it) for it in (*BOOK.order, *columns)]
 
 
 def second_closes(quotes: DataFrame) -> DataFrame:

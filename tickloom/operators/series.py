@@ -25,6 +25,8 @@ SLICES_PER_SHUFFLE_PARTITION = 4
 # Bounds the cut points, which are broadcast, to a few megabytes whatever the input's size.
 MAX_SLICES = 200_000
 SAMPLES_PER_SLICE = 16
+# A scanning task offers all of its first rows as samples, and ever fewer of those that follow.
+_SURE_SAMPLES = 1024
 
 
 @dataclass(frozen=True)
@@ -155,16 +157,19 @@ class Series:
         return Window.partitionBy(*self.keys, SLICE).orderBy(*self.order)
 
     def scan(self, **steps: Step) -> DataFrame:
-        """The rows with one more column per step. The rows are shuffled once."""
+        """The rows with one more column per step. The rows are read and shuffled once."""
+        place = [*self.keys, SLICE]
+        # The generator needs every column, so neither use prunes the exchange and both share it.
+        others = F.struct(*(name for name in self.rows.columns if name not in place))
+        rows = self.rows.repartition(*place).select(*place, F.inline(F.array(others)))
         position = F.struct(*self.order)
         summaries = [it.summarize(it.value, position).alias(name) for name, it in steps.items()]
         across = Window.partitionBy(*self.keys).orderBy(SLICE)
         carried = (
-            self.rows.groupBy(*self.keys, SLICE)
+            rows.groupBy(*place)
             .agg(*summaries)
             .select(
-                *self.keys,
-                SLICE,
+                *place,
                 F.struct(
                     *(step.look(F.col(name), across).alias(name) for name, step in steps.items())
                 ).alias("_carried"),
@@ -175,8 +180,8 @@ class Series:
             name: step.merge(F.col(name), F.col("_carried")[name]) for name, step in steps.items()
         }
         return (
-            self.rows.withColumns(local)
-            .join(carried, [*self.keys, SLICE], "left")
+            rows.withColumns(local)
+            .join(carried.hint("merge"), place)
             .withColumns(whole)
             .drop(SLICE, "_carried")
         )
@@ -262,18 +267,29 @@ def _cut_points(
     rows: DataFrame, keys: Sequence[str], order: Sequence[str]
 ) -> tuple[DataFrame, int]:
     """The sorted cut points of every series longer than a slice, and how many there can be."""
-    total = rows.count()
+    offered = materialize(_offered_samples(rows.select(*keys, *order)))
+    total = int(offered.agg(F.sum(1 / F.col("_chance"))).first()[0] or 0)
     partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     wanted = max(partitions * SLICES_PER_SHUFFLE_PARTITION, total // ROWS_PER_SLICE)
     slices = max(1, min(wanted, MAX_SLICES, total // SAMPLES_PER_SLICE))
-    drawn = F.sort_array(F.collect_set(F.struct(*order)))
-    spaced = F.filter(drawn, lambda _, index: (index + 1) % SAMPLES_PER_SLICE == 0)
+    number = F.dense_rank().over(Window.partitionBy(*keys).orderBy(*order))
     cuts = (
-        rows.select(*keys, *order)
-        .sample(min(1.0, slices * SAMPLES_PER_SLICE / max(total, 1)), seed=0)
+        offered.where(F.col("_draw") < slices * SAMPLES_PER_SLICE / max(total, 1))
+        .withColumn("_number", number)
+        .where(F.col("_number") % SAMPLES_PER_SLICE == 0)
         .groupBy(*keys)
-        .agg(F.slice(spaced, 1, slices).alias("_cuts"))
-        .where(F.size("_cuts") > 0)
+        .agg(F.slice(F.sort_array(F.collect_set(F.struct(*order))), 1, slices).alias("_cuts"))
     )
-    # Stored, so that a task rerun after the loss of an executor sees the same cuts.
-    return materialize(cuts), slices
+    return cuts, slices
+
+
+def _offered_samples(rows: DataFrame) -> DataFrame:
+    """A sample that needs no count beforehand: the rows whose ``_draw`` is below their ``_chance``.
+
+    The inverse chances add up to about the number of rows, and any smaller rate can be applied
+    to the draws afterwards. It must be stored, so that a rerun task cannot change the cuts.
+    """
+    seen = F.monotonically_increasing_id() % 2**33 + 1
+    chance = F.greatest(_SURE_SAMPLES / seen, F.lit(SAMPLES_PER_SLICE / ROWS_PER_SLICE))
+    drawn = rows.withColumns({"_chance": F.least(chance, F.lit(1.0)), "_draw": F.rand(seed=0)})
+    return drawn.where(F.col("_draw") < F.col("_chance"))

@@ -63,16 +63,14 @@ def interleave(trades: DataFrame, quotes: DataFrame) -> DataFrame:
     )
 
 
-def quote_timeline(
-    quotes: DataFrame, ahead: timedelta = timedelta(0), tie_break: str | None = None
-) -> Timeline:
-    """Quotes for an as-of join that asks what stood ``ahead`` of each row's time.
+def quote_timeline(quotes: DataFrame, tie_break: str | None = None) -> Timeline:
+    """Quotes for an as-of join.
 
     Among copies of a quote, the one with the smallest integer ``tie_break`` counts.
     """
     quote = F.struct(*BOOK.order, "bid_price", "ask_price")
     ranks = ["update_id", *([F.bitwise_not(tie_break)] if tie_break else [])]
-    return Timeline(quotes, shifted("event_ts", -ahead), quote, ranks)
+    return Timeline(quotes, "event_ts", quote, ranks)
 
 
 def with_quote(trades: DataFrame, quotes: DataFrame, row_id: str = "trade_id") -> DataFrame:
@@ -104,27 +102,24 @@ def taker_costs(
     usable = quotes.where((F.col("bid_price") > 0) & (F.col("ask_price") > 0))
     side = F.when(F.col("is_buyer_maker"), -1).otherwise(1)
 
-    def mid(quote: str) -> Column:
-        return (as_double(f"{quote}.bid_price") + as_double(f"{quote}.ask_price")) / 2
-
     def cost(price: Column) -> Column:
-        return weighted_mean(20_000 * side * (price - mid("then")) / mid("then"), "qty")
+        return weighted_mean(20_000 * side * (price - F.col("then")) / F.col("then"), "qty")
 
+    # Each trade asks twice, so that the quotes, which are far more, are read and shuffled once.
+    times = F.posexplode(F.array("event_ts", shifted("event_ts", horizon)))
+    asking = executed(trades).select(*TRADE.key, *TRADE.values, times.alias("turn", "asked_ts"))
+    mid = (as_double("quote.bid_price") + as_double("quote.ask_price")) / 2
+    then, later = (F.max(F.when(F.col("turn") == turn, mid)) for turn in (0, 1))
     return (
-        asof_join(
-            executed(trades).select(*TRADE.key, *TRADE.values),
-            INSTRUMENT,
-            "event_ts",
-            ["trade_id"],
-            then=quote_timeline(usable),
-            later=quote_timeline(usable, ahead=horizon),
-        )
-        .where(micros_between("then.event_ts", "event_ts") <= micros(max_age))
-        .where(micros_between("later.event_ts", "event_ts") <= micros(max_age - horizon))
+        asof_join(asking, INSTRUMENT, "asked_ts", ["trade_id"], quote=quote_timeline(usable))
+        .where(micros_between("quote.event_ts", "asked_ts") <= micros(max_age))
+        .groupBy(*TRADE.key, *TRADE.values)
+        .agg(then.alias("then"), later.alias("later"))
+        .dropna(subset=["then", "later"])
         .groupBy(*INSTRUMENT, utc_date("event_ts").alias("event_date"))
         .agg(
             F.count("*").alias("trades"),
             cost(as_double("price")).alias("effective_bps"),
-            cost(mid("later")).alias("impact_bps"),
+            cost(F.col("later")).alias("impact_bps"),
         )
     )

@@ -8,6 +8,7 @@ slice of a history is smoothed in parallel, with nothing cut off or approximated
 import math
 from collections.abc import Sequence
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -63,21 +64,26 @@ def _inflated_sums(series: Series, decays: dict[str, float]) -> DataFrame:
 
 
 def _slice_starts(sums: DataFrame, decays: dict[str, float]) -> DataFrame:
-    """The ``y[0]`` of every slice, folded from the totals of the slices before it."""
+    """The ``y[0]`` of every slice, from one pass over an instrument's one total per slice."""
+
+    def chain(totals: pa.Table) -> pa.Table:
+        totals = totals.sort_by(SLICE)
+        starts = totals.select([*INSTRUMENT, SLICE])
+        for name, decay in decays.items():
+            levels = [0.0]
+            for steps, total in zip(totals["step"].to_pylist(), totals[name].to_pylist()):
+                levels.append(decay**steps * (levels[-1] + total))
+            starts = starts.append_column(f"{name}_start", [levels[:-1]])
+        return starts
+
+    columns = ", ".join(f"{name}_start double" for name in decays)
     in_order = Window.partitionBy(*INSTRUMENT).orderBy(SLICE)
-    earlier = in_order.rowsBetween(Window.unboundedPreceding, -1)
-
-    def start(name: str, decay: float) -> Column:
-        return F.aggregate(
-            "earlier", F.lit(0.0), lambda y, total: F.pow(decay, total["step"]) * (y + total[name])
-        ).alias(f"{name}_start")
-
     at_start = _strength(F.col("gain_start"), F.col("move_start"))
     return (
         sums.groupBy(*INSTRUMENT, SLICE)
         .agg(F.max("step").alias("step"), *(F.max_by(name, "step").alias(name) for name in decays))
-        .withColumn("earlier", F.collect_list(F.struct("step", *decays)).over(earlier))
-        .select(*INSTRUMENT, SLICE, *(start(name, decay) for name, decay in decays.items()))
+        .groupBy(*INSTRUMENT)
+        .applyInArrow(chain, f"vendor string, symbol string, {SLICE} bigint, {columns}")
         .withColumn("held_strength", F.last(at_start, ignorenulls=True).over(in_order))
     )
 
