@@ -264,6 +264,21 @@ def test_the_feed_model_flags_planted_faults_and_nothing_else(spark, tmp_path):
     ]
 
 
+@pytest.mark.parametrize("feed_periods", [48, 40_000])
+def test_a_shard_that_dies_is_flagged_for_all_of_its_silence(spark, tmp_path, feed_periods):
+    heard = [("dying", period) for period in range(36)] + [("living", feed_periods - 1)]
+    frames = [
+        {"frame_id": number, "vendor": "v", "shard": shard, "recv_ts": at(900 * period)}
+        for number, (shard, period) in enumerate(heard * 20)
+    ]
+    for name, rows in (("feed_frames", frames), ("feed_drops", []), ("metric_samples", [])):
+        land(tmp_path, name, rows)
+    flagged = estimates.feed_anomaly_model(spark, tmp_path).where("anomalous")
+    assert tuples(flagged, "shard", "period_start", "periods") == [
+        ("dying", at(900 * 36), feed_periods - 36)
+    ]
+
+
 def test_open_ended_models_label_every_row_of_awkward_data(spark, awkward_dir):
     regimes = tuples(estimates.volatility_regimes(spark, awkward_dir), "regime")
     assert set(regimes) == {("calm",), ("turbulent",)}

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickloom.channels import CONNECTION
-from tickloom.functions.clock import floor_time, micros
+from tickloom.functions.clock import floor_time, micros, shifted
 from tickloom.functions.columns import last_by
 from tickloom.operators import scrapes
 from tickloom.operators.feed_metrics import outcome_counts
@@ -30,8 +30,6 @@ SCRAPED_SIGNALS = {
 NORMAL_IQR = 1.349
 # No signal is taken to be steadier than this, so one failure on a clean feed raises no alarm.
 MIN_SPREAD = 0.3
-# A connection that is silent for longer was out of service rather than misbehaving.
-RETIRED_AFTER = timedelta(days=30)
 
 _PERIOD = [*CONNECTION, "period_start"]
 _SIGNAL = [*CONNECTION, "signal"]
@@ -40,12 +38,16 @@ _SIGNAL = [*CONNECTION, "signal"]
 def signals(
     frames: DataFrame, drops: DataFrame, samples: DataFrame, period: timedelta
 ) -> DataFrame:
-    """One row per connection, period and ``signal``, with its ``value``."""
-    return _landed_signals(frames, drops, period).unionByName(_scraped_signals(samples, period))
+    """One row per connection, period and ``signal``, with its ``value``.
+
+    A run of silent periods is one row of zeros at its start. ``periods`` says how many it covers.
+    """
+    scraped = _scraped_signals(samples, period).withColumn("periods", F.lit(1))
+    return _landed_signals(frames, drops, period).unionByName(scraped)
 
 
 def _landed_signals(frames: DataFrame, drops: DataFrame, period: timedelta) -> DataFrame:
-    """Counts and mean wait. Silent periods between two active ones count as zeros."""
+    """Counts and mean wait. A silence lasts until the connection resumes or the whole feed ends."""
     traffic = (
         judge(frames)
         .groupBy(*CONNECTION, floor_time("recv_ts", period).alias("period_start"))
@@ -54,19 +56,22 @@ def _landed_signals(frames: DataFrame, drops: DataFrame, period: timedelta) -> D
     failures = drops.groupBy(*CONNECTION, floor_time("drop_ts", period).alias("period_start")).agg(
         F.count_distinct("drop_ts").alias("connection_failures")
     )
+    active = materialize(traffic.join(failures, _PERIOD, "full"))
     start, step = F.unix_micros("period_start"), micros(period)
-    next_start = F.lead(start).over(Window.partitionBy(*CONNECTION).orderBy("period_start"))
-    last_silent = F.when(next_start - start <= micros(RETIRED_AFTER), next_start - step)
-    is_active = F.col("filled_start") == start
+    feed_end = F.lit(active.agg(F.max(start) + step).first()[0]).cast("bigint")
+    resumed = F.lead(start).over(Window.partitionBy(*CONNECTION).orderBy("period_start"))
+    periods_apart = F.call_function("div", F.coalesce(resumed, feed_end) - start, F.lit(step))
+    silences = active.select(
+        *CONNECTION,
+        shifted("period_start", period).alias("period_start"),
+        (periods_apart - 1).alias("periods"),
+    ).where(F.col("periods") > 0)
     counts = ["received", "failed", "connection_failures"]
     return (
-        traffic.join(failures, _PERIOD, "full")
-        .withColumn("until", F.coalesce(last_silent, start))
-        .withColumn("filled_start", F.explode(F.sequence(start, "until", F.lit(step))))
-        .withColumns({name: F.when(is_active, F.col(name)) for name in (*counts, "wait_ms")})
-        .withColumn("period_start", F.timestamp_micros("filled_start"))
+        active.withColumn("periods", F.lit(1))
+        .unionByName(silences, allowMissingColumns=True)
         .fillna(0, counts)
-        .unpivot(_PERIOD, [*counts, "wait_ms"], "signal", "value")
+        .unpivot([*_PERIOD, "periods"], [*counts, "wait_ms"], "signal", "value")
         .where(F.col("value").isNotNull())
     )
 
@@ -93,21 +98,25 @@ class FeedModel:
 
     @classmethod
     def fit(cls, history: DataFrame) -> "FeedModel":
-        """Learn from rows of ``signals``."""
+        """Learn from rows of ``signals``. A silence counts once, so no length makes it usual."""
         quartiles = F.percentile_approx(_level(), [0.25, 0.5, 0.75])
         spread = F.greatest((quartiles[2] - quartiles[0]) / NORMAL_IQR, F.lit(MIN_SPREAD))
         learned = history.groupBy(*_SIGNAL).agg(quartiles[1].alias("level"), spread.alias("spread"))
         return cls(materialize(learned))
 
     def score(self, observed: DataFrame, threshold: float = 4.0) -> DataFrame:
-        """Per connection and period, the known signal that is furthest from its usual value."""
+        """Per connection and period, the known signal that is furthest from its usual value.
+
+        ``periods`` is above 1 where the row stands for a longer silence.
+        """
         distance = (F.abs(_level() - F.col("level")) / F.col("spread")).alias("score")
         worst = last_by([distance, "signal"], "value", F.expm1("level").alias("usual_value"))
         return (
             join_lookup(observed, self.baselines, _SIGNAL)
             .groupBy(*_PERIOD)
-            .agg(worst.alias("worst"))
-            .select(*_PERIOD, "worst.signal", "worst.value", "worst.usual_value", "worst.score")
+            .agg(F.max("periods").alias("periods"), worst.alias("worst"))
+            .select(*_PERIOD, "periods", "worst.*")
+            .select(*_PERIOD, "periods", "signal", "value", "usual_value", "score")
             .withColumn("anomalous", F.col("score") > threshold)
         )
 

@@ -6,9 +6,9 @@ from operator import and_, or_
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tickloom.channels import Channel
+from tickloom.channels import INSTRUMENT, Channel
 from tickloom.functions.clock import MAX_EPOCH_MS, from_epoch_millis
-from tickloom.functions.columns import first_by
+from tickloom.functions.columns import ColumnOrName
 from tickloom.operators.lookup import join_lookup
 
 
@@ -49,21 +49,25 @@ def well_formed(ticks: DataFrame, channel: Channel) -> DataFrame:
     return with_event_ts(ticks).where(is_complete(channel) & passes_checks(channel))
 
 
-def with_missing_parent(rows: DataFrame, vendors: DataFrame, symbols: DataFrame) -> DataFrame:
-    """Add ``missing_parent``: ``fk_vendor`` or ``fk_symbol`` if that name is not registered."""
+def with_unknown_names(rows: DataFrame, vendors: DataFrame, symbols: DataFrame) -> DataFrame:
+    """Add ``fk_vendor`` and ``fk_symbol``: whether that name is given but unregistered."""
     marked = rows
     for name, registered in (("vendor", vendors), ("symbol", symbols)):
-        known = registered.select(name, F.lit(True).alias(f"_known_{name}"))
+        known = registered.select(name, F.lit(False).alias(f"fk_{name}"))
         marked = join_lookup(marked, known, [name], "left")
-    missing = F.coalesce(
-        F.when(F.col("_known_vendor").isNull(), "fk_vendor"),
-        F.when(F.col("_known_symbol").isNull(), "fk_symbol"),
-    )
+    flags = (F.coalesce(f"fk_{it}", F.col(it).isNotNull()).alias(f"fk_{it}") for it in INSTRUMENT)
+    return marked.select(*rows.columns, *flags)
+
+
+def with_missing_parent(rows: DataFrame, vendors: DataFrame, symbols: DataFrame) -> DataFrame:
+    """Add ``missing_parent``: the first of the flags of ``with_unknown_names`` that is set."""
+    missing = F.when(F.col("fk_vendor"), "fk_vendor").when(F.col("fk_symbol"), "fk_symbol")
+    marked = with_unknown_names(rows, vendors, symbols)
     return marked.select(*rows.columns, missing.alias("missing_parent"))
 
 
 def registered(rows: DataFrame, vendors: DataFrame, symbols: DataFrame) -> DataFrame:
-    """The rows whose vendor and symbol are both registered."""
+    """The rows that name no unregistered vendor or symbol."""
     marked = with_missing_parent(rows, vendors, symbols)
     return marked.where(F.col("missing_parent").isNull()).drop("missing_parent")
 
@@ -89,22 +93,18 @@ def with_refusal(
 
 
 def first_copies(
-    ticks: DataFrame, channel: Channel, precedence: tuple[str, ...] = ("arrival_id",)
+    ticks: DataFrame, channel: Channel, precedence: ColumnOrName = "arrival_id"
 ) -> DataFrame:
-    """One row per primary key: the copy that is first by ``precedence``.
+    """One row per primary key: the copy with the smallest ``precedence``, a unique number.
 
     ``copies`` counts the key's rows and ``conflicting`` tells whether their values differ.
     Being an aggregate, it shrinks a flood of resends before the shuffle.
     """
     disagree = reduce(or_, (F.min(name) != F.max(name) for name in channel.values))
-    return (
-        ticks.groupBy(*channel.key)
-        .agg(
-            first_by(precedence, *channel.values).alias("first"),
-            F.count("*").alias("copies"),
-            disagree.alias("conflicting"),
-        )
-        .select(*channel.key, "first.*", "copies", "conflicting")
+    return ticks.groupBy(*channel.key).agg(
+        *(F.min_by(name, precedence).alias(name) for name in ("arrival_id", *channel.values)),
+        F.count("*").alias("copies"),
+        disagree.alias("conflicting"),
     )
 
 
@@ -112,12 +112,12 @@ def audit(stored: DataFrame, channel: Channel, vendors: DataFrame, symbols: Data
     """For every rule of a tick table, the number of stored rows that break it."""
     rules = row_rules(channel) | {
         "event_ts_computed": ~F.col("event_ts").eqNullSafe(from_epoch_millis("event_time_ms")),
-        "fk_vendor": F.col("missing_parent") == "fk_vendor",
-        "fk_symbol": F.col("missing_parent") == "fk_symbol",
+        "fk_vendor": F.col("fk_vendor"),
+        "fk_symbol": F.col("fk_symbol"),
     }
     table_name = F.lit(channel.table).alias("table_name")
     by_row = (
-        with_missing_parent(stored, vendors, symbols)
+        with_unknown_names(stored, vendors, symbols)
         .groupBy(table_name)
         .agg(*(F.count_if(broken).alias(name) for name, broken in rules.items()))
     )

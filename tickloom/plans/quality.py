@@ -23,14 +23,14 @@ def quote_rule_violations(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def fk_check(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The waiting ticks that name an unregistered vendor or symbol, and which of the two."""
+    """The waiting ticks that name an unregistered vendor or symbol, and the first such name."""
     trade_names, quote_names = (
         read_table(spark, data_dir, channel.arrivals).select(
             F.lit(channel.name).alias("channel"), "arrival_id", *INSTRUMENT
         )
         for channel in CHANNELS
     )
-    named = trade_names.unionByName(quote_names).dropna()
+    named = trade_names.unionByName(quote_names)
     marked = constraints.with_missing_parent(named, *read_tables(spark, data_dir, *_REGISTRIES))
     return marked.where(F.col("missing_parent").isNotNull())
 

@@ -3,6 +3,9 @@
 from tickloom.channels import BOOK, TRADE, Channel
 from tickloom.plans import shared_sql as sql
 
+_UNKNOWN_VENDOR = "vendor IS NOT NULL AND vendor NOT IN (FROM feed_vendors)"
+_UNKNOWN_SYMBOL = "symbol IS NOT NULL AND symbol NOT IN (SELECT symbol FROM symbols)"
+
 
 def _violations(channel: Channel, **checks: str) -> str:
     rules = {f"not_null_{name}": f"{name} IS NULL" for name in channel.required}
@@ -24,14 +27,13 @@ def _first_arrivals(channel: Channel) -> str:
 
 
 def _audit(channel: Channel) -> str:
-    known_vendor = "vendor IN (FROM feed_vendors)"
     rules = {f"not_null_{name}": f"{name} IS NULL" for name in channel.required}
     rules |= {name: f"NOT ({condition})" for name, condition in channel.checks.items()}
     rules |= {
         "event_ts_range": "event_time_ms > 253402300799999",
         "event_ts_computed": f"event_ts IS DISTINCT FROM {sql.timestamp('event_time_ms')}",
-        "fk_vendor": f"({known_vendor}) IS NOT true",
-        "fk_symbol": f"{known_vendor} AND ({sql.REGISTERED}) IS NOT true",
+        "fk_vendor": _UNKNOWN_VENDOR,
+        "fk_symbol": _UNKNOWN_SYMBOL,
     }
     counts = {name: f"count(*) FILTER ({broken})" for name, broken in rules.items()}
     counts["duplicate_key"] = f"count(*) - count(DISTINCT ({', '.join(channel.key)}))"
@@ -80,8 +82,8 @@ FIRST_QUOTE_ARRIVALS = _first_arrivals(BOOK)
 
 TICKS_WITHOUT_PARENT = f"""
 SELECT channel, arrival_id, vendor, symbol,
-    CASE WHEN vendor IN (FROM feed_vendors) THEN 'fk_symbol' ELSE 'fk_vendor' END AS missing_parent
-FROM {_WAITING} WHERE vendor IS NOT NULL AND symbol IS NOT NULL AND NOT ({sql.REGISTERED})
+    CASE WHEN {_UNKNOWN_VENDOR} THEN 'fk_vendor' ELSE 'fk_symbol' END AS missing_parent
+FROM {_WAITING} WHERE {_UNKNOWN_VENDOR} OR {_UNKNOWN_SYMBOL}
 """
 
 ORPHAN_NAMES = f"""
