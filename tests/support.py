@@ -1,13 +1,13 @@
 """Helpers for building small tables and comparing results."""
 
 import contextlib
-import io
 import math
 from collections.abc import Iterable, Sequence
 from datetime import datetime, timedelta
 from decimal import Decimal
 from pathlib import Path
 from unittest import mock
+from urllib.parse import urlparse
 
 import duckdb
 import pyarrow as pa
@@ -18,6 +18,7 @@ from pyspark.sql.types import StructType
 
 from tickloom.functions.clock import EPOCH, utc
 from tickloom.sources.schemas import INPUT_SCHEMAS
+from tickloom.sources.tables import Table
 
 START = utc("2025-03-04 00:00")
 
@@ -86,10 +87,15 @@ def crash_on(owner: object, method: str) -> contextlib.AbstractContextManager:
     return mock.patch.object(owner, method, side_effect=Crash)
 
 
+def data_files(stored: Table) -> set[Path]:
+    """The Parquet files of a table."""
+    return set(Path(urlparse(stored.location).path).rglob("part-*.parquet"))
+
+
 def physical_plan(result: DataFrame) -> str:
-    with contextlib.redirect_stdout(io.StringIO()) as printed:
-        result.explain("formatted")
-    return printed.getvalue()
+    """What ``explain`` prints. Capturing its output would mix up the plans of parallel tests."""
+    explain = result.sparkSession._jvm.PythonSQLUtils.explainString
+    return explain(result._jdf.queryExecution(), "formatted")
 
 
 def run_sql(folder: Path | str, statement: str) -> pa.Table:

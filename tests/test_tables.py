@@ -1,12 +1,17 @@
 """Tables change as asked, and lose or double nothing when a write is cut short."""
 
+import time
+from concurrent.futures import ThreadPoolExecutor
 from datetime import date
 from pathlib import Path
+from unittest import mock
 from urllib.parse import urlparse
 
 import pytest
+from pyspark.sql import functions as F
 
-from tests.support import Crash, at, crash_on, physical_plan, table, tuples
+from tests.support import Crash, at, crash_on, data_files, physical_plan, table, tuples
+from tickloom.sources import leases, partitions
 from tickloom.sources.tables import Database, Table, TableSpec
 
 COLUMNS = "id int, ts timestamp, label string"
@@ -27,8 +32,13 @@ def _content(stored: Table) -> list[tuple]:
     return tuples(stored.read(), "id", "label")
 
 
-def _data_files(stored: Table) -> set[Path]:
-    return set(Path(urlparse(stored.location).path).rglob("part-*.parquet"))
+def _hourly(spark, label: str, *hours: int):
+    rows = [{"id": hour, "ts": at(hour * 3600), "label": label} for hour in hours]
+    return table(spark, COLUMNS, rows)
+
+
+def _spans(files: set[Path]) -> set[str]:
+    return {file.parent.name.partition("=")[2] for file in files}
 
 
 @both_layouts
@@ -46,17 +56,17 @@ def test_upsert_writes_only_what_changed(spark, tmp_path, spec):
     offered = _rows(spark, "new", 2, 8).union(_rows(spark, "old", 0))
     assert tuples(stored.upsert(offered), "id", "outcome") == [(2, "updated"), (8, "inserted")]
     assert _content(stored) == [(0, "old"), (2, "new"), (3, "old"), (8, "new")]
-    files = _data_files(stored)
+    files = data_files(stored)
     assert stored.upsert(offered).isEmpty()
-    assert _data_files(stored) == files
+    assert data_files(stored) == files
 
 
 def test_replace_from_appends_unless_it_reaches_back(spark, tmp_path):
     stored = Database(spark, tmp_path).table(BY_DAY)
     stored.replace_from(None, _rows(spark, "a", 0, 1, 2))
-    files = _data_files(stored)
+    files = data_files(stored)
     stored.replace_from(at(1.5 * DAY_SECONDS), _rows(spark, "b", 3, 6))
-    assert files < _data_files(stored)
+    assert files < data_files(stored)
     stored.replace_from(at(DAY_SECONDS / 2), _rows(spark, "c", 4))
     assert _content(stored) == [(0, "a"), (4, "c")]
 
@@ -68,9 +78,9 @@ def test_deleted_rows_are_gone_from_the_files(spark, tmp_path):
     on_disk = spark.read.parquet(*map(str, tmp_path.rglob("part-*.parquet")))
     assert tuples(on_disk, "id") == [(3,), (4,), (5,)]
     assert stored.days() == [date(2025, 3, 5), date(2025, 3, 6)]
-    files = _data_files(stored)
+    files = data_files(stored)
     stored.delete_before(at(1.5 * DAY_SECONDS))
-    assert _data_files(stored) == files
+    assert data_files(stored) == files
 
 
 def test_compaction_rewrites_only_fragmented_days(spark, tmp_path):
@@ -80,18 +90,18 @@ def test_compaction_rewrites_only_fragmented_days(spark, tmp_path):
         stored.append(table(spark, COLUMNS, [{"id": 0, "ts": at(second), "label": str(second)}]))
     before = _content(stored)
     assert stored.compact() == [date(2025, 3, 4)]
-    assert (_content(stored), len(_data_files(stored))) == (before, 2)
+    assert (_content(stored), len(data_files(stored))) == (before, 2)
     assert stored.compact() == []
 
 
 @both_layouts
 def test_a_rewrite_that_dies_with_the_old_rows_gone_loses_nothing(spark, tmp_path, spec):
     stored = Database(spark, tmp_path).table(spec)
-    stored.append(_rows(spark, "old", 0, 1))
-    with crash_on(Table, "_insert"), pytest.raises(Crash):
+    stored.append(_rows(spark, "old", 0, 1).withColumn("ts", F.lit(at(DAY_SECONDS / 2))))
+    with crash_on(Table, "_overwrite"), pytest.raises(Crash):
         stored.upsert(_rows(spark, "new", 1))
     # The worst moment of an overwrite: the old files are deleted, the new ones not yet there.
-    for file in _data_files(stored):
+    for file in data_files(stored):
         file.unlink()
     reopened = Database(spark, tmp_path).table(spec)
     assert _content(reopened) == [(0, "old"), (1, "new")]
@@ -103,7 +113,7 @@ def test_a_rewrite_that_dies_with_the_old_rows_gone_loses_nothing(spark, tmp_pat
 def test_files_that_a_killed_append_left_uncommitted_never_appear(spark, tmp_path, spec):
     stored = Database(spark, tmp_path).table(spec)
     stored.append(_rows(spark, "a", 0))
-    (file,) = _data_files(stored)
+    (file,) = data_files(stored)
     folder = Path(urlparse(stored.location).path)
     # Where Hadoop keeps a finished task's output until the whole job commits.
     leftover = folder / "_temporary/0/task_1_0001_m_000000" / file.parent.relative_to(folder)
@@ -135,3 +145,90 @@ def test_a_time_range_opens_only_its_days(spark, tmp_path):
     plan = physical_plan(found)
     assert "2025-03-05" in plan.partition("PartitionFilters")[2].partition("\n")[0]
     assert "GreaterThanOrEqual(ts" in plan
+
+
+def test_a_change_leaves_the_files_of_other_hours_alone(spark, tmp_path):
+    stored = Database(spark, tmp_path).table(BY_DAY)
+    stored.append(_hourly(spark, "old", 1, 2, 3, 4))
+    files = data_files(stored)
+    stored.upsert(_hourly(spark, "new", 3, 9))
+    assert _spans(files - data_files(stored)) == {"0300-0359"}
+    stored.delete(_hourly(spark, "any", 4, 5))
+    stored.delete_before(at(3601))
+    assert _spans(files & data_files(stored)) == {"0200-0259"}
+    assert _content(stored) == [(2, "old"), (3, "new"), (9, "new")]
+    assert tuples(spark.table(stored.name), "id", "label") == _content(stored)
+
+
+def test_the_span_of_a_partition_follows_the_density_of_its_rows(spark, tmp_path):
+    stored = Database(spark, tmp_path).table(BY_DAY)
+    stored.append(_hourly(spark, "scattered", *range(20)))
+    with mock.patch.object(partitions, "ROWS_WORTH_A_FILE", 1):
+        stored.append(_hourly(spark, "dense", 21))
+    stored.upsert(_hourly(spark, "new", 5, 21, 22))
+    assert _spans(data_files(stored)) == {"0000-2359", "2100-2100", "2200-2259"}
+    assert tuples(stored.between(at(5 * 3600)).where("label = 'new'"), "id") == [(5,), (21,), (22,)]
+    assert stored.read().count() == 22
+
+
+@pytest.mark.parametrize("step", ["_overwrite", "_empty", "_insert"])
+@pytest.mark.parametrize("done", [False, True], ids=["before", "after"])
+def test_a_replacement_is_whole_wherever_it_is_stopped(spark, tmp_path, step, done):
+    stored, perform = Database(spark, tmp_path).table(BY_DAY), getattr(Table, step)
+    stored.append(_hourly(spark, "old", 0, 1, 2))
+
+    def die(*arguments):
+        if done:
+            perform(*arguments)
+        raise Crash
+
+    with mock.patch.object(Table, step, die), pytest.raises(Crash):
+        stored.replace_from(at(3600), _hourly(spark, "new", 1, 30))
+    assert _content(stored) == [(0, "old"), (1, "new"), (30, "new")]
+    assert tuples(stored.between(at(3601)), "id") == [(30,)]
+    stored.append(_hourly(spark, "later", 4))
+    assert _content(stored) == [(0, "old"), (1, "new"), (4, "later"), (30, "new")]
+
+
+@pytest.mark.parametrize(
+    ("upkeep", "left"),
+    [(Table.compact, [0, 1, 2, 99]), (lambda stored: stored.delete_before(at(1)), [1, 2, 99])],
+    ids=["compaction", "sweep"],
+)
+def test_a_row_appended_during_upkeep_waits_and_is_kept(spark, tmp_path, upkeep, left):
+    keeper, loader = (Database(spark, tmp_path).table(BY_DAY) for _ in range(2))
+    rows = {it: table(spark, COLUMNS, [{"id": it, "ts": at(it)}]) for it in (0, 1, 2, 99)}
+    for second in range(3):
+        keeper.append(rows[second])
+    overwrite, appends = Table._overwrite, []
+
+    def append_meanwhile(*arguments):
+        with pytest.raises(leases.LeaseError, match="under way"):
+            loader.append(rows[99])
+        appends.append(pool.submit(loader.append, rows[99]))
+        time.sleep(1)
+        assert not appends[0].done()
+        overwrite(*arguments)
+
+    with ThreadPoolExecutor() as pool, mock.patch.object(Table, "_overwrite", append_meanwhile):
+        upkeep(keeper)
+    appends[0].result()
+    assert [number for number, _ in _content(keeper)] == left
+
+
+def test_a_lease_is_taken_over_from_the_dead_but_not_from_the_slow(spark, tmp_path):
+    stored = Database(spark, tmp_path).table(FLAT)
+    with mock.patch.object(leases, "TERM_SECONDS", 1.0), ThreadPoolExecutor() as pool:
+        with stored.writing():
+            waiting = pool.submit(stored.append, _rows(spark, "a", 0))
+            time.sleep(3)
+            assert not waiting.done()
+        waiting.result()
+        # What a killed writer leaves behind.
+        (tmp_path / "_leases" / FLAT.name / "0").touch()
+        stored.append(_rows(spark, "a", 1))
+    with stored.writing():
+        (tmp_path / "_leases" / FLAT.name / "1.abandoned").touch()
+        with pytest.raises(leases.LeaseError, match="taken over"):
+            stored.append(_rows(spark, "a", 2))
+    assert _content(stored) == [(0, "a"), (1, "a")]

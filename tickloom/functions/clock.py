@@ -18,6 +18,7 @@ EPOCH = datetime(1970, 1, 1, tzinfo=timezone.utc)
 # Epoch milliseconds of the first and last instant of the years 1 to 9999.
 MIN_EPOCH_MS = -62_135_596_800_000
 MAX_EPOCH_MS = 253_402_300_799_999
+END_OF_TIME = EPOCH + timedelta(milliseconds=MAX_EPOCH_MS)
 
 
 def utc(text: str) -> datetime:

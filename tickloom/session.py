@@ -1,12 +1,16 @@
 """Sessions, and the shared folder in which jobs keep intermediate results."""
 
+import atexit
 import io
+import shutil
 import tempfile
+import threading
 import uuid
 import zipfile
 from collections.abc import Callable, Iterable, Iterator
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from contextvars import copy_context
 from pathlib import Path
 from typing import TypeVar
 
@@ -32,6 +36,8 @@ RECOMMENDED_SETTINGS = {
 }
 
 _applications_with_package: set[str] = set()
+_settings_in_force: dict[tuple[int, str], tuple[str | None, int]] = {}
+_settings_lock = threading.Lock()
 
 
 def build_session(settings: dict[str, str] | None = None) -> SparkSession:
@@ -48,6 +54,7 @@ def shared_folder(spark: SparkSession) -> str:
         if not context.master.startswith("local"):
             raise ValueError(f"set {CHECKPOINT_SETTING} to a folder that all executors can reach")
         folder = tempfile.mkdtemp(prefix="tickloom-")
+        atexit.register(shutil.rmtree, folder, ignore_errors=True)
     if context.getCheckpointDir() is None:
         context.setCheckpointDir(folder)
     return folder.rstrip("/")
@@ -81,21 +88,28 @@ def ship_package(spark: SparkSession) -> None:
 
 @contextmanager
 def session_setting(spark: SparkSession, name: str, value: str) -> Iterator[None]:
-    """Apply a setting for the length of a ``with`` block."""
-    before = spark.conf.get(name, None)
-    spark.conf.set(name, value)
+    """Apply a setting for the length of a ``with`` block, or of all that overlap in time."""
+    key = (id(spark), name)
+    with _settings_lock:
+        before, users = _settings_in_force.get(key) or (spark.conf.get(name, None), 0)
+        _settings_in_force[key] = (before, users + 1)
+        spark.conf.set(name, value)
     try:
         yield
     finally:
-        if before is None:
-            spark.conf.unset(name)
-        else:
-            spark.conf.set(name, before)
+        with _settings_lock:
+            _, users = _settings_in_force.pop(key)
+            if users > 1:
+                _settings_in_force[key] = (before, users - 1)
+            elif before is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, before)
 
 
 def run_together(spark: SparkSession, steps: Iterable[Callable[[], Result]]) -> list[Result]:
     """Run independent steps side by side, so that one's idle cores work for another."""
     inherit = inheritable_thread_target(spark)
     with ThreadPoolExecutor() as pool:
-        started = [pool.submit(inherit(step)) for step in steps]
+        started = [pool.submit(copy_context().run, inherit(step)) for step in steps]
     return [step.result() for step in started]

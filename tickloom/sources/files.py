@@ -1,11 +1,13 @@
 """The few file operations that jobs need, on any file system Spark can reach."""
 
 import json
+import re
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 from typing import Any
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import SparkSession
 
 
@@ -26,6 +28,13 @@ def has_entries(spark: SparkSession, path: str) -> bool:
     return file_system.exists(target) and file_system.listStatusIterator(target).hasNext()
 
 
+def partition_values(spark: SparkSession, path: str, column: str) -> list[str]:
+    """The sorted values of the ``column=value`` folders directly under ``path``."""
+    file_system, target = _resolve(spark, path)
+    names = (entry.getPath().getName() for entry in file_system.listStatus(target))
+    return sorted(name.partition("=")[2] for name in names if name.startswith(f"{column}="))
+
+
 def make_folder(spark: SparkSession, path: str) -> None:
     """Create a folder and its parents, unless they exist."""
     file_system, target = _resolve(spark, path)
@@ -55,6 +64,41 @@ def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
         stream.close()
 
 
+def claim(spark: SparkSession, path: str) -> bool:
+    """Create an empty file. Of all who try at once, one gets ``True``."""
+    file_system, target = _resolve(spark, path)
+    if file_system.exists(target):
+        return False
+    file_system.mkdirs(target.getParent())
+    if file_system.getUri().getScheme() == "file":
+        # Hadoop's local file system looks first and creates afterwards, which is not atomic.
+        return file_system.pathToFile(target).createNewFile()
+    try:
+        file_system.create(target, False).close()
+    except Py4JJavaError as error:
+        if not re.search("FileAlreadyExists|AlreadyBeingCreated", str(error)):
+            raise
+        return False
+    return True
+
+
+def release(spark: SparkSession, claimed: str) -> None:
+    """Remove a file that the caller created with ``claim``."""
+    file_system, target = _resolve(spark, claimed)
+    file_system.delete(target, False)
+
+
+def version(spark: SparkSession, path: str) -> int | None:
+    """A number that changes whenever the file is written; ``None`` if there is no file."""
+    file_system, target = _resolve(spark, path)
+    try:
+        return file_system.getFileStatus(target).getModificationTime()
+    except Py4JJavaError as error:
+        if "FileNotFoundException" not in str(error):
+            raise
+        return None
+
+
 @contextmanager
 def staging_folder(spark: SparkSession, parent: str) -> Iterator[str]:
     """A new folder under ``parent``. It is removed if the block succeeds, else kept for repair."""

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from tickloom.functions.clock import utc_date
 from tickloom.sources.files import is_file
-from tickloom.sources.schemas import BATCH_COLUMN, DAY_COLUMN, INPUT_SCHEMAS
+from tickloom.sources.schemas import BATCH_COLUMN, DAY_COLUMN, INPUT_SCHEMAS, SPAN_COLUMN
 
 
 def table_path(data_dir: str, name: str) -> str:
@@ -26,7 +26,7 @@ def read_table(
     rows = spark.read.schema(INPUT_SCHEMAS[name]).parquet(table_path(data_dir, name))
     if span and DAY_COLUMN in rows.columns:
         rows = rows.where(F.col(DAY_COLUMN).between(*(utc_date(F.lit(end)) for end in span)))
-    return rows.drop(DAY_COLUMN, BATCH_COLUMN)
+    return rows.drop(DAY_COLUMN, SPAN_COLUMN, BATCH_COLUMN)
 
 
 def read_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFrame]:
@@ -62,6 +62,14 @@ def stream_frames(
     return _on_all_cores(frames, "frame_id", like=read_table(spark, data_dir, "feed_frames"))
 
 
+def stream_records(
+    spark: SparkSession, data_dir: str, files_per_batch: int | None = None
+) -> DataFrame:
+    """The topic log as a stream, ready to be decoded."""
+    log = stream_table(spark, data_dir, "topic_log", files_per_batch)
+    return _on_all_cores(log, "record_offset", like=read_table(spark, data_dir, "topic_log"))
+
+
 def read_listings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fetched listings, ready to be exploded into their entries."""
     listings = read_table(spark, data_dir, "exchange_listings")

@@ -4,6 +4,7 @@ from tickloom.functions.amounts import AMOUNT
 
 # The columns by which this package partitions the tables it writes.
 DAY_COLUMN = "utc_day"
+SPAN_COLUMN = "utc_span"
 BATCH_COLUMN = "batch_id"
 
 QUOTE_AMOUNTS = f"bid_price {AMOUNT}, bid_qty {AMOUNT}, ask_price {AMOUNT}, ask_qty {AMOUNT}"

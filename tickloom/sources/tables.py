@@ -1,16 +1,17 @@
 """Keyed Parquet tables in Spark's catalog, with writes that are safe to stop and repeat.
 
-Parquet tables have no ``MERGE`` or ``DELETE``, so rows are changed by overwriting the days that
-hold them. The new content is staged first and noted as pending. If the overwrite is cut short,
-``read`` serves the staged rows and the next write completes it. A table has one writer at a time.
+Parquet tables have no ``MERGE`` or ``DELETE``, so rows are changed by overwriting the partitions
+that hold them, while new rows are appended. A change is staged first and noted as pending. If it
+is cut short, ``read`` serves the staged rows and the next write completes it. Writers take turns
+through a lease per table.
 """
 
 import hashlib
 import math
 import secrets
 import threading
-from collections.abc import Callable, Iterable, Sequence
-from contextlib import AbstractContextManager
+from collections.abc import Callable, Iterable, Iterator, Sequence
+from contextlib import AbstractContextManager, contextmanager
 from dataclasses import dataclass
 from datetime import date, datetime, timedelta, timezone
 from functools import reduce
@@ -20,12 +21,15 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tickloom.functions.clock import MICROSECOND, collect_moments, micros, utc_date
+from tickloom.functions.clock import MICROSECOND, collect_moments, micros, moment_at, utc_date
 from tickloom.session import Result, materialize, new_work_folder, run_together, session_setting
-from tickloom.sources import files
+from tickloom.sources import files, partitions
 from tickloom.sources.inputs import table_path
-from tickloom.sources.schemas import DAY_COLUMN
+from tickloom.sources.leases import Lease
+from tickloom.sources.partitions import Partition
+from tickloom.sources.schemas import DAY_COLUMN, SPAN_COLUMN
 
+LAYOUT = {"layout": 2}
 TARGET_FILE_BYTES = 256 * 1024 * 1024
 # Up to this many keys are broadcast, as 8-byte hashes, to sift stored rows before a join.
 MAX_BROADCAST_KEYS = 2_000_000
@@ -33,7 +37,7 @@ MAX_BROADCAST_KEYS = 2_000_000
 MAX_PUSHED_SPANS = 64
 
 _WRITE_OPTIONS = {
-    "partitionOverwriteMode": "dynamic",
+    "partitionOverwriteMode": "static",
     "maxRecordsPerFile": 20_000_000,
     # Every process is attempt 0 by default, and would commit what a killed one left behind.
     "mapreduce.job.application.attempt.id": 1 + secrets.randbelow(2**31 - 1),
@@ -44,9 +48,9 @@ _WRITE_OPTIONS = {
 class TableSpec:
     """A table's name, columns and key.
 
-    With ``time`` it is partitioned by that column's UTC day, and a key must always come with the
-    same time. Files are sorted by ``sort``, or else by the key, so Parquet statistics can skip
-    most of a day on a lookup.
+    With ``time``, which is never null, it is partitioned as ``partitions`` describes, and a key
+    must always come with the same time. Files are sorted by ``sort``, or else by the key, so
+    Parquet statistics can skip most of a partition on a lookup.
     """
 
     name: str
@@ -67,20 +71,25 @@ class Database:
         self.spark = spark
         self.location = files.qualified(spark, str(location or new_work_folder(spark)))
         self.name = name or f"tickloom_{hashlib.sha256(self.location.encode()).hexdigest()[:16]}"
-        self._opening = threading.Lock()
+        self._opening: dict[str, threading.Lock] = {}
+        self._tables: dict[str, Table] = {}
         marker = self.note("tickloom")
         if not marker.exists():
             if files.has_entries(spark, self.location):
                 raise ValueError(f"{self.location} is neither empty nor a tickloom database")
-            marker.write({"layout": 1})
+            marker.write(LAYOUT)
+        elif marker.read() not in (LAYOUT, None):
+            raise ValueError(f"{self.location} has an older layout; import it into a new folder")
         spark.sql(f"CREATE DATABASE IF NOT EXISTS `{self.name}` LOCATION {_quoted(self.location)}")
         if name and files.qualified(spark, self._registered_location()) != self.location:
             raise ValueError(f"database {name} already exists at {self._registered_location()}")
 
     def table(self, spec: TableSpec) -> "Table":
         """Open a table, creating it if absent."""
-        with self._opening:
-            return Table(self, spec)
+        with self._opening.setdefault(spec.name, threading.Lock()):
+            if spec.name not in self._tables:
+                self._tables[spec.name] = Table(self, spec)
+        return self._tables[spec.name]
 
     def note(self, name: str) -> files.Note:
         """A small value kept beside the tables."""
@@ -96,7 +105,10 @@ class Database:
 
 
 class Table:
-    """One table of a database. Rows passed to its methods must be unique by key."""
+    """One table of a database.
+
+    Rows passed to its methods must be unique by key, and should be stored or cheap to compute.
+    """
 
     def __init__(self, database: Database, spec: TableSpec):
         self.spec = spec
@@ -104,44 +116,35 @@ class Table:
         self.location = table_path(database.location, spec.name)
         self.columns = StructType.fromDDL(spec.columns).names
         self._spark = database.spark
+        self._key = list(spec.key)
+        self._place = list(partitions.COLUMNS) if spec.time else []
+        self._schema = f"{spec.columns}, {partitions.COLUMN_TYPES}" if spec.time else spec.columns
         self._staging = f"{database.location}/_staging"
         self._pending = database.note(f"{spec.name}.pending")
+        self._lease = Lease(self._spark, f"{database.location}/_leases/{spec.name}")
         self._create_if_absent()
 
     def read(self, days: Iterable[date] | None = None) -> DataFrame:
         """The rows of the given UTC days, or all rows."""
-        self._spark.catalog.refreshTable(self.name)
-        rows = self._spark.table(self.name)
-        if pending := self._pending.read():
-            untouched = ~_on_days(map(date.fromisoformat, pending["days"]))
-            rows = rows.where(untouched if self.spec.time else F.lit(False))
-            rows = rows.unionByName(self._with_day(self._staged(pending["folder"])))
-        if days is not None:
-            rows = rows.where(_on_days(days))
-        return rows.select(*self.columns)
+        return self._stored(days).select(*self.columns)
 
     def between(self, start: datetime | None, end: datetime | None = None) -> DataFrame:
-        """The rows from ``start``, included, to ``end``, excluded. Only their days are opened."""
-        first, last = _day_of(start) if start else date.min, _day_of(end) if end else date.max
-        rows = self.read(day for day in self.days() if first <= day <= last)
-        if start:
-            rows = rows.where(F.col(self.spec.time) >= start)
-        return rows.where(F.col(self.spec.time) < end) if end else rows
+        """The rows from ``start``, included, to ``end``, excluded. Only their files are opened."""
+        return self._between(start, end).select(*self.columns)
 
     def days(self) -> list[date]:
-        """The days for which the table has a partition, in order."""
-        listed = self._spark.sql(f"SHOW PARTITIONS {self.name}").collect()
-        names = {row.partition.removeprefix(f"{DAY_COLUMN}=") for row in listed}
+        """The days for which the table has a folder, in order."""
+        names = files.partition_values(self._spark, self.location, DAY_COLUMN)
         pending = self._pending.read()
-        return sorted(map(date.fromisoformat, names.union(pending["days"] if pending else ())))
+        return sorted(map(date.fromisoformat, {*names, *(pending["days"] if pending else ())}))
 
     def during(self, rows: DataFrame, time: str, length: timedelta) -> DataFrame:
         """At least the stored rows in each period of ``length`` that ``rows`` start at ``time``.
 
         No period may cross midnight.
         """
-        stored, _ = self._in_spans_of(rows, time, length)
-        return stored or self.read([])
+        stored, _ = (None, 0) if self._is_new() else self._in_spans_of(rows, time, length)
+        return (stored or self._stored([])).select(*self.columns)
 
     def near(self, rows: DataFrame) -> DataFrame | None:
         """At least the stored rows that share a key with ``rows``; ``None`` if there can be none.
@@ -149,197 +152,312 @@ class Table:
         Of each day only the time span of ``rows`` is read, and if ``rows`` are few the rest is
         sifted out before any shuffle. That keeps a small load cheap on a large table.
         """
-        if self._is_new():
-            return None
-        if not self.spec.time:
-            return self.read()
-        stored, count = self._in_spans_of(rows, self.spec.time, MICROSECOND)
-        if stored is None or count > MAX_BROADCAST_KEYS:
-            return stored
-        key_hash = F.xxhash64(*self.spec.key)
-        wanted = F.broadcast(rows.select(key_hash.alias("_wanted")))
-        return stored.join(wanted, key_hash == F.col("_wanted"), "left_semi")
+        stored = self._near(rows)
+        return stored and stored.select(*self.columns)
+
+    @contextmanager
+    def writing(self) -> Iterator[None]:
+        """Keep other writers waiting, as each write does, for a read and the write after it."""
+        with self._lease.held():
+            if pending := self._pending.read():
+                self._complete_rewrite(pending, interrupted=True)
+            yield
 
     def append(self, rows: DataFrame) -> None:
         """Add rows without looking at what is stored."""
-        self._complete_rewrite()
-        self._insert(rows)
+        with self.writing():
+            self._insert(rows)
 
     def insert_absent(self, rows: DataFrame) -> None:
         """Add the rows whose key is not stored yet. Stored rows never change."""
-        self._complete_rewrite()
-        stored = self.near(rows)
-        if stored is None:
-            self._insert(rows)
-        else:
-            absent = materialize(rows.join(stored, list(self.spec.key), "left_anti"))
-            if not absent.isEmpty():
-                self._insert(absent)
+        with self.writing():
+            stored = self._near(rows)
+            if stored is not None:
+                rows = materialize(rows.join(stored, self._key, "left_anti"))
+            if stored is None or not rows.isEmpty():
+                self._insert(rows)
 
     def upsert(
-        self, rows: DataFrame, replaces: Callable[[Column, Column], Column] | None = None
+        self, rows: DataFrame, replaces: Callable[[Column, Column], Column] = ne
     ) -> DataFrame:
         """Insert new keys and replace stored rows; returns the rows written with their outcome.
 
         ``replaces`` takes the offered and the stored row as structs and tells whether to
         replace. By default any difference does. The outcome is ``inserted`` or ``updated``.
         """
-        self._complete_rewrite()
-        rows = rows.select(*self.columns)
-        stored = None
-        if not self._is_new():
-            rows = materialize(rows)
-            stored = self.near(rows)
-        if stored is None:
-            self._insert(rows)
-            return rows.withColumn("outcome", F.lit("inserted"))
-        changes = materialize(self._changes(rows, stored, replaces or ne))
-        if not changes.where(F.col("outcome") == "updated").isEmpty():
-            days = self._days_in(changes) if self.spec.time else None
-            kept = self.read(days).join(changes, list(self.spec.key), "left_anti")
-            self._rewrite(days or (), kept.unionByName(changes.drop("outcome")))
-        elif not changes.isEmpty():
-            self._insert(changes)
-        return changes
+        with self.writing():
+            rows = rows.select(*self.columns)
+            if self.spec.time or not self._is_new():
+                rows = materialize(rows)
+            stored = self._near(rows)
+            if stored is None:
+                self._insert(rows)
+                return rows.withColumn("outcome", F.lit("inserted"))
+            return self._apply(self._changes(rows, stored, "left", replaces))
+
+    def delete(self, keys: DataFrame) -> None:
+        """Delete the rows with these keys, which must come with their time if the table has one."""
+        with self.writing():
+            if (stored := self._near(keys)) is not None:
+                doomed = stored.join(keys, self._key, "left_semi")
+                self._apply(doomed.withColumn("outcome", F.lit("deleted")))
 
     def replace_all(self, rows: DataFrame) -> None:
         """Make ``rows`` all that the table holds."""
-        self._complete_rewrite()
-        if self._is_new():
-            self._insert(rows)
-        else:
-            self._rewrite(self.days() if self.spec.time else (), rows)
-
-    def replace_from(self, start: datetime | None, rows: DataFrame) -> None:
-        """Make ``rows`` all that the table holds from ``start`` on. Appends if it held nothing."""
-        self._complete_rewrite()
-        days = [day for day in self.days() if not start or day >= _day_of(start)]
-        if not days or self.between(start).isEmpty():
-            self._insert(rows)
-        else:
-            kept = self.read(days).where(F.col(self.spec.time) < start if start else F.lit(False))
-            self._rewrite(days, kept.unionByName(rows.select(*self.columns)))
+        self.replace_from(None, rows)
+
+    def replace_from(
+        self,
+        start: datetime | None,
+        rows: DataFrame,
+        scope: Callable[[DataFrame], DataFrame] = lambda stored: stored,
+    ) -> None:
+        """Replace the rows from ``start`` on, or those of them that ``scope`` keeps, by ``rows``.
+
+        Only the differences are written, all or none of them. A key may change its time.
+        """
+        with self.writing():
+            stored = None if self._is_new() else scope(self._between(start, None))
+            if stored is None or stored.isEmpty():
+                self._insert(materialize(rows.select(*self.columns)))
+            else:
+                self._apply(self._changes(rows, stored, "full", ne))
 
     def delete_before(self, cutoff: datetime) -> None:
-        """Delete the rows before ``cutoff``. Only the day that it falls in is rewritten."""
-        self._complete_rewrite()
-        boundary = _day_of(cutoff)
-        for day in self.days():
-            if day < boundary:
-                self._drop_day(day)
-        rows, expired = self.read([boundary]), F.col(self.spec.time) < cutoff
-        if not rows.where(expired).isEmpty():
-            self._rewrite([boundary], rows.where(~expired))
+        """Delete the rows before ``cutoff``. Only the partitions that it cuts are rewritten."""
+        with self.writing():
+            boundary = _day_of(cutoff)
+            for day in self.days():
+                if day < boundary:
+                    self._empty(str(day))
+            expired = F.col(self.spec.time) < cutoff
+            early = self._stored([boundary]).where(partitions.reaching(None, cutoff) & expired)
+            if affected := self._partitions_of(early):
+                self._rewrite(affected, self._within(affected).where(~expired))
 
     def compact(self, file_bytes: int = TARGET_FILE_BYTES) -> list[date]:
-        """Rewrite, sorted, the days with over twice the files they need; returns those days."""
-        self._complete_rewrite()
-        needed = {}
-        for day in self.days():
-            count, size = files.files_and_bytes(self._spark, f"{self.location}/{DAY_COLUMN}={day}")
-            if count > 2 * math.ceil(size / file_bytes):
-                needed[day] = math.ceil(size / file_bytes)
-        if needed:
-            self._rewrite(needed, self.read(needed), tasks=sum(needed.values()))
-        return list(needed)
+        """Rewrite the partitions with over twice the files they need; returns their days."""
+        with self.writing():
+            needed = {}
+            for day in self.days():
+                folder = f"{self.location}/{DAY_COLUMN}={day}"
+                for span in files.partition_values(self._spark, folder, SPAN_COLUMN):
+                    path = f"{folder}/{SPAN_COLUMN}={span}"
+                    count, size = files.files_and_bytes(self._spark, path)
+                    if count > 2 * math.ceil(size / file_bytes):
+                        needed[str(day), span] = math.ceil(size / file_bytes)
+            if needed:
+                self._rewrite(set(needed), self._within(needed), tasks=sum(needed.values()))
+            return sorted({date.fromisoformat(day) for day, _ in needed})
 
     def _create_if_absent(self) -> None:
-        day_column = f", {DAY_COLUMN} date" if self.spec.time else ""
-        partitioning = f"PARTITIONED BY ({DAY_COLUMN})" if self.spec.time else ""
+        partitioning = f"PARTITIONED BY ({', '.join(self._place)})" if self._place else ""
         options = ", ".join(f"'{name}' = '{value}'" for name, value in _WRITE_OPTIONS.items())
         files.make_folder(self._spark, self.location)
         self._spark.sql(
-            f"CREATE TABLE IF NOT EXISTS {self.name} ({self.spec.columns}{day_column}) "
+            f"CREATE TABLE IF NOT EXISTS {self.name} ({self._schema}) "
             f"USING parquet {partitioning} LOCATION {_quoted(self.location)} OPTIONS ({options})"
         )
         if not self._is_new():
             self._spark.sql(f"ALTER TABLE {self.name} SET SERDEPROPERTIES ({options})")
             if self.spec.time:
-                self._spark.sql(f"REPAIR TABLE {self.name} SYNC PARTITIONS")
+                with self._lease.held():
+                    self._spark.sql(f"REPAIR TABLE {self.name} SYNC PARTITIONS")
 
     def _is_new(self) -> bool:
         return not files.has_entries(self._spark, self.location) and not self._pending.read()
 
+    def _filed(self, days: set[date] | None) -> DataFrame:
+        """The rows in the files, which another process may have changed without this catalog."""
+        reader = self._spark.read.schema(self._schema).option("basePath", self.location)
+        if days is None:
+            return reader.parquet(self.location)
+        present = files.partition_values(self._spark, self.location, DAY_COLUMN)
+        wanted = sorted(set(map(str, days)).intersection(present))
+        if not wanted:
+            return self._spark.table(self.name).where(F.lit(False))
+        return reader.parquet(*(f"{self.location}/{DAY_COLUMN}={day}" for day in wanted))
+
+    def _stored(self, days: Iterable[date] | None) -> DataFrame:
+        """The rows with their partitions, as they will be once a pending rewrite is complete."""
+        days = None if days is None else set(days)
+        pending = self._pending.read()
+        if not pending:
+            return self._filed(days)
+        staged = self._staged(pending["folder"])
+        if not self.spec.time:
+            return staged
+        if days is not None:
+            staged = staged.where(utc_date(self.spec.time).cast("string").isin(*map(str, days)))
+        untouched = self._filed(days).where(~partitions.among(pending["replaced"]))
+        return staged.unionByName(untouched.join(staged, self._key, "left_anti"))
+
+    def _between(self, start: datetime | None, end: datetime | None) -> DataFrame:
+        if not start and not end:
+            return self._stored(None)
+        first, last = _day_of(start) if start else date.min, _day_of(end) if end else date.max
+        rows = self._stored(day for day in self.days() if first <= day <= last)
+        rows = rows.where(self._reaching(start, end))
+        if start:
+            rows = rows.where(F.col(self.spec.time) >= start)
+        return rows.where(F.col(self.spec.time) < end) if end else rows
+
+    def _reaching(self, first: datetime | None, last: datetime | None) -> Column:
+        # Staged rows that are yet to be appended have no partition.
+        return partitions.reaching(first, last) | F.col(DAY_COLUMN).isNull()
+
+    def _within(self, wanted: Iterable[Partition]) -> DataFrame:
+        days = {date.fromisoformat(day) for day, _ in wanted}
+        return self._filed(days).where(partitions.among(wanted))
+
+    def _near(self, rows: DataFrame) -> DataFrame | None:
+        if self._is_new():
+            return None
+        if not self.spec.time:
+            return self._stored(None)
+        stored, count = self._in_spans_of(rows, self.spec.time, MICROSECOND)
+        if stored is None or count > MAX_BROADCAST_KEYS:
+            return stored
+        key_hash = F.xxhash64(*self._key)
+        wanted = F.broadcast(rows.select(key_hash.alias("_wanted")))
+        return stored.join(wanted, key_hash == F.col("_wanted"), "left_semi")
+
     def _in_spans_of(
         self, rows: DataFrame, time: str, length: timedelta
     ) -> tuple[DataFrame | None, int]:
         """The stored rows in the span that ``rows`` cover on each day, and the size of ``rows``."""
-        instant = F.unix_micros(time)
+        instant, stored_days = F.unix_micros(time), ", ".join(f"DATE '{it}'" for it in self.days())
         spans = (
-            rows.groupBy(utc_date(time).alias("day"))
+            rows.withColumn("_day", utc_date(time))
+            .groupBy(F.expr(f"if(_day IN ({stored_days or 'NULL'}), _day, NULL)"))
             .agg(F.min(instant), F.max(instant) + micros(length) - 1, F.count("*").alias("rows"))
             .collect()
         )
-        count, stored_days = sum(span.rows for span in spans), set(self.days())
-        wanted = {
-            day: F.col(self.spec.time).between(*(F.timestamp_micros(F.lit(end)) for end in ends))
-            for day, *ends, _ in spans
-            if day in stored_days
-        }
+        count = sum(span.rows for span in spans)
+        wanted = {day: ends for day, *ends, _ in spans if day}
         if not wanted:
             return None, count
-        in_spans = reduce(or_, wanted.values()) if len(wanted) <= MAX_PUSHED_SPANS else F.lit(True)
-        return self.read(wanted).where(in_spans), count
+        if len(wanted) > MAX_PUSHED_SPANS:
+            return self._stored(wanted), count
+        in_spans = (
+            self._reaching(*map(moment_at, ends))
+            & F.col(self.spec.time).between(*(F.timestamp_micros(F.lit(end)) for end in ends))
+            for ends in wanted.values()
+        )
+        return self._stored(wanted).where(reduce(or_, in_spans)), count
 
     def _changes(
-        self, rows: DataFrame, stored: DataFrame, replaces: Callable[[Column, Column], Column]
+        self,
+        rows: DataFrame,
+        stored: DataFrame,
+        how: str,
+        replaces: Callable[[Column, Column], Column],
     ) -> DataFrame:
-        key, whole_row, before = list(self.spec.key), F.struct(*self.columns), F.col("_before")
-        outcome = F.when(before.isNull(), "inserted").when(replaces(whole_row, before), "updated")
+        """What differs, with its ``outcome`` and the partition of the stored row, if any."""
+        whole_row = F.struct(*self.columns).cast(f"struct<{self.spec.columns}>")
+        after, before = F.col("_after"), F.col("_before")
+        outcome = (
+            F.when(before.isNull(), "inserted")
+            .when(after.isNull(), "deleted")
+            .when(replaces(after, before), "updated")
+        )
+        # A row whose time changes leaves its partition, so it is deleted and inserted.
+        identity = list(dict.fromkeys([*self._key, self.spec.time or self._key[0]]))
         return (
-            rows.join(stored.select(*key, whole_row.alias("_before")), key, "left")
-            .select(*self.columns, outcome.alias("outcome"))
+            rows.select(*identity, whole_row.alias("_after"))
+            .join(stored.select(*identity, *self._place, whole_row.alias("_before")), identity, how)
+            .select(F.coalesce(after, before).alias("_row"), *self._place, outcome.alias("outcome"))
             .where(F.col("outcome").isNotNull())
+            .select("_row.*", *self._place, "outcome")
         )
 
-    def _insert(self, rows: DataFrame, overwrite: bool = False, tasks: int | None = None) -> None:
-        layout = list(self.spec.sort or self.spec.key)
-        if self.spec.time:
-            layout.insert(0, DAY_COLUMN)
-            spread = self._with_day(rows).repartitionByRange(*([tasks] if tasks else []), *layout)
-        else:
-            spread = self._with_day(rows).hint("rebalance", *layout)
-        with _indexable_timestamps(rows.sparkSession):
-            spread.sortWithinPartitions(*layout).write.insertInto(self.name, overwrite)
-
-    def _rewrite(self, days: Iterable[date], rows: DataFrame, tasks: int | None = None) -> None:
-        """Replace these days, or the whole of an unpartitioned table, by ``rows``."""
-        with files.staging_folder(self._spark, self._staging) as folder:
-            rows.select(*self.columns).write.parquet(folder)
-            filled = self._days_in(self._staged(folder)) if self.spec.time else set()
-            self._pending.write(
-                {
-                    "folder": folder,
-                    "days": sorted(map(str, filled.union(days))),
-                    "emptied": sorted(map(str, set(days) - filled)),
-                    "tasks": tasks,
-                }
-            )
-            self._complete_rewrite()
-
-    def _complete_rewrite(self) -> None:
-        if pending := self._pending.read():
-            self._insert(self._staged(pending["folder"]), overwrite=True, tasks=pending["tasks"])
-            for day in pending["emptied"]:
-                self._drop_day(date.fromisoformat(day))
-            self._pending.write(None)
-
-    def _drop_day(self, day: date) -> None:
-        """Dropping a partition of an external table leaves its rows, so it is emptied first."""
-        partition = f"PARTITION ({DAY_COLUMN} = '{day}')"
-        no_rows = f"SELECT {', '.join('NULL' for _ in self.columns)} WHERE false"
-        self._spark.sql(f"INSERT OVERWRITE {self.name} {partition} {no_rows}")
-        self._spark.sql(f"ALTER TABLE {self.name} DROP IF EXISTS {partition}")
+    def _apply(self, changes: DataFrame) -> DataFrame:
+        changes, outcome = materialize(changes), F.col("outcome")
+        written = changes.where(outcome != "deleted").drop("outcome")
+        displaced = changes.where(outcome != "inserted")
+        affected = self._partitions_of(displaced)
+        if affected or not (self.spec.time or displaced.isEmpty()):
+            stored = self._within(affected) if self.spec.time else self._filed(None)
+            kept = stored.join(displaced, self._key, "left_anti")
+            self._rewrite(affected, kept.unionByName(written))
+        elif not changes.isEmpty():
+            self._insert(written)
+        return changes.drop(*self._place)
 
-    def _staged(self, folder: str) -> DataFrame:
-        return self._spark.read.schema(self.spec.columns).parquet(folder)
+    def _partitions_of(self, rows: DataFrame) -> set[Partition]:
+        """The days and spans of ``rows``. The span is ``None`` for rows that have none yet."""
+        if not self.spec.time:
+            return set()
+        place = F.struct(utc_date(self.spec.time).cast("string"), SPAN_COLUMN)
+        return set(map(tuple, rows.agg(F.collect_set(place)).first()[0]))
+
+    def _insert(self, rows: DataFrame) -> None:
+        rows = rows.select(*self.columns)
+        placed = partitions.assign(rows, self.spec.time) if self.spec.time else rows
+        self._lease.confirm()
+        with _indexable_timestamps(rows.sparkSession):
+            self._in_file_order(placed).write.insertInto(self.name)
+        if rows.sparkSession is not self._spark:
+            self._spark.catalog.refreshTable(self.name)
+
+    def _overwrite(self, rows: DataFrame, tasks: int | None) -> None:
+        """Replace the partitions that ``rows`` lie in, or the whole of an unpartitioned table."""
+        options = _WRITE_OPTIONS | {"partitionOverwriteMode": "dynamic"}
+        with _indexable_timestamps(self._spark):
+            writer = self._in_file_order(rows, tasks).write.options(**options)
+            writer.parquet(self.location, mode="overwrite", partitionBy=self._place or None)
+        self._spark.catalog.refreshTable(self.name)
 
-    def _with_day(self, rows: DataFrame) -> DataFrame:
-        day = [utc_date(self.spec.time).alias(DAY_COLUMN)] if self.spec.time else []
-        return rows.select(*self.columns, *day)
+    def _in_file_order(self, rows: DataFrame, tasks: int | None = None) -> DataFrame:
+        order = [*self._place, *(self.spec.sort or self._key)]
+        if tasks:
+            return rows.repartitionByRange(tasks, *order).sortWithinPartitions(*order)
+        return rows.hint("rebalance", *(self._place or order)).sortWithinPartitions(*order)
+
+    def _rewrite(self, replaced: set[Partition], rows: DataFrame, tasks: int | None = None) -> None:
+        """Replace these partitions by the ``rows`` in them, and append those that are in none."""
+        with self._lease.undisturbed(), files.staging_folder(self._spark, self._staging) as folder:
+            rows.select(*self.columns, *self._place).write.parquet(folder)
+            filled = self._partitions_of(self._staged(folder))
+            pending = {
+                "folder": folder,
+                "days": sorted({day for day, _ in filled}),
+                "replaced": sorted(replaced),
+                "emptied": sorted(replaced - filled),
+                "appends": not filled <= replaced,
+                "tasks": tasks,
+            }
+            self._lease.confirm()
+            self._pending.write(pending)
+            self._complete_rewrite(pending)
+
+    def _complete_rewrite(self, pending: dict, interrupted: bool = False) -> None:
+        staged = self._staged(pending["folder"])
+        is_new = F.col(DAY_COLUMN).isNull() if self.spec.time else F.lit(False)
+        if not self.spec.time or len(pending["emptied"]) < len(pending["replaced"]):
+            self._overwrite(staged.where(~is_new), pending["tasks"])
+        for day, span in pending["emptied"]:
+            self._empty(day, span)
+        if pending["appends"]:
+            new = staged.where(is_new)
+            if interrupted:
+                filed = self._filed(set(map(date.fromisoformat, pending["days"])))
+                new = materialize(new.join(filed, self._key, "left_anti"))
+            self._insert(new)
+        self._pending.write(None)
+
+    def _empty(self, day: str, span: str | None = None) -> None:
+        """Overwrite one partition, or all of a day, with no rows. Dropping would leave the rows."""
+        spans = f"{SPAN_COLUMN} = '{span}'" if span else SPAN_COLUMN
+        nulls = ", ".join(["NULL"] * (len(self.columns) + (span is None)))
+        self._lease.confirm()
+        self._spark.sql(
+            f"INSERT OVERWRITE {self.name} PARTITION ({DAY_COLUMN} = '{day}', {spans}) "
+            f"SELECT {nulls} WHERE false"
+        )
 
-    def _days_in(self, rows: DataFrame) -> set[date]:
-        return set(rows.agg(F.collect_set(utc_date(self.spec.time))).collect()[0][0])
+    def _staged(self, folder: str) -> DataFrame:
+        return self._spark.read.schema(self._schema).parquet(folder)
 
 
 class Milestones:
@@ -362,11 +480,6 @@ class Milestones:
         return collect_moments(self._database.table(self._spec).read(), F.max("moment"))[0]
 
 
-def _on_days(days: Iterable[date]) -> Column:
-    listed = ", ".join(f"DATE '{day}'" for day in days)
-    return F.expr(f"{DAY_COLUMN} IN ({listed})" if listed else "false")
-
-
 def _day_of(moment: datetime) -> date:
     return moment.astimezone(timezone.utc).date()
 
