@@ -1,6 +1,8 @@
 """Both sides of the rule that ticks may only name registered vendors and symbols."""
 
+from collections.abc import Mapping
 from datetime import timedelta
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -44,6 +46,28 @@ def still_referenced(
     )
 
 
+def removal_verdicts(
+    vendors: DataFrame, symbols: DataFrame, referrers: Mapping[str, DataFrame]
+) -> DataFrame:
+    """For every given name, a count of the rows of each referrer that carry it, and an outcome.
+
+    The ``outcome`` is ``removed`` if there are none at all, else ``refused``.
+    """
+    labelled = (
+        rows.select(*INSTRUMENT, F.lit(name).alias("table")) for name, rows in referrers.items()
+    )
+    usage = (
+        reduce(DataFrame.union, labelled)
+        .groupBy(*INSTRUMENT)
+        .agg(*(F.count_if(F.col("table") == name).alias(name) for name in referrers))
+        .unpivot(list(referrers), list(INSTRUMENT), *_NAME)
+        .groupBy(*_NAME)
+        .agg(*(F.sum(name).alias(name) for name in referrers), F.lit("refused").alias("outcome"))
+    )
+    unused = dict.fromkeys(referrers, 0) | {"outcome": "removed"}
+    return _registered(vendors, symbols).join(usage, _NAME, "left").fillna(unused)
+
+
 def _registered(vendors: DataFrame, symbols: DataFrame) -> DataFrame:
     return vendors.unpivot([], "vendor", *_NAME).union(symbols.unpivot([], "symbol", *_NAME))
 

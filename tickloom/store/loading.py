@@ -15,6 +15,7 @@ from tickloom.operators import topics
 from tickloom.operators.constraints import with_refusal
 from tickloom.session import materialize
 from tickloom.store.market import MarketStore
+from tickloom.store.rollups import note_touched
 
 DUPLICATE_KEY = "duplicate_key"
 
@@ -24,11 +25,12 @@ def load_arrivals(
 ) -> DataFrame:
     """Load typed ticks. ``source`` names the sequence in which ``arrival_id`` is unique.
 
-    Returns the offered rows with their ``origin`` and ``reason``, which is null if accepted.
+    The copy with the smallest id owns a key even if it is loaded later. Returns the offered rows
+    with their ``origin`` and ``reason``, which is null if accepted.
     """
     origin = _origin(source or channel.arrivals, "arrival_id", "recv_ts")
     offered = arrivals.withColumns({"origin": origin, "reason": _no_text(), "text": _no_text()})
-    return _load(store, offered, channel)
+    return _load(store, offered, channel, may_displace=True)
 
 
 def load_frames(
@@ -47,10 +49,10 @@ def load_records(store: MarketStore, log: DataFrame, channel: Channel, topic: st
     The copy with the smallest offset owns a key even if it is delivered in a later batch.
     """
     origin = _origin(topic, "record_offset", "record_ts", partition="partition_no")
-    offered = topics.to_ticks(topics.records(log, topic), channel).withColumns(
+    offered = topics.to_ticks(log.where(F.col("topic") == topic), channel).withColumns(
         {"origin": origin, "text": F.col("record_value")}
     )
-    return _load(store, offered, channel, may_displace=True)
+    return _load(store, offered, channel, may_displace=True, repeats=True)
 
 
 def retry_orphans(store: MarketStore, channel: Channel) -> DataFrame:
@@ -75,35 +77,43 @@ def _load(
     *,
     passed_on: tuple[str, ...] = (),
     may_displace: bool = False,
+    repeats: bool = False,
 ) -> DataFrame:
     """Store or quarantine rows that have an ``origin``, a ``text`` and perhaps a ``reason``.
 
     The original text is kept only for rows that are faulty in themselves, not for mere copies.
+    With ``repeats``, rows of one origin count once. The table's lease is held throughout, so that
+    neither a sweep nor the removal of a name can come between the checks and the write.
     """
     table, reason = store.ticks(channel), F.col("reason")
-    checked = materialize(
-        with_refusal(offered, channel, store.vendors.read(), store.symbols.read())
-        .withColumn("text", F.when(reason.isNotNull(), F.col("text")))
-        .select(*channel.required, *passed_on, "event_ts", "origin", "reason", "text")
-    )
-    valid = accepted(checked)
-    owners = _key_owners(valid, table.near(valid) or table.read([]), channel, may_displace)
-    # Owners are joined back by origin, which is unique, so a flood of resends causes no skew.
-    outcomes = materialize(
-        checked.join(owners, "origin", "left")
-        .withColumn("reason", F.coalesce(reason, F.when(F.col("is_new").isNull(), DUPLICATE_KEY)))
-        .withColumn("ingest_ts", F.current_timestamp())
-    )
-    refused = outcomes.where(reason.isNotNull())
-    store.run_together(
-        lambda: table.append(outcomes.where("is_new")),
-        lambda: _quarantine(store, channel, refused),
-    )
-    displacing = outcomes.where(F.col("displaced").isNotNull())
-    if may_displace and not displacing.isEmpty():
-        losers = displacing.select("displaced.*", F.lit(DUPLICATE_KEY).alias("reason"), "text")
-        _quarantine(store, channel, losers)
-        table.upsert(displacing)
+    with table.writing():
+        checked = materialize(
+            with_refusal(offered, channel, store.vendors.read(), store.symbols.read())
+            .withColumn("text", F.when(reason.isNotNull(), F.col("text")))
+            .select(*channel.required, *passed_on, "event_ts", "origin", "reason", "text")
+        )
+        valid = accepted(checked)
+        owners = _key_owners(valid, table.near(valid) or table.read([]), channel, may_displace)
+        if repeats:
+            checked = checked.dropDuplicates(["origin"])
+        # Owners are joined back by origin, which is unique, so a flood of resends causes no skew.
+        is_copy = F.col("is_new").isNull()
+        outcomes = materialize(
+            checked.join(owners, "origin", "left")
+            .withColumn("reason", F.coalesce(reason, F.when(is_copy, DUPLICATE_KEY)))
+            .withColumn("ingest_ts", store.now())
+        )
+        note_touched(store, channel, accepted(outcomes))
+        displacing = outcomes.where(F.col("displaced").isNotNull())
+        *_, displaces = store.run_together(
+            lambda: table.append(outcomes.where("is_new")),
+            lambda: _quarantine(store, channel, outcomes.where(reason.isNotNull())),
+            lambda: may_displace and not displacing.isEmpty(),
+        )
+        if displaces:
+            losers = displacing.select("displaced.*", F.lit(DUPLICATE_KEY).alias("reason"), "text")
+            _quarantine(store, channel, losers)
+            table.upsert(displacing)
     return outcomes.drop("text", "displaced")
 
 

@@ -1,8 +1,9 @@
 """The tables of the market store."""
 
+from datetime import datetime
 from functools import cached_property, partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickloom.channels import BOOK, INSTRUMENT, TRADE, Channel
@@ -60,9 +61,24 @@ def _quarantine_spec(channel: Channel) -> TableSpec:
 class MarketStore(Database):
     """Vendors, symbols, raw trades and quotes, the latest quotes and one-minute bars.
 
-    Each table is created when first used. Refused rows go to a quarantine per tick table.
+    Each table is created when first used. Refused rows go to a quarantine per tick table. Loaded
+    ticks are stamped with the current time, or with ``load_time`` to make a run repeatable.
     """
 
+    def __init__(
+        self,
+        spark: SparkSession,
+        location: str | None = None,
+        name: str | None = None,
+        load_time: datetime | None = None,
+    ):
+        super().__init__(spark, location, name)
+        self._load_time = load_time
+
+    def now(self) -> Column:
+        """The ``ingest_ts`` of a tick that is loaded now."""
+        return F.lit(self._load_time) if self._load_time else F.current_timestamp()
+
     @cached_property
     def vendors(self) -> Table:
         """The registered vendors."""
@@ -100,9 +116,15 @@ class MarketStore(Database):
 
     @cached_property
     def rolled_up(self) -> Note:
-        """The load time up to which bars and snapshot are known to include all raw ticks."""
+        """Whether bars and snapshot include all raw ticks outside the ``touched_minutes``."""
         return self.note("rolled_up")
 
+    def touched_minutes(self, channel: Channel) -> Table:
+        """The instruments and minutes, by their start, that loads changed since the last rollup."""
+        columns = "vendor string, symbol string, event_ts timestamp"
+        key = (*INSTRUMENT, "event_ts")
+        return self.table(TableSpec(f"{channel.table}_touched", columns, key, time="event_ts"))
+
     def ticks(self, channel: Channel) -> Table:
         """The raw table of a channel."""
         return self.trades if channel is TRADE else self.quotes
@@ -129,16 +151,26 @@ class MarketStore(Database):
         trades: DataFrame | None = None,
         quotes: DataFrame | None = None,
     ) -> None:
-        """Take over rows that another store has already checked, unless their key is here."""
-        if trades is not None or quotes is not None:
-            # Imported ticks keep their old load times, so the next rollup must look at all.
-            self.rolled_up.write(None)
-        offered = {"vendors": vendors, "symbols": symbols, "trades": trades, "quotes": quotes}
-        no_origin = F.lit(None).cast(ORIGIN)
-        self.run_together(
-            *(
-                partial(getattr(self, name).insert_absent, rows.withColumn("origin", no_origin))
-                for name, rows in offered.items()
-                if rows is not None
-            )
-        )
+        """Take over rows that another store has already checked, unless their key is here.
+
+        Ticks from before the last sweep are passed over, so a repeated import revives none.
+        """
+        steps = [
+            partial(getattr(self, name).insert_absent, rows)
+            for name, rows in (("vendors", vendors), ("symbols", symbols))
+            if rows is not None
+        ]
+        steps += [
+            partial(self._import_ticks, self.ticks(channel), rows)
+            for channel, rows in ((TRADE, trades), (BOOK, quotes))
+            if rows is not None
+        ]
+        self.run_together(*steps)
+
+    def _import_ticks(self, table: Table, ticks: DataFrame) -> None:
+        with table.writing():
+            if self.rolled_up.read():
+                self.rolled_up.write(False)
+            if cutoff := self.sweeps.latest():
+                ticks = ticks.where(F.col("event_ts") >= cutoff)
+            table.insert_absent(ticks.withColumn("origin", F.lit(None).cast(ORIGIN)))

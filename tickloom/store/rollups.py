@@ -1,21 +1,19 @@
 """Keeping the bar table and the quote snapshot in step with the raw ticks."""
 
-from datetime import datetime, timedelta, timezone
+from datetime import datetime
+from operator import ne
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tickloom.channels import BOOK, INSTRUMENT
-from tickloom.functions.clock import MINUTE, floor_time, utc
+from tickloom.channels import BOOK, INSTRUMENT, TRADE, Channel
+from tickloom.functions.clock import END_OF_TIME, MINUTE, floor_time
 from tickloom.operators import bars, quotes
 from tickloom.operators.lookup import join_lookup
 from tickloom.session import materialize
 from tickloom.sources.tables import Table
 from tickloom.store.market import MarketStore
 
-# How far the clocks of the hosts that load ticks may be apart.
-CLOCK_TOLERANCE = timedelta(minutes=5)
-
 
 def rebuild_bars(store: MarketStore) -> DataFrame:
     """Recompute every bar whose raw trades are all still stored; returns those that changed."""
@@ -32,17 +30,28 @@ def refresh_bars(
     their raw trades may be gone, so a recomputed bar would be wrong.
     """
     floor = max(filter(None, (not_before, store.sweeps.latest())), default=None)
-    minute = floor_time("event_ts", MINUTE).alias("bucket_minute")
-    touched = materialize(_intact(new_trades, floor).select(*INSTRUMENT, minute).distinct())
-    stored = store.trades.during(touched, "bucket_minute", MINUTE)
-    affected = join_lookup(stored.select("*", minute), touched, touched.columns, "left_semi")
+    affected = _ticks_beside(store.trades, _intact(new_trades, floor))
     return store.minute_bars.upsert(bars.minute_bars(affected))
 
 
-def merge_latest(snapshot: Table, new_quotes: DataFrame, tie_break: str | None = None) -> DataFrame:
-    """Fold quotes into the snapshot; returns the rows that changed. Only newer quotes replace."""
+def merge_latest(
+    snapshot: Table,
+    new_quotes: DataFrame,
+    tie_break: str | None = None,
+    copies_replace: bool = False,
+) -> DataFrame:
+    """Fold quotes into the snapshot; returns the rows that changed.
+
+    Only newer quotes replace, or with ``copies_replace`` also the same quote with other values.
+    """
+
+    def replaces(offered: Column, stored: Column) -> Column:
+        values = (F.struct(*(it[name] for name in BOOK.values)) for it in (offered, stored))
+        corrects = F.lit(copies_replace) & (rank(offered) == rank(stored)) & ne(*values)
+        return (rank(offered) > rank(stored)) | corrects
+
     newest = quotes.latest(new_quotes, tie_break).withColumn("ingest_ts", F.current_timestamp())
-    return snapshot.upsert(newest, lambda offered, stored: rank(offered) > rank(stored))
+    return snapshot.upsert(newest, replaces)
 
 
 def rank(quote: Column) -> Column:
@@ -50,22 +59,37 @@ def rank(quote: Column) -> Column:
     return F.struct(*(quote[name] for name in BOOK.order))
 
 
+def note_touched(store: MarketStore, channel: Channel, ticks: DataFrame) -> None:
+    """Tell the next ``catch_up`` about ticks before they are written, under their table's lease."""
+    if store.rolled_up.read():
+        store.touched_minutes(channel).insert_absent(materialize(_minutes_of(ticks)))
+
+
 def catch_up(store: MarketStore) -> None:
-    """Bring bars and snapshot up to date with all ticks loaded since the last call."""
-    started = datetime.now(timezone.utc)
-    since = store.rolled_up.read()
-    is_recent = F.col("ingest_ts") >= utc(since) if since else F.lit(True)
-
-    def update_bars() -> None:
-        if since:
-            refresh_bars(store, store.trades.read().where(is_recent))
+    """Bring bars and snapshot up to date with all ticks loaded since the last call.
+
+    Loads record the minutes that they touch, so only those are read, and no clock is consulted.
+    The first call, and the first after an import, reads all ticks.
+    """
+
+    def roll_up(channel: Channel, in_step: bool) -> None:
+        touched, ticks = store.touched_minutes(channel), store.ticks(channel)
+        if in_step and not touched.days():
+            return
+        if channel is BOOK:
+            recent = _ticks_beside(ticks, touched.read()) if in_step else ticks.read()
+            merge_latest(store.latest_quotes, recent, copies_replace=True)
+        elif in_step:
+            refresh_bars(store, touched.read())
         else:
             rebuild_bars(store)
+        touched.delete_before(END_OF_TIME)
 
-    store.run_together(
-        update_bars, lambda: merge_latest(store.latest_quotes, store.quotes.read().where(is_recent))
-    )
-    store.rolled_up.write((started - CLOCK_TOLERANCE).isoformat())
+    with store.trades.writing(), store.quotes.writing():
+        in_step = bool(store.rolled_up.read())
+        store.run_together(lambda: roll_up(TRADE, in_step), lambda: roll_up(BOOK, in_step))
+        if not in_step:
+            store.rolled_up.write(True)
 
 
 def with_outcomes(table: Table, changes: DataFrame) -> DataFrame:
@@ -75,5 +99,17 @@ def with_outcomes(table: Table, changes: DataFrame) -> DataFrame:
     return marked.fillna({"outcome": "unchanged"})
 
 
+def _minutes_of(ticks: DataFrame) -> DataFrame:
+    return ticks.select(*INSTRUMENT, floor_time("event_ts", MINUTE).alias("event_ts")).distinct()
+
+
+def _ticks_beside(table: Table, ticks: DataFrame) -> DataFrame:
+    """The stored ticks that share instrument and minute with one of ``ticks``."""
+    minutes = materialize(_minutes_of(ticks).withColumnRenamed("event_ts", "minute"))
+    stored = table.during(minutes, "minute", MINUTE)
+    stored = stored.withColumn("minute", floor_time("event_ts", MINUTE))
+    return join_lookup(stored, minutes, minutes.columns, "left_semi")
+
+
 def _intact(trades: DataFrame, floor: datetime | None) -> DataFrame:
     return trades.where(floor_time("event_ts", MINUTE) >= floor) if floor else trades

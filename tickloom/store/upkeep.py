@@ -1,14 +1,17 @@
 """Retention, and the scheduled run that keeps a whole store current."""
 
+from contextlib import ExitStack
 from datetime import datetime
 from functools import partial, reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tickloom.channels import BOOK, INSTRUMENT, TRADE
+from tickloom.channels import BOOK, CHANNELS, INSTRUMENT, TRADE
 from tickloom.functions.amounts import zero_amount
 from tickloom.functions.clock import HOUR
+from tickloom.operators import names
+from tickloom.session import materialize
 from tickloom.store import rollups
 from tickloom.store.loading import load_arrivals
 from tickloom.store.market import MarketStore
@@ -49,7 +52,36 @@ def maintain(
 
 def compact(store: MarketStore) -> None:
     """Merge the small files that continuous loading leaves in the partitioned tables."""
-    store.run_together(store.trades.compact, store.quotes.compact, store.minute_bars.compact)
+    tables = [store.trades, store.quotes, store.minute_bars, *map(store.quarantine, CHANNELS)]
+    store.run_together(*(table.compact for table in tables))
+
+
+def remove_names(store: MarketStore, vendors: DataFrame, symbols: DataFrame) -> DataFrame:
+    """Remove registered names, except those that a tick, bar or snapshot row still carries.
+
+    Returns each requested name that was registered, with those rows counted and its ``outcome``,
+    ``removed`` or ``refused``. Loads and rollups wait meanwhile, so none can slip in a reference.
+    """
+    referrers = {
+        "trade_rows": store.trades,
+        "quote_rows": store.quotes,
+        "bar_rows": store.minute_bars,
+        "snapshot_rows": store.latest_quotes,
+    }
+    registries = {"vendor": store.vendors, "symbol": store.symbols}
+    with ExitStack() as leases:
+        for table in (*referrers.values(), *registries.values()):
+            leases.enter_context(table.writing())
+        requested = (
+            table.read().join(asked, kind, "left_semi")
+            for (kind, table), asked in zip(registries.items(), (vendors, symbols))
+        )
+        rows = {name: table.read() for name, table in referrers.items()}
+        verdicts = materialize(names.removal_verdicts(*requested, rows))
+        removed = verdicts.where(F.col("outcome") == "removed")
+        for kind, table in registries.items():
+            table.delete(removed.where(F.col("key_kind") == kind).select("key_value").toDF(kind))
+    return verdicts
 
 
 def holdings(store: MarketStore) -> DataFrame:
