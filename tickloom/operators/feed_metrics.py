@@ -81,15 +81,20 @@ def sliding_counts(steps: DataFrame, length: timedelta, step: timedelta) -> Data
     )
 
 
+def bucket_counts(bounds: Sequence[str] = WAIT_BOUNDS) -> dict[str, Column]:
+    """Aggregates over frames: for each bound, how many waits were no longer."""
+    wait = F.col("wait_seconds")
+    return {it: F.count_if(wait <= Decimal(it)) for it in bounds} | {UNBOUNDED: F.count(wait)}
+
+
 def wait_buckets(frames: DataFrame, bounds: Sequence[str] = WAIT_BOUNDS) -> DataFrame:
     """Per connection, the cumulative histogram of the time spent waiting for the next frame."""
-    wait = F.col("wait_seconds")
-    counts = [F.count_if(wait <= Decimal(bound)) for bound in bounds] + [F.count("*")]
+    wait, counts = F.col("wait_seconds"), bucket_counts(bounds)
     return (
         frames.where(wait.isNotNull())
         .groupBy(*CONNECTION)
         .agg(
-            F.map_from_arrays(F.lit([*bounds, UNBOUNDED]), F.array(*counts)).alias("buckets"),
+            F.map_from_arrays(F.lit(list(counts)), F.array(*counts.values())).alias("buckets"),
             F.count("*").alias("wait_count"),
             F.sum(wait.cast("decimal(28,6)")).alias("wait_sum"),
         )

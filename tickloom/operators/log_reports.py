@@ -8,6 +8,7 @@ from tickloom.functions.clock import utc_date
 from tickloom.functions.columns import evaluated_once
 from tickloom.operators import topics
 from tickloom.operators.constraints import with_event_ts
+from tickloom.operators.lookup import join_lookup
 from tickloom.operators.series import (
     Series,
     following,
@@ -37,12 +38,26 @@ def key_counts(log: DataFrame) -> DataFrame:
     )
 
 
+def keyed_records(log: DataFrame, topic: str) -> DataFrame:
+    """The partition, offset, time and labelled key of each row of a topic."""
+    logged = log.where(F.col("topic") == topic)
+    return logged.select("partition_no", "record_offset", "record_ts", key_label())
+
+
 def running_key_counts(log: DataFrame, topic: str, every: int) -> DataFrame:
     """After every ``every`` records of a partition, the count so far of each key seen so far."""
-    logged = log.where(F.col("topic") == topic).select(
-        "partition_no", "record_offset", "record_ts", key_label()
-    )
-    in_order = Series.balanced(logged.distinct(), ["partition_no"], ["record_offset"], like=logged)
+    logged = keyed_records(log, topic)
+    return key_reports(logged.distinct(), every, like=logged).drop("last_offset")
+
+
+def key_reports(
+    records: DataFrame, every: int, base: DataFrame | None = None, like: DataFrame | None = None
+) -> DataFrame:
+    """The running reports of distinct ``keyed_records``, each with its record's ``last_offset``.
+
+    Counting goes on from ``base``, the rows of one earlier report per partition, if it has one.
+    """
+    in_order = Series.balanced(records, ["partition_no"], ["record_offset"], like)
     closes_report = F.pmod(F.col("before") + 1, F.lit(every)) == 0
     gains = materialize(
         in_order.scan(before=rows_before(), records=sum_overall(F.lit(1)))
@@ -50,10 +65,14 @@ def running_key_counts(log: DataFrame, topic: str, every: int) -> DataFrame:
         .agg(
             F.count("*").alias("gain"),
             F.max(F.when(closes_report, F.col("record_ts"))).alias("reported_ts"),
+            F.max(F.when(closes_report, F.col("record_offset"))).alias("last_offset"),
             F.expr(f"max(records) div {every}").alias("last_report"),
         )
     )
-    reports = gains.select("partition_no", "report", "reported_ts").dropna()
+    reports = gains.select("partition_no", "report", "reported_ts", "last_offset").dropna()
+    reports = reports.withColumn("records_seen", F.col("report") * every)
+    if base is not None:
+        gains, reports = _continued(gains, reports, base)
     standing = (
         Series.by_count(gains, ["partition_no", "record_key"], "report")
         .scan(earlier=total_before("gain"), change=following("report"))
@@ -69,15 +88,28 @@ def running_key_counts(log: DataFrame, topic: str, every: int) -> DataFrame:
         _repeat_until(standing)
         .join(reports, ["partition_no", "report"])
         .select(
-            "partition_no",
-            (F.col("report") * every).alias("records_seen"),
-            "record_key",
-            "reported_ts",
-            "messages",
+            "partition_no", "records_seen", "record_key", "reported_ts", "messages", "last_offset"
         )
     )
 
 
+def _continued(
+    gains: DataFrame, reports: DataFrame, base: DataFrame
+) -> tuple[DataFrame, DataFrame]:
+    """Put the counts of ``base`` before the first report, and number the records on from it."""
+    ends = gains.select("partition_no", "last_report").distinct()
+    carried = base.join(ends, "partition_no").select(
+        "partition_no", "record_key", "last_report", F.col("messages").alias("gain")
+    )
+    seen = base.select("partition_no", F.col("records_seen").alias("seen")).distinct()
+    return (
+        gains.unionByName(carried.withColumn("report", F.lit(0)), allowMissingColumns=True),
+        join_lookup(reports, seen, ["partition_no"], "left").withColumn(
+            "records_seen", F.col("records_seen") + F.zeroifnull("seen")
+        ),
+    )
+
+
 def _repeat_until(standing: DataFrame) -> DataFrame:
     """Repeat each count for every report it stands in.
 

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from tickloom.channels import CONNECTION
 from tickloom.functions.amounts import is_finite, is_number
 from tickloom.functions.clock import HOUR, MINUTE, floor_time, seconds_between
-from tickloom.operators.feed_metrics import UNBOUNDED
+from tickloom.operators.feed_metrics import UNBOUNDED, bucket_counts, outcome_counts
 from tickloom.operators.series import with_previous
 
 # The names under which workers expose their metrics.
@@ -16,9 +16,32 @@ RECORDS_PUBLISHED = "kafka_publish_success_total"
 PUBLISH_FAILURES = "kafka_publish_failure_total"
 FRAME_WAIT = "vendor_fetch_latency_seconds"
 
+# Wide enough for any count, and exact for sums of waits.
+READING = "decimal(28,6)"
+
 _SERIES = ["worker", "metric", *CONNECTION, "le"]
 
 
+def exposed_readings(events: DataFrame) -> DataFrame:
+    """Per connection, each ``metric`` and bucket bound ``le`` with the ``reading`` that it gains.
+
+    An event is a judged frame, or a connection failure, which has a ``drop_ts``. Metrics without
+    buckets have an empty ``le``.
+    """
+    (rows, unrefused, failed), drops = outcome_counts(), F.count("drop_ts")
+    readings = {
+        (FRAMES_RECEIVED, ""): rows - drops,
+        (CONNECTION_FAILURES, ""): drops,
+        (RECORDS_PUBLISHED, ""): unrefused - drops,
+        (PUBLISH_FAILURES, ""): failed,
+        (f"{FRAME_WAIT}_count", ""): F.count("wait_seconds"),
+        (f"{FRAME_WAIT}_sum", ""): F.zeroifnull(F.sum("wait_seconds")),
+    } | {(f"{FRAME_WAIT}_bucket", bound): count for bound, count in bucket_counts().items()}
+    listed = (F.struct(*map(F.lit, labels), it.cast(READING)) for labels, it in readings.items())
+    totals = events.groupBy(*CONNECTION).agg(F.array(*listed).alias("readings"))
+    return totals.select(*CONNECTION, F.inline("readings").alias("metric", "le", "reading"))
+
+
 def rises(samples: DataFrame) -> DataFrame:
     """For each reading but a series' first, its ``rise`` and the ``seconds`` that it took.
 

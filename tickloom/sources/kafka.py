@@ -6,12 +6,12 @@ from dataclasses import dataclass, field
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-# Producer defaults: small compressed batches, acknowledged by the partition's leader.
+# Producer defaults: small compressed batches, acknowledged by all replicas in sync.
 PRODUCER_OPTIONS = {
     "kafka.linger.ms": "10",
     "kafka.batch.size": "65536",
     "kafka.compression.type": "lz4",
-    "kafka.acks": "1",
+    "kafka.acks": "all",
     "kafka.max.in.flight.requests.per.connection": "5",
     "kafka.retries": "10",
 }

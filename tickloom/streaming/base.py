@@ -9,26 +9,36 @@ from typing import Protocol
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import StructType
 
 from tickloom.session import materialize, session_setting
 from tickloom.sources import files
 from tickloom.sources.inputs import table_path
 from tickloom.sources.schemas import BATCH_COLUMN
-from tickloom.sources.tables import Database, Table
+from tickloom.sources.tables import Database, Table, TableSpec
 
 
 class StreamJob(ABC):
     """A job whose tables and checkpoint lie in one database, and that resumes from there.
 
-    Spark repeats a batch that was cut short, so ``process`` must be safe to repeat.
+    Spark repeats a batch that was cut short, so ``process`` must be safe to repeat. After every
+    ``compact_every`` batches, the small files that they left in the job's tables are merged.
     """
 
     name: str
     output_mode = "append"
-    keeps_state = False
+    compact_every = 16
 
-    def __init__(self, database: Database):
+    def __init__(self, database: Database, state_partitions: int | None = None):
+        """``state_partitions`` is fixed at the first start; by default the session's setting."""
         self.database = database
+        self._state_partitions = state_partitions
+        self._tables: list[Table] = []
+
+    def open_table(self, spec: TableSpec) -> Table:
+        """A table of the job's database, which the job then keeps compact."""
+        self._tables.append(self.database.table(spec))
+        return self._tables[-1]
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         """The part of the job that Spark runs on the stream itself. A job may take several."""
@@ -46,20 +56,23 @@ class StreamJob(ABC):
             .writeStream.outputMode(self.output_mode)
             .option("checkpointLocation", f"{self.database.location}/_checkpoints/{self.name}")
             .trigger(**({"processingTime": interval} if interval else {"availableNow": True}))
-            .foreachBatch(self.process)
+            .foreachBatch(self._run_batch)
         )
-        if not self.keeps_state:
+        if not self._state_partitions:
             return writer.start()
-        # Every state partition is committed in every batch, so there is just one per core.
-        spark = self.database.spark
-        cores = str(spark.sparkContext.defaultParallelism)
-        with session_setting(spark, "spark.sql.shuffle.partitions", cores):
+        count = str(self._state_partitions)
+        with session_setting(self.database.spark, "spark.sql.shuffle.partitions", count):
             return writer.start()
 
     def drain(self, *streams: DataFrame) -> None:
         """Process all that the input holds now and has not been processed before."""
         self.start(*streams).awaitTermination()
 
+    def _run_batch(self, batch: DataFrame, batch_id: int) -> None:
+        self.process(batch, batch_id)
+        if (batch_id + 1) % self.compact_every == 0:
+            self.database.run_together(*(it.compact for it in self._tables if it.spec.time))
+
 
 def stop_between_batches(query: StreamingQuery, patience: timedelta = timedelta(minutes=1)) -> None:
     """Let the running batch end, then stop. A batch that outlasts ``patience`` is redone later."""
@@ -88,17 +101,32 @@ class BatchLog:
     def __init__(self, database: Database, name: str, columns: str):
         self.location = table_path(database.location, name)
         self._spark = database.spark
-        self._columns = f"{columns}, {BATCH_COLUMN} bigint"
+        self._schema = StructType.fromDDL(f"{columns}, {BATCH_COLUMN} bigint")
         files.make_folder(self._spark, self.location)
 
     def write(self, rows: DataFrame, batch_id: int) -> None:
         """Store one batch, with no shuffle."""
-        writer = rows.withColumn(BATCH_COLUMN, F.lit(batch_id)).write.partitionBy(BATCH_COLUMN)
+        rows = rows.withColumn(BATCH_COLUMN, F.lit(batch_id)).select(*self._schema.names)
+        writer = rows.write.partitionBy(BATCH_COLUMN)
         writer.option("partitionOverwriteMode", "dynamic").parquet(self.location, mode="overwrite")
 
     def read(self) -> DataFrame:
         """All batches so far."""
-        return self._spark.read.schema(self._columns).parquet(self.location)
+        return self._spark.read.schema(self._schema).parquet(self.location)
+
+
+def first_deliveries(seen: Table, rows: DataFrame, batch_id: int) -> DataFrame:
+    """The distinct rows that no earlier batch delivered, which ``seen`` then remembers.
+
+    ``seen`` needs a column ``first_batch``. A repeated batch gets the same rows again.
+    """
+    fresh = rows.withColumn("first_batch", F.lit(batch_id).cast("bigint"))
+    fresh = materialize(fresh.select(*seen.columns).distinct())
+    if (known := seen.near(fresh)) is not None:
+        earlier = known.where(F.col("first_batch") < batch_id)
+        fresh = materialize(fresh.join(earlier, list(seen.spec.key), "left_anti"))
+    seen.insert_absent(fresh)
+    return fresh
 
 
 def accumulate(

@@ -1,4 +1,4 @@
-"""Jobs that consume a topic log: load it into the store, follow it, or count its keys."""
+"""Jobs that load streams into the store, follow a topic, or count its keys."""
 
 from collections.abc import Callable
 from datetime import datetime
@@ -7,25 +7,34 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickloom.channels import Channel
+from tickloom.functions.clock import MICROSECOND, MINUTE, collect_moments, floor_time
 from tickloom.operators import topics
 from tickloom.operators.log_reports import key_label
 from tickloom.operators.lookup import join_lookup
 from tickloom.session import materialize
 from tickloom.sources.schemas import INPUT_SCHEMAS
 from tickloom.sources.tables import Database, TableSpec
-from tickloom.store.loading import load_records
+from tickloom.store import rollups
+from tickloom.store.loading import load_arrivals, load_records
 from tickloom.store.market import MarketStore
 from tickloom.streaming.base import StreamJob, accumulate
 
 _PARTITION = ["topic", "partition_no"]
+_RANGE = [*_PARTITION, "range_no", "minute"]
 
 
 class TopicLoader(StreamJob):
-    """Loads a channel's topic into its raw table. Replays add nothing and no tick is too late."""
+    """Loads a channel's topic into its raw table. Replays add nothing and no tick is too late.
 
-    def __init__(self, store: MarketStore, channel: Channel, topic: str | None = None):
+    With ``roll_up``, bars and snapshot are brought up to date after every batch.
+    """
+
+    def __init__(
+        self, store: MarketStore, channel: Channel, topic: str | None = None, roll_up: bool = False
+    ):
         super().__init__(store)
         self._store, self._channel, self._topic = store, channel, topic or channel.topic
+        self._roll_up = roll_up
         self.name = f"load_{self._topic}"
 
     def prepare(self, stream: DataFrame) -> DataFrame:
@@ -33,6 +42,35 @@ class TopicLoader(StreamJob):
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         load_records(self._store, batch, self._channel, self._topic)
+        if self._roll_up:
+            rollups.catch_up(self._store)
+
+
+class ArrivalLoader(StreamJob):
+    """Loads a channel's typed ticks. ``heard_until`` is the newest receive time of this run."""
+
+    def __init__(self, store: MarketStore, channel: Channel):
+        super().__init__(store)
+        self._store, self._channel = store, channel
+        self.name = f"load_{channel.arrivals}"
+        self.heard_until: datetime | None = None
+
+    def process(self, batch: DataFrame, batch_id: int) -> None:
+        outcomes = load_arrivals(self._store, batch, self._channel)
+        heard = collect_moments(outcomes, F.max("origin.recv_ts"))
+        self.heard_until = max(filter(None, (*heard, self.heard_until)), default=None)
+
+
+def new_records(database: Database, reader: str, stream: DataFrame, log: DataFrame) -> DataFrame:
+    """The records of ``stream`` beyond where ``log`` ended when ``reader`` first attached."""
+    columns = "topic string, partition_no int, skipped_to bigint"
+    ends = database.table(TableSpec(f"{reader}_attached_at", columns, key=_PARTITION))
+    attached = database.note(f"{reader}.attached")
+    if not attached.read():
+        ends.insert_absent(log.groupBy(*_PARTITION).agg(F.max("record_offset").alias("skipped_to")))
+        attached.write(True)
+    is_new = F.coalesce(F.col("record_offset") > F.col("skipped_to"), F.lit(True))
+    return join_lookup(stream, ends.read(), _PARTITION, "left").where(is_new).drop("skipped_to")
 
 
 class TopicTail(StreamJob):
@@ -42,7 +80,7 @@ class TopicTail(StreamJob):
         super().__init__(database)
         self.name = f"tail_{topic}"
         self._topic = topic
-        self.delivered = database.table(
+        self.delivered = self.open_table(
             TableSpec("delivered", INPUT_SCHEMAS["topic_log"], topics.POSITION, time="record_ts")
         )
 
@@ -65,7 +103,7 @@ class TopicTailSince(TopicTail):
     ):
         super().__init__(database, topic)
         self._since, self._history = since, history
-        self.starts = database.table(
+        self.starts = self.open_table(
             TableSpec("starts", "topic string, partition_no int, start bigint", key=_PARTITION)
         )
 
@@ -96,25 +134,25 @@ def _from_start(records: DataFrame, starts: DataFrame) -> DataFrame:
 class KeyCounts(StreamJob):
     """Keeps the number of messages per topic and key in the table ``key_counts``.
 
-    A record may be delivered again at any time, so its position is remembered in the table
-    ``counted``, of which a batch consults only its own time span. Days that the log itself no
-    longer holds can be deleted from it.
+    A record may be delivered again at any time, so the counted offsets are remembered: as one bit
+    each, in masks over ranges of 64. A batch consults only the masks of its own time span, and
+    days that the log itself no longer holds can be deleted from ``counted``.
     """
 
     name = "key_counts"
 
     def __init__(self, database: Database):
         super().__init__(database)
-        self.counted = database.table(
+        self.counted = self.open_table(
             TableSpec(
-                "counted_records",
-                "topic string, partition_no int, record_offset bigint, record_ts timestamp, "
-                "counted_in bigint",
-                key=topics.POSITION,
-                time="record_ts",
+                "counted_offsets",
+                "topic string, partition_no int, range_no bigint, minute timestamp, "
+                "counted_in bigint, mask bigint",
+                key=[*_RANGE, "counted_in"],
+                time="minute",
             )
         )
-        self.counts = database.table(
+        self.counts = self.open_table(
             TableSpec(
                 "key_counts",
                 "topic string, record_key string, messages bigint, last_record_ts timestamp, "
@@ -127,16 +165,29 @@ class KeyCounts(StreamJob):
         return stream.select(*topics.POSITION, "record_ts", key_label())
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        fresh = batch.distinct()
-        known = self.counted.near(batch)
-        if known is not None:
-            earlier = known.where(F.col("counted_in") < batch_id)
-            fresh = fresh.join(earlier, list(topics.POSITION), "left_anti")
-        fresh = materialize(fresh.withColumn("counted_in", F.lit(batch_id)))
+        fresh = batch.distinct().withColumns(
+            {
+                "range_no": F.shiftright("record_offset", 6),
+                "minute": floor_time("record_ts", MINUTE),
+                "bit": F.expr("shiftleft(1L, int(record_offset & 63))"),
+            }
+        )
+        if batch_id:
+            fresh = materialize(fresh)
+            earlier = (
+                self.counted.during(fresh, "minute", MICROSECOND)
+                .where(F.col("counted_in") < batch_id)
+                .groupBy(*_RANGE)
+                .agg(F.bit_or("mask").alias("mask"))
+            )
+            is_new = F.zeroifnull("mask").bitwiseAND(F.col("bit")) == 0
+            fresh = fresh.join(earlier, _RANGE, "left").where(is_new)
+        fresh = materialize(fresh.withColumn("counted_in", F.lit(batch_id).cast("bigint")))
+        masks = fresh.groupBy(*_RANGE, "counted_in").agg(F.bit_or("bit").alias("mask"))
         gains = fresh.groupBy("topic", "record_key").agg(
             F.count("*").alias("messages"), F.max("record_ts").alias("last_record_ts")
         )
         self.database.run_together(
-            lambda: self.counted.insert_absent(fresh),
+            lambda: self.counted.insert_absent(materialize(masks)),
             lambda: accumulate(self.counts, gains, batch_id, ["messages"], ["last_record_ts"]),
         )

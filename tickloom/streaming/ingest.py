@@ -12,6 +12,7 @@ from tickloom.functions.clock import MINUTE
 from tickloom.operators import feed_metrics, frames, topics
 from tickloom.operators.subscriptions import MAX_SHARD_SIZE, ShardMap, validate_settings
 from tickloom.session import materialize
+from tickloom.sources import captures
 from tickloom.sources.schemas import INPUT_SCHEMAS
 from tickloom.sources.tables import Database, TableSpec
 from tickloom.streaming.base import BatchLog, BatchSink, StreamJob, accumulate
@@ -20,23 +21,22 @@ logger = logging.getLogger(__name__)
 
 UNSUBSCRIBED = "unsubscribed"
 OUTCOMES = ("received", "published", "failed")
-# Only the log is cut short. The counts of all connections are stored.
-MAX_LOG_LINES = 50
 
 _OUTCOME_COLUMNS = ", ".join(f"{name} bigint" for name in OUTCOMES)
 
 
 def settings_pass(settings: DataFrame) -> bool:
     """Whether every vendor's settings are valid. Each fault is logged as a warning."""
-    faults = validate_settings(settings).where(~F.col("passed")).take(MAX_LOG_LINES)
-    for fault in faults:
+    passed = True
+    for fault in validate_settings(settings).where(~F.col("passed")).toLocalIterator():
+        passed = False
         if not fault.symbols_ok:
             logger.warning("%s subscribes to no symbol", fault.vendor)
         if not fault.shard_size_ok:
             message = "%s has shard size %d, outside 1 to %d"
             logger.warning(message, fault.vendor, fault.shard_size, MAX_SHARD_SIZE)
-    logger.info("settings validation %s", "failed" if faults else "passed")
-    return not faults
+    logger.info("settings validation %s", "passed" if passed else "failed")
+    return passed
 
 
 class IngestWorker(StreamJob):
@@ -45,9 +45,12 @@ class IngestWorker(StreamJob):
     With ``settings`` only subscribed symbols of running channels are published, labelled with
     the shard that the settings give them; invalid settings only warn. Records go to ``sink``,
     by default the table ``topic_log`` of the job's database, where they appear exactly once.
+    With ``keep_failed``, frames that fail go to ``failed_frames`` with their reason and text.
     """
 
     name = "ingest"
+    # Text columns of the frames that the records and the failed frames keep.
+    carried: tuple[str, ...] = ()
 
     def __init__(
         self,
@@ -55,11 +58,18 @@ class IngestWorker(StreamJob):
         topic_names: Mapping[str, str] = topics.DEFAULT_TOPICS,
         settings: DataFrame | None = None,
         sink: BatchSink | None = None,
+        keep_failed: bool = False,
     ):
         super().__init__(database)
         connection = "vendor string, shard string"
-        record = INPUT_SCHEMAS["topic_log"]
-        self.topic_log = BatchLog(database, "topic_log", f"{record}, {connection}")
+        labels = ", ".join([connection, *(f"{name} string" for name in self.carried)])
+        self.topic_log = BatchLog(database, "topic_log", f"{INPUT_SCHEMAS['topic_log']}, {labels}")
+        self.failed_frames = None
+        if keep_failed:
+            frame = "record_offset bigint, record_ts timestamp, channel string, frame string"
+            self.failed_frames = BatchLog(
+                database, "failed_frames", f"{frame}, reason string, {labels}"
+            )
         self.batch_counts = BatchLog(
             database, "ingest_counts", f"{connection}, {_OUTCOME_COLUMNS}, {UNSUBSCRIBED} bigint"
         )
@@ -71,19 +81,21 @@ class IngestWorker(StreamJob):
             self._shards = ShardMap(settings)
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        records = topics.encode(stream, self._topic_names)
+        records = topics.encode(stream, self._topic_names, carried=self.carried)
         return records if self._shards is None else self._apply_subscriptions(records)
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         batch.persist()
         try:
             published = batch.where(F.col("reason").isNull())
-            self._sink.write(published.select(*topics.RECORD_COLUMNS, *CONNECTION), batch_id)
+            self._sink.write(published, batch_id)
+            if self.failed_frames:
+                self.failed_frames.write(batch.where(F.col("reason") != UNSUBSCRIBED), batch_id)
             counts = materialize(_count_outcomes(batch))
         finally:
             batch.unpersist()
         self.batch_counts.write(counts, batch_id)
-        for row in counts.where(F.col("failed") > 0).orderBy(F.desc("failed")).take(MAX_LOG_LINES):
+        for row in counts.where(F.col("failed") > 0).toLocalIterator(prefetchPartitions=True):
             message = "batch %d: %d of %d frames failed on %s %s"
             logger.warning(message, batch_id, row.failed, row.received, row.vendor, row.shard)
 
@@ -96,12 +108,26 @@ class IngestWorker(StreamJob):
         """Frames that name no subscribed symbol are counted on the connection they came from."""
         relabelled = records.withColumnRenamed("shard", "label")
         named = relabelled.withColumn("symbol", F.col("record_key"))
-        return self._shards.tag(named).select(
-            *topics.RECORD_COLUMNS,
-            "vendor",
-            F.coalesce("shard", "label").alias("shard"),
-            F.coalesce("reason", F.when(F.col("shard").isNull(), UNSUBSCRIBED)).alias("reason"),
-        )
+        reason = F.coalesce("reason", F.when(F.col("shard").isNull(), UNSUBSCRIBED))
+        tagged = self._shards.tag(named)
+        return tagged.withColumns({"shard": F.coalesce("shard", "label"), "reason": reason})
+
+
+class CaptureWorker(IngestWorker):
+    """Publishes the lines of raw text captures. Records and failed lines keep their ``line_id``.
+
+    Its input is ``captures.stream_lines``. To ingest in batch instead, give ``process`` the result
+    of ``captures.read_lines``; under the same batch number, a rerun replaces the run before.
+    """
+
+    name = "ingest_captures"
+    carried = ("line_id",)
+
+    def prepare(self, stream: DataFrame) -> DataFrame:
+        return stream
+
+    def process(self, batch: DataFrame, batch_id: int) -> None:
+        super().process(super().prepare(captures.as_frames(batch)), batch_id)
 
 
 def _count_outcomes(records: DataFrame) -> DataFrame:
@@ -128,7 +154,7 @@ class IngestMetrics(StreamJob):
     ):
         super().__init__(database)
         self._length, self._slide = length, slide
-        self.spans = database.table(
+        self.spans = self.open_table(
             TableSpec(
                 "ingest_spans",
                 f"vendor string, channel string, span_start timestamp, {_OUTCOME_COLUMNS}, "

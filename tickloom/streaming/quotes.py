@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickloom.channels import BOOK, INSTRUMENT
-from tickloom.functions.clock import MAX_EPOCH_MS, MINUTE, collect_moments, shifted
+from tickloom.functions.clock import END_OF_TIME, MINUTE, collect_moments, shifted
 from tickloom.operators import quotes, spells
 from tickloom.operators.constraints import well_formed
 from tickloom.session import materialize
@@ -21,11 +21,10 @@ class LatestQuotes(StreamJob):
 
     name = "latest_quotes"
     output_mode = "update"
-    keeps_state = True
 
-    def __init__(self, database: Database):
-        super().__init__(database)
-        self.snapshot = database.table(LATEST_QUOTES)
+    def __init__(self, database: Database, state_partitions: int | None = None):
+        super().__init__(database, state_partitions)
+        self.snapshot = self.open_table(LATEST_QUOTES)
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         return quotes.latest(well_formed(stream, BOOK), tie_break="arrival_id")
@@ -41,7 +40,8 @@ class StaleQuoteAlerts(StreamJob):
 
     Time is the newest receive time in the stream, never the wall clock. The job remembers each
     instrument's spells of activity, filed under the time ``until`` which the silence after them
-    lasted. A batch reopens only the spells whose silence it can fall into.
+    lasted. A batch reopens only the spells whose silence it can fall into. In order, those
+    are the open ones, which have a partition to themselves; what closes is appended.
     """
 
     name = "stale_quote_alerts"
@@ -49,7 +49,7 @@ class StaleQuoteAlerts(StreamJob):
     def __init__(self, database: Database, patience: timedelta = 5 * MINUTE):
         super().__init__(database)
         self._patience = patience
-        self._spells = database.table(
+        self._spells = self.open_table(
             TableSpec(
                 "quote_spells",
                 "vendor string, symbol string, start_ts timestamp, end_ts timestamp, "
@@ -58,7 +58,7 @@ class StaleQuoteAlerts(StreamJob):
                 time="until_ts",
             )
         )
-        self.alerts = database.table(
+        self.alerts = self.open_table(
             TableSpec(
                 "stale_quote_alerts",
                 "vendor string, symbol string, last_seen_ts timestamp, alert_ts timestamp, "
@@ -78,11 +78,10 @@ class StaleQuoteAlerts(StreamJob):
             return
         reopened = self._spells.between(since).drop("until_ts")
         resumed = F.lead("start_ts").over(Window.partitionBy(*INSTRUMENT).orderBy("start_ts"))
-        end_of_time = F.timestamp_millis(F.lit(MAX_EPOCH_MS))
         current = materialize(
             spells.merge(heard.unionByName(reopened), self._patience)
             .withColumn("resumed_ts", resumed)
-            .withColumn("until_ts", F.coalesce("resumed_ts", end_of_time))
+            .withColumn("until_ts", F.coalesce("resumed_ts", F.lit(END_OF_TIME)))
         )
         # Every instrument's last spell is among these. Nameless rows move the clock too.
         (now,) = collect_moments(current, F.max("end_ts"))

@@ -40,7 +40,7 @@ class SettlingJob(StreamJob):
 
     def __init__(self, database: Database, journal: TableSpec, lateness: timedelta):
         super().__init__(database)
-        self.journal = database.table(journal)
+        self.journal = self.open_table(journal)
         self.lateness = lateness
         self._progress = database.note(f"{self.name}.settled")
         self._seals = Milestones(database, f"{journal.name}_seals")
@@ -57,19 +57,25 @@ class SettlingJob(StreamJob):
         """The oldest event time that settling from ``start`` may read."""
         return start
 
+    def clock(self, ticks: DataFrame) -> datetime | None:
+        """The receive time that the input has reached with this batch, if it has one yet."""
+        return collect_moments(ticks, F.max("recv_ts"))[0]
+
     def process(self, batch: DataFrame, batch_id: int) -> None:
         ticks = self.admit(materialize(batch))
         if sealed := self._seals.latest():
             self.beyond_repair.insert_absent(ticks.where(F.col("event_ts") < sealed))
             ticks = ticks.where(F.col("event_ts") >= sealed)
-        oldest, now = collect_moments(ticks, F.min("event_ts"), F.max("recv_ts"))
+        (oldest,) = collect_moments(ticks, F.min("event_ts"))
         if oldest is None:
             return
-        self.journal.insert_absent(ticks)
+        _, now = self.database.run_together(
+            lambda: self.journal.insert_absent(ticks), lambda: self.clock(ticks)
+        )
         settled = self.settled_until()
-        closed = floor_moment(now - self.lateness - MICROSECOND, self.grain)
+        closed = now and floor_moment(now - self.lateness - MICROSECOND, self.grain)
         start = settled and min(settled, floor_moment(oldest, self.grain))
-        end = max(settled or closed, closed)
+        end = max(filter(None, (settled, closed)), default=None)
         if start != end:
             self.settle(start, end)
             self._progress.write(end.isoformat())
@@ -92,7 +98,7 @@ class SettlingJob(StreamJob):
     def beyond_repair(self) -> Table:
         """The ticks that were delivered after their time had been sealed."""
         spec = self.journal.spec
-        return self.database.table(replace(spec, name=f"{spec.name}_beyond_repair"))
+        return self.open_table(replace(spec, name=f"{spec.name}_beyond_repair"))
 
     def settled_until(self) -> datetime | None:
         """The event time before which results have been written."""

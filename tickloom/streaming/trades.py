@@ -6,17 +6,21 @@ from datetime import datetime, timedelta
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tickloom.channels import BOOK, INSTRUMENT, TRADE
+from tickloom.channels import BOOK, CHANNELS, INSTRUMENT, TRADE
 from tickloom.functions.amounts import AMOUNT
 from tickloom.functions.clock import (
+    END_OF_TIME,
     MINUTE,
     SECOND,
     collect_moments,
+    floor_moment,
     floor_time,
     micros,
     micros_between,
     shifted,
+    utc,
 )
+from tickloom.functions.columns import time_and_id
 from tickloom.operators import bars, spells
 from tickloom.operators.asof import asof_join
 from tickloom.operators.constraints import first_copies, is_complete, well_formed, with_event_ts
@@ -41,7 +45,7 @@ def _trade_table(name: str, time: str = "event_ts") -> TableSpec:
 
 
 def _first_received(trades: DataFrame) -> DataFrame:
-    return first_copies(trades, TRADE, precedence=("recv_ts", "arrival_id"))
+    return first_copies(trades, TRADE, precedence=time_and_id("recv_ts", "arrival_id"))
 
 
 class LiveMinuteBars(SettlingJob):
@@ -55,8 +59,8 @@ class LiveMinuteBars(SettlingJob):
 
     def __init__(self, database: Database, lateness: timedelta = DEFAULT_LATENESS):
         super().__init__(database, _trade_table("bar_journal"), lateness)
-        self.bars = database.table(replace(MINUTE_BARS, name="live_minute_bars"))
-        self.late_trades = database.table(_trade_table("late_trades", time="recv_ts"))
+        self.bars = self.open_table(replace(MINUTE_BARS, name="live_minute_bars"))
+        self.late_trades = self.open_table(_trade_table("late_trades", time="recv_ts"))
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         return well_formed(stream, TRADE)
@@ -74,35 +78,76 @@ class LiveMinuteBars(SettlingJob):
 class WatermarkedMinuteBars(StreamJob):
     """Minute bars from Spark's own windowed state, for checked trades that come nearly in order.
 
-    It keeps no journal, so it is cheaper than ``LiveMinuteBars``, but it drops trades that fall
-    behind the watermark. ``refresh_bars`` repairs their minutes from the raw table.
+    It keeps no journal, so it is cheaper than ``LiveMinuteBars``. The state ignores a trade that
+    falls behind the watermark, so those are kept in ``late_trades`` until ``finish`` counts them.
     """
 
     name = "watermarked_minute_bars"
-    keeps_state = True
 
-    def __init__(self, database: Database, lateness: timedelta = DEFAULT_LATENESS):
-        super().__init__(database)
+    def __init__(
+        self,
+        database: Database,
+        lateness: timedelta = DEFAULT_LATENESS,
+        state_partitions: int | None = None,
+    ):
+        super().__init__(database, state_partitions)
         self._lateness = lateness
-        self.bars = database.table(MINUTE_BARS)
+        self._newest = database.note(f"{self.name}.newest")
+        self.bars = self.open_table(MINUTE_BARS)
+        self.late_trades = self.open_table(
+            TableSpec("trades_behind_watermark", INPUT_SCHEMAS[TRADE.table], TRADE.key, "event_ts")
+        )
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        return (
+        closed = (
             stream.withWatermark("event_ts", f"{micros(self._lateness)} microseconds")
             .dropDuplicates(list(TRADE.key))
             .groupBy(*INSTRUMENT, F.window("event_ts", "1 minute"))
             .agg(*bars.ohlcv())
             .withColumn("bucket_minute", F.col("window.start"))
+            .drop("window")
         )
+        return closed.unionByName(stream, allowMissingColumns=True)
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        self.bars.insert_absent(materialize(batch))
+        batch, is_bar = materialize(batch), F.col("bucket_minute").isNotNull()
+        trades, watermark = batch.where(~is_bar), self._watermark()
+        if batch_id:
+            behind = trades.where(F.col("event_ts") <= watermark) if watermark else trades
+            self.late_trades.insert_absent(materialize(behind.dropDuplicates(list(TRADE.key))))
+        self.bars.upsert(batch.where(is_bar))
+        (newest,) = collect_moments(trades, F.max("event_ts"))
+        if newest and not (watermark and newest - self._lateness <= watermark):
+            self._newest.write(newest.isoformat())
+
+    def finish(self, history: DataFrame) -> None:
+        """Write the minutes still open, and those of late trades, from the input as a table.
+
+        Call it between runs. The job can resume afterwards.
+        """
+        watermark = self._watermark()
+        if watermark is None:
+            return
+        still_open = floor_moment(watermark, MINUTE) - MINUTE
+        minute = floor_time("event_ts", MINUTE).alias("minute")
+        short = materialize(self.late_trades.read().select(*INSTRUMENT, minute).distinct())
+        due = history.where(F.col("event_ts") >= still_open)
+        if since := collect_moments(short, F.min("minute"))[0]:
+            recent = history.where(F.col("event_ts") >= since).select("*", minute)
+            due = due.unionByName(join_lookup(recent, short, short.columns).drop("minute"))
+        self.bars.upsert(bars.minute_bars(due.dropDuplicates(list(TRADE.key))))
+        self.late_trades.delete_before(still_open)
+
+    def _watermark(self) -> datetime | None:
+        newest = self._newest.read()
+        return newest and utc(newest) - self._lateness
 
 
 class TradingBursts(SettlingJob):
     """Appends each burst of an instrument's trades once a ``pause`` has ended it.
 
     A burst still going on is kept as one row and extended, so its trades are not read again.
+    Such rows are filed at the end of time, so extending them rewrites no burst that has ended.
     """
 
     name = "trading_bursts"
@@ -115,10 +160,9 @@ class TradingBursts(SettlingJob):
     ):
         super().__init__(database, _trade_table("burst_journal"), lateness)
         self._pause = pause
-        self._so_far, self.bursts = (
-            database.table(TableSpec(name, _BURST_COLUMNS, (*INSTRUMENT, "start_ts"), "end_ts"))
-            for name in ("bursts_so_far", "trading_bursts")
-        )
+        key, filed = (*INSTRUMENT, "start_ts"), f"{_BURST_COLUMNS}, filed_ts timestamp"
+        self._so_far = self.open_table(TableSpec("bursts_so_far", filed, key, "filed_ts"))
+        self.bursts = self.open_table(TableSpec("trading_bursts", _BURST_COLUMNS, key, "end_ts"))
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         return well_formed(stream, TRADE).where(self.is_timely())
@@ -135,7 +179,7 @@ class TradingBursts(SettlingJob):
             F.min("price").alias("low_price"),
         )
         if start:
-            pieces = pieces.unionByName(self._so_far.between(since, start))
+            pieces = pieces.unionByName(self._reaching(since).where(F.col("end_ts") < start))
         current = materialize(
             spells.merge(
                 pieces,
@@ -146,17 +190,21 @@ class TradingBursts(SettlingJob):
                 F.min("low_price").alias("low_price"),
             )
         )
-        ended = current.where(F.col("end_ts") < end - self._pause) if end else current
+        has_ended = F.col("end_ts") < end - self._pause if end else F.lit(True)
+        filed_ts = F.when(has_ended, F.col("end_ts")).otherwise(END_OF_TIME)
         self.database.run_together(
-            lambda: self._so_far.replace_from(since, current),
-            lambda: self.bursts.replace_from(since, ended),
+            lambda: self._so_far.replace_from(since, current.withColumn("filed_ts", filed_ts)),
+            lambda: self.bursts.replace_from(since, current.where(has_ended)),
         )
 
     def journal_needed_from(self, start: datetime) -> datetime:
         return self._earliest_burst_reaching(start - self._pause)
 
+    def _reaching(self, moment: datetime) -> DataFrame:
+        return self._so_far.between(moment).where(F.col("end_ts") >= moment).drop("filed_ts")
+
     def _earliest_burst_reaching(self, moment: datetime) -> datetime:
-        (began,) = collect_moments(self._so_far.between(moment), F.min("start_ts"))
+        (began,) = collect_moments(self._reaching(moment), F.min("start_ts"))
         return min(began or moment, moment)
 
     def _unsettled(self, start: datetime | None, end: datetime | None) -> DataFrame:
@@ -164,7 +212,7 @@ class TradingBursts(SettlingJob):
         earliest = start and self._earliest_burst_reaching(start)
         if earliest == start:
             return self.journal.between(start, end)
-        outdated = self._so_far.between(start)
+        outdated = self._reaching(start)
         rebuilt = outdated.groupBy(*INSTRUMENT).agg(F.min("start_ts").alias("rebuilt_from"))
         trades = join_lookup(self.journal.between(earliest, end), rebuilt, INSTRUMENT, "left")
         return trades.where(F.col("event_ts") >= F.least("rebuilt_from", F.lit(start)))
@@ -173,8 +221,9 @@ class TradingBursts(SettlingJob):
 class TradeQuoteMatch(SettlingJob):
     """Appends each trade with the last quote of the ``max_age`` before it, if there was one.
 
-    It takes two streams, trades and then quotes. Closed time is matched by an as-of join,
-    where a join of the streams would pair every trade with every recent quote of its symbol.
+    It takes two streams, trades and then quotes, and time closes with the slower of them. Closed
+    time is matched by an as-of join, where a join of the streams would pair every trade with every
+    recent quote of its symbol.
     """
 
     name = "trade_quote_match"
@@ -195,7 +244,8 @@ class TradeQuoteMatch(SettlingJob):
         )
         super().__init__(database, journal, lateness)
         self._max_age = max_age
-        self.matches = database.table(
+        self._heard = database.note(f"{self.name}.heard")
+        self.matches = self.open_table(
             TableSpec("quoted_trades", columns, ["arrival_id"], **by_time)
         )
 
@@ -212,6 +262,15 @@ class TradeQuoteMatch(SettlingJob):
         merged = priced_trades.unionByName(priced_quotes, allowMissingColumns=True)
         return merged.select(*self.journal.columns, "recv_ts")
 
+    def clock(self, ticks: DataFrame) -> datetime | None:
+        heard = {name: utc(moment) for name, moment in (self._heard.read() or {}).items()}
+        newest = (F.max(F.when(F.col("channel") == it.name, F.col("recv_ts"))) for it in CHANNELS)
+        for channel, moment in zip(CHANNELS, collect_moments(ticks, *newest)):
+            if moment:
+                heard[channel.name] = max(moment, heard.get(channel.name, moment))
+        self._heard.write({name: moment.isoformat() for name, moment in heard.items()})
+        return min(heard.values()) if len(heard) == len(CHANNELS) else None
+
     def journal_needed_from(self, start: datetime) -> datetime:
         return start - self._max_age
 
