@@ -6,7 +6,7 @@ from unittest import mock
 
 import pytest
 
-from tests.support import assert_matches_sql, tuples
+from tests.support import assert_matches_sql, at, land, table, tuples
 from tickloom.cli import main
 from tickloom.functions.clock import utc
 from tickloom.plans.live_sql import LIVE_BARS
@@ -69,3 +69,22 @@ def test_a_live_job_is_finished_and_sealed(spark, awkward_dir, tmp_path):
     assert min(tuples(job.journal.read(), "event_ts")) == (utc("2025-03-08"),)
     with pytest.raises(SystemExit, match="keeps no journal"):
         main(["stream", "latest-quotes", *closing], spark)
+
+
+def test_a_renamed_topic_is_published_and_only_its_new_records_are_loaded(spark, tmp_path, capsys):
+    inputs, log, store = tmp_path / "in", str(tmp_path / "log"), MarketStore(spark, tmp_path / "db")
+    store.create("v")
+    store.import_tables(symbols=table(spark, "symbols", [{"symbol": "A"}]))
+    land(inputs, "worker_settings", [{"vendor": "v", "symbol_list": "a"}])
+    landed = {"vendor": "v", "channel": "trade", "recv_ts": at(0)}
+    land(inputs, "feed_frames", [landed | {"frame_id": -n, "shard": f"s{n}"} for n in range(60)])
+    for number in (1, 2):
+        # A frame made up for the test.
+        frame = f'{{"s":"A","E":5,"t":{number},"p":"2","q":"3"}}'
+        land(inputs, "feed_frames", [landed | {"frame_id": number, "frame": frame}])
+        main(["ingest", str(inputs), log, "--trade-topic", "mine"], spark)
+        options = ["--trade-topic", "mine", "--new-only", "--roll-up"]
+        main(["stream", "load-trades", log, store.location, *options], spark)
+    assert tuples(store.trades.read(), "trade_id", "origin.source") == [(2, "mine")]
+    assert tuples(store.minute_bars.read(), "volume") == [(3,)]
+    assert capsys.readouterr().out.count("failed=1") == 2 * 60

@@ -10,6 +10,8 @@ from tests.support import (
     assert_matches_sql,
     at,
     crash_on,
+    data_files,
+    land,
     physical_plan,
     quote,
     records,
@@ -26,6 +28,7 @@ from tickloom.plans import store_sql
 from tickloom.sources.tables import Table
 from tickloom.store import loading, rollups, upkeep
 from tickloom.store.market import MarketStore
+from tickloom.store.repair import audit_rollups
 
 WEEK = 168 * HOUR
 
@@ -139,7 +142,7 @@ def test_expiry_keeps_the_boundary_and_freezes_bars_whose_trades_are_gone(store)
 
 
 def test_maintenance_stopped_at_each_step_resumes_to_the_same_result(spark, awkward_dir, tmp_path):
-    for step in ((Table, "append"), (rollups, "merge_latest"), (Table, "_drop_day")):
+    for step in ((Table, "append"), (rollups, "merge_latest"), (Table, "_empty")):
         with crash_on(*step), pytest.raises(Crash):
             store_plans.maintain_market_store(spark, awkward_dir, tmp_path)
     for _ in range(2):
@@ -171,12 +174,16 @@ def test_a_repeated_backfill_accounts_for_each_frame_once(
 
 def test_the_audit_finds_what_a_foreign_table_let_through(spark, store):
     ticks = [trade(1, 0)] * 2 + [trade(2, 0, event_ts=at(1)), trade(3, 0, is_buyer_maker=None)]
+    ticks += [trade(4, 0, vendor="x", symbol="X"), trade(5, 0, vendor=None, symbol="X")]
     registries = store.vendors.read(), store.symbols.read()
     counts = constraints.audit(table(spark, TRADE.table, ticks), TRADE, *registries)
     assert tuples(counts.where("rows > 0"), "rule_name", "rows") == [
         ("duplicate_key", 1),
         ("event_ts_computed", 1),
+        ("fk_symbol", 2),
+        ("fk_vendor", 1),
         ("not_null_is_buyer_maker", 1),
+        ("not_null_vendor", 1),
     ]
 
 
@@ -191,3 +198,78 @@ def test_reports_run_on_a_store_and_prune_its_days(spark, store, tmp_path):
     plan = physical_plan(tape)
     assert "PartitionFilters: [isnotnull(utc_day" in plan
     assert "EqualTo(symbol,AUSDT)" in plan
+
+
+def test_a_displaced_tick_and_a_late_trade_touch_only_their_hour_whatever_the_clock(
+    spark, store, tmp_path
+):
+    _load(store, TRADE, *(trade(10 + hour, 3600 * hour) for hour in range(3)))
+    _load(store, BOOK, quote(10, 0, bid="1"))
+    rollups.catch_up(store)
+    files = data_files(store.trades) | data_files(store.minute_bars)
+    behind = MarketStore(spark, tmp_path, load_time=at(-10**8))
+    _load(behind, TRADE, trade(11, 3600, qty="5", arrival_id=1), trade(20, 3601))
+    _load(behind, BOOK, quote(10, 0, bid="1.5", arrival_id=1))
+    rollups.catch_up(store)
+    rewritten = files ^ (data_files(store.trades) | data_files(store.minute_bars))
+    assert {file.parent.name for file in rewritten} == {"utc_span=0100-0159"}
+    assert tuples(store.minute_bars.read(), "bucket_minute", "volume")[1] == (at(3600), 6)
+    assert tuples(store.latest_quotes.read(), "bid_price") == [(1.5,)]
+    assert min(tuples(store.trades.read(), "ingest_ts")) == (at(-10**8),)
+    assert store.touched_minutes(TRADE).read().isEmpty()
+
+
+def test_a_second_sweep_at_the_same_time_deletes_nothing(spark, tmp_path):
+    land(tmp_path, TRADE.table, [trade(1, -1), trade(2, -2), trade(3, 0)])
+    land(tmp_path, BOOK.table, [])
+    for expected in ([(0, 2), (1, 0)], [(1, 0)]):
+        counts = store_plans.expire_raw_ticks(spark, tmp_path, tmp_path / "store", at(0) + WEEK)
+        assert tuples(counts, "kept_rows", "removed_rows") == expected
+
+
+def test_the_quote_archive_follows_late_quotes_and_outlives_expired_ones(spark, tmp_path):
+    first, late = [quote(1, -3600, bid="7"), quote(2, 0), quote(3, 1.1, bid="5")], quote(4, 1.9)
+    for name, quotes in (("before", first), ("after", [*first[1:], late])):
+        land(tmp_path / name, BOOK.table, quotes)
+        archive = quote_plans.conflate_quotes(spark, tmp_path / name, tmp_path / "archive")
+    assert tuples(archive, "second_start", "bid_price") == [(at(-3600), 7), (at(0), 1)]
+
+
+def test_a_name_that_only_bars_or_the_snapshot_use_is_not_removed(spark, tmp_path):
+    land(tmp_path, "feed_vendors", [{"vendor": name} for name in ("v", "idle", "unasked")])
+    land(tmp_path, "symbols", [{"symbol": name} for name in ("BARS", "LATEST", "FREE")])
+    land(tmp_path, TRADE.table, [trade(1, 0, symbol="BARS"), trade(2, 0, symbol="free")])
+    land(tmp_path, BOOK.table, [quote(1, 0, symbol="LATEST")])
+    asked = ["v", "idle", "unknown"], ["BARS", "LATEST", "FREE"]
+    refused = [("BARS", 0, 1, 0, "refused"), ("LATEST", 0, 0, 1, "refused")]
+    refused += [("v", 0, 2, 1, "refused")]
+    for removed in ([("FREE", 0, 0, 0, "removed"), ("idle", 0, 0, 0, "removed")], []):
+        found = store_plans.remove_unused_names(spark, tmp_path, tmp_path / "store", *asked)
+        columns = ("key_value", "trade_rows", "bar_rows", "snapshot_rows", "outcome")
+        assert tuples(found, *columns) == sorted(refused + removed)
+    market = MarketStore(spark, tmp_path / "store")
+    assert tuples(market.vendors.read()) == [("unasked",), ("v",)]
+    assert tuples(market.symbols.read(), "symbol") == [("BARS",), ("LATEST",)]
+
+
+def test_drifted_rollups_are_found_and_a_stopped_repair_resumes(spark, store):
+    _load(store, TRADE, *(trade(minute, 60 * minute) for minute in range(5)))
+    _load(store, BOOK, quote(1, 0))
+    rollups.catch_up(store)
+    _load(store, TRADE, trade(10, 59), trade(11, 61), trade(15, 300))
+    _load(store, BOOK, quote(2, 5))
+    store.trades.delete(table(spark, TRADE.table, [trade(3, 180)]))
+    as_of = at(30) + WEEK
+    assert tuples(audit_rollups(store, as_of), "row_ts", "finding", "stored_volume") == [
+        (at(5), "differing", None),
+        (at(60), "differing", 1),
+        (at(180), "surplus", 1),
+        (at(300), "missing", None),
+    ]
+    with crash_on(Table, "delete"), pytest.raises(Crash):
+        audit_rollups(store, as_of, repair=True)
+    assert tuples(audit_rollups(store, as_of, repair=True), "finding") == [("surplus",)]
+    volumes = {0: 1, 60: 2, 120: 1, 240: 1, 300: 1}
+    assert tuples(store.minute_bars.read(), "bucket_minute", "volume") == [
+        (at(second), volume) for second, volume in volumes.items()
+    ]

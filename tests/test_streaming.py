@@ -1,6 +1,7 @@
 """Live jobs write at the right moments, and batching, order and restarts change nothing."""
 
 import logging
+import os
 import random
 from functools import partial
 from unittest import mock
@@ -8,14 +9,27 @@ from unittest import mock
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from tests.support import Crash, assert_matches_sql, at, land, quote, records, trade, tuples
+from tests.support import (
+    Crash,
+    assert_matches_sql,
+    at,
+    data_files,
+    land,
+    quote,
+    records,
+    trade,
+    tuples,
+)
 from tickloom.channels import BOOK, TRADE
 from tickloom.plans import ingest, ingest_sql, live, live_sql, store, store_sql, topics, topics_sql
+from tickloom.session import session_setting
 from tickloom.sources.inputs import stream_table
 from tickloom.sources.tables import Database
 from tickloom.store.market import MarketStore
-from tickloom.streaming.consumers import KeyCounts, TopicLoader, TopicTailSince
+from tickloom.store.repair import audit_rollups
+from tickloom.streaming.consumers import ArrivalLoader, KeyCounts, TopicLoader, TopicTailSince
 from tickloom.streaming.ingest import IngestMetrics, IngestWorker
+from tickloom.streaming.monitors import ActivityReports, WorkerMetrics
 from tickloom.streaming.quotes import LatestQuotes, StaleQuoteAlerts
 from tickloom.streaming.trades import LiveMinuteBars, TradeQuoteMatch, TradingBursts
 
@@ -33,6 +47,22 @@ JOBS = {
     live.stream_minute_bars: (LiveMinuteBars, [TRADES], live_sql.LIVE_BARS),
     live.stream_trading_bursts: (TradingBursts, [TRADES], live_sql.BURSTS),
     live.stream_trade_quote_match: (TradeQuoteMatch, [TRADES, QUOTES], live_sql.MATCHED_TRADES),
+    store.expire_while_loading: (ArrivalLoader, [TRADES, QUOTES], store_sql.UNEXPIRED_TICKS),
+    store.stream_feed_to_store: (
+        TopicLoader,
+        ["feed_frames"],
+        store_sql.MINUTES_OF_PUBLISHED_TICKS,
+    ),
+    live.stream_worker_metrics: (
+        WorkerMetrics,
+        ["feed_frames", "feed_drops"],
+        live_sql.WORKER_READINGS,
+    ),
+    topics.stream_activity_reports: (
+        ActivityReports,
+        ["topic_log"],
+        topics_sql.KEY_COUNTS_SINCE_ATTACHING,
+    ),
 }
 
 
@@ -40,7 +70,7 @@ def _deliveries(rows: list[dict]) -> list[list[dict]]:
     """Two deliveries in order of time, then one of stragglers from all over."""
     shuffled = random.Random(3).sample(rows, len(rows))
     stragglers, prompt = shuffled[: len(rows) // 4], shuffled[len(rows) // 4 :]
-    prompt.sort(key=lambda row: row.get("recv_ts") or row["record_ts"])
+    prompt.sort(key=lambda row: row.get("recv_ts") or row.get("drop_ts") or row["record_ts"])
     return [prompt[: len(prompt) // 2], prompt[len(prompt) // 2 :], stragglers]
 
 
@@ -124,7 +154,7 @@ def test_sealing_trims_the_journal_but_not_what_an_open_burst_may_need(spark, tm
 
 def test_a_trade_waits_for_a_quote_that_is_still_on_its_way(spark, tmp_path):
     feed = Feed(spark, tmp_path, TradeQuoteMatch, TRADES, QUOTES)
-    feed.deliver([trade(1, 10), trade(2, 10.001)], [])
+    feed.deliver([trade(1, 10), trade(2, 10.001), trade(3, 900)], [quote(6, -60)])
     assert feed.job.matches.read().isEmpty()
     feed.deliver([], [quote(7, 0, recv_ts=at(120)), quote(8, 200)])
     assert tuples(feed.job.matches.read(), "arrival_id", "update_id") == [(1, 7), (2, None)]
@@ -140,11 +170,126 @@ def test_an_alert_opens_during_the_silence_and_closes_after_it(spark, tmp_path):
     assert tuples(feed.job.alerts.read(), "alert_ts", "resumed_ts") == [(at(300), at(400))]
 
 
-def test_watermarked_bars_ignore_resends_and_drop_what_is_behind_the_watermark(spark, tmp_path):
-    for batch in ([trade(1, 1)], [trade(1, 1), trade(2, 200)], [trade(3, 2), trade(4, 500)]):
+def test_watermarked_bars_ignore_resends_and_account_for_late_and_last_trades(spark, tmp_path):
+    late = [trade(3, 2), trade(1, 1), trade(5, 70), trade(4, 500)]
+    for batch in ([trade(1, 1)], [trade(1, 1), trade(6, 90), trade(2, 200)], late):
         land(tmp_path / "in", TRADE.table, batch)
         bars = live.stream_ohlcv(spark, tmp_path / "in", tmp_path / "out")
-    assert tuples(bars, "bucket_minute", "volume") == [(at(0), 1), (at(180), 1)]
+    volumes = {at(0): 2, at(60): 2, at(180): 1, at(480): 1}
+    assert tuples(bars, "bucket_minute", "volume") == list(volumes.items())
+
+
+def test_the_number_of_state_partitions_is_a_parameter(spark, awkward_dir, tmp_path):
+    job = LatestQuotes(Database(spark, tmp_path), state_partitions=3)
+    query = job.start(stream_table(spark, awkward_dir, QUOTES))
+    query.awaitTermination()
+    assert query.lastProgress.stateOperators[0].numShufflePartitions == 3
+
+
+def _record(offset: int, seconds: float, key: str | None) -> dict:
+    place = {"topic": TRADE.topic, "partition_no": 0, "record_offset": offset}
+    return place | {"record_ts": at(seconds), "record_key": key}
+
+
+# Each job with the tables that it follows and the rows of its nth ten-minute batch.
+IN_ORDER = {
+    "bursts": (
+        TradingBursts,
+        {TRADES: lambda n: [trade(n * 99 + i, n * 600 + i * 20) for i in range(27)]},
+    ),
+    "alerts": (StaleQuoteAlerts, {QUOTES: lambda n: [quote(n, n * 600, symbol=f"S{n % 2}")]}),
+    "matches": (
+        TradeQuoteMatch,
+        {TRADES: lambda n: [trade(n, n * 600)], QUOTES: lambda n: [quote(n, (n - 1) * 600)]},
+    ),
+    "reports": (
+        partial(ActivityReports, topic=TRADE.topic, since=at(0), every=2),
+        {"topic_log": lambda n: [_record(3 * n + i, n * 600, "AB"[i % 2]) for i in range(3)]},
+    ),
+}
+
+
+@pytest.mark.parametrize("name", IN_ORDER)
+def test_batches_in_order_rewrite_nothing_that_is_closed(spark, tmp_path, with_siblings, name):
+    def check(name):
+        (build, batches), folder = IN_ORDER[name], tmp_path / name
+        for number in range(20):
+            for followed, rows in batches.items():
+                land(folder / "in", followed, rows(number))
+                newest = max((folder / "in" / f"{followed}.parquet").iterdir())
+                os.utime(newest, (10**9 + number,) * 2)
+        job, counts = build(Database(spark, folder / "out")), []
+        process = job.process
+
+        def closed_files() -> set:
+            return set((folder / "out").glob("*.parquet/utc_day=2025-*/*/part-*.parquet"))
+
+        def watched(batch, batch_id):
+            before = closed_files()
+            process(batch, batch_id)
+            assert before <= closed_files()
+            counts.append(len(before))
+
+        job.process = watched
+        job.drain(*(stream_table(spark, folder / "in", it, files_per_batch=1) for it in batches))
+        assert len(counts) == 20
+        assert counts[job.compact_every] < counts[job.compact_every - 1]
+
+    with_siblings(check)
+
+
+def test_a_smaller_offset_moves_the_start_and_corrects_the_reports(spark, tmp_path):
+    build = partial(ActivityReports, topic=TRADE.topic, since=at(10), every=2)
+    feed = Feed(spark, tmp_path, build, "topic_log")
+
+    def reports() -> list[tuple]:
+        return tuples(feed.job.reports.read(), "records_seen", "record_key", "messages")
+
+    feed.deliver([_record(3, 9, "old"), _record(5, 10, "A"), _record(6, 0, None)])
+    feed.deliver([_record(8, 7200, "A")])
+    feed.deliver([_record(9, 9000, "B"), _record(9, 9000, "B"), _record(5, 10, "A")])
+    assert reports() == [(2, "A", 1), (2, "null", 1), (4, "A", 2), (4, "B", 1), (4, "null", 1)]
+    feed.deliver([_record(1, 11, "A")])
+    assert reports()[:5] == [(2, "A", 1), (2, "old", 1), (4, "A", 2), (4, "null", 1), (4, "old", 1)]
+    assert len(reports()) == 9
+
+
+def test_one_new_frame_rewrites_only_the_spans_of_its_hour(spark, tmp_path):
+    def frame(number: int, seconds: int) -> dict:
+        return {"frame_id": number, "vendor": "v", "channel": "trade", "recv_ts": at(seconds)}
+
+    feed = Feed(spark, tmp_path, IngestMetrics, "feed_frames")
+    feed.deliver([frame(hour, 3600 * hour + 1800) for hour in range(3)])
+    files = data_files(feed.job.spans)
+    feed.deliver([frame(9, 9001)])
+    assert {it.parent.name for it in files ^ data_files(feed.job.spans)} == {"utc_span=0200-0259"}
+
+
+def test_the_live_path_keeps_rollups_and_failed_frames(spark, awkward_dir, tmp_path):
+    store.stream_feed_to_store(spark, awkward_dir, tmp_path)
+    market = MarketStore(spark, tmp_path)
+    assert not market.minute_bars.read().isEmpty() and not market.latest_quotes.read().isEmpty()
+    assert audit_rollups(market, at(0), retention_hours=10**6).isEmpty()
+    failed = IngestWorker(market, keep_failed=True).failed_frames.read()
+    rejected = ingest.rejected_frames(spark, awkward_dir)
+    assert tuples(failed, "frame", "reason") == tuples(rejected, "frame", "reason")
+
+
+def test_a_captured_line_keeps_its_id_across_splits_batches_and_restarts(spark, tmp_path):
+    folder = tmp_path / "in" / "connection=%C3%9Cnter,trade,trade-1".replace("%", "%25")
+    folder.mkdir(parents=True)
+    # Lines made up for the test.
+    good = [f'{{"s":"A","t":{number},"p":"2","q":3}}' for number in range(1, 200)]
+    (folder / "a.jsonl").write_text("\n".join([*good, "", "junk", good[0]]))
+    ingest.ingest_captures(spark, tmp_path / "in", tmp_path / "out")
+    (folder / "b.jsonl").write_text(good[0])
+    streamed = tuples(ingest.ingest_captures(spark, tmp_path / "in", tmp_path / "out"))
+    with session_setting(spark, "spark.sql.files.maxPartitionBytes", "1000"):
+        assert tuples(ingest.ingest_captures(spark, tmp_path / "in", streaming=False)) == streamed
+    lines = {line_id.partition("/")[2]: rest for line_id, *rest in streamed}
+    assert len(lines) == len(streamed) == 202
+    assert lines["a.jsonl/150"] == ["Ünter", "trade", "trade-1", True, "A", 150, 2.0, 3.0]
+    assert lines["a.jsonl/201"] == ["Ünter", "trade", "trade-1", False, None, None, None, None]
 
 
 def test_a_tail_from_the_beginning_delivers_every_record_once(spark, awkward_dir, awkward_tables):

@@ -17,23 +17,28 @@ from tickloom import plans
 from tickloom.channels import BOOK, CHANNELS, TRADE
 from tickloom.functions.clock import utc
 from tickloom.session import build_session
-from tickloom.sources import kafka
+from tickloom.sources import captures, kafka
 from tickloom.sources.inputs import read_table, stream_frames, stream_table
 from tickloom.sources.tables import Database
 from tickloom.store import loading, upkeep
 from tickloom.store.market import MarketStore
-from tickloom.streaming import consumers, ingest, quotes, trades
+from tickloom.streaming import consumers, ingest, monitors, quotes, trades
 from tickloom.streaming.base import StreamJob, stop_between_batches
 from tickloom.streaming.settling import SettlingJob
 
-# Every live job, with how to build it on a database and the input tables that it follows.
-LIVE_JOBS: dict[str, tuple[Callable[[MarketStore], StreamJob], Sequence[str]]] = {
-    "load-trades": (lambda store: consumers.TopicLoader(store, TRADE), ["topic_log"]),
-    "load-quotes": (lambda store: consumers.TopicLoader(store, BOOK), ["topic_log"]),
-    "tail-trades": (lambda store: consumers.TopicTail(store, TRADE.topic), ["topic_log"]),
-    "tail-quotes": (lambda store: consumers.TopicTail(store, BOOK.topic), ["topic_log"]),
-    "symbol-counts": (consumers.KeyCounts, ["topic_log"]),
+# The live jobs on the topic log, with how to build each from a store and the command's options.
+TOPIC_JOBS: dict[str, Callable[[MarketStore, argparse.Namespace], StreamJob]] = {
+    "load-trades": lambda db, it: consumers.TopicLoader(db, TRADE, it.trade_topic, it.roll_up),
+    "load-quotes": lambda db, it: consumers.TopicLoader(db, BOOK, it.book_topic, it.roll_up),
+    "tail-trades": lambda db, it: consumers.TopicTail(db, it.trade_topic),
+    "tail-quotes": lambda db, it: consumers.TopicTail(db, it.book_topic),
+    "symbol-counts": lambda db, _: consumers.KeyCounts(db),
+    "activity-reports": lambda db, it: monitors.ActivityReports(db, it.trade_topic),
+}
+# The other live jobs, with the input tables that each follows.
+TABLE_JOBS: dict[str, tuple[type[StreamJob], Sequence[str]]] = {
     "ingest-metrics": (ingest.IngestMetrics, ["feed_frames"]),
+    "worker-metrics": (monitors.WorkerMetrics, ["feed_frames", "feed_drops"]),
     "latest-quotes": (quotes.LatestQuotes, [BOOK.arrivals]),
     "stale-quotes": (quotes.StaleQuoteAlerts, [BOOK.arrivals]),
     "minute-bars": (trades.LiveMinuteBars, [TRADE.arrivals]),
@@ -79,27 +84,46 @@ def _ingest(spark: SparkSession, options: argparse.Namespace) -> int:
     settings = read_table(spark, options.data_dir, "worker_settings")
     if options.validate_only:
         return 0 if ingest.settings_pass(settings) else 1
-    worker = ingest.IngestWorker(
+    producer = dict(f"kafka.{setting}".split("=", 1) for setting in options.producer)
+    worker = (ingest.CaptureWorker if options.captures else ingest.IngestWorker)(
         Database(spark, options.out_dir),
         {TRADE.name: options.trade_topic, BOOK.name: options.book_topic},
         settings,
-        sink=kafka.KafkaSink(options.kafka) if options.kafka else None,
+        sink=kafka.KafkaSink(options.kafka, producer) if options.kafka else None,
+        keep_failed=options.keep_failed,
     )
-    frames = stream_frames(spark, options.data_dir, options.files_per_batch)
-    _run_until_stopped(worker, [frames], options.every)
-    worker.counts().orderBy("vendor", "shard").show(ingest.MAX_LOG_LINES, truncate=False)
+    if options.captures:
+        landed = captures.stream_lines(spark, options.captures, options.files_per_batch)
+    else:
+        landed = stream_frames(spark, options.data_dir, options.files_per_batch)
+    _run_until_stopped(worker, [landed], options.every)
+    for row in worker.counts().orderBy("vendor", "shard").toLocalIterator():
+        print(*(f"{name}={value}" for name, value in row.asDict().items()))
     return 0
 
 
+def _topic_stream(store: MarketStore, options: argparse.Namespace) -> DataFrame:
+    spark = store.spark
+    if options.kafka:
+        topics = f"{options.trade_topic},{options.book_topic}"
+        return kafka.stream_topic(spark, options.kafka, topics, from_beginning=not options.new_only)
+    stream = stream_table(spark, options.data_dir, "topic_log", options.files_per_batch)
+    if not options.new_only:
+        return stream
+    log = read_table(spark, options.data_dir, "topic_log")
+    return consumers.new_records(store, options.job.replace("-", "_"), stream, log)
+
+
 def _stream(spark: SparkSession, options: argparse.Namespace) -> None:
-    build, inputs = LIVE_JOBS[options.job]
-    streams = [
-        kafka.stream_topic(spark, options.kafka, f"{TRADE.topic},{BOOK.topic}")
-        if options.kafka and name == "topic_log"
-        else stream_table(spark, options.data_dir, name, options.files_per_batch)
-        for name in inputs
-    ]
-    job = build(MarketStore(spark, options.out_dir))
+    store = MarketStore(spark, options.out_dir)
+    if options.job in TOPIC_JOBS:
+        job, streams = TOPIC_JOBS[options.job](store, options), [_topic_stream(store, options)]
+    else:
+        build, inputs = TABLE_JOBS[options.job]
+        job = build(store)
+        streams = [
+            stream_table(spark, options.data_dir, name, options.files_per_batch) for name in inputs
+        ]
     if (options.seal_before or options.finish) and not isinstance(job, SettlingJob):
         raise SystemExit(f"{options.job} keeps no journal, so it has nothing to seal or finish")
     _run_until_stopped(job, streams, options.every)
@@ -149,6 +173,7 @@ def _job_arguments(job: Callable[..., DataFrame], settings: Sequence[str]) -> di
         float: float,
         bool: lambda text: text.lower() == "true",
         datetime: utc,
+        Sequence[str]: lambda text: text.split(","),
         Sequence[int]: lambda text: [int(part) for part in text.split(",")],
     }
     hints = typing.get_type_hints(job)
@@ -177,13 +202,18 @@ def _parser() -> argparse.ArgumentParser:
 
     worker = commands.add_parser("ingest", help="publish landed frames as the settings direct")
     worker.set_defaults(handler=_ingest)
-    worker.add_argument("--trade-topic", default=TRADE.topic)
-    worker.add_argument("--book-topic", default=BOOK.topic)
+    worker.add_argument("--captures", metavar="DIR", help="read raw JSON-lines captures instead")
+    worker.add_argument("--keep-failed", action="store_true", help="store the frames that fail")
+    worker.add_argument(
+        "--producer", action="append", default=[], metavar="NAME=VALUE", help="a Kafka setting"
+    )
     worker.add_argument("--validate-only", action="store_true", help="exit 1 on bad settings")
 
     stream = commands.add_parser("stream", help="run a live job")
     stream.set_defaults(handler=_stream)
-    stream.add_argument("job", choices=LIVE_JOBS)
+    stream.add_argument("job", choices=[*TOPIC_JOBS, *TABLE_JOBS])
+    stream.add_argument("--new-only", action="store_true", help="skip what the log holds at first")
+    stream.add_argument("--roll-up", action="store_true", help="let a loader update the rollups")
     stream.add_argument("--finish", action="store_true", help="then write what is still open")
     stream.add_argument(
         "--seal-before",
@@ -201,6 +231,8 @@ def _parser() -> argparse.ArgumentParser:
             metavar="SECONDS",
             help="keep running at this interval instead of ending with the input",
         )
+        live.add_argument("--trade-topic", default=TRADE.topic)
+        live.add_argument("--book-topic", default=BOOK.topic)
         live.add_argument("--files-per-batch", type=int)
         live.add_argument("--kafka", metavar="BROKERS", help="use Kafka as the topic log")
 

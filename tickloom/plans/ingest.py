@@ -5,15 +5,15 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickloom.channels import BOOK, TRADE, Channel
-from tickloom.functions.json_values import JsonObject
+from tickloom.channels import BOOK, CHANNELS, TRADE, Channel
 from tickloom.operators import frames, topics
 from tickloom.operators.subscriptions import validate_settings
 from tickloom.session import materialize
+from tickloom.sources import captures
 from tickloom.sources.inputs import read_frames, read_table, stream_frames
 from tickloom.sources.schemas import INPUT_SCHEMAS
 from tickloom.sources.tables import Database, TableSpec
-from tickloom.streaming.ingest import IngestWorker
+from tickloom.streaming.ingest import CaptureWorker, IngestWorker
 
 REJECTED_FRAMES = TableSpec(
     "rejected_frames",
@@ -34,7 +34,7 @@ def unwrap_envelope(spark: SparkSession, data_dir: str) -> DataFrame:
     return (
         frames.unwrap(read_frames(spark, data_dir))
         .where(F.col("wrapped").isNotNull())
-        .select("frame_id", "wrapped", frames.from_payload(JsonObject.text).alias("payload"))
+        .select("frame_id", "wrapped", frames.payload_text().alias("payload"))
     )
 
 
@@ -112,6 +112,34 @@ def run_ingest_worker(
     )
 
 
+def ingest_captures(
+    spark: SparkSession, capture_dir: str, out_dir: str | None = None, streaming: bool = True
+) -> DataFrame:
+    """Publish a folder of raw JSON-lines captures; returns what became of every line.
+
+    Streaming picks up only new files. A batch run reads all, and replaces an earlier batch run.
+    """
+    worker = CaptureWorker(Database(spark, out_dir), keep_failed=True)
+    if streaming:
+        worker.drain(captures.stream_lines(spark, capture_dir))
+    else:
+        worker.process(captures.read_lines(spark, capture_dir), batch_id=0)
+    labels = ["line_id", "vendor", "channel", "shard"]
+    lines = worker.failed_frames.read().select(*labels, F.lit(False).alias("published"))
+    for channel in CHANNELS:
+        records = worker.topic_log.read().where(F.col("topic") == channel.topic)
+        value = F.from_json("record_value", topics.value_schema(channel))
+        fields = zip((channel.id_column, *channel.amounts), ("tick_id", "price", "qty"))
+        published = records.withColumns({"channel": F.lit(channel.name), "value": value}).select(
+            *labels,
+            F.lit(True).alias("published"),
+            "record_key",
+            *(F.col("value")[field].alias(name) for field, name in fields),
+        )
+        lines = lines.unionByName(published, allowMissingColumns=True)
+    return lines
+
+
 def _ingest_channel(
     spark: SparkSession, data_dir: str, out_dir: str | None, channel: Channel
 ) -> DataFrame:

@@ -5,11 +5,13 @@ To keep one running, use its class from ``tickloom.streaming`` or the ``stream``
 """
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tickloom.channels import BOOK, CHANNELS, TRADE
-from tickloom.sources.inputs import stream_frames, stream_table
+from tickloom.sources.inputs import read_table, stream_frames, stream_table
 from tickloom.sources.tables import Database
 from tickloom.streaming.ingest import IngestMetrics
+from tickloom.streaming.monitors import WorkerMetrics
 from tickloom.streaming.quotes import LatestQuotes, StaleQuoteAlerts
 from tickloom.streaming.trades import (
     LiveMinuteBars,
@@ -28,9 +30,10 @@ def stream_minute_bars(spark: SparkSession, data_dir: str, out_dir: str | None =
 
 
 def stream_ohlcv(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """One-minute bars of the stored trades, for the minutes that the watermark has closed."""
+    """One-minute bars of the stored trades, from windowed state with late trades repaired."""
     job = WatermarkedMinuteBars(Database(spark, out_dir))
     job.drain(stream_table(spark, data_dir, TRADE.table))
+    job.finish(read_table(spark, data_dir, TRADE.table))
     return job.bars.read()
 
 
@@ -52,6 +55,16 @@ def stream_ingest_metrics(
     return job.spans.read().drop("last_batch")
 
 
+def stream_worker_metrics(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
+) -> DataFrame:
+    """Every connection's counters and wait histogram, kept live as a scrape would read them."""
+    job = WorkerMetrics(Database(spark, out_dir))
+    job.drain(stream_frames(spark, data_dir), stream_table(spark, data_dir, "feed_drops"))
+    readings = job.readings.read().drop("last_batch")
+    return readings.withColumn("reading", F.col("reading").cast("double"))
+
+
 def stream_trade_quote_match(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:

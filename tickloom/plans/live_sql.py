@@ -2,6 +2,7 @@
 
 from tickloom.channels import BOOK, TRADE
 from tickloom.plans import shared_sql as sql
+from tickloom.plans.monitoring_sql import CONNECTION_COUNTERS
 
 _TIMELY = "abs(epoch_us(event_ts) - epoch_us(recv_ts)) <= 120000000"
 
@@ -17,11 +18,6 @@ LIVE_BARS = sql.minute_bars(
     _counted_trades("recv_ts <= date_trunc('minute', event_ts) + INTERVAL 3 MINUTE")
 )
 
-CLOSED_BARS = f"""
-SELECT * FROM ({sql.minute_bars("trades_raw")})
-WHERE bucket_minute + INTERVAL 3 MINUTE <= (SELECT max(event_ts) FROM trades_raw)
-"""
-
 LIVE_SNAPSHOT = f"""
 SELECT vendor, symbol, event_ts, update_id, bid_price, bid_qty, ask_price, ask_qty
 FROM {sql.arrivals(BOOK)} WHERE {sql.is_well_formed(BOOK)}
@@ -40,6 +36,29 @@ FROM (
 GROUP BY 1, 2, 3
 """
 
+WORKER_READINGS = f"""
+WITH counters AS ({CONNECTION_COUNTERS}), waits AS (
+    SELECT vendor, shard, wait_seconds FROM counters LEFT JOIN feed_frames USING (vendor, shard)
+)
+SELECT vendor, shard,
+    unnest(['vendor_fetch_success_total', 'vendor_fetch_failure_total',
+        'kafka_publish_success_total', 'kafka_publish_failure_total']) AS metric,
+    '' AS le, unnest([received, connection_failures, published, failed])::DOUBLE AS reading
+FROM counters
+UNION ALL
+SELECT vendor, shard, 'vendor_fetch_latency_seconds_count', '', count(wait_seconds)
+FROM waits GROUP BY 1, 2
+UNION ALL
+SELECT vendor, shard, 'vendor_fetch_latency_seconds_sum', '', coalesce(sum(wait_seconds), 0)
+FROM waits GROUP BY 1, 2
+UNION ALL
+SELECT vendor, shard, 'vendor_fetch_latency_seconds_bucket', le,
+    count(*) FILTER (wait_seconds::DOUBLE <= le::DOUBLE)
+FROM waits, unnest(['0.005', '0.01', '0.025', '0.05', '0.075', '0.1', '0.25', '0.5', '0.75',
+    '1.0', '2.5', '5.0', '7.5', '10.0', '+Inf']) AS bounds(le)
+GROUP BY vendor, shard, le
+"""
+
 MATCHED_TRADES = f"""
 WITH trades AS (
     FROM {sql.arrivals(TRADE)} WHERE {sql.is_complete(TRADE)} AND price > 0 AND {_TIMELY}

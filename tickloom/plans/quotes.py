@@ -3,11 +3,11 @@
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tickloom.channels import BOOK, CHANNELS, INSTRUMENT, TRADE
-from tickloom.functions.clock import utc
-from tickloom.operators import quotes, tape
-from tickloom.session import materialize
+from tickloom.functions.clock import MINUTE, SECOND, collect_moments, floor_moment, utc
+from tickloom.operators import backtest, bars, quotes, tape
 from tickloom.sources.inputs import read_table, read_tables
 from tickloom.sources.schemas import QUOTE_AMOUNTS
 from tickloom.sources.tables import Database, TableSpec
@@ -48,9 +48,15 @@ def tick_range_replay(
 
 
 def conflate_quotes(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Archive one quote per second, and only when prices changed, to outlive retention."""
+    """Archive one quote per second, and only when prices changed, to outlive retention.
+
+    The time that the raw quotes cover is archived anew, and what is older stays as it is.
+    """
     archive = Database(spark, out_dir).table(QUOTE_ARCHIVE)
-    archive.upsert(materialize(quotes.conflate(read_table(spark, data_dir, BOOK.table))))
+    raw = read_table(spark, data_dir, BOOK.table)
+    (oldest,) = collect_moments(raw, F.min("event_ts"))
+    if oldest:
+        archive.replace_from(floor_moment(oldest, SECOND), quotes.conflate(raw))
     return archive.read()
 
 
@@ -77,3 +83,12 @@ def trades_with_quotes(spark: SparkSession, data_dir: str) -> DataFrame:
 def execution_costs(spark: SparkSession, data_dir: str) -> DataFrame:
     """What takers paid against the mid price, and how far the mid then moved their way."""
     return tape.taker_costs(*read_tables(spark, data_dir, TRADE.table, BOOK.table))
+
+
+def backtest_bar_crossover(
+    spark: SparkSession, data_dir: str, fast: int = 5, slow: int = 20
+) -> DataFrame:
+    """The round trips of a moving-average rule on one-minute closes, filled at stored quotes."""
+    trades, book = read_tables(spark, data_dir, TRADE.table, BOOK.table)
+    signals = backtest.crossover_signals(bars.closes(trades, MINUTE, "bucket_minute"), fast, slow)
+    return backtest.round_trips(signals, book)

@@ -110,3 +110,36 @@ WHERE epoch_us(t.event_ts) - epoch_us(m0.event_ts) <= 60000000
     AND epoch_us(t.later_ts) - epoch_us(m1.event_ts) <= 60000000
 GROUP BY 1, 2, 3
 """
+
+CROSSOVER_ROUND_TRIPS = """
+WITH closes AS (
+    SELECT vendor, symbol, date_trunc('minute', event_ts) + INTERVAL 1 MINUTE AS signal_ts,
+        last(price ORDER BY event_ts, trade_id) AS price
+    FROM trades_raw GROUP BY 1, 2, 3
+), stances AS (
+    SELECT *, row_number() OVER w >= 20
+        AND 4 * sum(price) OVER (w ROWS 4 PRECEDING) > sum(price) OVER (w ROWS 19 PRECEDING) AS long
+    FROM closes WINDOW w AS (PARTITION BY vendor, symbol ORDER BY signal_ts)
+), signals AS (
+    FROM stances
+    QUALIFY long <> lag(long, 1, false) OVER (PARTITION BY vendor, symbol ORDER BY signal_ts)
+), stretches AS (
+    SELECT vendor, symbol, signal_ts AS entry_signal_ts, long,
+        lead(signal_ts) OVER (PARTITION BY vendor, symbol ORDER BY signal_ts) AS exit_signal_ts
+    FROM signals
+), filled AS (
+    SELECT * EXCLUDE (long),
+        (
+            SELECT first(ask_price ORDER BY event_ts, update_id) FROM book_ticker_raw q
+            WHERE q.vendor = s.vendor AND q.symbol = s.symbol AND event_ts >= entry_signal_ts
+                AND ask_price > 0 AND ask_qty > 0
+        ) AS entry_price,
+        (
+            SELECT first(bid_price ORDER BY event_ts, update_id) FROM book_ticker_raw q
+            WHERE q.vendor = s.vendor AND q.symbol = s.symbol AND event_ts >= exit_signal_ts
+                AND bid_price > 0 AND bid_qty > 0
+        ) AS exit_price
+    FROM stretches s WHERE long
+)
+SELECT *, (exit_price - entry_price)::DOUBLE / entry_price::DOUBLE AS trade_return FROM filled
+"""

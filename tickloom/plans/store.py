@@ -4,13 +4,17 @@ Each takes over the stored tables it needs from ``data_dir`` into the store at `
 into a new store in the shared work folder. Running a job again on its store changes nothing.
 """
 
+from collections.abc import Mapping, Sequence
 from datetime import datetime
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickloom.channels import BOOK, INSTRUMENT, TRADE, Channel
-from tickloom.functions.clock import utc, utc_date
+from tickloom.channels import BOOK, CHANNELS, INSTRUMENT, TRADE, Channel
+from tickloom.functions.amounts import as_double
+from tickloom.functions.clock import MINUTE, floor_time, utc, utc_date
+from tickloom.functions.columns import time_and_id
 from tickloom.operators import bars, constraints, listings, quotes
 from tickloom.session import materialize
 from tickloom.sources.inputs import (
@@ -18,14 +22,19 @@ from tickloom.sources.inputs import (
     read_listings,
     read_table,
     read_tables,
+    stream_frames,
+    stream_records,
     stream_table,
 )
 from tickloom.store import loading, rollups, upkeep
 from tickloom.store.market import DEFAULT_VENDOR, MarketStore
-from tickloom.streaming.consumers import TopicLoader
+from tickloom.streaming.consumers import ArrivalLoader, TopicLoader, new_records
+from tickloom.streaming.ingest import IngestWorker
+from tickloom.streaming.retention import load_and_expire
 
 DEFAULT_SWEEP_TIME = utc("2025-03-10 06:30")
 DEFAULT_RUN_TIME = utc("2025-03-12 00:00")
+DEFAULT_REMOVAL_TIME = utc("2025-03-16 22:00")
 
 _INPUT_TABLES = {
     "vendors": "feed_vendors",
@@ -238,6 +247,96 @@ def maintain_market_store(
     return upkeep.holdings(store)
 
 
+def expire_while_loading(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    until: datetime = DEFAULT_RUN_TIME,
+    retention_hours: int = upkeep.RETENTION_HOURS,
+    files_per_batch: int | None = None,
+) -> DataFrame:
+    """Load arriving ticks while hourly sweeps expire and compact; returns the ticks then stored."""
+    store = _open_store(spark, data_dir, out_dir, *_INPUT_TABLES)
+    streams = {
+        ArrivalLoader(store, it): stream_table(spark, data_dir, it.arrivals, files_per_batch)
+        for it in CHANNELS
+    }
+    load_and_expire(store, streams, until, retention_hours)
+    ticks = _side_by_side(store, "channel", {it.name: it.name for it in CHANNELS})
+    return ticks.withColumn("added", F.col("origin").isNotNull()).drop("origin")
+
+
+def stream_feed_to_store(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    trade_topic: str = "desk.trades",
+    book_topic: str = "desk.quotes",
+    from_beginning: bool = True,
+) -> DataFrame:
+    """The whole live path from frames to bars and snapshot; returns the stored ticks by minute.
+
+    The loaders read the topics from their beginning or, if not ``from_beginning``, pass over what
+    the store's log already held when they first attached.
+    """
+    store = _open_store(spark, data_dir, out_dir, "vendors", "symbols")
+    topics = {TRADE.name: trade_topic, BOOK.name: book_topic}
+    worker = IngestWorker(store, topics, keep_failed=True)
+    published = stream_table(spark, store.location, "topic_log")
+    if not from_beginning:
+        published = new_records(store, "loaders", published, worker.topic_log.read())
+    worker.drain(stream_frames(spark, data_dir))
+    loaders = (TopicLoader(store, it, topics[it.name], roll_up=True) for it in CHANNELS)
+    store.run_together(*(partial(loader.drain, published) for loader in loaders))
+    return (
+        _side_by_side(store, "topic", topics)
+        .groupBy("topic", *INSTRUMENT, floor_time("event_ts", MINUTE).alias("bucket_minute"))
+        .agg(
+            F.count("*").alias("ticks"),
+            F.sum(as_double("qty")).alias("qty_sum"),
+            as_double(F.max_by("price", time_and_id("event_ts", "tick_id"))).alias("last_price"),
+        )
+    )
+
+
+def remove_unused_names(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    vendors: Sequence[str] | None = None,
+    symbols: Sequence[str] | None = None,
+    as_of: datetime = DEFAULT_REMOVAL_TIME,
+) -> DataFrame:
+    """Expire old ticks, then remove the names that nothing refers to; returns each one's outcome.
+
+    It asks to remove the given ``vendors`` and ``symbols`` or, if neither is given, all names.
+    """
+    store = MarketStore(spark, out_dir)
+    # A store that was swept has been filled, and filling it again would revive removed names.
+    if store.sweeps.latest() is None:
+        _take_over(store, data_dir, *_INPUT_TABLES)
+    upkeep.maintain(store, as_of)
+    requested = [store.vendors.read(), store.symbols.read()]
+    if vendors is not None or symbols is not None:
+        requested = [
+            rows.where(F.col(kind).isin(list(names or ())))
+            for rows, kind, names in zip(requested, INSTRUMENT, (vendors, symbols))
+        ]
+    return upkeep.remove_names(store, *requested)
+
+
+def _side_by_side(store: MarketStore, label: str, labels: Mapping[str, str]) -> DataFrame:
+    """Stored trades and quotes under their channels' labels; a quote's amounts are its bid's."""
+    trade_rows, quote_rows = (
+        store.ticks(channel)
+        .read()
+        .select(F.lit(labels[channel.name]), *channel.key, *list(channel.amounts)[:2], "origin")
+        for channel in CHANNELS
+    )
+    columns = (label, *INSTRUMENT, "event_ts", "tick_id", "price", "qty", "origin")
+    return trade_rows.union(quote_rows).toDF(*columns)
+
+
 def _open_store(
     spark: SparkSession, data_dir: str, out_dir: str | None, *tables: str
 ) -> MarketStore:
@@ -266,7 +365,7 @@ def _outcome_report(outcomes: DataFrame) -> DataFrame:
 
 
 def _load_topic(store: MarketStore, data_dir: str, channel: Channel) -> DataFrame:
-    TopicLoader(store, channel).drain(stream_table(store.spark, data_dir, "topic_log"))
+    TopicLoader(store, channel).drain(stream_records(store.spark, data_dir))
     added = F.col("origin.source").eqNullSafe(channel.topic).alias("added")
     return store.ticks(channel).read().select(*channel.key, *channel.values, added)
 

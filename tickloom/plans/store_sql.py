@@ -156,3 +156,50 @@ SELECT vendor, symbol,
     max(event_ts) FILTER (update_id IS NOT NULL) AS latest_quote_ts
 FROM (({_ALL_TRADES}) UNION ALL BY NAME ({_ALL_QUOTES})) GROUP BY 1, 2
 """
+
+UNEXPIRED_TICKS = f"""
+SELECT 'trade' AS channel, vendor, symbol, event_ts, trade_id AS tick_id, price, qty, added
+FROM ({_ALL_TRADES}) WHERE event_ts >= {_CUTOFF}
+UNION ALL
+SELECT 'book', vendor, symbol, event_ts, update_id, bid_price, bid_qty, added
+FROM ({_ALL_QUOTES}) WHERE event_ts >= {_CUTOFF}
+"""
+
+MINUTES_OF_PUBLISHED_TICKS = f"""
+WITH trades AS (
+    FROM {_valid(TRADE, _FRAME_TRADES)} {sql.first_per_key(TRADE, "frame_id")}
+), quotes AS (
+    FROM {_valid(BOOK, _FRAME_QUOTES)} WHERE NOT time_assumed {sql.first_per_key(BOOK, "frame_id")}
+)
+SELECT topic, vendor, symbol, date_trunc('minute', event_ts) AS bucket_minute, count(*) AS ticks,
+    sum(qty::DOUBLE) AS qty_sum, last(price ORDER BY event_ts, tick_id)::DOUBLE AS last_price
+FROM (
+    SELECT 'desk.trades' AS topic, vendor, symbol, event_ts, trade_id AS tick_id, price, qty
+    FROM trades
+    UNION ALL
+    SELECT 'desk.quotes', vendor, symbol, event_ts, update_id, bid_price, bid_qty FROM quotes
+)
+GROUP BY 1, 2, 3, 4
+"""
+
+NAME_REMOVAL_OUTCOMES = f"""
+WITH uses AS (
+    SELECT vendor, symbol,
+        count(*) FILTER (channel = 'trade' AND stays) AS trades,
+        count(*) FILTER (channel = 'book' AND stays) AS quotes,
+        count(DISTINCT date_trunc('minute', event_ts)) FILTER (channel = 'trade') AS bars,
+        bool_or(channel = 'book')::INTEGER AS latest
+    FROM (SELECT *, event_ts >= '2025-03-09 22:00:00+00' AS stays FROM {sql.STORED_TICKS})
+    GROUP BY 1, 2
+), names AS (
+    SELECT 'vendor' AS key_kind, vendor AS key_value, trades, quotes, bars, latest
+    FROM feed_vendors LEFT JOIN uses USING (vendor)
+    UNION ALL
+    SELECT 'symbol', symbol, trades, quotes, bars, latest FROM symbols LEFT JOIN uses USING (symbol)
+)
+SELECT key_kind, key_value,
+    coalesce(sum(trades), 0)::BIGINT AS trade_rows, coalesce(sum(quotes), 0)::BIGINT AS quote_rows,
+    coalesce(sum(bars), 0)::BIGINT AS bar_rows, coalesce(sum(latest), 0)::BIGINT AS snapshot_rows,
+    if(trade_rows + quote_rows + bar_rows + snapshot_rows = 0, 'removed', 'refused') AS outcome
+FROM names GROUP BY 1, 2
+"""

@@ -12,8 +12,10 @@ from tickloom.operators import constraints, log_reports, topics
 from tickloom.sources.inputs import read_table, read_tables, stream_table
 from tickloom.sources.tables import Database
 from tickloom.streaming.consumers import KeyCounts, TopicTail, TopicTailSince
+from tickloom.streaming.monitors import ActivityReports
 
 DEFAULT_ATTACH_TIME = utc("2025-03-12 18:00")
+DEFAULT_MONITOR_START = utc("2025-03-12 03:00")
 
 
 def replay_trade_topic(spark: SparkSession, data_dir: str, topic: str = TRADE.topic) -> DataFrame:
@@ -75,6 +77,20 @@ def running_symbol_counts(
     return log_reports.running_key_counts(read_table(spark, data_dir, "topic_log"), topic, every)
 
 
+def stream_activity_reports(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    topic: str = TRADE.topic,
+    since: datetime | None = DEFAULT_MONITOR_START,
+    every: int = 50,
+) -> DataFrame:
+    """Live reports of each key's count since the moment ``since``, or with ``None`` ever."""
+    job = ActivityReports(Database(spark, out_dir), topic, since, every)
+    job.drain(stream_table(spark, data_dir, "topic_log"))
+    return job.reports.read().drop("last_offset")
+
+
 def topic_partition_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per partition of the log: repeated rows, offset holes, clock reversals and key skew."""
     return log_reports.partition_audit(read_table(spark, data_dir, "topic_log"))

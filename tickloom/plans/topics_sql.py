@@ -56,10 +56,13 @@ SELECT topic, coalesce(record_key, 'null') AS record_key,
 FROM (SELECT DISTINCT * FROM topic_log) GROUP BY 1, 2
 """
 
-RUNNING_KEY_COUNTS = """
-WITH numbered AS (
-    SELECT *, row_number() OVER (PARTITION BY partition_no ORDER BY record_offset) AS n
+_KEY_REPORTS = """
+WITH counted AS (
     FROM (SELECT DISTINCT * FROM topic_log WHERE topic = 'market.trades.raw')
+    QUALIFY bool_or({starts}) OVER (PARTITION BY partition_no ORDER BY record_offset)
+), numbered AS (
+    SELECT *, row_number() OVER (PARTITION BY partition_no ORDER BY record_offset) AS n
+    FROM counted
 )
 SELECT report.partition_no, report.n AS records_seen,
     coalesce(seen.record_key, 'null') AS record_key,
@@ -69,6 +72,9 @@ JOIN numbered seen ON seen.partition_no = report.partition_no AND seen.n <= repo
 WHERE report.n % 50 = 0 GROUP BY 1, 2, 3, 4
 """
 
+RUNNING_KEY_COUNTS = _KEY_REPORTS.format(starts="true")
+KEY_COUNTS_SINCE_ATTACHING = _KEY_REPORTS.format(starts="record_ts >= '2025-03-12 03:00:00+00'")
+
 PARTITION_AUDIT = """
 WITH records AS (
     SELECT *, lag(record_ts) OVER (PARTITION BY topic, partition_no ORDER BY record_offset) AS prior
