@@ -1,6 +1,7 @@
 """Every job whose result SQL can state gives exactly that result."""
 
 import re
+from unittest import mock
 
 import pytest
 
@@ -65,6 +66,12 @@ STATEMENTS = {
     store.refresh_minute_bars: store_sql.REFRESHED_BARS,
     store.expire_raw_ticks: store_sql.SWEEP_COUNTS,
     store.maintain_market_store: store_sql.MAINTAINED_HOLDINGS,
+    store.expire_while_loading: store_sql.UNEXPIRED_TICKS,
+    store.stream_feed_to_store: store_sql.MINUTES_OF_PUBLISHED_TICKS,
+    store.remove_unused_names: store_sql.NAME_REMOVAL_OUTCOMES,
+    topics.stream_activity_reports: topics_sql.KEY_COUNTS_SINCE_ATTACHING,
+    live.stream_worker_metrics: live_sql.WORKER_READINGS,
+    quotes.backtest_bar_crossover: quotes_sql.CROSSOVER_ROUND_TRIPS,
     quality.trade_rule_violations: quality_sql.TRADE_VIOLATIONS,
     quality.quote_rule_violations: quality_sql.QUOTE_VIOLATIONS,
     quality.fk_check: quality_sql.TICKS_WITHOUT_PARENT,
@@ -117,7 +124,7 @@ STATEMENTS = {
     cross_market.return_correlations: cross_market_sql.RETURN_CORRELATIONS,
     cross_market.comoving_symbol_groups: cross_market_sql.COMOVING_GROUPS,
     live.stream_minute_bars: live_sql.LIVE_BARS,
-    live.stream_ohlcv: live_sql.CLOSED_BARS,
+    live.stream_ohlcv: trades_sql.MINUTE_BARS,
     live.stream_latest_quotes: live_sql.LIVE_SNAPSHOT,
     live.stream_ingest_metrics: live_sql.SLIDING_FRAME_COUNTS,
     live.stream_trade_quote_match: live_sql.MATCHED_TRADES,
@@ -130,13 +137,44 @@ STATEMENTS = {
 UNSCALABLE = re.compile("CartesianProduct|NestedLoopJoin|SinglePartition|BatchEvalPython")
 
 
+@pytest.fixture(scope="module", autouse=True)
+def guarded_steps(spark):
+    """Hold what is checkpointed or written along the way to the same rule as the results."""
+    frame = type(spark.range(0))
+
+    def guarded(step):
+        def run(rows):
+            assert not UNSCALABLE.findall(physical_plan(rows))
+            return step(rows)
+
+        return run
+
+    steps = {"checkpoint": guarded(frame.checkpoint), "write": property(guarded(frame.write.fget))}
+    with mock.patch.multiple(frame, **steps):
+        yield
+
+
 @pytest.mark.parametrize("data", ["sample", "awkward"])
 @pytest.mark.parametrize("job", STATEMENTS, ids=lambda job: job.__name__)
 def test_the_result_equals_its_statement(spark, sample_dir, awkward_dir, with_siblings, job, data):
     def check(job, data):
         data_dir = {"sample": sample_dir, "awkward": awkward_dir}[data]
         result = job(spark, data_dir)
-        assert not UNSCALABLE.search(physical_plan(result))
+        assert not UNSCALABLE.findall(physical_plan(result))
         assert_matches_sql(result, data_dir, STATEMENTS[job])
 
     with_siblings(check)
+
+
+@pytest.mark.parametrize("job", [trades.minute_bars, quality.dedup_trades])
+def test_ticks_are_aggregated_without_a_sort(spark, sample_dir, job):
+    plan = physical_plan(job(spark, sample_dir))
+    assert "HashAggregate" in plan and "Sort" not in plan
+
+
+@pytest.mark.parametrize("job", [quotes.trades_with_quotes, quotes.execution_costs])
+def test_after_the_cuts_are_drawn_an_asof_join_scans_each_table_once(spark, sample_dir, job):
+    result = job(spark, sample_dir)
+    result.collect()
+    executed = physical_plan(result).partition("Initial Plan")[0]
+    assert executed.count("Scan parquet") == 2 and "ReusedExchange" in executed
