@@ -20,7 +20,7 @@ from tickloom.llm.execution import Columns, join_on_id, map_texts, store, text_f
 from tickloom.llm.kneser_ney import KneserNey
 from tickloom.llm.words import SPACE, Folded, span_hashes
 
-STEM_LENGTHS = (6, 4)
+LONG_STEM, SHORT_STEM = 6, 4
 
 # A term must be this many times as usual in toxic documents, with a G statistic that chance
 # exceeds about once in ten thousand tries.
@@ -112,7 +112,7 @@ def _score(spark: SparkSession, model: ToxicityModel) -> Column:
 def _word_forms(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """The terms of the distinct words, which of those each word is, and the words of each text.
 
-    The terms are hashes: a first row for whole words and one for each length of stem.
+    The terms are hashes: a row each for the long stems, the whole words and the short stems.
     """
     folded = Folded(texts, gap=2)
     in_word = folded.codes > SPACE
@@ -127,14 +127,16 @@ def _word_forms(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray]
     instance = np.empty(len(coded.dictionary), np.int64)
     instance[which] = np.arange(len(which))
     starts, ends = starts[instance], ends[instance]
-    stems = [hashed(starts, np.minimum(ends, starts + size)) + size for size in STEM_LENGTHS]
-    return np.array([coded.dictionary.to_numpy(), *stems]), which, counts
+    long, short = (
+        hashed(starts, np.minimum(ends, starts + size)) + size for size in (LONG_STEM, SHORT_STEM)
+    )
+    return np.array([long, coded.dictionary.to_numpy(), short]), which, counts
 
 
 def _ngrams(texts: list[bytes], terms: np.ndarray, order: int) -> tuple[np.ndarray, np.ndarray]:
     """The n-gram that ends at each word, and the words of each text.
 
-    A word stands for itself if the vocabulary has it, or else for its longest stem there.
+    A word is the first of its terms that the vocabulary has, so that inflections share counts.
     """
     forms, which, counts = _word_forms(texts)
     symbols = np.full(forms.shape[1], _OTHER)
