@@ -76,9 +76,8 @@ def shingle_classes(spark: SparkSession, data_dir: str) -> DataFrame:
 def repeat_removal(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words each document loses to 13-word repeats, and a digest of those it keeps."""
     documents = read_table(spark, data_dir, "documents")
-    kept = substring_dedup.without_repeats(documents, min_words=13)
-    spaced = F.regexp_replace(F.coalesce("text", F.lit("")), r"[ \x09-\x0D]{2,}|[\x09-\x0D]", " ")
-    return kept.withColumn("kept_sha256", F.sha2(F.trim(spaced), 256)).drop("text")
+    kept = substring_dedup.without_repeats(documents, min_words=13, single_spaced=True)
+    return kept.withColumn("kept_sha256", F.sha2(F.coalesce("text", F.lit("")), 256)).drop("text")
 
 
 def metadata_shards(spark: SparkSession, data_dir: str, shards: int = 8) -> DataFrame:

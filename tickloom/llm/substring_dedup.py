@@ -19,11 +19,10 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tickloom.llm.arrays import as_lists, fields, mix, owners, portions, ranges, run_starts
+from tickloom.llm.arrays import as_lists, fields, mix, owners, ranges, run_starts
 from tickloom.llm.execution import (
     Columns,
     map_batches,
@@ -52,13 +51,16 @@ def find_repeats(documents: DataFrame, min_words: int = 50) -> DataFrame:
     return _repeats(_texts(documents), min_words).select("doc_id", F.inline("spans"))
 
 
-def without_repeats(documents: DataFrame, min_words: int = 50) -> DataFrame:
+def without_repeats(
+    documents: DataFrame, min_words: int = 50, single_spaced: bool = False
+) -> DataFrame:
     """Per document: ``doc_id``, ``n_words``, ``n_removed`` and the ``text`` that is left.
 
     The repeats of ``find_repeats`` go, each with the white space after it, or before it at the
-    end of a text. All else stays as written, and a null text stays null.
+    end of a text. All else stays as written, unless ``single_spaced`` asks for just the kept words
+    with one space between them. A null text stays null.
     """
-    joined, outcome = _with_outcome(_texts(documents), min_words)
+    joined, outcome = _with_outcome(_texts(documents), min_words, single_spaced)
     return joined.select(
         "doc_id",
         outcome["n_words"].alias("n_words"),
@@ -115,14 +117,17 @@ class _Matcher:
         runs = window_hashes(hashes, self.anchor_words)
         counts = np.maximum(words.counts - self.min_words + 1, 0)
         windows = ranges(begins, counts)
-        choices = sliding_window_view(runs, self.reach + 1)
-        picked = windows.copy()
-        for part in portions(np.full(len(windows), self.reach + 1), 1 << 18):
-            picked[part] += choices[windows[part]].argmin(axis=1)
+        # With the offset in its low bits, the smallest hash tells where it is. Ties go left.
+        offset_bits = np.uint64((1 << self.reach.bit_length()) - 1)
+        ranks = runs & ~offset_bits
+        smallest = ranks[: -self.reach].copy()
+        for offset in range(1, self.reach + 1):
+            np.minimum(smallest, ranks[offset:][: len(smallest)] | np.uint64(offset), out=smallest)
+        picked = windows + (smallest[windows] & offset_bits).view(np.int64)
         first = run_starts(picked)
         places = picked[first]
         anchors = runs[places].view(np.int64)
-        holders = np.searchsorted(begins, places, "right") - 1
+        holders = owners(np.diff(np.searchsorted(places, begins), append=len(places)))
         return _Seeds(
             hashes, begins, anchors, places, holders, windows[first], windows[np.roll(first, -1)]
         )
@@ -140,10 +145,10 @@ class _Matcher:
         ``first_only`` gives the first occurrence of each anchor; otherwise all the others.
         """
         seeds = self._winnow(texts)
-        positions, in_first_document = fields(wanted.flatten())
+        positions, in_first_document = np.divmod(wanted.flatten().to_numpy(), 2)
         places = seeds.begins[owners(wanted.value_lengths().to_numpy())] + positions
         chosen = np.searchsorted(seeds.places, places)
-        leading = np.sort(chosen[in_first_document])
+        leading = np.sort(chosen[in_first_document == 1])
         leading = leading[np.unique(seeds.anchors[leading], return_index=True)[1]]
         chosen = leading if first_only else np.setdiff1d(chosen, leading, assume_unique=True)
         steps = np.arange(self.reach)
@@ -225,10 +230,10 @@ def _first_holders(occurrences: DataFrame, key: str) -> DataFrame:
 
 
 def _shared_seeds(texts: DataFrame, matcher: _Matcher) -> DataFrame:
-    """Per document, where its shared anchors are and whether it is their first holder."""
+    """Per document, its shared anchors: twice the position, plus 1 if it is their first holder."""
     schema = "anchor bigint, doc_id bigint, position int"
     anchors = map_texts(texts, matcher.anchors, schema, "doc_id")
-    seed = F.struct("position", F.col("doc_id") == F.col("first_id"))
+    seed = 2 * F.col("position") + (F.col("doc_id") == F.col("first_id")).cast("int")
     return (
         anchors.join(store(_first_holders(anchors, "anchor")), "anchor")
         .select("doc_id", seed.alias("seed"))
@@ -267,19 +272,22 @@ def _merge_spans(batch: pa.RecordBatch) -> Iterator[Columns]:
     yield ids, as_lists(spans, np.bincount(shift[opens] >> 32, minlength=len(ids)))
 
 
-def _with_outcome(documents: DataFrame, min_words: int) -> tuple[DataFrame, Column]:
+def _with_outcome(
+    documents: DataFrame, min_words: int, single_spaced: bool = False
+) -> tuple[DataFrame, Column]:
     """The documents with one more column at the end, which ``_cut`` fills, and that column."""
     key, spans, outcome = (unused_name(documents, it) for it in ("repeater", "spans", "outcome"))
     repeats = _repeats(documents, min_words).toDF(key, spans)
     returns = "struct<n_words: bigint, n_removed: bigint, left: binary>"
-    cut = text_function(documents.sparkSession, _cut, returns, spans)
+    work = partial(_cut, single_spaced=single_spaced)
+    cut = text_function(documents.sparkSession, work, returns, spans)
     joined = documents.join(repeats, F.col("doc_id") == F.col(key), "left")
     # Behind a generator, a filter on the outcome does not evaluate it a second time.
     return joined.withColumn(outcome, F.explode(F.array(cut))).drop(key, spans), F.col(outcome)
 
 
-def _cut(texts: list[bytes], spans: pa.Array) -> pa.StructArray:
-    """Per text: its words, those removed, and what is ``left`` (null if none were removed)."""
+def _cut(texts: list[bytes], spans: pa.Array, single_spaced: bool) -> pa.StructArray:
+    """Per text: its words, those removed, and what is ``left`` (or null for no change)."""
     words = Words(texts)
     removed, left = np.zeros(len(texts), np.int64), [None] * len(texts)
     for row in np.flatnonzero(spans.is_valid()):
@@ -290,5 +298,8 @@ def _cut(texts: list[bytes], spans: pa.Array) -> pa.StructArray:
         kept = b"".join(texts[row][start:stop] for start, stop in gaps)
         left[row] = kept.rstrip() if ends[-1] == words.counts[row] else kept
         removed[row] = (ends - starts).sum()
+    if single_spaced:
+        current = (text if kept is None else kept for text, kept in zip(texts, left))
+        left = [b" ".join(kept.split()) if text else None for text, kept in zip(texts, current)]
     columns = [words.counts, removed, pa.array(left, pa.binary())]
     return pa.StructArray.from_arrays(columns, ["n_words", "n_removed", "left"])

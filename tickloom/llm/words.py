@@ -5,7 +5,7 @@ from functools import cache
 
 import numpy as np
 
-from tickloom.llm.arrays import bounds, mix, ranges
+from tickloom.llm.arrays import bounds, mix, ranges, run_sums
 
 SPACE = 32
 
@@ -40,12 +40,19 @@ class Words:
 def span_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
     """64-bit hashes of non-empty spans of bytes. ``data`` must go on for 7 bytes past the last."""
     eights = np.ndarray((len(data) - 7,), "<u8", data, strides=(1,))
-    pieces = (ends - starts + 7) >> 3
-    first = bounds(pieces)
-    at = np.repeat(starts - 8 * first[:-1], pieces) + 8 * np.arange(first[-1])
-    to_go = np.repeat(ends, pieces) - at
-    content = eights[at] & _LOW_BYTES[np.minimum(to_go, 8)]
-    return np.add.reduceat(mix(content + to_go.view(np.uint64) * _ODD), first[:-1])
+
+    def piece_hashes(at: np.ndarray, to_go: np.ndarray) -> np.ndarray:
+        content = eights[at] & _LOW_BYTES.take(to_go, mode="clip")
+        return mix(content + to_go.view(np.uint64) * _ODD)
+
+    lengths = ends - starts
+    hashes = piece_hashes(starts, lengths)
+    longer = np.flatnonzero(lengths > 8)
+    further = (lengths[longer] - 1) >> 3
+    at = np.repeat(starts[longer], further) + 8 * ranges(1, further)
+    rest = piece_hashes(at, np.repeat(ends[longer], further) - at)
+    hashes[longer] += run_sums(rest, bounds(further))
+    return hashes
 
 
 def window_hashes(hashes: np.ndarray, width: int) -> np.ndarray:
