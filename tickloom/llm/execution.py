@@ -59,27 +59,31 @@ def map_texts(
     """
     return map_batches(
         rows.select(utf8().alias("text"), *others),
-        lambda batch: (work(*chunk) for chunk in _chunks(*batch.columns)),
+        lambda batch: (work(*chunk) for chunk in _chunks(CHUNK_BYTES, *batch.columns)),
         schema,
     )
 
 
 def text_function(
-    spark: SparkSession, work: Callable[..., np.ndarray | pa.Array], returns: str, *others: str
+    spark: SparkSession,
+    work: Callable[..., np.ndarray | pa.Array],
+    returns: str,
+    *others: str,
+    chunk_bytes: int = CHUNK_BYTES,
 ) -> Column:
     """Like ``map_texts``, as a column: ``work`` returns one value for each text."""
     ship_package(spark)
     target = to_arrow_type(DataType.fromDDL(returns))
 
     def run(*columns: pa.Array) -> pa.Array:
-        values = [pa.array(work(*chunk)).cast(target) for chunk in _chunks(*columns)]
+        values = [pa.array(work(*chunk)).cast(target) for chunk in _chunks(chunk_bytes, *columns)]
         return pa.chunked_array(values, target).combine_chunks()
 
     return F.arrow_udf(run, returns)(utf8(), *others)
 
 
-def _chunks(texts: pa.Array, *others: pa.Array) -> Iterator[tuple]:
-    for part in portions(pc.binary_length(texts).to_numpy() + 64, CHUNK_BYTES):
+def _chunks(limit: int, texts: pa.Array, *others: pa.Array) -> Iterator[tuple]:
+    for part in portions(pc.binary_length(texts).to_numpy() + 64, limit):
         yield texts[part].to_pylist(), *(column[part] for column in others)
 
 

@@ -2,11 +2,12 @@
 
 import base64
 import os
-from functools import cached_property, lru_cache
+from functools import cached_property
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import tiktoken
 from pyspark.sql import Column, SparkSession
 
@@ -19,8 +20,11 @@ DEFAULT_RANKS = "byte_bpe_50k.tiktoken"
 # The pattern that cuts a text into the pieces within which these vocabularies merge bytes.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
-_REMEMBERED_WORDS = 1 << 18
-_LONGEST_REMEMBERED = 64
+# The more text is counted at once, the smaller the share of its words that are distinct.
+_COUNTED_AT_ONCE = 1 << 24
+
+# Whether a byte begins a character that is surely not white space.
+_IS_VISIBLE = (np.arange(256) > SPACE) & ~np.isin(np.arange(256), [0xC2, 0xE1, 0xE2, 0xE3])
 
 
 class Tokenizer:
@@ -37,8 +41,10 @@ class Tokenizer:
     def _encoding(self) -> tiktoken.Encoding:
         pairs = map(bytes.split, self._ranks.splitlines())
         ranks = {base64.b64decode(token): int(rank) for token, rank in pairs}
+        # Never emitted, but without any special token the encoder would look for one at each byte.
+        special = {"<|endoftext|>": max(ranks.values()) + 1}
         return tiktoken.Encoding(
-            "ranks", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={}
+            "ranks", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens=special
         )
 
     def encode(self, text: bytes) -> list[int]:
@@ -46,38 +52,54 @@ class Tokenizer:
         return self._encoding.encode_ordinary(text.decode(errors="replace"))
 
     @cached_property
-    def _word_length(self):
-        return lru_cache(_REMEMBERED_WORDS)(lambda word: len(self.encode(word)))
+    def _token_bytes(self) -> np.ndarray:
+        """The length of each token, by id."""
+        tokens = self._encoding.token_byte_values()
+        sizes = np.zeros(self._encoding.n_vocab, np.int64)
+        sizes[list(map(self._encoding.encode_single_token, tokens))] = list(map(len, tokens))
+        return sizes
 
     def lengths(self, texts: list[bytes]) -> np.ndarray:
-        """The exact number of tokens in each text.
+        """The exact number of tokens in each UTF-8 text.
 
-        A space next to a visible ASCII character always begins a token. The texts are cut there,
-        so that a word which recurs is encoded once.
+        A space before a visible character always begins a token, whatever stands before it. The
+        texts are cut into words there, and the distinct words are encoded once, as a single text.
         """
+        texts = [it if it.isascii() else it.decode(errors="replace").encode() for it in texts]
         data = np.frombuffer(b"".join(texts), np.uint8)
         text_edges = bounds([len(text) for text in texts])
-        visible = data - np.uint8(SPACE + 1) < 94
-        cut = np.zeros(len(data) + 1, bool)
-        cut[1:-2] = (data[1:-1] == SPACE) & (visible[:-2] | visible[2:])
-        cut[text_edges] = True
-        edges = np.flatnonzero(cut)
+        begins_word = np.zeros(len(data) + 1, bool)
+        begins_word[:-2] = (data[:-1] == SPACE) & _IS_VISIBLE[data[1:]]
+        begins_word[text_edges - 1] = False
+        heads = np.unique(text_edges[~begins_word[text_edges]])
+        begins_word[heads] = True
+        edges = np.flatnonzero(begins_word)
         buffers = [None, pa.py_buffer(edges), pa.py_buffer(data)]
         words = pa.Array.from_buffers(pa.large_binary(), len(edges) - 1, buffers)
-        coded = words.dictionary_encode()
-        remembered = self._word_length
-        known = [
-            remembered(word) if len(word) <= _LONGEST_REMEMBERED else len(self.encode(word))
-            for word in coded.dictionary.to_numpy(zero_copy_only=False)
-        ]
-        each = np.array(known, np.int64)[coded.indices.to_numpy()]
-        return run_sums(each, np.searchsorted(edges, text_edges))
+        words = words.dictionary_encode()
+        which = words.indices.to_numpy()
+
+        # What precedes a text's first word could merge with anything put before it.
+        is_head = np.zeros(len(words.dictionary), bool)
+        is_head[which[np.searchsorted(edges, heads[:-1])]] = True
+        counts = np.empty(len(is_head), np.int64)
+        counts[is_head] = [len(self.encode(it.as_py())) for it in words.dictionary.filter(is_head)]
+        counts[~is_head] = self._word_lengths(words.dictionary.filter(~is_head))
+        return run_sums(counts[which], np.searchsorted(edges, text_edges))
+
+    def _word_lengths(self, words: pa.LargeBinaryArray) -> np.ndarray:
+        edges = bounds(pc.binary_length(words).to_numpy())
+        joined = words.buffers()[2][: edges[-1]].to_pybytes().decode()
+        ids = self._encoding.encode_to_numpy(joined, disallowed_special=())
+        return np.diff(np.searchsorted(bounds(self._token_bytes[ids]), edges))
 
 
 def token_count(spark: SparkSession, tokenizer: Tokenizer) -> Column:
     """The number of tokens in the ``text`` column; 0 for null."""
     shared = spark.sparkContext.broadcast(tokenizer)
-    return text_function(spark, lambda texts: shared.value.lengths(texts), "bigint")
+    return text_function(
+        spark, lambda texts: shared.value.lengths(texts), "bigint", chunk_bytes=_COUNTED_AT_ONCE
+    )
 
 
 def token_ids(spark: SparkSession, tokenizer: Tokenizer) -> Column:
