@@ -10,7 +10,8 @@ Join" (2017):
 
 Equal sets are first reduced to one, and sets with too many shingles of their own are set aside.
 Similar sets travel together in packs of bounded size, so a large group of near copies is spread
-over tasks and its pairs never become rows. Shingles are compared by 64-bit hashes.
+over tasks and its pairs never become rows. Those of the group that lie so close to its core that
+any two must link are not compared with each other at all. Shingles are compared by 64-bit hashes.
 """
 
 from fractions import Fraction
@@ -33,7 +34,7 @@ from tickloom.llm.execution import (
 )
 from tickloom.llm.words import Words, window_hashes
 from tickloom.operators.graph import component_roots
-from tickloom.operators.lookup import join_lookup
+from tickloom.operators.lookup import Lookup, join_lookup
 
 POSITION_BLOCKS = 4
 PACK_SHINGLES = 500_000
@@ -65,8 +66,8 @@ def similarity_classes(
     texts = one_row_per_id(texts)
     members = _with_equal_sets(texts, shingle_words)
     sets = _screened_sets(texts, members, shingle_words, ratio)
-    packed = _packed(_shared_shingles(texts, sets, shingle_words, ratio), pack_sets)
-    linked = _linked_sets(packed, ratio)
+    packed = _packed(_shared_shingles(texts, sets, shingle_words, ratio), ratio, pack_sets)
+    linked = store(_linked_in_tiles(packed, ratio).union(_linked_in_cliques(packed)))
     roots = component_roots(linked, [], ["set_id", "joined_to"]).toDF("set_id", "root")
     partners = linked.groupBy("set_id").agg(F.sum("partners").alias("partners"))
     return members.join(store(partners.join(roots, "set_id", "left")), "set_id", "left").select(
@@ -197,13 +198,44 @@ def _shared_shingles(texts: DataFrame, sets: DataFrame, width: int, ratio: Fract
     )
 
 
-def _packed(sets: DataFrame, pack_sets: int) -> DataFrame:
-    """Each set with its ``pack``: its family, or a part of a family that is too large."""
-    load = F.greatest(F.count("*") / pack_sets, F.sum(F.size("shared")) / PACK_SHINGLES)
-    parts = sets.groupBy("family").agg(F.ceil(load).alias("parts")).where(F.col("parts") > 1)
-    part = F.pmod(F.xxhash64("doc_id"), F.coalesce("parts", F.lit(1)))
-    with_parts = join_lookup(sets, store(parts), ["family"], "left")
-    return with_parts.withColumn("pack", F.xxhash64("family", part))
+def _packed(sets: DataFrame, ratio: Fraction, pack_sets: int) -> DataFrame:
+    """Each set with its ``pack``: its family, or a part of a family that is too large.
+
+    In such a family, a set also has a ``clique`` if it uses at most half of the difference from
+    the family's core that the threshold allows. Any two sets of a clique link.
+    """
+    members, parts = F.count("*"), F.col("parts")
+    load = F.greatest(members / pack_sets, F.sum(F.size("shared")) / PACK_SHINGLES)
+    sized = sets.groupBy("family").agg(members.alias("members"), F.ceil(load).alias("parts"))
+    large = store(sized.where(parts > 1))
+    held_by_most = F.when(2 * F.col("count") > F.col("members"), F.col("shingle"))
+    cores = store(
+        join_lookup(sets, large, ["family"])
+        .withColumn("shingle", F.explode("shared"))
+        .groupBy(*large.columns, "shingle")
+        .count()
+        .groupBy("family", parts)
+        .agg(F.collect_list(held_by_most).alias("core"))
+    )
+    core = F.array_size("core").cast("bigint")
+    inside = F.array_size(F.array_intersect("core", "shared"))
+    difference = (core - inside) * ratio.denominator + (F.col("size") - inside) * ratio.numerator
+    is_close = 2 * difference <= core * (ratio.denominator - ratio.numerator)
+    part = F.pmod(F.xxhash64("doc_id"), F.coalesce(parts, F.lit(1)))
+    return store(
+        join_lookup(sets, cores, ["family"], "left")
+        .withColumn("clique", F.when(is_close, F.xxhash64("family")))
+        .withColumn("pack", F.xxhash64("family", part, "clique"))
+        .drop("family", "parts", "core")
+    )
+
+
+def _linked_in_cliques(sets: DataFrame) -> DataFrame:
+    """Each set of a clique, the clique's first set, and how many others the clique stands for."""
+    close = sets.where(F.col("clique").isNotNull()).select("clique", "doc_id", "copies")
+    totals = F.min("doc_id").alias("first"), F.sum("copies").alias("all")
+    joined = join_lookup(close, store(close.groupBy("clique").agg(*totals)), ["clique"])
+    return joined.select("doc_id", "first", F.col("all") - F.col("copies"))
 
 
 def _candidate_tiles(sets: DataFrame, ratio: Fraction) -> DataFrame:
@@ -213,6 +245,7 @@ def _candidate_tiles(sets: DataFrame, ratio: Fraction) -> DataFrame:
     They can only link if their ratios of passed to ahead add up to at most ``(1 - t) / t``. An
     entry's block tells how much of that allowance it has used. A probe joins only the blocks that
     the rest of the allowance reaches, and none after its own, as those probe it in turn.
+    The packs of a clique are indexed as one.
     """
     size, shared, block = F.col("size"), F.size("shared"), F.col("block")
     spare = ratio.denominator - ratio.numerator
@@ -225,7 +258,8 @@ def _candidate_tiles(sets: DataFrame, ratio: Fraction) -> DataFrame:
         ahead.cast("bigint") * max(spare, 1),
     )
     entries = store(
-        sets.select("pack", size, shared.alias("n_shared"), F.posexplode(prefix))
+        sets.withColumn("pack", F.coalesce("clique", "pack"))
+        .select("pack", size, shared.alias("n_shared"), F.posexplode(prefix))
         .groupBy(F.col("col").alias("shingle"), "pack")
         .agg(F.min(used).alias("block"), F.min(size).alias("least"), F.max(size).alias("most"))
     )
@@ -234,7 +268,7 @@ def _candidate_tiles(sets: DataFrame, ratio: Fraction) -> DataFrame:
         F.explode(F.sequence(F.lit(0), F.least(block, POSITION_BLOCKS - block))).alias("block"),
         F.struct("pack", "least", "most").alias("probe"),
     )
-    return (
+    tiles = (
         probes.join(entries, ["shingle", "block"])
         .where(F.col("pack") != F.col("probe.pack"))
         .where(_reaches(F.col("most"), F.col("probe.least"), ratio))
@@ -243,16 +277,22 @@ def _candidate_tiles(sets: DataFrame, ratio: Fraction) -> DataFrame:
         .toDF("left", "right")
         .distinct()
     )
+    of_cliques = Lookup(store(sets.select("clique", "pack").dropna().distinct()), ["clique"])
+    for side in ("left", "right"):
+        tiles = of_cliques.join(tiles.withColumnRenamed(side, "clique"), "left")
+        tiles = tiles.withColumn(side, F.coalesce("pack", "clique")).drop("pack", "clique")
+    return tiles
 
 
-def _linked_sets(sets: DataFrame, ratio: Fraction) -> DataFrame:
+def _linked_in_tiles(sets: DataFrame, ratio: Fraction) -> DataFrame:
     """Per tile and linked ``set_id``: a set it is ``joined_to``, and its ``partners`` there."""
     member = F.struct("doc_id", "size", "copies", "shared")
-    gathered = sets.repartition("pack").groupBy("pack").agg(F.collect_list(member))
-    packs = store(map_batches(gathered, set_packs.encode_packs, "pack bigint, content binary"))
+    gathered = sets.repartition("pack").groupBy("pack", "clique").agg(F.collect_list(member))
+    schema = "pack bigint, clique bigint, content binary"
+    packs = store(map_batches(gathered, set_packs.encode_packs, schema))
     across = store(_candidate_tiles(sets, ratio))
     for side in ("left", "right"):
-        across = across.join(packs.toDF(side, f"{side}_pack"), side).drop(side)
-    tiles = across.union(packs.select("content", F.lit(None)))
+        across = across.join(packs.drop("clique").toDF(side, f"{side}_pack"), side).drop(side)
+    within = packs.where(F.col("clique").isNull()).select("content", F.lit(None))
     schema = "set_id bigint, joined_to bigint, partners bigint"
-    return store(map_batches(tiles, partial(set_packs.link_tiles, ratio=ratio), schema))
+    return map_batches(across.union(within), partial(set_packs.link_tiles, ratio=ratio), schema)

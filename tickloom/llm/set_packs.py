@@ -82,9 +82,9 @@ class Pack(NamedTuple):
 
 
 def encode_packs(batch: pa.RecordBatch) -> Iterator[Columns]:
-    """Turn rows of a key and a list of members into rows of that key and their pack."""
-    keys, groups = batch.columns
-    yield keys, pa.array([Pack.of(group.values).to_bytes() for group in groups])
+    """Turn rows of keys and a list of members into rows of those keys and their pack."""
+    *keys, groups = batch.columns
+    yield *keys, pa.array([Pack.of(group.values).to_bytes() for group in groups])
 
 
 def link_tiles(batch: pa.RecordBatch, ratio: Fraction) -> Iterator[Columns]:
