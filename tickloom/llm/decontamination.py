@@ -35,17 +35,17 @@ def find_leaks(
     closest passage. All passages found lie between characters ``char_start`` (from 0) and
     ``char_end`` (exclusive) of the document, which is searched whole.
 
-    Null and empty texts match nothing, and so do items without an id or shorter than the budget's
-    ``min_length``. Each document row is judged by itself, whatever its id, so a repeated row is
-    reported again. Repeated items count once, but two texts under one id are two items. No other
-    column is read. If either table is empty, there are no rows.
+    Null and empty texts match nothing, and so do items shorter than the budget's ``min_length``.
+    Ids are only passed on, null or not. Each document row is judged by itself, so a repeated row
+    is reported again. Repeated items count once, but two texts under one id are two items. No
+    other column is read. If either table is empty, there are no rows.
     """
     found = (
         documents.select("doc_id", leaks.alias("leaks")).select("doc_id", F.inline_outer("leaks"))
         for leaks in _searches(benchmark, budget, block_bytes)
     )
     # An inner generator would make Spark test for emptiness first, and so search twice.
-    return reduce(DataFrame.union, found).where(F.col("item_id").isNotNull())
+    return reduce(DataFrame.union, found).where(F.col("edits").isNotNull())
 
 
 def drop_contaminated(
@@ -65,13 +65,13 @@ def _searches(benchmark: DataFrame, budget: EditBudget, block_bytes: int) -> Ite
     """For each block of the benchmark, a column that lists its items found in ``text``."""
     spark = benchmark.sparkSession
 
-    def search(block: list[tuple[int, bytes]]) -> Column:
-        ids = np.array([item_id for item_id, _ in block], np.int64)
+    def search(block: list[tuple[int | None, bytes]]) -> Column:
+        ids = pa.array([item_id for item_id, _ in block], pa.int64())
         index = PassageIndex([text for _, text in block], budget)
         shared = spark.sparkContext.broadcast((index, ids))
         return text_function(spark, lambda texts: _leaks(texts, *shared.value), _LEAKS)
 
-    items = benchmark.select(F.col("item_id").cast("bigint"), utf8().alias("text")).dropna()
+    items = benchmark.select(F.col("item_id").cast("bigint"), utf8().alias("text"))
     block, size = [], 0
     for item_id, text in items.distinct().toLocalIterator(prefetchPartitions=True):
         if block and size + len(text) > block_bytes:
@@ -82,13 +82,13 @@ def _searches(benchmark: DataFrame, budget: EditBudget, block_bytes: int) -> Ite
     yield search(block)
 
 
-def _leaks(texts: list[bytes], index: PassageIndex, ids: np.ndarray) -> pa.ListArray:
+def _leaks(texts: list[bytes], index: PassageIndex, ids: pa.Array) -> pa.ListArray:
     """Sum up the passages found in each text by item."""
     found = index.search(texts)
     holders, items, edits, starts, ends = found[:, np.lexsort(found[1::-1])]
     first = np.flatnonzero(run_starts(holders) | run_starts(items))
     columns = [
-        ids[items[first]],
+        ids.take(items[first]),
         np.minimum.reduceat(edits, first),
         np.minimum.reduceat(starts, first),
         np.maximum.reduceat(ends, first),

@@ -71,7 +71,7 @@ def measure_recall(
     """
     vectors = _usable(embeddings, F.lit(False))
     neighbours = store(neighbours)
-    asked = vectors.join(neighbours.select(F.col("query_id").alias("vec_id")), "vec_id", "left_semi")
+    asked = vectors.join(neighbours.select("query_id").toDF("vec_id"), "vec_id", "left_semi")
     width = vectors.agg(F.max(F.size("vector"))).first()[0] or 1
     truth = _ranked(_exhaustive(vectors, _sample(asked, sample_rows, seed=1), count, width))
     keys = ["query_id", "vec_id"]
