@@ -1,7 +1,8 @@
 """The Spark session and the data sets that the tests share."""
 
+import inspect
 import os
-from concurrent.futures import ThreadPoolExecutor
+from concurrent.futures import Future, ThreadPoolExecutor
 from pathlib import Path
 
 import pytest
@@ -55,26 +56,37 @@ def awkward_dir(tmp_path_factory, awkward_tables) -> str:
 
 
 @pytest.fixture(scope="session")
-def _pool(spark, awkward_dir):
+def outcomes(spark, awkward_dir) -> dict[pytest.Function, Future]:
+    """The results of the tests that have run side by side."""
     # A session's first stream sets up Spark's calls into Python, which must not happen twice.
     live.stream_latest_quotes(spark, awkward_dir)
-    with ThreadPoolExecutor(max_workers=4) as pool:
-        yield pool, {}
-        pool.shutdown(cancel_futures=True)
+    return {}
 
 
-@pytest.fixture
-def with_siblings(request, _pool):
-    """Run a test's check on its parameters, and start its other selected cases alongside.
+@pytest.hookimpl(tryfirst=True)
+def pytest_pyfunc_call(pyfuncitem: pytest.Function) -> bool | None:
+    """Run all of a module's ``side_by_side`` tests when the first is due, and report each in turn.
 
-    A single small query leaves most cores idle, so this cuts the waiting several times over.
+    A single small query leaves most cores idle, so this cuts the waiting several times over. Such
+    tests patch nothing, and take no fixture of function scope but ``tmp_path``.
     """
-    pool, started = _pool
-
-    def run(check) -> None:
-        for case in request.session.items:
-            if case.function is request.function and case not in started:
-                started[case] = pool.submit(check, **case.callspec.params)
-        started[request.node].result()
-
-    return run
+    if not pyfuncitem.get_closest_marker("side_by_side"):
+        return None
+    fixture = pyfuncitem._request.getfixturevalue
+
+    def arguments(test: pytest.Function) -> dict:
+        own = dict(test.callspec.params) if hasattr(test, "callspec") else {}
+        own["tmp_path"] = fixture("tmp_path_factory").mktemp("side")
+        names = inspect.signature(test.function).parameters
+        return {name: own[name] if name in own else fixture(name) for name in names}
+
+    if pyfuncitem not in fixture("outcomes"):
+        due = {
+            test: arguments(test)
+            for test in pyfuncitem.session.items
+            if test.module is pyfuncitem.module and test.get_closest_marker("side_by_side")
+        }
+        with ThreadPoolExecutor(max_workers=6) as pool:
+            fixture("outcomes").update({it: pool.submit(it.function, **due[it]) for it in due})
+    fixture("outcomes")[pyfuncitem].result()
+    return True

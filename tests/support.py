@@ -132,7 +132,10 @@ def _sorted(rows: Iterable[dict]) -> list[tuple]:
     def exact_part(row: tuple) -> list:
         return [(0,) if value is None or isinstance(value, float) else (1, value) for value in row]
 
-    return sorted((tuple(row.values()) for row in rows), key=exact_part)
+    def then_doubles(row: tuple) -> tuple:
+        return exact_part(row), [value for value in row if isinstance(value, float)]
+
+    return sorted((tuple(row.values()) for row in rows), key=then_doubles)
 
 
 def _close(got, wanted) -> bool:

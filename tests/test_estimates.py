@@ -38,6 +38,7 @@ def test_trade_size_quantiles(spark, data_dir):
             _assert_rank(sizes, row[f"p{share}_qty"], share / 100, 0.002)
 
 
+@pytest.mark.side_by_side
 def test_quantiles_of_a_long_series_merged_from_many_tasks(spark):
     count = 400_000
     shuffled = spark.range(count, numPartitions=32).selectExpr(
@@ -107,6 +108,7 @@ def test_the_taker_side_model_is_no_worse_than_the_quote_rule_on_later_days(spar
     assert accuracy >= (truth.by_rule == truth.is_buyer_maker).mean() - 0.02 - len(truth) ** -0.5
 
 
+@pytest.mark.side_by_side
 def test_a_saved_taker_side_model_applies_what_it_learned_to_another_feed(spark, tmp_path):
     # On this feed the flag is the opposite of what the quote rule expects.
     odd = [trade(n, 1, "1" if n % 2 else "2", is_buyer_maker=n % 2 == 0) for n in range(200)]
@@ -153,6 +155,7 @@ def test_the_mid_move_model_reaches_the_optimum_of_its_loss(spark, data_dir):
     assert_same_rows(found, later)
 
 
+@pytest.mark.side_by_side
 def test_the_mid_move_model_says_one_half_if_training_lacks_an_outcome(spark, tmp_path):
     land(tmp_path, BOOK.table, [quote(n, n, ask=str(2 + n), sizes=(n + 1, 1)) for n in range(6)])
     found = estimates.next_mid_move_model(spark, tmp_path, training_end=at(3))
@@ -183,6 +186,7 @@ def test_the_load_forecast_is_no_worse_than_the_weekly_mean(spark, data_dir):
     assert model_error <= 1.1 * baseline_error
 
 
+@pytest.mark.side_by_side
 def test_the_load_forecast_ignores_the_day_it_forecasts(spark, tmp_path):
     forecasts = []
     for rows in ([quote(n, -3600 * n) for n in range(1, 40)], [quote(n, n) for n in range(500)]):
@@ -205,6 +209,7 @@ def test_liquidity_tiers_are_tight_settled_and_ordered(spark, data_dir):
     assert distances[np.arange(len(tiers)), tiers].sum() <= (points**2).sum() / 2
 
 
+@pytest.mark.side_by_side
 def test_few_distinct_days_give_fewer_tiers(spark, tmp_path):
     asks = {"A": "3", "B": "2", "C": "2", "CROSSED": "1"}
     land(tmp_path, BOOK.table, [quote(1, 0, ask=ask, symbol=name) for name, ask in asks.items()])
@@ -212,6 +217,7 @@ def test_few_distinct_days_give_fewer_tiers(spark, tmp_path):
     assert tuples(tiers, "symbol", "tier") == [("A", 2), ("B", 1), ("C", 1)]
 
 
+@pytest.mark.side_by_side
 def test_regimes_recover_planted_turbulence_whatever_an_instrument_is_usually_like(spark, tmp_path):
     chance = random.Random(4)
     stormy = set(chance.sample(range(48), 12))
@@ -234,6 +240,7 @@ def test_regimes_recover_planted_turbulence_whatever_an_instrument_is_usually_li
     ]
 
 
+@pytest.mark.side_by_side
 def test_the_feed_model_flags_planted_faults_and_nothing_else(spark, tmp_path):
     chance = random.Random(6)
     connection = {"vendor": "v", "shard": "trade-1"}
@@ -264,6 +271,7 @@ def test_the_feed_model_flags_planted_faults_and_nothing_else(spark, tmp_path):
     ]
 
 
+@pytest.mark.side_by_side
 @pytest.mark.parametrize("feed_periods", [48, 40_000])
 def test_a_shard_that_dies_is_flagged_for_all_of_its_silence(spark, tmp_path, feed_periods):
     heard = [("dying", period) for period in range(36)] + [("living", feed_periods - 1)]
@@ -279,6 +287,7 @@ def test_a_shard_that_dies_is_flagged_for_all_of_its_silence(spark, tmp_path, fe
     ]
 
 
+@pytest.mark.side_by_side
 def test_open_ended_models_label_every_row_of_awkward_data(spark, awkward_dir):
     regimes = tuples(estimates.volatility_regimes(spark, awkward_dir), "regime")
     assert set(regimes) == {("calm",), ("turbulent",)}

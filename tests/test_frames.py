@@ -3,6 +3,7 @@
 import json
 from decimal import Decimal
 
+import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
@@ -33,6 +34,7 @@ def _column(result, name: str) -> list:
     return [row[name] for row in records(result.select("frame_id", name), "frame_id")]
 
 
+@pytest.mark.side_by_side
 def test_bare_wrapped_and_binary_frames_give_the_same_record(spark):
     landed = _landed(spark, [_trade(), f'{{"stream":"x","data":\n{_trade()}\n}} '])
     expected = {"vendor": "v", "symbol": "AUSDT", "event_time": 1704067200123, "trade_id": 1}
@@ -41,6 +43,7 @@ def test_bare_wrapped_and_binary_frames_give_the_same_record(spark):
         assert records(frames.normalize(source, TRADE).drop("frame_id")) == [expected] * 2
 
 
+@pytest.mark.side_by_side
 def test_keys_that_differ_only_by_case_stay_apart(spark):
     frame = '{"s":"AUSDT","u":7,"b":1.5e0,"B":2e0,"a":3e0,"A":4e0}'
     for convert in (frames.normalize, frames.to_ticks):
@@ -48,6 +51,7 @@ def test_keys_that_differ_only_by_case_stay_apart(spark):
         assert [row[name] for name in BOOK.amounts] == [1.5, 2, 3, 4]
 
 
+@pytest.mark.side_by_side
 def test_reasons_for_rejection(spark):
     unparsed = [None, "", _trade()[:-1], f"[{_trade()}]", '{"data":null}', '{"data":"x"}', "7"]
     unparsed += [f"{_trade()} x", f"{_trade()},{_trade()}", f"{_trade()}]", _trade(p="NaN")]
@@ -63,6 +67,7 @@ def test_reasons_for_rejection(spark):
     ]
 
 
+@pytest.mark.side_by_side
 def test_the_maker_flag_is_false_only_for_empty_values(spark):
     empty = [None, "null", "false", "0", "-0", "0.00", "0e5", "-0e0", '""', "[ ]", "{}"]
     filled = ["true", '"false"', '"0"', "1", "1e-9", "[0]", '{"a":0}']
@@ -70,6 +75,7 @@ def test_the_maker_flag_is_false_only_for_empty_values(spark):
     assert _column(result, "is_buyer_maker") == [False] * len(empty) + [True] * len(filled)
 
 
+@pytest.mark.side_by_side
 def test_ids_are_integers_quoted_or_not(spark):
     cases = {"9007199254740993": 9007199254740993, '"-12"': -12}
     cases |= dict.fromkeys(["7.9", "7.0", "1e3", "true", '"x"', str(2**63), None])
@@ -77,6 +83,7 @@ def test_ids_are_integers_quoted_or_not(spark):
     assert _column(result, "trade_id") == list(cases.values())
 
 
+@pytest.mark.side_by_side
 def test_table_amounts_never_pass_through_a_double(spark):
     cases = {
         "1.2345678901234567891e3": Decimal("1234.5678901234567891"),
@@ -91,6 +98,7 @@ def test_table_amounts_never_pass_through_a_double(spark):
     assert _column(frames.to_ticks(landed, TRADE), "price") == list(cases.values()) * 2
 
 
+@pytest.mark.side_by_side
 def test_no_value_however_hostile_stops_a_job(spark):
     depths = (VARIANT_DEPTH - 1, 900, 5000)
     values = ["[" * depth + "]" * depth for depth in depths]
@@ -122,6 +130,7 @@ UNUSUAL_VALUES = [
 ]
 
 
+@pytest.mark.side_by_side
 def test_a_valid_tick_is_published_whatever_its_other_members_hold(spark):
     bare = [_trade(extra=value, p="1.2345678901234567891e3") for value in UNUSUAL_VALUES]
     landed = _landed(spark, bare + [f'{{"data":{frame}}}' for frame in bare])
@@ -132,12 +141,14 @@ def test_a_valid_tick_is_published_whatever_its_other_members_hold(spark):
     assert payloads[2] == payloads[len(bare) + 2] == bare[2]
 
 
+@pytest.mark.side_by_side
 def test_a_valid_record_is_decoded_whatever_its_other_members_hold(spark):
     rows = [{"record_value": f'{{"extra":{value},"trade_id":7}}'} for value in UNUSUAL_VALUES]
     decoded = records(topics.decode(table(spark, "topic_log", rows), TRADE))
     assert [(row["decoded"], row["trade_id"]) for row in decoded] == [(True, 7)] * len(rows)
 
 
+@pytest.mark.side_by_side
 def test_the_last_of_a_repeated_name_counts_and_long_numbers_keep_their_value(spark):
     prices = ['1,"p":2', '1,"\\u0070":3', "0." + "0" * 1500 + "45e1501"]
     prices += ["1." + "0" * 18 + "9" * 2000]
@@ -145,6 +156,7 @@ def test_the_last_of_a_repeated_name_counts_and_long_numbers_keep_their_value(sp
     assert _column(found, "price") == [2, 3, Decimal("4.5"), Decimal("1.000000000000000001")]
 
 
+@pytest.mark.side_by_side
 def test_invalid_text_is_refused_however_it_is_dressed_up(spark):
     deep = "[" * 5000 + "{}" + "]" * 5000
     texts = [f'{_trade()},"end of document"] <html>', _trade(x=deep) + "{}", _trade(x=deep[1:])]
@@ -165,6 +177,7 @@ def test_simplifying_agrees_with_a_plain_parser(tokens):
     assert (flat is None) == (expected is None)
 
 
+@pytest.mark.side_by_side
 def test_only_a_missing_time_is_assumed(spark):
     landed = _landed(spark, [_trade(E=text) for text in (None, "null", "5", '"soon"')])
     result = frames.to_ticks(landed, TRADE, assume_time=True)
@@ -172,6 +185,7 @@ def test_only_a_missing_time_is_assumed(spark):
     assert _column(result, "time_assumed") == [True, True, False, False]
 
 
+@pytest.mark.side_by_side
 def test_records_spell_out_nulls_and_have_no_empty_key(spark):
     (record,) = records(topics.encode(_landed(spark, [_trade(s='""', E=None)]), {"trade": "t1"}))
     assert (record["topic"], record["record_key"]) == ("t1", None)
@@ -181,6 +195,7 @@ def test_records_spell_out_nulls_and_have_no_empty_key(spark):
     )
 
 
+@pytest.mark.side_by_side
 def test_records_survive_the_trip_through_their_topic(spark, awkward_dir):
     merged = ingest.merge_feeds(spark, awkward_dir)
     for channel, encode, normalize in (
@@ -194,6 +209,7 @@ def test_records_survive_the_trip_through_their_topic(spark, awkward_dir):
         assert_same_rows(records(topics.records(merged, channel.topic)), records(encoded))
 
 
+@pytest.mark.side_by_side
 def test_payloads_equal_those_of_a_plain_parser(spark, awkward_dir, awkward_tables):
     expected = {}
     for row in awkward_tables["feed_frames"]:
@@ -208,12 +224,14 @@ def test_payloads_equal_those_of_a_plain_parser(spark, awkward_dir, awkward_tabl
     assert parsed == expected
 
 
+@pytest.mark.side_by_side
 def test_both_channels_share_one_scan_and_only_simplified_text_is_parsed_again(spark, sample_dir):
     plan = physical_plan(ingest.merge_feeds(spark, sample_dir))
     assert plan.count("Location:") == 1
     assert plan.count("parseJson") - plan.count("parseJson(concat([, simplified") == 1
 
 
+@pytest.mark.side_by_side
 def test_records_map_to_kafka_columns_and_back(spark):
     encoded = topics.encode(_landed(spark, [_trade(s='"币"'), _trade(s=None)]))
     sent = kafka.to_kafka(encoded)

@@ -20,6 +20,7 @@ GROUP BY 1, 2, 3, 4 ORDER BY 1, 2
 """
 
 
+@pytest.mark.side_by_side
 def test_components_of_long_chains_and_rings(spark):
     chain = random.Random(2).sample(range(300), 300)
     links = [("a", *pair) for pair in [*pairwise(chain), (500, 501), (501, 500), (600, 600)]]

@@ -154,24 +154,24 @@ def guarded_steps(spark):
         yield
 
 
+@pytest.mark.side_by_side
 @pytest.mark.parametrize("data", ["sample", "awkward"])
 @pytest.mark.parametrize("job", STATEMENTS, ids=lambda job: job.__name__)
-def test_the_result_equals_its_statement(spark, sample_dir, awkward_dir, with_siblings, job, data):
-    def check(job, data):
-        data_dir = {"sample": sample_dir, "awkward": awkward_dir}[data]
-        result = job(spark, data_dir)
-        assert not UNSCALABLE.findall(physical_plan(result))
-        assert_matches_sql(result, data_dir, STATEMENTS[job])
-
-    with_siblings(check)
+def test_the_result_equals_its_statement(spark, sample_dir, awkward_dir, job, data):
+    data_dir = {"sample": sample_dir, "awkward": awkward_dir}[data]
+    result = job(spark, data_dir)
+    assert not UNSCALABLE.findall(physical_plan(result))
+    assert_matches_sql(result, data_dir, STATEMENTS[job])
 
 
+@pytest.mark.side_by_side
 @pytest.mark.parametrize("job", [trades.minute_bars, quality.dedup_trades])
 def test_ticks_are_aggregated_without_a_sort(spark, sample_dir, job):
     plan = physical_plan(job(spark, sample_dir))
     assert "HashAggregate" in plan and "Sort" not in plan
 
 
+@pytest.mark.side_by_side
 @pytest.mark.parametrize("job", [quotes.trades_with_quotes, quotes.execution_costs])
 def test_after_the_cuts_are_drawn_an_asof_join_scans_each_table_once(spark, sample_dir, job):
     result = job(spark, sample_dir)

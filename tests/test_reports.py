@@ -12,6 +12,7 @@ from tickloom.operators import correlation, log_reports, subscriptions
 from tickloom.plans import listings, quotes, trades
 
 
+@pytest.mark.side_by_side
 def test_symbols_are_dealt_to_shards_in_the_order_first_listed(spark):
     settings = {"vendor": "v", "symbol_list": " AUSDT,busdt,,ausdt,\tCUSDT ", "shard_size": 2}
     dealt = subscriptions.subscriptions(table(spark, "worker_settings", [settings]))
@@ -22,6 +23,7 @@ def test_symbols_are_dealt_to_shards_in_the_order_first_listed(spark):
     ]
 
 
+@pytest.mark.side_by_side
 def test_a_key_seen_once_appears_in_every_later_report(spark):
     place = {"topic": "t", "partition_no": 0, "record_ts": at(0)}
     log = [place | {"record_offset": 7 * n, "record_key": "B" if n else None} for n in range(1201)]
@@ -31,6 +33,7 @@ def test_a_key_seen_once_appears_in_every_later_report(spark):
     ]
 
 
+@pytest.mark.side_by_side
 def test_leveraged_tokens_can_be_recognised_by_their_base_asset(spark, tmp_path):
     entries = [
         {"symbol": f"{base}USDT", "base_asset": base, "quote_asset": "USDT", "status": "TRADING"}
@@ -43,6 +46,7 @@ def test_leveraged_tokens_can_be_recognised_by_their_base_asset(spark, tmp_path)
         assert tuples(chosen, "sort_no", "symbol") == list(enumerate(expected, 1))
 
 
+@pytest.mark.side_by_side
 def test_a_quote_that_stands_across_the_hour_is_split(spark, tmp_path):
     land(tmp_path, BOOK.table, [quote(1, 3590, "99", "101"), quote(2, 3620, "100", "100")])
     spreads = quotes.time_weighted_spread(spark, tmp_path)
@@ -52,6 +56,7 @@ def test_a_quote_that_stands_across_the_hour_is_split(spark, tmp_path):
     ]
 
 
+@pytest.mark.side_by_side
 def test_every_pair_of_symbols_is_correlated_once_across_tiles(spark):
     chance = random.Random(8)
     count = 2 * correlation.SYMBOLS_PER_TILE + 3
@@ -67,16 +72,19 @@ def test_every_pair_of_symbols_is_correlated_once_across_tiles(spark):
     assert [value for *_, value in found] == pytest.approx(expected.tolist())
 
 
+@pytest.mark.side_by_side
 def test_recent_ticks_are_limited_before_the_shuffle(spark, sample_dir):
     assert "row_number(), 20, Partial" in physical_plan(trades.recent_trades(spark, sample_dir))
 
 
+@pytest.mark.side_by_side
 def test_a_lookup_of_one_symbol_reaches_the_scan(spark, awkward_dir):
     newest = quotes.recent_quotes(spark, awkward_dir, count=2, symbol="KELUSDT")
     assert "EqualTo(symbol,KELUSDT)" in physical_plan(newest)
     assert tuples(newest, "symbol", "recency") == [("KELUSDT", 1), ("KELUSDT", 2)]
 
 
+@pytest.mark.side_by_side
 def test_bars_take_one_shuffle_and_read_only_their_columns(spark, sample_dir):
     plan = physical_plan(trades.minute_bars(spark, sample_dir))
     assert len(re.findall(r"\) Exchange", plan)) == 1

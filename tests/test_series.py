@@ -41,6 +41,7 @@ def rows(spark):
     )
 
 
+@pytest.mark.side_by_side
 def test_a_scan_equals_windows_over_whole_series(rows):
     earlier = _whole().rowsBetween(Window.unboundedPreceding, -1)
     scanned = Series.balanced(rows, ["key"], ORDER).scan(
@@ -63,6 +64,7 @@ def test_a_scan_equals_windows_over_whole_series(rows):
     assert records(scanned, "id") == records(plain, "id")
 
 
+@pytest.mark.side_by_side
 def test_adjacent_rows_meet_across_cuts(rows):
     looking_back = series.with_previous(rows, ["key"], ORDER, ["id"])
     looking_ahead = series.with_next(rows, ["key"], ORDER, ["id"])
@@ -71,6 +73,7 @@ def test_adjacent_rows_meet_across_cuts(rows):
         assert records(found, "id") == records(plain, "id")
 
 
+@pytest.mark.side_by_side
 @pytest.mark.parametrize("reach", [1, 5, 300])
 def test_neighbours_are_found_across_any_number_of_cuts(rows, reach):
     def around(window):
@@ -80,15 +83,18 @@ def test_neighbours_are_found_across_any_number_of_cuts(rows, reach):
     assert records(found, "id") == records(rows.withColumns(around(_whole())), "id")
 
 
+@pytest.mark.side_by_side
 def test_a_third_of_all_rows_at_one_instant_is_spread_over_many_slices(rows):
     sizes = Series.balanced(rows, ["key"], ORDER).rows.groupBy("key", SLICE).count()
     assert max(count for (count,) in tuples(sizes, "count")) < rows.count() / 12
 
 
+@pytest.mark.side_by_side
 def test_an_empty_series_scans_to_nothing(rows):
     assert Series.balanced(rows.limit(0), ["key"], ORDER).scan(index=series.rows_before()).isEmpty()
 
 
+@pytest.mark.side_by_side
 def test_an_asof_join_takes_the_last_value_at_or_before_each_row(rows):
     changes = rows.where(F.col("value").isNotNull())
     timeline = Timeline(changes, since="instant", value="value", ranks=["id"])
@@ -101,6 +107,7 @@ def test_an_asof_join_takes_the_last_value_at_or_before_each_row(rows):
     assert joined.count() == rows.count()
 
 
+@pytest.mark.side_by_side
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
 def test_a_lookup_too_large_to_broadcast_gives_the_same_rows(spark, rows, how):
     known = [{"key": key, "label": key.upper()} for key in ("hot", "3")]

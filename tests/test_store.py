@@ -33,8 +33,7 @@ from tickloom.store.repair import audit_rollups
 WEEK = 168 * HOUR
 
 
-@pytest.fixture
-def store(spark, tmp_path) -> MarketStore:
+def _new_store(spark, tmp_path) -> MarketStore:
     market = MarketStore(spark, tmp_path)
     market.import_tables(
         vendors=table(spark, "feed_vendors", [{"vendor": "v"}]),
@@ -47,6 +46,7 @@ def _load(store, channel, *ticks):
     return loading.load_arrivals(store, table(store.spark, channel.arrivals, ticks), channel)
 
 
+@pytest.mark.side_by_side
 def test_creating_twice_gives_six_tables_and_one_default_vendor(spark, tmp_path):
     market = MarketStore(spark, tmp_path)
     market.create("first")
@@ -62,7 +62,11 @@ def test_creating_twice_gives_six_tables_and_one_default_vendor(spark, tmp_path)
     assert tuples(market.vendors.read()) == [("first",)]
 
 
-def test_every_offered_row_is_stored_or_quarantined_once_however_often_it_is_loaded(store):
+@pytest.mark.side_by_side
+def test_every_offered_row_is_stored_or_quarantined_once_however_often_it_is_loaded(
+    spark, tmp_path
+):
+    store = _new_store(spark, tmp_path)
     offered = {
         "check": trade(1, 0, price="0", arrival_id=1),
         None: trade(1, 0, price="5", arrival_id=2),
@@ -80,7 +84,11 @@ def test_every_offered_row_is_stored_or_quarantined_once_however_often_it_is_loa
         assert refused[-1]["symbol"] == "ausdt"
 
 
-def test_a_frame_refused_for_its_symbol_keeps_its_text_and_is_stored_once_registered(spark, store):
+@pytest.mark.side_by_side
+def test_a_frame_refused_for_its_symbol_keeps_its_text_and_is_stored_once_registered(
+    spark, tmp_path
+):
+    store = _new_store(spark, tmp_path)
     # A frame made up for the test.
     text = '{"s":"NEW","E":1741046400000,"t":1,"p":"2","q":"3"}'
     landed = {"frame_id": 1, "vendor": "v", "channel": "trade", "recv_ts": at(0), "frame": text}
@@ -92,7 +100,9 @@ def test_a_frame_refused_for_its_symbol_keeps_its_text_and_is_stored_once_regist
         assert tuples(store.trades.read(), "symbol", "event_ts", "price") == [("NEW", at(0), 2)]
 
 
-def test_a_smaller_offset_in_a_later_batch_takes_over_its_key(spark, store):
+@pytest.mark.side_by_side
+def test_a_smaller_offset_in_a_later_batch_takes_over_its_key(spark, tmp_path):
+    store = _new_store(spark, tmp_path)
     def record(offset: int) -> dict:
         value = {"vendor": "v", "symbol": "AUSDT", "event_time": 5, "trade_id": 1, "price": offset}
         text = json.dumps(value | {"qty": 1, "is_buyer_maker": True})
@@ -105,7 +115,9 @@ def test_a_smaller_offset_in_a_later_batch_takes_over_its_key(spark, store):
     assert tuples(store.quarantine(TRADE).read(), "price") == [(2,), (3,)]
 
 
-def test_a_late_trade_corrects_its_bar_and_no_other(store):
+@pytest.mark.side_by_side
+def test_a_late_trade_corrects_its_bar_and_no_other(spark, tmp_path):
+    store = _new_store(spark, tmp_path)
     first = [trade(2, 0, "11"), trade(3, 59.999, "12", "3"), trade(4, 60, "13", "4")]
     rollups.refresh_bars(store, loading.accepted(_load(store, TRADE, *first)))
     late = loading.accepted(_load(store, TRADE, trade(1, 0, "10", "2")))
@@ -119,13 +131,17 @@ def test_a_late_trade_corrects_its_bar_and_no_other(store):
     ]
 
 
-def test_only_a_strictly_newer_quote_replaces_the_snapshot(spark, store):
+@pytest.mark.side_by_side
+def test_only_a_strictly_newer_quote_replaces_the_snapshot(spark, tmp_path):
+    store = _new_store(spark, tmp_path)
     for offered in (quote(8, 1, "8"), quote(7, 1), quote(9, 0.5), quote(8, 1, "1")):
         rollups.merge_latest(store.latest_quotes, table(spark, BOOK.table, [offered]))
     assert tuples(store.latest_quotes.read(), "update_id", "bid_price") == [(8, 8)]
 
 
-def test_expiry_keeps_the_boundary_and_freezes_bars_whose_trades_are_gone(store):
+@pytest.mark.side_by_side
+def test_expiry_keeps_the_boundary_and_freezes_bars_whose_trades_are_gone(spark, tmp_path):
+    store = _new_store(spark, tmp_path)
     _load(store, TRADE, trade(1, 29.999), trade(2, 30), trade(3, -90_000))
     _load(store, BOOK, quote(1, 0))
     upkeep.maintain(store, as_of=at(30) + WEEK)
@@ -150,6 +166,7 @@ def test_maintenance_stopped_at_each_step_resumes_to_the_same_result(spark, awkw
         assert_matches_sql(result, awkward_dir, store_sql.MAINTAINED_HOLDINGS)
 
 
+@pytest.mark.side_by_side
 @pytest.mark.parametrize(
     ("channel", "backfill", "statement"),
     [
@@ -172,7 +189,9 @@ def test_a_repeated_backfill_accounts_for_each_frame_once(
     )
 
 
-def test_the_audit_finds_what_a_foreign_table_let_through(spark, store):
+@pytest.mark.side_by_side
+def test_the_audit_finds_what_a_foreign_table_let_through(spark, tmp_path):
+    store = _new_store(spark, tmp_path)
     ticks = [trade(1, 0)] * 2 + [trade(2, 0, event_ts=at(1)), trade(3, 0, is_buyer_maker=None)]
     ticks += [trade(4, 0, vendor="x", symbol="X"), trade(5, 0, vendor=None, symbol="X")]
     registries = store.vendors.read(), store.symbols.read()
@@ -187,7 +206,9 @@ def test_the_audit_finds_what_a_foreign_table_let_through(spark, store):
     ]
 
 
-def test_reports_run_on_a_store_and_prune_its_days(spark, store, tmp_path):
+@pytest.mark.side_by_side
+def test_reports_run_on_a_store_and_prune_its_days(spark, tmp_path):
+    store = _new_store(spark, tmp_path)
     _load(store, TRADE, trade(1, 5, "0.000000000000000001"), trade(2, 200_000))
     _load(store, BOOK, quote(9, 5))
     tape = quote_plans.tick_range_replay(spark, tmp_path, "v", "AUSDT", at(0), at(10))
@@ -200,9 +221,11 @@ def test_reports_run_on_a_store_and_prune_its_days(spark, store, tmp_path):
     assert "EqualTo(symbol,AUSDT)" in plan
 
 
+@pytest.mark.side_by_side
 def test_a_displaced_tick_and_a_late_trade_touch_only_their_hour_whatever_the_clock(
-    spark, store, tmp_path
+    spark, tmp_path
 ):
+    store = _new_store(spark, tmp_path)
     _load(store, TRADE, *(trade(10 + hour, 3600 * hour) for hour in range(3)))
     _load(store, BOOK, quote(10, 0, bid="1"))
     rollups.catch_up(store)
@@ -219,6 +242,7 @@ def test_a_displaced_tick_and_a_late_trade_touch_only_their_hour_whatever_the_cl
     assert store.touched_minutes(TRADE).read().isEmpty()
 
 
+@pytest.mark.side_by_side
 def test_a_second_sweep_at_the_same_time_deletes_nothing(spark, tmp_path):
     land(tmp_path, TRADE.table, [trade(1, -1), trade(2, -2), trade(3, 0)])
     land(tmp_path, BOOK.table, [])
@@ -227,6 +251,7 @@ def test_a_second_sweep_at_the_same_time_deletes_nothing(spark, tmp_path):
         assert tuples(counts, "kept_rows", "removed_rows") == expected
 
 
+@pytest.mark.side_by_side
 def test_the_quote_archive_follows_late_quotes_and_outlives_expired_ones(spark, tmp_path):
     first, late = [quote(1, -3600, bid="7"), quote(2, 0), quote(3, 1.1, bid="5")], quote(4, 1.9)
     for name, quotes in (("before", first), ("after", [*first[1:], late])):
@@ -235,6 +260,7 @@ def test_the_quote_archive_follows_late_quotes_and_outlives_expired_ones(spark,
     assert tuples(archive, "second_start", "bid_price") == [(at(-3600), 7), (at(0), 1)]
 
 
+@pytest.mark.side_by_side
 def test_a_name_that_only_bars_or_the_snapshot_use_is_not_removed(spark, tmp_path):
     land(tmp_path, "feed_vendors", [{"vendor": name} for name in ("v", "idle", "unasked")])
     land(tmp_path, "symbols", [{"symbol": name} for name in ("BARS", "LATEST", "FREE")])
@@ -252,7 +278,8 @@ def test_a_name_that_only_bars_or_the_snapshot_use_is_not_removed(spark, tmp_pat
     assert tuples(market.symbols.read(), "symbol") == [("BARS",), ("LATEST",)]
 
 
-def test_drifted_rollups_are_found_and_a_stopped_repair_resumes(spark, store):
+def test_drifted_rollups_are_found_and_a_stopped_repair_resumes(spark, tmp_path):
+    store = _new_store(spark, tmp_path)
     _load(store, TRADE, *(trade(minute, 60 * minute) for minute in range(5)))
     _load(store, BOOK, quote(1, 0))
     rollups.catch_up(store)

@@ -3,8 +3,10 @@
 import logging
 import os
 import random
+from collections.abc import Iterator
 from functools import partial
 from unittest import mock
+from urllib.parse import urlparse
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -27,6 +29,7 @@ from tickloom.sources.inputs import stream_table
 from tickloom.sources.tables import Database
 from tickloom.store.market import MarketStore
 from tickloom.store.repair import audit_rollups
+from tickloom.streaming.base import StreamJob
 from tickloom.streaming.consumers import ArrivalLoader, KeyCounts, TopicLoader, TopicTailSince
 from tickloom.streaming.ingest import IngestMetrics, IngestWorker
 from tickloom.streaming.monitors import ActivityReports, WorkerMetrics
@@ -74,39 +77,41 @@ def _deliveries(rows: list[dict]) -> list[list[dict]]:
     return [prompt[: len(prompt) // 2], prompt[len(prompt) // 2 :], stragglers]
 
 
-def _dying_before_commit(job_class):
-    process = job_class.process
+@pytest.fixture(scope="module")
+def doomed() -> Iterator[set[tuple[type, str]]]:
+    """Job classes and database folders whose batches are written and then die before the commit."""
+    run_batch, victims = StreamJob._run_batch, set()
 
     def write_then_die(self, batch, batch_id):
-        process(self, batch, batch_id)
-        raise Crash
+        run_batch(self, batch, batch_id)
+        if (type(self), urlparse(self.database.location).path) in victims:
+            raise Crash
 
-    return mock.patch.object(job_class, "process", write_then_die)
+    with mock.patch.object(StreamJob, "_run_batch", write_then_die):
+        yield victims
 
 
-def _run_with_interruptions(spark, tables: dict[str, list[dict]], folder, job) -> None:
+@pytest.mark.side_by_side
+@pytest.mark.parametrize("job", JOBS, ids=lambda job: job.__name__)
+def test_batches_stragglers_and_repeats_leave_the_result_unchanged(
+    spark, awkward_tables, tmp_path, doomed, job
+):
     job_class, followed, statement = JOBS[job]
-    inputs, out_dir = folder / job.__name__ / "in", folder / job.__name__ / "out"
-    for name in tables.keys() - followed:
-        land(inputs, name, tables[name])
+    inputs, out_dir = tmp_path / "in", str(tmp_path / "out")
+    for name in awkward_tables.keys() - followed:
+        land(inputs, name, awkward_tables[name])
     for number in range(3):
         for name in followed:
-            land(inputs, name, _deliveries(tables[name])[number])
+            land(inputs, name, _deliveries(awkward_tables[name])[number])
         if number:
-            fails = pytest.raises(StreamingQueryException, match="Crash")
-            with _dying_before_commit(job_class), fails:
+            doomed.add((job_class, out_dir))
+            with pytest.raises(StreamingQueryException, match="Crash"):
                 job(spark, inputs, out_dir)
+            doomed.remove((job_class, out_dir))
         result = job(spark, inputs, out_dir)
     assert_matches_sql(result, inputs, statement)
 
 
-@pytest.mark.parametrize("job", JOBS, ids=lambda job: job.__name__)
-def test_batches_stragglers_and_repeats_leave_the_result_unchanged(
-    spark, awkward_tables, tmp_path, with_siblings, job
-):
-    with_siblings(partial(_run_with_interruptions, spark, awkward_tables, tmp_path))
-
-
 class Feed:
     """Lands rows and runs one job over them."""
 
@@ -120,6 +125,7 @@ class Feed:
         self.job.drain(*(stream_table(self._spark, self._inputs, name) for name in self._tables))
 
 
+@pytest.mark.side_by_side
 def test_a_bar_is_written_when_its_minute_closes_and_late_trades_are_set_aside(spark, tmp_path):
     feed = Feed(spark, tmp_path, LiveMinuteBars, TRADES)
     from_the_future = trade(9, 10**9, recv_ts=at(2))
@@ -132,6 +138,7 @@ def test_a_bar_is_written_when_its_minute_closes_and_late_trades_are_set_aside(s
     assert feed.job.bars.read().count() == 3
 
 
+@pytest.mark.side_by_side
 def test_a_burst_is_written_once_it_has_ended(spark, tmp_path):
     feed = Feed(spark, tmp_path, TradingBursts, TRADES)
     feed.deliver([trade(second, second) for second in range(0, 181, 30)])
@@ -141,6 +148,7 @@ def test_a_burst_is_written_once_it_has_ended(spark, tmp_path):
     assert tuples(feed.job.bursts.read(), "start_ts", "end_ts", "trades") == [(at(0), at(210), 8)]
 
 
+@pytest.mark.side_by_side
 def test_sealing_trims_the_journal_but_not_what_an_open_burst_may_need(spark, tmp_path):
     feed = Feed(spark, tmp_path, TradingBursts, TRADES)
     feed.deliver([trade(second, second) for second in (0, *range(100, 401, 30))])
@@ -152,6 +160,7 @@ def test_sealing_trims_the_journal_but_not_what_an_open_burst_may_need(spark, tm
     assert tuples(feed.job.beyond_repair.read(), "trade_id") == [(1,)]
 
 
+@pytest.mark.side_by_side
 def test_a_trade_waits_for_a_quote_that_is_still_on_its_way(spark, tmp_path):
     feed = Feed(spark, tmp_path, TradeQuoteMatch, TRADES, QUOTES)
     feed.deliver([trade(1, 10), trade(2, 10.001), trade(3, 900)], [quote(6, -60)])
@@ -160,6 +169,7 @@ def test_a_trade_waits_for_a_quote_that_is_still_on_its_way(spark, tmp_path):
     assert tuples(feed.job.matches.read(), "arrival_id", "update_id") == [(1, 7), (2, None)]
 
 
+@pytest.mark.side_by_side
 def test_an_alert_opens_during_the_silence_and_closes_after_it(spark, tmp_path):
     feed = Feed(spark, tmp_path, StaleQuoteAlerts, QUOTES)
     feed.deliver([quote(1, 0), quote(2, 300, symbol="OTHER")])
@@ -170,6 +180,7 @@ def test_an_alert_opens_during_the_silence_and_closes_after_it(spark, tmp_path):
     assert tuples(feed.job.alerts.read(), "alert_ts", "resumed_ts") == [(at(300), at(400))]
 
 
+@pytest.mark.side_by_side
 def test_watermarked_bars_ignore_resends_and_account_for_late_and_last_trades(spark, tmp_path):
     late = [trade(3, 2), trade(1, 1), trade(5, 70), trade(4, 500)]
     for batch in ([trade(1, 1)], [trade(1, 1), trade(6, 90), trade(2, 200)], late):
@@ -179,6 +190,7 @@ def test_watermarked_bars_ignore_resends_and_account_for_late_and_last_trades(sp
     assert tuples(bars, "bucket_minute", "volume") == list(volumes.items())
 
 
+@pytest.mark.side_by_side
 def test_the_number_of_state_partitions_is_a_parameter(spark, awkward_dir, tmp_path):
     job = LatestQuotes(Database(spark, tmp_path), state_partitions=3)
     query = job.start(stream_table(spark, awkward_dir, QUOTES))
@@ -209,35 +221,34 @@ IN_ORDER = {
 }
 
 
+@pytest.mark.side_by_side
 @pytest.mark.parametrize("name", IN_ORDER)
-def test_batches_in_order_rewrite_nothing_that_is_closed(spark, tmp_path, with_siblings, name):
-    def check(name):
-        (build, batches), folder = IN_ORDER[name], tmp_path / name
-        for number in range(20):
-            for followed, rows in batches.items():
-                land(folder / "in", followed, rows(number))
-                newest = max((folder / "in" / f"{followed}.parquet").iterdir())
-                os.utime(newest, (10**9 + number,) * 2)
-        job, counts = build(Database(spark, folder / "out")), []
-        process = job.process
-
-        def closed_files() -> set:
-            return set((folder / "out").glob("*.parquet/utc_day=2025-*/*/part-*.parquet"))
-
-        def watched(batch, batch_id):
-            before = closed_files()
-            process(batch, batch_id)
-            assert before <= closed_files()
-            counts.append(len(before))
-
-        job.process = watched
-        job.drain(*(stream_table(spark, folder / "in", it, files_per_batch=1) for it in batches))
-        assert len(counts) == 20
-        assert counts[job.compact_every] < counts[job.compact_every - 1]
-
-    with_siblings(check)
-
-
+def test_batches_in_order_rewrite_nothing_that_is_closed(spark, tmp_path, name):
+    (build, batches), folder = IN_ORDER[name], tmp_path / name
+    for number in range(20):
+        for followed, rows in batches.items():
+            land(folder / "in", followed, rows(number))
+            newest = max((folder / "in" / f"{followed}.parquet").iterdir())
+            os.utime(newest, (10**9 + number,) * 2)
+    job, counts = build(Database(spark, folder / "out")), []
+    process = job.process
+
+    def closed_files() -> set:
+        return set((folder / "out").glob("*.parquet/utc_day=2025-*/*/part-*.parquet"))
+
+    def watched(batch, batch_id):
+        before = closed_files()
+        process(batch, batch_id)
+        assert before <= closed_files()
+        counts.append(len(before))
+
+    job.process = watched
+    job.drain(*(stream_table(spark, folder / "in", it, files_per_batch=1) for it in batches))
+    assert len(counts) == 20
+    assert counts[job.compact_every] < counts[job.compact_every - 1]
+
+
+@pytest.mark.side_by_side
 def test_a_smaller_offset_moves_the_start_and_corrects_the_reports(spark, tmp_path):
     build = partial(ActivityReports, topic=TRADE.topic, since=at(10), every=2)
     feed = Feed(spark, tmp_path, build, "topic_log")
@@ -254,6 +265,7 @@ def test_a_smaller_offset_moves_the_start_and_corrects_the_reports(spark, tmp_pa
     assert len(reports()) == 9
 
 
+@pytest.mark.side_by_side
 def test_one_new_frame_rewrites_only_the_spans_of_its_hour(spark, tmp_path):
     def frame(number: int, seconds: int) -> dict:
         return {"frame_id": number, "vendor": "v", "channel": "trade", "recv_ts": at(seconds)}
@@ -265,6 +277,7 @@ def test_one_new_frame_rewrites_only_the_spans_of_its_hour(spark, tmp_path):
     assert {it.parent.name for it in files ^ data_files(feed.job.spans)} == {"utc_span=0200-0259"}
 
 
+@pytest.mark.side_by_side
 def test_the_live_path_keeps_rollups_and_failed_frames(spark, awkward_dir, tmp_path):
     store.stream_feed_to_store(spark, awkward_dir, tmp_path)
     market = MarketStore(spark, tmp_path)
@@ -292,6 +305,7 @@ def test_a_captured_line_keeps_its_id_across_splits_batches_and_restarts(spark,
     assert lines["a.jsonl/201"] == ["Ünter", "trade", "trade-1", False, None, None, None, None]
 
 
+@pytest.mark.side_by_side
 def test_a_tail_from_the_beginning_delivers_every_record_once(spark, awkward_dir, awkward_tables):
     delivered = topics.tail_book_topic(spark, awkward_dir, topic=TRADE.topic, since=None)
     logged = [row for row in awkward_tables["topic_log"] if row["topic"] == TRADE.topic]
@@ -300,6 +314,7 @@ def test_a_tail_from_the_beginning_delivers_every_record_once(spark, awkward_dir
     )
 
 
+@pytest.mark.side_by_side
 def test_each_batch_reports_its_totals(spark, awkward_dir, awkward_tables, tmp_path):
     job = IngestMetrics(Database(spark, tmp_path))
     query = job.start(stream_table(spark, awkward_dir, "feed_frames", files_per_batch=1))
@@ -334,6 +349,7 @@ def test_the_worker_warns_counts_and_feeds_the_loaders(
     assert stored + refused == published.where(published.topic == BOOK.topic).count()
 
 
+@pytest.mark.side_by_side
 def test_validation_alone_publishes_nothing(spark, awkward_dir, tmp_path):
     verdicts = ingest.run_ingest_worker(spark, awkward_dir, tmp_path, validate_only=True)
     assert tuples(verdicts, "vendor", "symbols", "passed") == [

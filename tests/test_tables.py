@@ -8,7 +8,6 @@ from unittest import mock
 from urllib.parse import urlparse
 
 import pytest
-from pyspark.sql import functions as F
 
 from tests.support import Crash, at, crash_on, data_files, physical_plan, table, tuples
 from tickloom.sources import leases, partitions
@@ -41,6 +40,7 @@ def _spans(files: set[Path]) -> set[str]:
     return {file.parent.name.partition("=")[2] for file in files}
 
 
+@pytest.mark.side_by_side
 @both_layouts
 def test_insert_absent_leaves_stored_rows_alone(spark, tmp_path, spec):
     stored = Database(spark, tmp_path).table(spec)
@@ -49,6 +49,7 @@ def test_insert_absent_leaves_stored_rows_alone(spark, tmp_path, spec):
     assert _content(stored) == [(0, "old"), (2, "old"), (3, "new"), (9, "new")]
 
 
+@pytest.mark.side_by_side
 @both_layouts
 def test_upsert_writes_only_what_changed(spark, tmp_path, spec):
     stored = Database(spark, tmp_path).table(spec)
@@ -61,6 +62,7 @@ def test_upsert_writes_only_what_changed(spark, tmp_path, spec):
     assert data_files(stored) == files
 
 
+@pytest.mark.side_by_side
 def test_replace_from_appends_unless_it_reaches_back(spark, tmp_path):
     stored = Database(spark, tmp_path).table(BY_DAY)
     stored.replace_from(None, _rows(spark, "a", 0, 1, 2))
@@ -71,6 +73,7 @@ def test_replace_from_appends_unless_it_reaches_back(spark, tmp_path):
     assert _content(stored) == [(0, "a"), (4, "c")]
 
 
+@pytest.mark.side_by_side
 def test_deleted_rows_are_gone_from_the_files(spark, tmp_path):
     stored = Database(spark, tmp_path).table(BY_DAY)
     stored.append(_rows(spark, "a", *range(6)))
@@ -83,6 +86,7 @@ def test_deleted_rows_are_gone_from_the_files(spark, tmp_path):
     assert data_files(stored) == files
 
 
+@pytest.mark.side_by_side
 def test_compaction_rewrites_only_fragmented_days(spark, tmp_path):
     stored = Database(spark, tmp_path).table(BY_DAY)
     stored.append(_rows(spark, "tidy", 4))
@@ -97,18 +101,20 @@ def test_compaction_rewrites_only_fragmented_days(spark, tmp_path):
 @both_layouts
 def test_a_rewrite_that_dies_with_the_old_rows_gone_loses_nothing(spark, tmp_path, spec):
     stored = Database(spark, tmp_path).table(spec)
-    stored.append(_rows(spark, "old", 0, 1).withColumn("ts", F.lit(at(DAY_SECONDS / 2))))
+    beside = table(spark, COLUMNS, [{"id": 7, "ts": at(DAY_SECONDS / 2), "label": "old"}])
+    stored.append(_rows(spark, "old", 1).union(beside))
     with crash_on(Table, "_overwrite"), pytest.raises(Crash):
         stored.upsert(_rows(spark, "new", 1))
     # The worst moment of an overwrite: the old files are deleted, the new ones not yet there.
     for file in data_files(stored):
         file.unlink()
     reopened = Database(spark, tmp_path).table(spec)
-    assert _content(reopened) == [(0, "old"), (1, "new")]
-    reopened.insert_absent(_rows(spark, "later", 0, 5))
-    assert _content(reopened) == [(0, "old"), (1, "new"), (5, "later")]
+    assert _content(reopened) == [(1, "new"), (7, "old")]
+    reopened.insert_absent(_rows(spark, "later", 1, 5))
+    assert _content(reopened) == [(1, "new"), (5, "later"), (7, "old")]
 
 
+@pytest.mark.side_by_side
 @both_layouts
 def test_files_that_a_killed_append_left_uncommitted_never_appear(spark, tmp_path, spec):
     stored = Database(spark, tmp_path).table(spec)
@@ -123,6 +129,7 @@ def test_files_that_a_killed_append_left_uncommitted_never_appear(spark, tmp_pat
     assert _content(stored) == [(0, "a"), (1, "a")]
 
 
+@pytest.mark.side_by_side
 def test_a_database_is_found_again_when_the_catalog_has_forgotten_it(spark, tmp_path):
     Database(spark, tmp_path).table(BY_DAY).append(_rows(spark, "a", 0, 2))
     Database(spark, tmp_path, name="reopened").table(BY_DAY)
@@ -131,12 +138,14 @@ def test_a_database_is_found_again_when_the_catalog_has_forgotten_it(spark, tmp_
         Database(spark, name="reopened")
 
 
+@pytest.mark.side_by_side
 def test_a_folder_with_foreign_files_is_refused(spark, tmp_path):
     (tmp_path / "notes.txt").write_text("keep me")
     with pytest.raises(ValueError, match="neither empty nor"):
         Database(spark, tmp_path)
 
 
+@pytest.mark.side_by_side
 def test_a_time_range_opens_only_its_days(spark, tmp_path):
     stored = Database(spark, tmp_path / "with space & 'quote'").table(BY_DAY)
     stored.append(_rows(spark, "a", *range(6)))
@@ -147,6 +156,7 @@ def test_a_time_range_opens_only_its_days(spark, tmp_path):
     assert "GreaterThanOrEqual(ts" in plan
 
 
+@pytest.mark.side_by_side
 def test_a_change_leaves_the_files_of_other_hours_alone(spark, tmp_path):
     stored = Database(spark, tmp_path).table(BY_DAY)
     stored.append(_hourly(spark, "old", 1, 2, 3, 4))

@@ -253,13 +253,11 @@ EXAMPLES = {
 }
 
 
+@pytest.mark.side_by_side
 @pytest.mark.parametrize("name", EXAMPLES)
-def test_the_result_is_as_worked_out(spark, tmp_path, with_siblings, name):
-    def check(name):
-        job, tables, expected = EXAMPLES[name]
-        for table_name in INPUT_SCHEMAS:
-            land(tmp_path / name, table_name, tables.get(table_name, []))
-        found = records(job(spark, tmp_path / name))
-        assert_same_rows(found, [dict(enumerate(row)) for row in expected])
-
-    with_siblings(check)
+def test_the_result_is_as_worked_out(spark, tmp_path, name):
+    job, tables, expected = EXAMPLES[name]
+    for table_name in INPUT_SCHEMAS:
+        land(tmp_path / name, table_name, tables.get(table_name, []))
+    found = records(job(spark, tmp_path / name))
+    assert_same_rows(found, [dict(enumerate(row)) for row in expected])
