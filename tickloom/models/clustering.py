@@ -1,5 +1,6 @@
 """K-means clusters, numbered in a meaningful order."""
 
+import logging
 from collections.abc import Sequence
 
 from pyspark.ml.clustering import KMeans
@@ -7,6 +8,8 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+logger = logging.getLogger(__name__)
+
 MAX_ATTEMPTS = 5
 
 
@@ -32,7 +35,8 @@ def cluster_number(
     """Learn ``count`` clusters of ``rows``; returns each row's, from 1 by mean ``ranked_by``.
 
     There are fewer only if there are fewer distinct points. The search starts anew while a
-    cluster is empty or the mean squared distance to the centres exceeds ``good_enough``.
+    cluster is empty or the mean squared distance to the centres exceeds ``good_enough``. If no
+    attempt succeeds, the best is used and a warning is logged.
     """
     centres = _find_centres(rows, features, count, good_enough) if features else []
     if not centres:
@@ -63,4 +67,7 @@ def _find_centres(
         attempts.append((count - len(centres), cost, sorted(centres)))
         if len(centres) == count and cost <= good_enough:
             break
+    else:
+        message = "the best of %d attempts lacks %d clusters and has cost %g, against a bound of %g"
+        logger.warning(message, MAX_ATTEMPTS, *min(attempts)[:2], good_enough)
     return min(attempts)[2]

@@ -4,7 +4,7 @@ import json
 import re
 import uuid
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import closing, contextmanager
 from typing import Any
 
 from py4j.protocol import Py4JJavaError
@@ -127,13 +127,16 @@ class Note:
         """The stored value, or ``None``."""
         if not self.exists():
             return None
-        stream = self._file_system.open(self._path)
         try:
-            return json.loads(self._spark._jvm.org.apache.commons.io.IOUtils.toByteArray(stream))
+            with closing(self._file_system.open(self._path)) as stream:
+                content = self._spark._jvm.org.apache.commons.io.IOUtils.toByteArray(stream)
+            return json.loads(content)
         except json.JSONDecodeError:
             return None
-        finally:
-            stream.close()
+        except Py4JJavaError as error:
+            if not re.search("ChecksumException|EOFException", str(error)):
+                raise
+            return None
 
     def write(self, value: Any) -> None:
         """Replace the stored value."""

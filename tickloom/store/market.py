@@ -1,5 +1,6 @@
 """The tables of the market store."""
 
+from contextlib import ExitStack
 from datetime import datetime
 from functools import cached_property, partial
 
@@ -155,22 +156,17 @@ class MarketStore(Database):
 
         Ticks from before the last sweep are passed over, so a repeated import revives none.
         """
-        steps = [
-            partial(getattr(self, name).insert_absent, rows)
-            for name, rows in (("vendors", vendors), ("symbols", symbols))
-            if rows is not None
-        ]
-        steps += [
-            partial(self._import_ticks, self.ticks(channel), rows)
-            for channel, rows in ((TRADE, trades), (BOOK, quotes))
-            if rows is not None
-        ]
-        self.run_together(*steps)
-
-    def _import_ticks(self, table: Table, ticks: DataFrame) -> None:
-        with table.writing():
-            if self.rolled_up.read():
-                self.rolled_up.write(False)
-            if cutoff := self.sweeps.latest():
-                ticks = ticks.where(F.col("event_ts") >= cutoff)
-            table.insert_absent(ticks.withColumn("origin", F.lit(None).cast(ORIGIN)))
+        offered = {"trades": trades, "quotes": quotes, "vendors": vendors, "symbols": symbols}
+        due = {getattr(self, name): rows for name, rows in offered.items() if rows is not None}
+        no_origin = F.lit(None).cast(ORIGIN)
+        with ExitStack() as leases:
+            for table in [table for table in due if table.spec.time]:
+                leases.enter_context(table.writing())
+                due[table] = self._unswept(due[table]).withColumn("origin", no_origin)
+                if self.rolled_up.read():
+                    self.rolled_up.write(False)
+            self.run_together(*(partial(table.insert_absent, rows) for table, rows in due.items()))
+
+    def _unswept(self, ticks: DataFrame) -> DataFrame:
+        cutoff = self.sweeps.latest()
+        return ticks.where(F.col("event_ts") >= cutoff) if cutoff else ticks
