@@ -8,7 +8,7 @@ import numpy as np
 import pytest
 
 from tests.llm.support import WORDLESS, corpus, prose, with_clashing_columns
-from tests.support import physical_plan, records, table, tuples
+from tests.support import physical_plan, table, tuples
 from tickloom.llm import qgram_filter, queries
 from tickloom.llm.decontamination import drop_contaminated, find_leaks
 from tickloom.llm.qgram_filter import EditBudget, PassageIndex

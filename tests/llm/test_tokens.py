@@ -4,6 +4,7 @@ import math
 import random
 from collections import Counter, defaultdict
 from itertools import combinations
+from unittest import mock
 
 import numpy as np
 import pytest
@@ -13,7 +14,7 @@ from hypothesis import strategies as st
 from tests.llm.support import WORDLESS, corpus, prose, with_clashing_columns
 from tests.support import records, tuples
 from tickloom.llm import packing, token_counts
-from tickloom.llm.tokenizer import Tokenizer
+from tickloom.llm.tokenizer import SPLIT_PATTERN, Tokenizer
 
 
 @pytest.fixture(scope="module")
@@ -35,6 +36,14 @@ def test_counting_by_words_equals_encoding_whole_texts(tokenizer, samples):
     assert tokenizer.lengths(encoded).tolist() == [len(tokenizer.encode(it)) for it in encoded]
 
 
+def test_long_runs_of_white_space_are_split_as_the_published_pattern_splits_them(tokenizer):
+    runs = [b"a" + b"\n" * size + end for size in range(250, 520) for end in (b"", b"b", b" b")]
+    with mock.patch("tickloom.llm.tokenizer._STRIDING_PATTERN", SPLIT_PATTERN):
+        published = list(map(Tokenizer().encode, runs))
+    assert list(map(tokenizer.encode, runs)) == published
+    assert tokenizer.lengths([b"\n" * 2_000_000, b"a" * 400_000]).tolist() == [10**6, 10**5]
+
+
 @pytest.mark.side_by_side
 def test_the_histogram_answers_totals_quantiles_and_limits(spark, tokenizer, texts):
     rows = [*enumerate(texts), (0, texts[0]), (None, "word " * 150_000)]

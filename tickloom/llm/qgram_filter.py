@@ -10,7 +10,7 @@ from dataclasses import dataclass
 
 import numpy as np
 
-from tickloom.llm.arrays import bounds, owners, portions, ranges, run_starts
+from tickloom.llm.arrays import owners, portions, ranges, run_starts
 from tickloom.llm.words import SPACE, Folded
 
 _HITS_AT_ONCE = 1 << 20

@@ -19,6 +19,8 @@ DEFAULT_RANKS = "byte_bpe_50k.tiktoken"
 
 # The pattern that cuts a text into the pieces within which these vocabularies merge bytes.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+# The same pattern, taking white space in strides: a million single steps overflow the matcher.
+_STRIDING_PATTERN = SPLIT_PATTERN.replace(r"\s+(?!\S)", r"(?:\s{256}(?=\s\s))*\s+(?!\S)")
 
 # The more text is counted at once, the smaller the share of its words that are distinct.
 _COUNTED_AT_ONCE = 1 << 24
@@ -44,7 +46,7 @@ class Tokenizer:
         # Never emitted, but without any special token the encoder would look for one at each byte.
         special = {"<|endoftext|>": max(ranks.values()) + 1}
         return tiktoken.Encoding(
-            "ranks", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens=special
+            "ranks", pat_str=_STRIDING_PATTERN, mergeable_ranks=ranks, special_tokens=special
         )
 
     def encode(self, text: bytes) -> list[int]:
