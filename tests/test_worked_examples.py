@@ -1,16 +1,30 @@
 """Jobs on their null, tie and boundary cases, against results worked out by hand."""
 
+import json
+import math
 from decimal import Decimal
 from functools import partial
 
 import pytest
 
-from tests.support import START, assert_same_rows, at, land, quote, records, trade
+from tests.support import START, assert_same_rows, at, land, millis, quote, records, trade
+from tickloom.channels import TRADE
 from tickloom.functions.clock import MAX_EPOCH_MS
 from tickloom.operators.feed_metrics import WAIT_BOUNDS
-from tickloom.plans import cross_market, monitoring, quality, quotes, store, topics, trades
+from tickloom.plans import (
+    cross_market,
+    listings,
+    monitoring,
+    quality,
+    quotes,
+    store,
+    topics,
+    trades,
+)
 from tickloom.sources.schemas import INPUT_SCHEMAS
 
+DAY = START.date()
+PAIR = ("v", "AUSDT")
 WEEK_SECONDS = 168 * 3600
 NAMES = {"feed_vendors": [{"vendor": "v"}], "symbols": [{"symbol": "AUSDT"}, {"symbol": "IDLE"}]}
 
@@ -34,6 +48,30 @@ def _record(offset: int, seconds: float, key: str | None) -> dict:
     return place | {"record_ts": at(seconds), "record_key": key}
 
 
+def _published(offset: int, trade_id: int, price) -> dict:
+    tick = {"vendor": "v", "symbol": "AUSDT", "event_time": millis(START), "trade_id": trade_id}
+    value = json.dumps(tick | {"price": price, "qty": 1, "is_buyer_maker": False})
+    return _record(offset, 0, None) | {"topic": TRADE.topic, "record_value": value}
+
+
+def _scrape(seconds: float, reading: float | None, metric="m_total", le=None) -> dict:
+    series = {"worker": "w", "metric": metric, "vendor": "v", "shard": "s", "le": le}
+    return series | {"scrape_ts": at(seconds), "reading": reading}
+
+
+def _listing(number: int, seconds: float, *statuses: str | None, **entry) -> dict:
+    entries = [{"symbol": "AUSDT", "status": status} | entry for status in statuses]
+    return {"listing_id": number, "vendor": "v", "fetched_ts": at(seconds), "entries": entries}
+
+
+LISTINGS = [
+    _listing(1, 0, "TRADING"),
+    _listing(2, 0, None, "HALT", "BREAK"),
+    _listing(3, 10),
+    _listing(4, 20, "HALT"),
+    _listing(5, 30, "TRADING"),
+]
+
 # Frames made up for the tests.
 FEED = {
     "feed_frames": [
@@ -87,14 +125,14 @@ EXAMPLES = {
             ]
         },
         [
-            ("v", "AUSDT", at(0), 1, -2, 5, 1, False, 2, True),
-            ("v", "AUSDT", at(1), 1, 4, 6, 1, False, 1, False),
+            (*PAIR, at(0), 1, -2, 5, 1, False, 2, True),
+            (*PAIR, at(1), 1, 4, 6, 1, False, 1, False),
         ],
     ),
     "dedup_quotes": (
         quality.dedup_quotes,
         {"quote_arrivals": [quote(1, 0, arrival_id=8), quote(1, 0, arrival_id=7, recv_ts=at(9))]},
-        [("v", "AUSDT", at(0), 1, 7, 1, 1, 2, 1, 2, False)],
+        [(*PAIR, at(0), 1, 7, 1, 1, 2, 1, 2, False)],
     ),
     "fk_check": (
         quality.fk_check,
@@ -170,12 +208,12 @@ EXAMPLES = {
                 trade(0, 60, "9"),
             ]
         },
-        [("v", "AUSDT", at(0), 2, 3, 1, 1, 3), ("v", "AUSDT", at(60), 9, 9, 9, 9, 1)],
+        [(*PAIR, at(0), 2, 3, 1, 1, 3), (*PAIR, at(60), 9, 9, 9, 9, 1)],
     ),
     "build_latest_quotes": (
         store.build_latest_quotes,
         {"book_ticker_raw": [quote(2**63 - 1, 0), quote(-5, 0.001, bid="7"), quote(-6, 0.001)]},
-        [("v", "AUSDT", at(0.001), 7, 1, 2, 1)],
+        [(*PAIR, at(0.001), 7, 1, 2, 1)],
     ),
     "symbol_counts": (
         topics.symbol_counts,
@@ -194,9 +232,9 @@ EXAMPLES = {
             "book_ticker_raw": [quote(7, 0), quote(8, 0, "3", "4")],
         },
         [
-            ("v", "AUSDT", at(-0.001), 1, 1, None, None, None, None, None),
-            ("v", "AUSDT", at(0), 2, 4, at(0), 8, 3, 4, False),
-            ("v", "AUSDT", at(9), 3, 5, at(0), 8, 3, 4, True),
+            (*PAIR, at(-0.001), 1, 1, None, None, None, None, None),
+            (*PAIR, at(0), 2, 4, at(0), 8, 3, 4, False),
+            (*PAIR, at(9), 3, 5, at(0), 8, 3, 4, True),
         ],
     ),
     "execution_costs": (
@@ -214,7 +252,7 @@ EXAMPLES = {
                 quote(3, 90, "100", "102"),
             ],
         },
-        [("v", "AUSDT", START.date(), 2, (200 + 3 * 400) / 4, (0 - 3 * 200) / 4)],
+        [(*PAIR, DAY, 2, (200 + 3 * 400) / 4, (0 - 3 * 200) / 4)],
     ),
     "triangular_arbitrage": (
         cross_market.triangular_arbitrage,
@@ -231,6 +269,273 @@ EXAMPLES = {
         },
         [("v", "AB", at(0), 3 * 2 / 10, 8 / (5 * 4), at(-9000))],
     ),
+    "orphan_tick_keys": (
+        quality.orphan_tick_keys,
+        NAMES
+        | {
+            "trade_arrivals": [trade(1, 0, vendor="", symbol="X"), trade(2, 9, symbol=None)],
+            "quote_arrivals": [quote(1, 5, vendor=None, symbol="X")],
+        },
+        [("symbol", "X", 1, 1, at(0), at(5)), ("vendor", "", 1, 0, at(0), at(0))],
+    ),
+    "trade_id_gaps": (
+        quality.trade_id_gaps,
+        {
+            "trades_raw": [trade(1, 0), trade(2, 1), trade(2, 8), trade(6, 3), trade(6, 9)],
+            "trade_arrivals": [trade(2, 0), trade(3, 0), trade(3, 1, arrival_id=9), trade(7, 0)],
+        },
+        [(*PAIR, 3, 5, 3, at(8), at(3), 1)],
+    ),
+    "increment_violations": (
+        quality.increment_violations,
+        {
+            "symbols": [{"symbol": "AUSDT", "tick_size": Decimal("0.1"), "lot_size": Decimal(0)}],
+            "trades_raw": [trade(1, 0, "0.3"), trade(2, 0, "0.300000000000000001")],
+        },
+        [(*PAIR, at(0), 2, Decimal("0.300000000000000001"), 1, True, False)],
+    ),
+    "bad_price_prints": (
+        quality.bad_price_prints,
+        {
+            "trades_raw": [
+                *(trade(number, 0, "100") for number in (1, 2, 3)),
+                trade(4, 0, "105"),
+                trade(5, 600, "105.01"),
+                trade(6, 1200.001, "900"),
+            ]
+        },
+        [(*PAIR, at(600), 5, Decimal("105.01"), 100, 4)],
+    ),
+    "arrival_disorder": (
+        quality.arrival_disorder,
+        {
+            "book_ticker_raw": [
+                quote(1, 200),
+                quote(2, 0, ingest_ts=at(200)),
+                quote(3, 199, ingest_ts=at(201), symbol="OTHER"),
+                quote(4, 80, ingest_ts=at(202)),
+            ]
+        },
+        [("v", at(0), 4, 2, 1, 0, 120.0)],
+    ),
+    "feed_outages": (
+        monitoring.feed_outages,
+        FEED | {"feed_drops": [_drop(0), _drop(1), _drop(1), _drop(15)]},
+        [
+            ("v", "trade-1", at(0), at(1), 2, at(14.999), 14.999),
+            ("v", "trade-1", at(15), at(15), 1, None, None),
+        ],
+    ),
+    "scraped_counter_rates": (
+        monitoring.scraped_counter_rates,
+        {"metric_samples": list(map(_scrape, (0, 60, 60, 70, 80, 900), (5, 35, 35, None, 30, 30)))},
+        [("m_total", "v", "s", at(60), 60.0, 1.0, 1), ("m_total", "v", "s", at(900), 0.0, 0.0, 0)],
+    ),
+    "scraped_wait_quantiles": (
+        monitoring.scraped_wait_quantiles,
+        {
+            "metric_samples": [
+                _scrape(seconds, seconds * count, "vendor_fetch_latency_seconds_bucket", bound)
+                for bound, count in (("1.0", 2), ("2.0", 1), ("4.0", 8), ("+Inf", 10))
+                for seconds in (0, 1)
+            ]
+        },
+        [("v", "s", at(0), 10.0, 3.0, 4.0)],
+    ),
+    "shard_tick_load": (
+        monitoring.shard_tick_load,
+        {
+            "worker_settings": [{"vendor": "v", "symbol_list": "x,ausdt", "shard_size": 0}],
+            "trades_raw": [trade(1, 0), trade(2, 0.999, symbol="ausdt"), trade(3, 1)],
+            "book_ticker_raw": [quote(1, 0)],
+        },
+        [("v", "trade-1", DAY, 3, 1, 2)],
+    ),
+    "listing_status_history": (
+        listings.listing_status_history,
+        {"exchange_listings": LISTINGS},
+        [(*PAIR, at(0), at(30), "HALT", 2), (*PAIR, at(30), None, "TRADING", 1)],
+    ),
+    "trades_while_halted": (
+        listings.trades_while_halted,
+        {
+            "exchange_listings": LISTINGS,
+            "trades_raw": [trade(1, -0.001), trade(2, 0), trade(3, 15, qty="2"), trade(4, 30)],
+        },
+        [(*PAIR, DAY, "HALT", 2, 3, at(0), at(15))],
+    ),
+    "load_symbol_dimension": (
+        store.load_symbol_dimension,
+        {
+            "symbols": [{"symbol": "AUSDT"}],
+            "exchange_listings": [
+                _listing(1, 9, "HALT", tick_size="1"),
+                _listing(2, 0, "HALT", symbol="NEW", tick_size="2"),
+                _listing(3, 0, "HALT", symbol="NEW", tick_size=" 5e-19 ", lot_size="1e20"),
+            ],
+        },
+        [("AUSDT", *[None] * 4, False), ("NEW", None, None, Decimal("1e-18"), None, True)],
+    ),
+    "recent_trades": (
+        partial(trades.recent_trades, count=2),
+        {"trades_raw": [trade(9, 0), trade(1, 1), trade(1, 1, vendor="V"), trade(2, 1)]},
+        [("AUSDT", 1, "v", at(1), 2, 1, 1, False), ("AUSDT", 2, "V", at(1), 1, 1, 1, False)],
+    ),
+    "recent_quotes": (
+        partial(quotes.recent_quotes, count=1),
+        {"book_ticker_raw": [quote(9, 0, ingest_ts=at(9)), quote(1, 1), quote(2, 1, bid="3")]},
+        [("AUSDT", 1, "v", at(1), 2, 3, 1, 2, 1)],
+    ),
+    "bar_rollups": (
+        partial(trades.bar_rollups, widths=(5, 60)),
+        {"trades_raw": [trade(2, 0, "4"), trade(1, 0, "3"), trade(3, 299.999), trade(4, 300, "2")]},
+        [
+            (5, *PAIR, at(0), 3, 4, 1, 1, 3, 3, 2),
+            (5, *PAIR, at(300), 2, 2, 2, 2, 1, 1, 1),
+            (60, *PAIR, at(0), 3, 4, 1, 2, 4, 4, 3),
+        ],
+    ),
+    "gap_filled_minute_bars": (
+        partial(trades.gap_filled_minute_bars, longest_gap=1),
+        {"trades_raw": [trade(1, -60, "2"), trade(2, -1, "3"), trade(3, 60), trade(4, 240)]},
+        [
+            (*PAIR, at(-60), 2, 3, 2, 3, 2, False),
+            (*PAIR, at(0), 3, 3, 3, 3, 0, True),
+            (*PAIR, at(60), 1, 1, 1, 1, 1, False),
+            (*PAIR, at(240), 1, 1, 1, 1, 1, False),
+        ],
+    ),
+    "volume_bars": (
+        partial(trades.volume_bars, count=4),
+        {
+            "trades_raw": [
+                trade(1, 0, "2", "0.1", is_buyer_maker=True),
+                trade(2, 1, "3", "2.9"),
+                trade(3, 2, "9", "0"),
+                trade(4, 3, "4"),
+            ]
+        },
+        [
+            (*PAIR, 1, at(0), at(1), 2, 3, 2, 3, 3, 2.9 / 3),
+            (*PAIR, 4, at(3), at(3), 4, 4, 4, 4, 1, 1.0),
+        ],
+    ),
+    "rolling_day_ticker": (
+        trades.rolling_day_ticker,
+        {"trades_raw": [trade(1, -0.001, "8"), trade(2, 0, "2"), trade(3, 86_399, "3")]},
+        [
+            (*PAIR, at(0), 8, 8, 8, 8, 1, 1, 0.0),
+            (*PAIR, at(3600), 8, 8, 2, 2, 2, 2, -75.0),
+            (*PAIR, at(86_400), 2, 3, 2, 3, 2, 2, 50.0),
+        ],
+    ),
+    "hourly_vwap_flow": (
+        trades.hourly_vwap_flow,
+        {
+            "trades_raw": [
+                trade(1, -1, "2", "3", is_buyer_maker=True),
+                trade(2, -1, "6"),
+                trade(3, 0, "0"),
+                trade(4, 0, "5"),
+            ]
+        },
+        [(*PAIR, at(-3600), 2, 12.0, 3.0, 1, 3, -2), (*PAIR, at(0), 1, 5.0, 5.0, 1, 0, -1)],
+    ),
+    "taker_sweeps": (
+        trades.taker_sweeps,
+        {
+            "trades_raw": [
+                *(trade(number, 0, price) for number, price in ((1, "2"), (2, "2"), (3, "3"))),
+                trade(5, 0),
+                trade(6, 0, is_buyer_maker=True),
+                trade(7, 0.001, is_buyer_maker=True),
+            ]
+        },
+        [(*PAIR, at(0), 1, 3, False, 2, 3, 3, 2)],
+    ),
+    "realized_volatility": (
+        trades.realized_volatility,
+        {"trades_raw": list(map(trade, range(5), (-1, 0, 299.999, 300, 9000), "79214"))},
+        [(*PAIR, DAY, 2, math.sqrt(5) * math.log(2), math.log(4))],
+    ),
+    "price_impact_fit": (
+        trades.price_impact_fit,
+        {
+            "trades_raw": [
+                trade(2 * size + last, 60 * size, 2 ** (size * last), size)
+                for size in range(1, 6)
+                for last in (0, 1)
+            ]
+            + [trade(99, 0, qty="50")]
+        },
+        [(*PAIR, 5, 5000 * math.log(2), 0.0, 1.0)],
+    ),
+    "crossed_book_episodes": (
+        quotes.crossed_book_episodes,
+        {"book_ticker_raw": list(map(quote, range(4), (0, 0, 1, 90_000), "2135"))},
+        [(*PAIR, at(0), 0, at(0), 1, 0), (*PAIR, at(1), 2, None, 2, 3)],
+    ),
+    "order_flow_imbalance": (
+        quotes.order_flow_imbalance,
+        {
+            "book_ticker_raw": [
+                quote(1, -9000, "2", "5", ("10", "20")),
+                quote(2, 0, "3", "5", ("1", "24")),
+                quote(3, 60, "2", "6", ("7", "9")),
+            ]
+        },
+        [(*PAIR, at(0), 1, 1 - 4), (*PAIR, at(60), 1, -1 + 24)],
+    ),
+    "consolidated_best_quotes": (
+        cross_market.consolidated_best_quotes,
+        {
+            "book_ticker_raw": [
+                quote(1, 0.999, vendor="V"),
+                quote(2, 59, "1", "1.5", ("1", "0")),
+                quote(3, 60, "1", "1.5", ("1", "0")),
+            ]
+        },
+        [
+            ("AUSDT", at(0), 1, 1, "V", 2, "V"),
+            ("AUSDT", at(59), 2, 1, "V", 2, "V"),
+            ("AUSDT", at(60), 1, 1, "v", None, None),
+        ],
+    ),
+    "vendor_lead_lag": (
+        cross_market.vendor_lead_lag,
+        {
+            "book_ticker_raw": [
+                *map(quote, (1, 2), (-10, 0), "12"),
+                *map(partial(quote, vendor="w"), (1, 2, 3, 4), (-11, 0, 5, 6), "1324"),
+            ]
+        },
+        [("AUSDT", "v", "w", 5, 0, 1)],
+    ),
+    "usdt_turnover_ranking": (
+        cross_market.usdt_turnover_ranking,
+        {
+            "symbols": [_pair("A", "USDT"), _pair("B", "A"), _pair("B", "Z")],
+            "trades_raw": [
+                trade(1, 0, "1", "3"),
+                trade(2, 0, "5", vendor="w"),
+                trade(3, 0, "4", symbol="BA"),
+                trade(4, 0, "99", symbol="BZ"),
+            ],
+        },
+        [(DAY, "AUSDT", 1, 8.0, 0.5), (DAY, "BA", 2, 8.0, 0.5)],
+    ),
+    "topic_table_reconciliation": (
+        topics.topic_table_reconciliation,
+        {
+            "trades_raw": [trade(1, 0, "0.1")],
+            "topic_log": [
+                *(_published(offset, 1, 0.1) for offset in (0, 0, 1)),
+                _published(2, 1, "0.1"),
+                _published(3, 2, 0.1),
+            ],
+        },
+        [(*PAIR, DAY, 2, 1, 1)],
+    ),
     "backtest_bar_crossover": (
         partial(quotes.backtest_bar_crossover, fast=1, slow=3),
         {
@@ -246,8 +551,8 @@ EXAMPLES = {
             ],
         },
         [
-            ("v", "AUSDT", at(2 * 86_400 + 60), at(3 * 86_400 + 60), 4, 5, 0.25),
-            ("v", "AUSDT", at(4 * 86_400 + 60), None, None, None, None),
+            (*PAIR, at(2 * 86_400 + 60), at(3 * 86_400 + 60), 4, 5, 0.25),
+            (*PAIR, at(4 * 86_400 + 60), None, None, None, None),
         ],
     ),
 }
