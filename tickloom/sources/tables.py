@@ -469,7 +469,7 @@ class Milestones:
 
     def record(self, moment: datetime) -> None:
         """Add a moment."""
-        row = self._database.spark.sql("SELECT ? AS moment", [moment])
+        row = self._database.spark.sql("VALUES (?) AS given(moment)", [moment])
         self._database.table(self._spec).insert_absent(row)
 
     def latest(self) -> datetime | None:

@@ -142,7 +142,7 @@ class MarketStore(Database):
 
     def register_vendor(self, vendor: str) -> None:
         """Add a vendor unless it is there."""
-        self.vendors.insert_absent(self.spark.sql("SELECT ? AS vendor", [vendor]))
+        self.vendors.insert_absent(self.spark.sql("VALUES (?) AS given(vendor)", [vendor]))
 
     def import_tables(
         self,
