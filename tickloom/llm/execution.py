@@ -19,6 +19,7 @@ CHUNK_BYTES = 1 << 19
 BROADCAST_IDS = 2_000_000
 
 _FREE_SHUFFLE_FILES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_ARROW_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 
 def store(rows: DataFrame) -> DataFrame:
@@ -26,7 +27,9 @@ def store(rows: DataFrame) -> DataFrame:
     with session_setting(rows.sparkSession, _FREE_SHUFFLE_FILES, "true"):
         # Spark reads the setting when a DataFrame is made, not when it runs.
         tidy = rows.select("*")
-    return materialize(tidy)
+    # A batch of texts is held several times over outside the heap, where Spark cannot spill it.
+    with session_setting(rows.sparkSession, _ARROW_BATCH_BYTES, "4m"):
+        return materialize(tidy)
 
 
 def utf8(name: str = "text") -> Column:

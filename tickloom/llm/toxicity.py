@@ -171,7 +171,7 @@ def _term_holders(texts: list[bytes], toxic: pa.Array) -> Columns:
 def _class_counts(examples: DataFrame, tally) -> DataFrame:
     partial = map_texts(examples, tally, "key bigint, ordinary bigint, toxic bigint", "toxic")
     sums = (F.sum(name).alias(name) for name in ("ordinary", "toxic"))
-    return partial.groupBy("key").agg(*sums)
+    return store(partial.groupBy("key").agg(*sums))
 
 
 def _most(counts: DataFrame, measure: Column, limit: int) -> DataFrame:
@@ -181,7 +181,7 @@ def _most(counts: DataFrame, measure: Column, limit: int) -> DataFrame:
 def _vocabulary(examples: DataFrame, max_terms: int) -> np.ndarray:
     """The sorted hashes of the terms that are most surely typical of toxic documents."""
     ordinary, toxic = F.col("ordinary"), F.col("toxic")
-    holders = store(_class_counts(examples, _term_holders))
+    holders = _class_counts(examples, _term_holders)
     totals = holders.agg(F.sum(ordinary), F.sum(toxic)).first()
     if not all(totals):
         return np.zeros(0, np.int64)
