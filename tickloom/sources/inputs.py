@@ -79,4 +79,5 @@ def read_listings(spark: SparkSession, data_dir: str) -> DataFrame:
 def _on_all_cores(rows: DataFrame, unique: str, like: DataFrame) -> DataFrame:
     """Deal out rows that cost more to process than to shuffle, if their files leave cores idle."""
     cores = rows.sparkSession.sparkContext.defaultParallelism
-    return rows.repartition(cores, unique) if like.rdd.getNumPartitions() < cores else rows
+    # Spark cuts even a single row group into one split per core, of which only one has rows.
+    return rows.repartition(cores, unique) if like.rdd.getNumPartitions() <= cores else rows
