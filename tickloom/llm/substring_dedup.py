@@ -4,10 +4,10 @@ Seed: each window of ``min_words`` words picks its anchor by winnowing (Schleime
 as the shorter run of words inside it with the smallest hash. Equal windows pick equal anchors, so
 only anchors that two documents share can lie in a repeat.
 
-Extend: each occurrence of a shared anchor is joined to the first one, and the match is extended
-word by word in both directions. Windows that the extension does not reach could still match some
-other occurrence, so they are compared with each other at full length. No repeat is lost, and a
-passage held by a third of all documents still costs only a row per occurrence.
+Extend: each occurrence of a shared anchor is joined to one in the first document that holds it,
+and the match is extended word by word in both directions. Windows that this does not reach could
+still match another occurrence, so they are compared with each other at full length. No repeat is
+lost, and a passage held by a third of all documents still costs only a row per occurrence.
 
 Words and runs of words are compared by 64-bit hashes.
 """
@@ -142,14 +142,17 @@ class _Matcher:
     ) -> Columns:
         """The wanted anchors with the hashes of the words beside them, as far as their windows go.
 
-        ``first_only`` gives the first occurrence of each anchor; otherwise all the others.
+        ``first_only`` gives one occurrence from each anchor's first holder; else all the others.
         """
         seeds = self._winnow(texts)
         positions, in_first_document = np.divmod(wanted.flatten().to_numpy(), 2)
         places = seeds.begins[owners(wanted.value_lengths().to_numpy())] + positions
         chosen = np.searchsorted(seeds.places, places)
-        leading = np.sort(chosen[in_first_document == 1])
-        leading = leading[np.unique(seeds.anchors[leading], return_index=True)[1]]
+        leading = chosen[in_first_document == 1]
+        leading = leading[np.lexsort((leading, seeds.anchors[leading]))]
+        # In a run of repeating words, the middle occurrence has the surroundings of most others.
+        _, first, count = np.unique(seeds.anchors[leading], return_index=True, return_counts=True)
+        leading = leading[first + count // 2]
         chosen = leading if first_only else np.setdiff1d(chosen, leading, assume_unique=True)
         steps = np.arange(self.reach)
         beside = seeds.places[chosen, None] + np.r_[steps - self.reach, steps + self.anchor_words]
