@@ -64,6 +64,19 @@ def test_scores_follow_the_share_of_insults_in_the_whole_text(spark, model):
     assert all(0 <= it["score"] <= 1 and it["predicted"] == (it["score"] >= 0.5) for it in scored)
 
 
+@pytest.mark.side_by_side
+def test_two_examples_teach_an_inflected_stem_but_not_a_repeated_word(spark):
+    chance = random.Random(2)
+    # Made up for the test: a rare insult in several forms, and a harmless name said as often.
+    rare = [f"wibbok{ending}" for ending in ("a", "en", "ish", "ery")] + ["quorvel"] * 4
+    extras = [rare] * 2 + [["zug"] * 2] * 28 + [[]] * 270
+    rows = [(number, _text(chance, 100, words)) for number, words in enumerate(extras)]
+    labels = _labels(spark, [(number, int(bool(words))) for number, words in enumerate(extras)])
+    learnt = fit_toxicity(corpus(spark, rows), labels)
+    unseen = [_text(chance, 100, [word] * 3).encode() for word in ("wibbokest", "quorvel")]
+    assert (learnt.scores(unseen) >= 0.5).tolist() == [True, False]
+
+
 @pytest.mark.side_by_side
 def test_ordinary_rows_stay_unchanged(spark, model):
     rows = [(1, "zug"), (None, "zug"), (2, "bake"), (2, "bake"), (None, None)]

@@ -159,13 +159,17 @@ def _tally(keys: np.ndarray, counts: np.ndarray, toxic: pa.Array) -> Columns:
     return coded.dictionary, ordinary, toxic
 
 
-def _term_holders(texts: list[bytes], toxic: pa.Array) -> Columns:
-    """Each term, with the numbers of ordinary and toxic texts that use it."""
+def _term_uses(texts: list[bytes], toxic: pa.Array) -> Columns:
+    """Each term, with its uses in ordinary and in toxic texts.
+
+    A text counts each of its distinct words once. Repeating a word thus adds no evidence, while
+    every further inflection adds to that of its stem, which a few examples then suffice to learn.
+    """
     forms, which, counts = _word_forms(texts)
-    distinct, numbered = np.unique(forms, return_inverse=True)
-    uses = np.sort((owners(counts) << 32) + numbered.reshape(forms.shape)[:, which], axis=None)
+    uses = np.sort((owners(counts) << 32) + which)
     uses = uses[run_starts(uses)]
-    return _tally(distinct[uses & 0xFFFFFFFF], np.bincount(uses >> 32, None, len(texts)), toxic)
+    terms = forms.T[uses & 0xFFFFFFFF].ravel()
+    return _tally(terms, len(forms) * np.bincount(uses >> 32, None, len(texts)), toxic)
 
 
 def _class_counts(examples: DataFrame, tally) -> DataFrame:
@@ -181,8 +185,8 @@ def _most(counts: DataFrame, measure: Column, limit: int) -> DataFrame:
 def _vocabulary(examples: DataFrame, max_terms: int) -> np.ndarray:
     """The sorted hashes of the terms that are most surely typical of toxic documents."""
     ordinary, toxic = F.col("ordinary"), F.col("toxic")
-    holders = _class_counts(examples, _term_holders)
-    totals = holders.agg(F.sum(ordinary), F.sum(toxic)).first()
+    uses = _class_counts(examples, _term_uses)
+    totals = uses.agg(F.sum(ordinary), F.sum(toxic)).first()
     if not all(totals):
         return np.zeros(0, np.int64)
     evidence = 2 * sum(
@@ -190,7 +194,7 @@ def _vocabulary(examples: DataFrame, max_terms: int) -> np.ndarray:
         for seen, total in zip((ordinary, toxic), totals)
     )
     typical = toxic / totals[1] >= MIN_RATE_RATIO * ordinary / totals[0]
-    chosen = _most(holders.where(typical & (evidence >= SIGNIFICANCE)), evidence, max_terms)
+    chosen = _most(uses.where(typical & (evidence >= SIGNIFICANCE)), evidence, max_terms)
     return np.sort(chosen.toArrow()["key"].to_numpy())
 
 
