@@ -102,11 +102,10 @@ def run_sql(folder: Path | str, statement: str) -> pa.Table:
     """Run a DuckDB statement over a folder of input tables."""
     with duckdb.connect(config={"temp_directory": ""}) as connection:
         connection.sql("SET TimeZone = 'UTC'")
-        for name in INPUT_SCHEMAS:
-            path = Path(folder) / f"{name}.parquet"
-            if path.exists():
+        for path in Path(folder).glob("*.parquet"):
+            if path.stem in statement:
                 files = path / "*.parquet" if path.is_dir() else path
-                connection.sql(f"CREATE VIEW {name} AS FROM '{files}'")
+                connection.sql(f"CREATE VIEW {path.stem} AS FROM '{files}'")
         return connection.sql(statement).to_arrow_table()
 
 
