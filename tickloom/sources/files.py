@@ -11,8 +11,13 @@ from py4j.protocol import Py4JJavaError
 from pyspark.sql import SparkSession
 
 
+def _java_class(spark: SparkSession, name: str) -> Any:
+    """Asked for by its full name, a class costs one call into the JVM, not one per package."""
+    return getattr(spark._jvm, name)
+
+
 def _resolve(spark: SparkSession, path: str) -> tuple[Any, Any]:
-    hadoop_path = spark._jvm.org.apache.hadoop.fs.Path(path)
+    hadoop_path = _java_class(spark, "org.apache.hadoop.fs.Path")(path)
     return hadoop_path.getFileSystem(spark._jsc.hadoopConfiguration()), hadoop_path
 
 
@@ -127,9 +132,10 @@ class Note:
         """The stored value, or ``None``."""
         if not self.exists():
             return None
+        streams = _java_class(self._spark, "org.apache.commons.io.IOUtils")
         try:
             with closing(self._file_system.open(self._path)) as stream:
-                content = self._spark._jvm.org.apache.commons.io.IOUtils.toByteArray(stream)
+                content = streams.toByteArray(stream)
             return json.loads(content)
         except json.JSONDecodeError:
             return None
