@@ -21,12 +21,12 @@ def _items(spark, rows):
     return table(spark, "item_id bigint, text string", [dict(item_id=i, text=t) for i, t in rows])
 
 
-def _least_edits(passage: str, text: str) -> int:
-    """The edit distance to the closest substring, from the whole alignment matrix."""
-    characters, steps = np.array(list(text), "U1"), np.arange(len(text) + 1)
-    row = np.zeros(len(text) + 1, int)
-    for wanted in passage:
-        row = np.r_[row[0] + 1, np.minimum(row[:-1] + (characters != wanted), row[1:] + 1)]
+def _least_edits(passages: set[str], text: str) -> int:
+    """The least edit distance of any passage to a substring, from whole alignment matrices."""
+    characters, steps = np.array(list(text), "U1")[:, None], np.arange(len(text) + 1)[:, None]
+    row = np.zeros((len(text) + 1, len(passages)), int)
+    for wanted in map(np.array, zip(*passages)):
+        row = np.r_[row[:1] + 1, np.minimum(row[:-1] + (characters != wanted), row[1:] + 1)]
         row = np.minimum.accumulate(row - steps) + steps
     return row.min()
 
@@ -35,9 +35,9 @@ def _all_alignments(texts: list[str], items: list[str], budget: EditBudget) -> d
     found, length = {}, budget.passage_length
     for item_no, item in enumerate(re.sub(" +", " ", it).strip() for it in items):
         last = max(len(item) - length, 0)
-        passages = {item[at : at + length] for at in (*range(0, last, length // 2), last)}
+        passages = {item[at : at + length] for at in range(last + 1)}
         for text_no, text in enumerate(re.sub(" +", " ", it).lstrip() for it in texts):
-            edits = min(_least_edits(passage, text) for passage in passages)
+            edits = _least_edits(passages, text)
             if len(item) >= budget.min_length and edits <= budget.edits(min(len(item), length)):
                 found[text_no, item_no] = edits
     return found
@@ -68,6 +68,29 @@ def test_the_filter_and_the_band_find_what_full_alignment_finds(budget, hits_at_
     assert closest
 
 
+@pytest.mark.parametrize("length", [100, 115, 130])
+def test_a_verbatim_excerpt_is_found_wherever_it_starts_in_the_item(length):
+    texts = [f"x{ESSAY[at : at + length]}x".encode() for at in range(len(ESSAY) - length + 1)]
+    holders, _, edits, _, _ = PassageIndex([ESSAY.encode()], EditBudget()).search(texts)
+    assert set(holders[edits == 0]) == set(range(len(texts)))
+
+
+def test_edited_excerpts_are_found_as_by_aligning_the_passage_at_every_offset():
+    chance, items, texts = random.Random(2), [ESSAY[:190], ESSAY[300:470]], []
+    for item in items * 25:
+        start = chance.randrange(len(item) - 100)
+        text = item[start : start + chance.randrange(88, 125)]
+        for _ in range(chance.randrange(12)):
+            at = chance.randrange(len(text))
+            text = text[:at] + "z" * chance.randrange(2) + text[at + chance.randrange(2) :]
+        texts.append(text)
+    index = PassageIndex([item.encode() for item in items], EditBudget())
+    matches = index.search([text.encode() for text in texts])
+    closest = {(text, item): edits for text, item, edits in matches[:3].T.tolist()}
+    assert closest == _all_alignments(texts, items, EditBudget())
+    assert 0 < len(closest) < len(texts)
+
+
 @pytest.mark.side_by_side
 def test_leaks_are_found_through_case_punctuation_edits_and_excerpts(spark):
     padding = "ünrelated words " * 50_000

@@ -1,6 +1,6 @@
 """Finding benchmark text in a corpus, even when it was lightly edited.
 
-Benchmark items are cut into overlapping passages, which are indexed in blocks of bounded size.
+Benchmark items are indexed in blocks of bounded size, and a passage may start anywhere in them.
 Each block is broadcast and searched for in one pass over the documents, without a shuffle. The
 search itself, q-gram counting in diagonal bands and banded alignment, is in ``qgram_filter``.
 """
@@ -13,7 +13,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tickloom.llm.arrays import as_lists, run_starts
+from tickloom.llm.arrays import as_lists
 from tickloom.llm.execution import store, text_function, utf8
 from tickloom.llm.qgram_filter import EditBudget, PassageIndex
 
@@ -83,15 +83,8 @@ def _searches(benchmark: DataFrame, budget: EditBudget, block_bytes: int) -> Ite
 
 
 def _leaks(texts: list[bytes], index: PassageIndex, ids: pa.Array) -> pa.ListArray:
-    """Sum up the passages found in each text by item."""
-    found = index.search(texts)
-    holders, items, edits, starts, ends = found[:, np.lexsort(found[1::-1])]
-    first = np.flatnonzero(run_starts(holders) | run_starts(items))
-    columns = [
-        ids.take(items[first]),
-        np.minimum.reduceat(edits, first),
-        np.minimum.reduceat(starts, first),
-        np.maximum.reduceat(ends, first),
-    ]
+    """For each text, the list of the items found in it."""
+    holders, items, *measures = index.search(texts)
+    columns = [ids.take(items), *measures]
     leaks = pa.StructArray.from_arrays(columns, ["item_id", "edits", "char_start", "char_end"])
-    return as_lists(leaks, np.bincount(holders[first], minlength=len(texts)))
+    return as_lists(leaks, np.bincount(holders, minlength=len(texts)))

@@ -2,10 +2,12 @@
 
 If a passage of m characters occurs with at most k edits, at least m + 1 - q(k + 1) of its q-grams
 survive (Jokinen and Ukkonen, 1991), and they lie on k + 1 neighbouring diagonals. Shared q-grams
-are therefore counted in overlapping bands of diagonals, as in Rasmussen et al. (2006), and only
-the bands that meet the bound are aligned. The filter loses no match.
+are therefore counted in a window that slides along overlapping bands of diagonals, as in Rasmussen
+et al. (2006), and only the passages whose window meets the bound are aligned. The filter loses no
+match, wherever in its item the passage starts.
 """
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -14,17 +16,20 @@ from tickloom.llm.arrays import owners, portions, ranges, run_starts
 from tickloom.llm.words import SPACE, Folded
 
 _HITS_AT_ONCE = 1 << 20
-_BANDS_AT_ONCE = 4096
+_PASSAGES_AT_ONCE = 4096
+
+# A key is a band's number times this, plus a place in the items.
+_BAND = 1 << 32
 
 
 @dataclass(frozen=True)
 class EditBudget:
     """What counts as a passage of an item, and how much it may have been changed.
 
-    Lengths are in folded characters. An item longer than ``passage_length`` is cut into passages
-    that overlap by half, so that any excerpt half as long again holds one. A shorter item is one
-    passage, unless it is under ``min_length``, where a match would prove nothing. A passage may
-    have ``edit_rate`` edits per character, but never so many that no ``q``-gram need survive.
+    Lengths are in folded characters. Every ``passage_length`` consecutive characters of an item
+    are a passage. A shorter item is one passage, unless it is under ``min_length``, where a match
+    would prove nothing. A passage may have ``edit_rate`` edits per character, but never so many
+    that no ``q``-gram need survive.
     """
 
     passage_length: int = 100
@@ -43,7 +48,7 @@ class EditBudget:
 
 
 class PassageIndex:
-    """The passages of some items, with a hash table of their q-grams."""
+    """Some items, with a hash table that holds each of their q-grams once."""
 
     def __init__(self, items: list[bytes], budget: EditBudget):
         self._budget = budget
@@ -53,40 +58,39 @@ class PassageIndex:
         ends = folded.begins[1:] - budget.q
         sizes = ends - begins - (self._codes[ends - 1] == SPACE)
 
-        stride = max(budget.passage_length // 2, 1)
-        overhang = np.maximum(sizes - budget.passage_length, 0)
-        counts = (sizes >= budget.min_length) * (1 - (-overhang // stride))
-        self._items = owners(counts)
-        shifts = np.minimum(ranges(0, counts) * stride, overhang[self._items])
-        self._starts = begins[self._items] + shifts
-        self._lengths = np.minimum(sizes[self._items], budget.passage_length)
+        self._lengths = np.minimum(sizes, budget.passage_length)
+        self._begins, self._last_starts = begins, begins + sizes - self._lengths
         self._edits = budget.edits(self._lengths)
         self._needed = self._lengths + 1 - budget.q * (self._edits + 1)
 
-        grams = self._lengths - budget.q + 1
-        self._bits = min(int(grams.sum()).bit_length() + 4, 23)
-        slots = self._slots(self._codes)[ranges(self._starts, grams)]
-        order = np.argsort(slots)
-        self._passages = owners(grams).astype(np.int32)[order]
-        self._offsets = ranges(0, grams).astype(np.int32)[order]
+        grams = (sizes >= budget.min_length) * (sizes - budget.q + 1)
+        places = ranges(begins, grams)
+        self._items = np.zeros(len(self._codes), np.int32)
+        self._items[places] = owners(grams)
+        self._bits = min(len(places).bit_length() + 4, 23)
+        slots = self._slots(self._codes)[places]
+        self._places = places.astype(np.int32)[np.argsort(slots)]
         self._first = np.zeros((1 << self._bits) + 1, np.int32)
         np.add.at(self._first, slots + 1, 1)
         self._used = self._first[1:] > 0
         np.cumsum(self._first, out=self._first)
 
     def search(self, texts: list[bytes]) -> np.ndarray:
-        """Five rows that describe the matches: text, item, edits, first character and end."""
+        """Five rows: text, item, fewest edits, and first character and end of all its passages.
+
+        There is one column for each text and item that match, in that order.
+        """
         folded = Folded(texts, gap=max(self._band_width, self._budget.q))
-        passages, diagonals = self._promising_bands(folded.codes)
         found = [np.zeros((5, 0), np.int64)]
-        for part in portions(np.ones(len(passages)), _BANDS_AT_ONCE):
-            edits, starts, ends = self._align(folded.codes, passages[part], diagonals[part])
-            close = edits <= self._edits[passages[part]]
-            edits, starts, ends = edits[close], starts[close], ends[close]
+        for passages, diagonals in self._promising_passages(folded.codes):
+            edits, starts, ends = self._align(folded.codes, passages, diagonals)
+            items = self._items[passages]
+            close = edits <= self._edits[items]
+            items, edits, starts, ends = items[close], edits[close], starts[close], ends[close]
             holders = np.searchsorted(folded.begins, (starts + ends) // 2, "right") - 1
             first, last = (folded.original_place(holders, at) for at in (starts, ends - 1))
-            found.append([holders, self._items[passages[part][close]], edits, first, last + 1])
-        return np.concatenate(found, axis=1)
+            found.append(_by_text_and_item(np.array([holders, items, edits, first, last + 1])))
+        return _by_text_and_item(np.concatenate(found, axis=1))
 
     @property
     def _band_width(self) -> int:
@@ -102,49 +106,86 @@ class PassageIndex:
             hashes *= np.uint32(0x9E3779B1)
         return hashes >> (32 - self._bits)
 
-    def _promising_bands(self, codes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The passage and lowest diagonal of each band that holds enough shared q-grams."""
+    def _hits(self, codes: np.ndarray) -> Iterator[np.ndarray]:
+        """Portions of the shared q-grams, as sorted keys of the bands whose lower half has them."""
         half, longest = self._slack + 1, self._budget.passage_length
         slots = self._slots(codes)
         places = np.flatnonzero(self._used.take(slots))
         first = self._first.take(slots[places])
         counts = self._first.take(slots[places] + 1) - first
-        bands = [np.zeros(0, np.int64)]
         for part in portions(counts, _HITS_AT_ONCE):
             # A match that begins in this portion must be counted to its end.
             stop = np.searchsorted(places, places[part.stop - 1] + longest + half)
             part = slice(part.start, stop)
-            entries = ranges(first[part], counts[part])
-            diagonals = np.repeat(places[part] + longest, counts[part]) - self._offsets[entries]
-            keys = np.sort((self._passages[entries].astype(np.int64) << 32) + diagonals // half)
-            opens = np.flatnonzero(run_starts(keys))
-            halves, shared = keys[opens], np.diff(opens, append=len(keys))
-            shared[:-1] += shared[1:] * (np.diff(halves) == 1)
-            bands.append(halves[shared >= self._needed[halves >> 32]])
-        bands = np.unique(np.concatenate(bands))
-        return bands >> 32, (bands & 0xFFFFFFFF) * half - longest
+            in_items = self._places.take(ranges(first[part], counts[part]))
+            diagonals = np.repeat(places[part], counts[part]) - in_items
+            yield np.sort(diagonals // half * _BAND + in_items)
+
+    def _promising_passages(self, codes: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """Portions of the passages that have enough shared q-grams in one band.
+
+        Each comes as its start in the items, and its start in ``codes`` on the lowest diagonal.
+        """
+        for lower in self._hits(codes):
+            keys = np.sort(np.concatenate([lower - _BAND, lower]), kind="stable")
+            earliest, counts = self._full_windows(keys)
+            for part in portions(counts, _PASSAGES_AT_ONCE):
+                windows = ranges(earliest[part], counts[part])
+                stops = windows + self._lengths[self._items[windows % _BAND]] - self._budget.q + 1
+                # Without a hit in the lower half, the next band holds the whole match.
+                own = np.searchsorted(lower, windows) < np.searchsorted(lower, stops)
+                if own.any():
+                    bands, passages = np.divmod(windows[own], _BAND)
+                    yield passages, passages + bands * (self._slack + 1)
+
+    def _full_windows(self, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Runs of passages that hold enough of the sorted hits: each one's first key and length.
+
+        A hit stands for the passages that start after the hit before it, and that reach the last
+        hit which the bound asks for. No passage is thus named twice in a band.
+        """
+        items = self._items.take(keys & (_BAND - 1))
+        last = np.arange(len(keys)) + self._needed.take(items) - 1
+        reaching = keys.take(last, mode="clip") + self._budget.q - self._lengths.take(items)
+        hits = np.flatnonzero((last < len(keys)) & (reaching <= keys))
+        items, bands = items[hits], keys[hits] // _BAND * _BAND
+        unseen = np.where(hits > 0, keys[hits - 1] + 1, bands)
+        earliest = np.maximum.reduce([reaching[hits], unseen, bands + self._begins[items]])
+        latest = np.minimum(keys[hits], bands + self._last_starts[items])
+        return earliest, np.maximum(latest - earliest + 1, 0)
 
     def _align(
         self, codes: np.ndarray, passages: np.ndarray, diagonals: np.ndarray
     ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """The fewest edits with which each passage occurs in its band, and where it does.
 
-        A cell holds its edits times the band's width plus the lane in which its alignment began,
-        so that one minimum chooses both.
+        A cell holds its edits times the band's width plus how early its alignment began, so that
+        one minimum chooses the closest alignment, and of equally close ones the shortest.
         """
-        width, lengths = self._band_width, self._lengths[passages]
+        width, lengths = self._band_width, self._lengths[self._items[passages]]
         origins = diagonals - self._slack
         steps = np.arange(lengths.max() + width)[:, None]
         text = codes.take(origins + steps, mode="clip")
-        wanted = self._codes.take(self._starts[passages] + steps, mode="clip")
-        lanes = np.arange(width, dtype=np.int32)[:, None]
-        edit, skipped = np.int32(width), lanes * width
-        cells = np.repeat(lanes, len(passages), axis=1)
+        wanted = self._codes.take(passages + steps, mode="clip")
+        cell = np.min_scalar_type(-width * (len(steps) + 1)).type
+        edit, jumps = cell(width), [1 << power for power in range(self._slack.bit_length())]
+        cells = np.repeat(np.arange(width, dtype=cell)[::-1, None], len(passages), axis=1)
         final = cells.copy()
         for row in range(lengths.max()):
             reached = cells + edit * (text[row : row + width] != wanted[row])
             np.minimum(reached[:-1], cells[1:] + edit, out=reached[:-1])
-            cells = np.minimum.accumulate(reached - skipped) + skipped
-            np.copyto(final, cells, where=lengths == row + 1)
-        edits, began = np.divmod(final.min(axis=0), width)
-        return edits, origins + began, origins + final.argmin(axis=0) + lengths
+            # Doubling jumps add up to any run of inserted characters that the budget allows.
+            for jump in jumps:
+                np.minimum(reached[jump:], reached[:-jump] + edit * jump, out=reached[jump:])
+            cells, ended = reached, np.flatnonzero(lengths == row + 1)
+            final[:, ended] = cells[:, ended]
+        edits, early = np.divmod(final.min(axis=0), width)
+        return edits, origins + width - 1 - early, origins + final.argmin(axis=0) + lengths
+
+
+def _by_text_and_item(matches: np.ndarray) -> np.ndarray:
+    """Merge the matches of each text and item into their fewest edits and their whole span."""
+    holders, items, edits, starts, ends = matches[:, np.lexsort(matches[1::-1])]
+    first = np.flatnonzero(run_starts(holders) | run_starts(items))
+    least = (np.minimum.reduceat(values, first) for values in (edits, starts))
+    return np.array([holders[first], items[first], *least, np.maximum.reduceat(ends, first)])
