@@ -11,7 +11,7 @@ from tests.llm.support import WORDLESS, corpus, prose, with_clashing_columns
 from tests.support import records, table, tuples
 from tickloom.llm import queries
 from tickloom.llm.kneser_ney import KneserNey
-from tickloom.llm.toxicity import drop_toxic, fit_toxicity, score_toxicity
+from tickloom.llm.toxicity import StoredToxicityModel, drop_toxic, fit_toxicity, score_toxicity
 
 # Insults made up for the tests. The last three share a stem.
 INSULTS = ["zug", "snurflish", "snurfler", "snurfling"]
@@ -27,13 +27,18 @@ def _text(chance: random.Random, words: int, insults: list[str]) -> str:
 
 
 @pytest.fixture(scope="module")
-def model(spark):
+def labelled(spark):
     chance = random.Random(0)
     toxic = {number: int(number % 6 == 0) for number in range(600)}
     rows = [(it, _text(chance, 100, chance.sample(INSULTS, 2 * toxic[it]))) for it in toxic]
     rows += [rows[0], (None, "zug"), (600, None), (601, "zug")]
     labels = _labels(spark, [*toxic.items(), (0, 0), (600, 1), (601, None), (None, 0)])
-    return fit_toxicity(with_clashing_columns(corpus(spark, rows)), labels)
+    return with_clashing_columns(corpus(spark, rows)), labels
+
+
+@pytest.fixture(scope="module")
+def model(labelled):
+    return fit_toxicity(*labelled)
 
 
 @given(st.dictionaries(st.integers(0, 63), st.tuples(st.integers(0, 4), st.integers(0, 4))))
@@ -77,6 +82,31 @@ def test_two_examples_teach_an_inflected_stem_but_not_a_repeated_word(spark):
     assert (learnt.scores(unseen) >= 0.5).tolist() == [True, False]
 
 
+@pytest.mark.side_by_side
+def test_many_surer_terms_do_not_push_a_rare_insult_out_of_the_vocabulary(spark):
+    # Made up for the test: copies of a toxic text of 21,000 distinct words, and a rarer insult.
+    flood = " ".join(f"w{number}" for number in range(21_000))
+    texts = [flood] * 8 + ["zug"] * 5 + [flood.replace("w", "v")] * 40
+    labels = _labels(spark, [(number, int(number < 13)) for number in range(len(texts))])
+    learnt = fit_toxicity(corpus(spark, enumerate(texts)), labels)
+    insult, unknown = learnt.margins([b"zug", b"quorvel"])
+    assert insult > 0 > unknown
+
+
+@pytest.mark.side_by_side
+def test_a_model_too_large_to_broadcast_gives_the_same_scores(spark, labelled, model):
+    stored, chance = fit_toxicity(*labelled, broadcast_rows=len(model.terms)), random.Random(3)
+    assert isinstance(stored, StoredToxicityModel)
+    texts = [_text(chance, 150, chance.choices(INSULTS, k=it % 5)) for it in range(20)]
+    rows = [*enumerate([*texts, "snurflaxed zug zug", *WORDLESS]), *[(None, "bake")] * 2]
+    documents = with_clashing_columns(corpus(spark, rows))
+    found, expected = (tuples(score_toxicity(documents, it)) for it in (stored, model))
+    assert found == [pytest.approx(row, abs=1e-9) for row in expected]
+    kept = drop_toxic(documents, stored)
+    assert kept.dtypes == documents.dtypes
+    assert tuples(kept, "doc_id") == [(doc_id,) for doc_id, _, toxic in expected if not toxic]
+
+
 @pytest.mark.side_by_side
 def test_ordinary_rows_stay_unchanged(spark, model):
     rows = [(1, "zug"), (None, "zug"), (2, "bake"), (2, "bake"), (None, None)]

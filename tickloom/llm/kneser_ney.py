@@ -1,13 +1,17 @@
 """Interpolated Kneser-Ney models of several classes that back off to shared counts.
 
-An n-gram is an integer whose digits in base ``symbols`` are its symbols, oldest first.
+In memory, an n-gram is an integer whose digits in base ``symbols`` are its symbols, oldest first.
+In Spark it is the array of those symbols.
 """
 
 from typing import NamedTuple
 
 import numpy as np
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from tickloom.llm.arrays import locate
+from tickloom.llm.execution import store
 
 DISCOUNT = 0.75
 
@@ -60,6 +64,45 @@ class KneserNey:
         return result
 
 
+class StoredKneserNey:
+    """The models of ``KneserNey`` as stored Spark tables, which may be of any size."""
+
+    def __init__(self, counts: DataFrame, symbols: int, order: int):
+        """``counts`` has a column ``gram``, and one for each class."""
+        self._classes = classes = counts.drop("gram").columns
+        self._levels: list[tuple[DataFrame, DataFrame]] = []
+        for length in range(order, 0, -1):
+            endings = counts.groupBy(F.slice("gram", -length, length).alias("ending"))
+            endings = store(endings.agg(*(F.sum(it).alias(f"{it}_count") for it in classes)))
+            contexts = endings.groupBy(F.slice("ending", 1, length - 1).alias("context")).agg(
+                *(F.sum(f"{it}_count").alias(f"{it}_seen") for it in classes),
+                *(F.count_if(F.col(f"{it}_count") > 0).alias(f"{it}_followers") for it in classes),
+            )
+            self._levels.insert(0, (endings, contexts))
+            occurs = ((F.col(f"{it}_count") > 0).cast("int").alias(it) for it in classes)
+            counts = endings.select(F.col("ending").alias("gram"), *occurs)
+        pooled = sum(F.zeroifnull(f"{it}_count") for it in classes)
+        self._shared = (pooled + 1) / ((endings.agg(F.sum(pooled)).first()[0] or 0) + symbols)
+
+    def probabilities(self, grams: DataFrame) -> DataFrame:
+        """For each ``gram`` and class, the probability of its last symbol after the others."""
+        for length, (endings, contexts) in enumerate(self._levels, 1):
+            grams = (
+                grams.withColumn("ending", F.slice("gram", -length, length))
+                .withColumn("context", F.slice("gram", -length, length - 1))
+                .join(endings, "ending", "left")
+                .join(contexts, "context", "left")
+            )
+            results = []
+            for it in self._classes:
+                lower, seen = F.col(it) if length > 1 else self._shared, F.col(f"{it}_seen")
+                discounted = F.greatest(F.col(f"{it}_count") - DISCOUNT, F.lit(0.0))
+                mixed = (discounted + DISCOUNT * F.col(f"{it}_followers") * lower) / seen
+                results.append(F.when(seen > 0, mixed).otherwise(lower).alias(it))
+            grams = grams.select("gram", *results)
+        return grams
+
+
 def _totals(keys: np.ndarray, values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The sorted distinct keys, and the sum of the rows of ``values`` for each."""
     distinct, which = np.unique(keys, return_inverse=True)

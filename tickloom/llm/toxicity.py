@@ -1,23 +1,24 @@
 """Toxicity scores from two Kneser-Ney language models, one of toxic and one of ordinary text.
 
-A text is judged by the difference of its log-likelihoods per word. The models speak a bounded
+A text is judged by the difference of its log-likelihoods per word. The models speak a selected
 vocabulary: the words and word stems that toxic documents use far more often than ordinary ones.
 Every other word is one shared symbol, so that chance differences in language and topic among the
 labelled documents do not drown the few words that matter.
 
-All labelled documents are counted, by Spark; only the bounded tables of the models leave it.
+All labelled documents are counted, by Spark, and every term and n-gram is kept. Small models are
+broadcast. Larger ones stay in Spark and are joined to the words, which gives the same scores.
 """
 
 from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tickloom.llm.arrays import bounds, locate, owners, ranges, run_starts
-from tickloom.llm.execution import Columns, join_on_id, map_texts, store, text_function
-from tickloom.llm.kneser_ney import KneserNey
+from tickloom.llm.execution import Columns, join_on_id, map_texts, store, text_function, unused_name
+from tickloom.llm.kneser_ney import KneserNey, StoredKneserNey
 from tickloom.llm.words import SPACE, Folded, span_hashes
 
 LONG_STEM, SHORT_STEM = 6, 4
@@ -27,6 +28,9 @@ LONG_STEM, SHORT_STEM = 6, 4
 MIN_RATE_RATIO = 10
 SIGNIFICANCE = 15.0
 
+BROADCAST_ROWS = 500_000
+
+_FORMS = ("long_stem", "word", "short_stem")
 _START, _OTHER, _FIRST_TERM = 0, 1, 2
 _ORDINARY_LOG_ODDS = -4.0
 
@@ -55,52 +59,84 @@ class ToxicityModel:
         return 0.5 + 0.5 * np.tanh(np.nan_to_num(log_odds, nan=_ORDINARY_LOG_ODDS) / 2)
 
 
+@dataclass(frozen=True)
+class StoredToxicityModel:
+    """A ``ToxicityModel`` too large to broadcast. Each term's hash, ``key``, is its symbol."""
+
+    terms: DataFrame
+    order: int
+    models: StoredKneserNey
+    threshold: float = 0.0
+    slope: float = 1.0
+
+    def with_margins(self, documents: DataFrame, name: str) -> DataFrame:
+        """The rows with their margins in a new column, which is null without words."""
+        row = unused_name(documents, "row")
+        # Ids may be null or repeated, so rows are numbered, and stored to fix the numbers.
+        numbered = store(documents.withColumn(row, F.monotonically_increasing_id()))
+        texts = numbered.select(F.col(row).alias("row"), "text")
+        uses = store(_joined_ngrams(texts, self.terms, self.order))
+        gains = self.models.probabilities(uses.select("gram").distinct())
+        gains = gains.select("gram", (F.log("toxic") - F.log("ordinary")).alias("gain"))
+        margin = F.sum(F.col("count") * F.col("gain")) / F.sum("count")
+        margins = uses.join(gains, "gram").groupBy(F.col("row").alias(row)).agg(margin.alias(name))
+        return numbered.join(margins, row, "left").drop(row)
+
+    def with_scores(self, documents: DataFrame, name: str) -> DataFrame:
+        """The rows with their margins, on the logistic scale, in a new column."""
+        log_odds = F.nvl(self.slope * (F.col(name) - self.threshold), F.lit(_ORDINARY_LOG_ODDS))
+        return self.with_margins(documents, name).withColumn(name, 0.5 + 0.5 * F.tanh(log_odds / 2))
+
+
+Model = ToxicityModel | StoredToxicityModel
+
+
 def fit_toxicity(
     documents: DataFrame,
     labels: DataFrame,
     order: int = 3,
-    max_terms: int = 20_000,
-    max_ngrams: int = 500_000,
-) -> ToxicityModel:
+    broadcast_rows: int = BROADCAST_ROWS,
+) -> Model:
     """Learn from the whole texts of all documents to which ``labels`` gives a ``toxic`` value.
 
-    ``max_terms`` and ``max_ngrams`` bound the size of the models, which keep the most significant
-    terms and the most frequent n-grams and back off for the rest. The threshold lies a third of
-    the way from the median ordinary margin to the median toxic one, as toxic margins spread wider.
+    Models of more than ``broadcast_rows`` terms or n-grams are kept in Spark, which costs shuffles
+    but changes no score. The threshold lies a third of the way from the median ordinary margin to
+    the median toxic one, as toxic margins spread wider.
 
     Null labels and null ids teach nothing, and a document with several labels is toxic if any
     says so. Repeated documents count again. If no term sets the toxic documents apart, the model
     rejects nothing.
     """
-    if order < 1 or (max_terms + _FIRST_TERM) ** order >= 2**63:
-        raise ValueError("the order must be positive, and its n-grams must fit into 63 bits")
+    if order < 1:
+        raise ValueError("the order must be positive")
     verdicts = labels.select("doc_id", (F.col("toxic").cast("int") != 0).alias("toxic")).dropna()
     verdicts = store(verdicts.groupBy("doc_id").agg(F.max("toxic").alias("toxic")))
     examples = join_on_id(documents.select("doc_id", "text"), verdicts, "inner")
-    terms = _vocabulary(examples, max_terms)
-
-    def count(texts: list[bytes], toxic: pa.Array) -> Columns:
-        return _tally(*_ngrams(texts, terms, order), toxic)
-
-    counted = _most(_class_counts(examples, count), F.col("ordinary") + F.col("toxic"), max_ngrams)
-    grams, *counts = (column.to_numpy() for column in counted.toArrow().columns)
-    models = KneserNey(grams, np.column_stack(counts), len(terms) + _FIRST_TERM, order)
-    return _calibrated(ToxicityModel(terms, order, models), examples)
+    terms = _vocabulary(examples)
+    model = _small_model(examples, terms, order, broadcast_rows)
+    model = model or _stored_model(examples, terms, order)
+    return replace(model, threshold=np.inf) if terms.isEmpty() else _calibrated(model, examples)
 
 
-def score_toxicity(documents: DataFrame, model: ToxicityModel) -> DataFrame:
+def score_toxicity(documents: DataFrame, model: Model) -> DataFrame:
     """Per row: ``doc_id``, a ``score`` from 0 to 1, and ``predicted``, which is 1 from 0.5 on.
 
     Only the text is judged, whole and whatever its case and punctuation, so equal texts score
     alike and null or repeated ids do no harm. A null text or one without words scores like a
     typical ordinary one, about 0.02. An empty table gives no rows.
     """
-    scored = documents.select("doc_id", _score(documents.sparkSession, model).alias("score"))
+    if isinstance(model, StoredToxicityModel):
+        scored = model.with_scores(documents.select("doc_id", "text"), "score").drop("text")
+    else:
+        scored = documents.select("doc_id", _score(documents.sparkSession, model).alias("score"))
     return scored.withColumn("predicted", (F.col("score") >= 0.5).cast("int"))
 
 
-def drop_toxic(documents: DataFrame, model: ToxicityModel) -> DataFrame:
+def drop_toxic(documents: DataFrame, model: Model) -> DataFrame:
     """The rows that ``score_toxicity`` does not reject, unchanged and with all their columns."""
+    if isinstance(model, StoredToxicityModel):
+        score = unused_name(documents, "score")
+        return model.with_scores(documents, score).where(F.col(score) < 0.5).drop(score)
     return documents.where(_score(documents.sparkSession, model) < 0.5)
 
 
@@ -151,6 +187,26 @@ def _ngrams(texts: list[bytes], terms: np.ndarray, order: int) -> tuple[np.ndarr
     return sum(sequence[places - back] * base**back for back in range(order)), counts
 
 
+def _word_rows(texts: list[bytes], rows: pa.Array) -> Columns:
+    """For each word, the row of its text, its place there and its terms."""
+    forms, which, counts = _word_forms(texts)
+    return rows.take(owners(counts)), ranges(0, counts), *(form[which] for form in forms)
+
+
+def _joined_ngrams(texts: DataFrame, terms: DataFrame, order: int) -> DataFrame:
+    """The n-grams of ``_ngrams``, by joins: the ``count`` of each ``gram`` in each ``row``."""
+    schema = ", ".join(f"{name} bigint" for name in ("row", "place", *_FORMS))
+    words = map_texts(texts, _word_rows, schema, "row")
+    known = words.select(*_FORMS).distinct()
+    for form in _FORMS:
+        known = known.join(terms.selectExpr(f"key AS {form}", f"key AS {form}_term"), form, "left")
+    known = known.select("word", F.coalesce(*(f"{it}_term" for it in _FORMS)).alias("term"))
+    symbol, in_text = F.nvl("term", F.lit(_OTHER)), Window.partitionBy("row").orderBy("place")
+    gram = F.array(*(F.lag(symbol, back, _START).over(in_text) for back in reversed(range(order))))
+    grams = words.join(known.dropna(), "word", "left").select("row", gram.alias("gram"))
+    return grams.groupBy("row", "gram").count()
+
+
 def _tally(keys: np.ndarray, counts: np.ndarray, toxic: pa.Array) -> Columns:
     """The distinct keys of some texts, with how often ordinary and toxic texts have each."""
     coded = pa.array(keys).dictionary_encode()
@@ -178,36 +234,69 @@ def _class_counts(examples: DataFrame, tally) -> DataFrame:
     return store(partial.groupBy("key").agg(*sums))
 
 
-def _most(counts: DataFrame, measure: Column, limit: int) -> DataFrame:
-    return counts.orderBy(measure.desc(), "key").limit(limit)
-
-
-def _vocabulary(examples: DataFrame, max_terms: int) -> np.ndarray:
-    """The sorted hashes of the terms that are most surely typical of toxic documents."""
+def _vocabulary(examples: DataFrame) -> DataFrame:
+    """The hashes, as ``key``, of all terms that are surely typical of toxic documents."""
     ordinary, toxic = F.col("ordinary"), F.col("toxic")
     uses = _class_counts(examples, _term_uses)
     totals = uses.agg(F.sum(ordinary), F.sum(toxic)).first()
     if not all(totals):
-        return np.zeros(0, np.int64)
+        return uses.where(F.lit(False)).select("key")
     evidence = 2 * sum(
         F.zeroifnull(seen * F.log(seen / ((ordinary + toxic) * (total / sum(totals)))))
         for seen, total in zip((ordinary, toxic), totals)
     )
     typical = toxic / totals[1] >= MIN_RATE_RATIO * ordinary / totals[0]
-    chosen = _most(uses.where(typical & (evidence >= SIGNIFICANCE)), evidence, max_terms)
-    return np.sort(chosen.toArrow()["key"].to_numpy())
+    return uses.where(typical & (evidence >= SIGNIFICANCE)).select("key")
 
 
-def _calibrated(model: ToxicityModel, examples: DataFrame) -> ToxicityModel:
-    spark = examples.sparkSession
-    shared = spark.sparkContext.broadcast(model)
-    margin = text_function(spark, lambda texts: shared.value.margins(texts), "double")
+def _whole_if_small(rows: DataFrame, limit: int) -> pa.Table | None:
+    """All of the rows, or None if there are more than ``limit``."""
+    return rows.toArrow() if rows.count() <= limit else None
+
+
+def _small_model(
+    examples: DataFrame, vocabulary: DataFrame, order: int, limit: int
+) -> ToxicityModel | None:
+    """The model in memory, or None if a table has over ``limit`` rows or an n-gram over 63 bits."""
+    listed = _whole_if_small(vocabulary, limit)
+    if listed is None or (len(listed) + _FIRST_TERM) ** order >= 2**63:
+        return None
+    terms = np.sort(listed["key"].to_numpy())
+
+    def count(texts: list[bytes], toxic: pa.Array) -> Columns:
+        return _tally(*_ngrams(texts, terms, order), toxic)
+
+    counted = _whole_if_small(_class_counts(examples, count), limit)
+    if counted is None:
+        return None
+    grams, *counts = (column.to_numpy() for column in counted.columns)
+    models = KneserNey(grams, np.column_stack(counts), len(terms) + _FIRST_TERM, order)
+    return ToxicityModel(terms, order, models)
+
+
+def _stored_model(examples: DataFrame, terms: DataFrame, order: int) -> StoredToxicityModel:
+    numbered = store(examples.withColumn("row", F.monotonically_increasing_id()))
+    uses = _joined_ngrams(numbered, terms, order).join(numbered.select("row", "toxic"), "row")
+    toxic = F.col("count") * F.col("toxic").cast("int")
+    counts = uses.select("gram", (F.col("count") - toxic).alias("ordinary"), toxic.alias("toxic"))
+    models = StoredKneserNey(counts, terms.count() + _FIRST_TERM, order)
+    return StoredToxicityModel(terms, order, models)
+
+
+def _calibrated(model: Model, examples: DataFrame) -> Model:
+    if isinstance(model, StoredToxicityModel):
+        margins = model.with_margins(examples, "margin")
+    else:
+        spark = examples.sparkSession
+        shared = spark.sparkContext.broadcast(model)
+        margin = text_function(spark, lambda texts: shared.value.margins(texts), "double")
+        margins = examples.withColumn("margin", margin)
     # Rounding bounds the number of distinct values that the exact median has to hold.
-    rounded = F.round(F.nanvl(margin, F.lit(None).cast("double")), 3)
-    margins = examples.select("toxic", rounded.alias("margin"))
+    rounded = F.round(F.nanvl("margin", F.lit(None).cast("double")), 3)
+    margins = margins.select("toxic", rounded.alias("margin"))
     medians = dict(margins.groupBy("toxic").agg(F.median("margin")).collect())
     ordinary, toxic = medians.get(False), medians.get(True)
-    if not len(model.terms) or toxic <= ordinary:
+    if toxic <= ordinary:
         return replace(model, threshold=np.inf)
     distance = (toxic - ordinary) / 3
     return replace(model, threshold=ordinary + distance, slope=-_ORDINARY_LOG_ODDS / distance)
