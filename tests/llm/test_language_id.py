@@ -62,6 +62,31 @@ def test_whole_texts_are_pooled_and_letterless_ones_are_undetermined(spark, trai
     assert [row["score"] for row in found] == pytest.approx([1, 1, 1, 0.7, 0, 0, 0, 0], abs=0.05)
 
 
+@pytest.mark.side_by_side
+def test_the_smallest_of_many_languages_is_learnt(spark):
+    # Made up for the test: 200 labels of one long text, and a short text in another script.
+    rows = [(at, f"{at} " + "abc " * 30, f"l{at}") for at in range(200)] + [(200, "語" * 32, "wide")]
+    model = fit_languages(corpus(spark, rows))
+    assert len(model.languages) == 201
+    assert model.languages[model.probabilities([("語" * 20).encode()]).argmax()] == "wide"
+
+
+@pytest.mark.side_by_side
+def test_languages_of_copied_texts_each_get_a_window_of_a_small_sample(spark):
+    texts = {name: _speak(random.Random(2), name, 6) for name in sorted(SYLLABLES)}
+    rows = [(None, text, name) for name, text in texts.items()] * 50
+    model = fit_languages(corpus(spark, rows), max_windows=3, steps=60)
+    told = model.probabilities([text.encode() for text in texts.values()])
+    assert model.languages == list(texts)
+    assert told.argmax(axis=1).tolist() == [0, 1, 2]
+
+
+@pytest.mark.side_by_side
+def test_more_languages_than_windows_are_refused(training):
+    with pytest.raises(ValueError, match="more languages than max_windows=2"):
+        fit_languages(training, max_windows=2, steps=1)
+
+
 @pytest.mark.side_by_side
 def test_the_model_does_not_depend_on_partitioning(training):
     one, other = (fit_languages(training.repartition(it), 20, steps=3) for it in (1, 5))

@@ -5,6 +5,7 @@ document's probabilities are the means over all its bytes. The network is fitted
 sample of windows, which Spark draws from the whole of all labelled texts.
 """
 
+from collections import Counter
 from dataclasses import dataclass
 
 import numpy as np
@@ -20,6 +21,7 @@ UNDETERMINED = "und"
 WINDOW_BYTES = 96
 
 _WINDOWS_AT_ONCE = 768
+_PROBABILITIES_AT_ONCE = 1 << 24
 
 
 @dataclass(frozen=True)
@@ -35,8 +37,10 @@ class LanguageModel:
         if self.network is None:
             return pooled
         windows, holders = _windows(texts)
-        for start in range(0, len(windows), _WINDOWS_AT_ONCE):
-            part = slice(start, start + _WINDOWS_AT_ONCE)
+        fitting = _PROBABILITIES_AT_ONCE // (WINDOW_BYTES * len(self.languages))
+        at_once = min(max(fitting, 1), _WINDOWS_AT_ONCE)
+        for start in range(0, len(windows), at_once):
+            part = slice(start, start + at_once)
             real = np.ascontiguousarray(windows[part].T != gru.PADDING)[:, None]
             np.add.at(pooled, holders[part], (self.network.label(windows[part]) * real).sum(0).T)
         return pooled / np.maximum(pooled.sum(axis=1, keepdims=True), 1e-9)
@@ -45,28 +49,30 @@ class LanguageModel:
 def fit_languages(
     documents: DataFrame,
     max_windows: int = 20_000,
-    max_languages: int = 200,
     units: int = 16,
     steps: int = 400,
 ) -> LanguageModel:
     """Learn from the ``text`` and ``lang`` of documents.
 
-    The sample has at most ``max_windows`` windows, shared equally among the ``max_languages``
-    languages with the most text. It is chosen by hashes of the content, so it is the same on
-    every run. ``units`` is the size of each direction's state and ``steps`` the number of updates.
-    Rows without a language or without a letter teach nothing.
+    The sample has at most ``max_windows`` windows, shared equally among all languages. Each gets
+    at least one, and more languages than windows raise a ``ValueError``. The sample is chosen by
+    hashes of the content, so it is the same on every run. ``units`` is the size of each direction's
+    state and ``steps`` the number of updates. Rows without a language or without a letter teach
+    nothing.
     """
     size, start = F.octet_length("text"), F.col("start")
     labelled = documents.where(F.col("lang").isNotNull() & _has_letter()).select(
         F.col("lang").cast("string"), utf8().alias("text"), F.xxhash64("text").alias("content")
     )
-    available = dict(
-        labelled.groupBy("lang")
-        .agg(F.sum(F.ceil(size / WINDOW_BYTES)).alias("windows"))
-        .orderBy(F.desc("windows"), "lang")
-        .limit(max_languages)
-        .collect()
-    )
+    sizes = labelled.groupBy("lang").agg(F.sum(F.ceil(size / WINDOW_BYTES)))
+    available = dict(sizes.limit(max_windows + 1).collect())
+    if len(available) > max_windows:
+        raise ValueError(
+            f"the documents have more languages than max_windows={max_windows}, and each needs a "
+            "window: raise max_windows or check the lang column"
+        )
+    if not available:
+        return LanguageModel([], None)
     languages = sorted(available)
     shares = [max_windows / len(languages) / available[name] for name in languages]
     share_of = F.map_from_arrays(
@@ -86,10 +92,10 @@ def fit_languages(
         .limit(max_windows)
         .toArrow()
     )
-    if not len(sample):
-        return LanguageModel([], None)
-    windows, _ = _windows(sample["window"].to_pylist())
-    labels = np.array([languages.index(name) for name in sample["lang"].to_pylist()])
+    drawn = list(zip(sample["lang"].to_pylist(), sample["window"].to_pylist()))
+    names, texts = zip(*_with_every_language(drawn, labelled, languages, max_windows))
+    windows, _ = _windows(list(texts))
+    labels = np.array([languages.index(name) for name in names])
     return LanguageModel(languages, gru.train(windows, labels, len(languages), units, steps))
 
 
@@ -118,6 +124,29 @@ def identify_languages(documents: DataFrame, model: LanguageModel) -> DataFrame:
     )
 
 
+def _with_every_language(
+    drawn: list[tuple[str, bytes]], labelled: DataFrame, languages: list[str], max_windows: int
+) -> list[tuple[str, bytes]]:
+    """The sample plus a window of each language that the draw missed, within ``max_windows``.
+
+    Copies of a text are drawn all or not at all, so even a large language can be missed.
+    """
+    counts = Counter(name for name, _ in drawn)
+    missed = [name for name in languages if name not in counts]
+    if not missed:
+        return drawn
+    opening = F.min_by(F.substring("text", 1, WINDOW_BYTES), "content")
+    added = labelled.where(F.col("lang").isin(missed)).groupBy("lang").agg(opening).collect()
+    kept, excess = [], len(drawn) + len(added) - max_windows
+    for name, window in reversed(drawn):
+        if excess > 0 and counts[name] > 1:
+            counts[name] -= 1
+            excess -= 1
+        else:
+            kept.append((name, window))
+    return kept + sorted((name, bytes(window)) for name, window in added)
+
+
 def _has_letter():
     return F.col("text").rlike(r"\p{L}")
 
